@@ -95,8 +95,8 @@ def not_blank() -> Rule:
 
 
 def matches(pattern: str) -> Rule:
-    """The text must not be blank and must contain a match of the Java regular expression."""
-    return lambda field: Verdict(field.text.rlike(pattern) & has_text(field.text))
+    """The text must contain a match of the Java regular expression."""
+    return lambda field: Verdict(field.text.rlike(pattern))
 
 
 def number_where(test: Callable[[Column], Column]) -> Rule:
@@ -164,7 +164,7 @@ BUILT_IN_RULES: Mapping[str, Rule] = MappingProxyType(
         "validCoverage": one_of(*COVERAGE_TYPES),
         "validVariant": one_of(*VARIANTS),
         "validDeductible": one_of(*DEDUCTIBLES),
-        "validMake": matches(MAKE_PATTERN),
+        "validMake": lambda make: Verdict(make.text.rlike(MAKE_PATTERN) & has_text(make.text)),
         "validDateFormat": real_time(),
         "startBeforeEnd": earlier_than("policy_end_date"),
     }

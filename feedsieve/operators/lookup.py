@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.operators.sizing import fits_broadcast
+
 ROWS_PER_LANE = 250_000
 _MAX_SALTED_KEYS = 10_000
 
@@ -51,14 +53,3 @@ def lookup(
         for side, lane in ((rows, one_lane), (table, every_lane))
     )
     return salted_rows.join(copied_table, [*keys, "_lane"], "left").drop("_lane")
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The frame's size as Spark derives it from the sizes of its files; runs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -16,23 +16,28 @@ def close_matches(values: DataFrame, names: DataFrame, max_edits: int) -> DataFr
     """
     pieces = max_edits + 1
 
-    def piece(text: Column, name_length: Column, number: int, shift: int) -> Column:
+    def keyed(frame: DataFrame, text: Column, placements: list[tuple[int, int, int]]) -> DataFrame:
+        """One row per (piece number, characters gained before it, characters gained in all)."""
+        number, shift, growth = (F.col("_placement")[index] for index in range(3))
+        name_length = F.length(text) - growth
         start, end = (F.floor(name_length * cut / pieces).cast("int") for cut in (number, number + 1))
-        return F.xxhash64(name_length, F.lit(number), F.substr(text, start + 1 + shift, end - start))
+        piece = F.xxhash64(name_length, number, F.substr(text, start + shift + 1, end - start))
+        placed = frame.withColumn("_placement", F.explode(F.lit([list(p) for p in placements])))
+        return placed.withColumn("_piece", piece).drop("_placement")
 
-    name, value = F.col("name"), F.col("value")
-    name_pieces = [piece(name, F.length(name), number, 0) for number in range(pieces)]
+    in_name = [(number, 0, 0) for number in range(pieces)]
     # There is always an intact piece with no more edits on either side than pieces on that side.
-    value_pieces = [
-        piece(value, F.length(value) - grown_before - grown_after, number, grown_before)
+    in_value = [
+        (number, before, before + after)
         for number in range(pieces)
-        for grown_before in range(-number, number + 1)
-        for grown_after in range(number - max_edits, max_edits - number + 1)
+        for before in range(-number, number + 1)
+        for after in range(number - max_edits, max_edits - number + 1)
     ]
+    name, value = F.col("name"), F.col("value")
     edits = F.levenshtein(value, name)
     return (
-        values.withColumn("_piece", F.explode(F.array_distinct(F.array(*value_pieces))))
-        .join(names.withColumn("_piece", F.explode(F.array(*name_pieces))), "_piece", "left")
+        keyed(values, value, in_value)
+        .join(keyed(names, name, in_name), "_piece", "left")
         .withColumn("edits", F.when(edits <= max_edits, edits))
         .drop("_piece")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.operators.validation import ACCEPTED, ERRORS, REJECTED, Validator
+from feedsieve.operators.validation import ACCEPTED, ERRORS, REJECTED, Validator, with_outcome
 from feedsieve.storage import Location
 
 
@@ -27,10 +27,5 @@ def write_validated(frame: DataFrame, validator: Validator, folder: str) -> Data
 
     All records gain ``error_keys``; ``validation_errors`` is null for the accepted ones.
     """
-    checks = validator.on(frame)
-    labelled = (
-        frame.withColumn("outcome", checks.outcome)
-        .withColumn(ERRORS, F.when(F.col("outcome") == REJECTED, checks.errors))
-        .withColumn("error_keys", F.concat_ws(",", F.map_keys(ERRORS)))
-    )
+    labelled = with_outcome(validator.annotate(frame), F.map_keys(ERRORS))
     return write_routes(labelled, "outcome", (ACCEPTED, REJECTED), folder)

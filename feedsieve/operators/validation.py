@@ -20,6 +20,7 @@ from feedsieve.functions.rules import BUILT_IN_RULES, Field, Rule, Verdict
 
 ERRORS = "validation_errors"
 ACCEPTED, REJECTED = "ok", "ko"
+_FAILED = "_failed_keys"
 
 Validations = Sequence[Mapping[str, Any]]
 
@@ -102,16 +103,10 @@ class CheckColumns:
         return labels_where(self._undecided)
 
     @cached_property
-    def errors(self) -> Column:
-        """A map from the key of each failed check to its message, in check order."""
-        nothing = F.create_map().cast("map<string,string>")
-        entries = (
-            F.when(self._passes[check.key], nothing).otherwise(
-                F.create_map(F.lit(check.key), F.lit(check.message))
-            )
-            for check in self._checks
-        )
-        return F.map_concat(nothing, *entries)
+    def messages(self) -> Column:
+        """A constant map from each check's key to its message."""
+        texts = (F.lit(text) for check in self._checks for text in (check.key, check.message))
+        return F.create_map(*texts).cast("map<string,string>")
 
 
 class Validator:
@@ -176,15 +171,24 @@ class Validator:
         if self._switched_off:
             return frame.where(F.lit(False))
         checks = self.on(frame)
-        return frame.where(~checks.accepted).withColumn(ERRORS, checks.errors)
+        # Exploding a one-item array hides the checks from the filter. Otherwise Spark would copy
+        # them into it, run them twice, and generate a method too large for the JVM to compile.
+        judged = frame.withColumn(_FAILED, F.explode(F.array(checks.failed_keys)))
+        return _with_errors(judged.where(F.size(_FAILED) > 0), checks)
 
     def split(self, frame: DataFrame) -> Split:
         """Both sides, lazily."""
         return Split(self.accepted(frame), self.rejected(frame))
 
-    def label(self, frame: DataFrame) -> DataFrame:
-        """All records, with their ``outcome`` and their comma-joined ``error_keys``."""
-        return with_outcome(frame, self.on(frame).failed_keys)
+    def annotate(self, frame: DataFrame) -> DataFrame:
+        """All records in one pass, with ``validation_errors`` null for the accepted ones."""
+        checks = self.on(frame)
+        return _with_errors(frame.withColumn(_FAILED, checks.failed_keys), checks)
+
+
+def _with_errors(judged: DataFrame, checks: CheckColumns) -> DataFrame:
+    errors = F.map_from_arrays(_FAILED, F.transform(_FAILED, lambda key: checks.messages[key]))
+    return judged.withColumn(ERRORS, F.when(F.size(_FAILED) > 0, errors)).drop(_FAILED)
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
@@ -201,13 +205,13 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def error_keys() -> Column:
-    """The keys of a rejected record's ``validation_errors``, comma-joined."""
-    return F.array_join(F.map_keys(ERRORS), ",")
+    """The keys of a record's ``validation_errors``, comma-joined; empty if it has none."""
+    return F.concat_ws(",", F.map_keys(ERRORS))
 
 
 def with_outcome(frame: DataFrame, failed_keys: Column) -> DataFrame:
     """Add ``error_keys`` and ``outcome``, given the array of each record's failed checks."""
-    return frame.withColumn("error_keys", F.array_join(failed_keys, ",")).withColumn(
+    return frame.withColumn("error_keys", F.concat_ws(",", failed_keys)).withColumn(
         "outcome", F.when(F.col("error_keys") == "", ACCEPTED).otherwise(REJECTED)
     )
 

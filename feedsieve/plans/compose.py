@@ -14,10 +14,21 @@ def spec(*dataflows: Part) -> Part:
 
 
 def dataflow(
-    name: str, sources: Sequence[Part], steps: Sequence[Part] = (), sinks: Sequence[Part] = ()
+    name: str,
+    sources: Sequence[Part],
+    steps: Sequence[Part] = (),
+    sinks: Sequence[Part] = (),
+    *,
+    parallel_sinks: bool = False,
 ) -> Part:
     """One dataflow of a spec."""
-    return {"name": name, "sources": [*sources], "transformations": [*steps], "sinks": [*sinks]}
+    return {
+        "name": name,
+        "sources": list(sources),
+        "transformations": list(steps),
+        "sinks": list(sinks),
+        "parallelSinks": parallel_sinks,
+    }
 
 
 def source(name: str, path: str, storage_format: str, **settings: Any) -> Part:

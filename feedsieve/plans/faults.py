@@ -18,6 +18,7 @@ _LAYOUT: Mapping[str, Mapping[str, Any]] = {
         "sources": ["source"],
         "transformations": ["transformation"],
         "sinks": ["sink"],
+        "parallelSinks": bool,
     },
     "source": {
         "name*": str,

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from feedsieve.operators.lookup import lookup
 from feedsieve.operators.validation import Split, Validator
 from feedsieve.plans.runner import Write, WriteListener
-from feedsieve.sources.endpoints import Sink
-from feedsieve.sources.formats import BUILT_IN_FORMATS
 from feedsieve.sources.versioned import VersionedTable
+from feedsieve.storage import materialize, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -44,19 +43,27 @@ class IncrementalLoad:
         self._ledger = VersionedTable(spark, f"{folder}/loaded_files")
 
     def run(self, landed: DataFrame, on_write: WriteListener | None = None) -> int:
-        """Load the records whose file no earlier run has loaded, and return this run's number."""
+        """Load the files that no earlier run has loaded, and return how many those are.
+
+        Only the first run leaves a trace if there are none, by creating the folders.
+        """
         number = self._ledger.next_version() + 1
-        new = landed if number == 1 else self._not_loaded(landed)
-        sides = self._validator.split(new)
+        files = landed.select(self._file).distinct()
+        if number > 1:
+            files = files.join(self._ledger.read(), self._file, "left_anti")
+        new_files = materialize(files.withColumn("load_run", F.lit(number)), "new-files")
+        if number > 1 and not new_files.rows:
+            return 0
+
+        sides = self._validator.split(self._records_of(new_files.frame, landed))
         for name, frame in (("accepted", sides.accepted), ("discards", sides.rejected)):
             path = f"{self._folder}/{name}/load_run={number}"
-            sink = Sink(name, name, (path,), "PARQUET")
-            records = BUILT_IN_FORMATS[sink.format].write(frame, sink, path)
+            records = write_parquet(frame, path)
             log.info("Run %d added %d records to %s", number, records, name)
             if on_write:
-                on_write(Write(name, path, sink.save_mode, records))
-        self._ledger.append(new.select(self._file, F.lit(number).alias("load_run")).distinct())
-        return number
+                on_write(Write(name, path, "overwrite", records))
+        self._ledger.append(new_files.frame)
+        return new_files.rows
 
     def read(self) -> Split:
         """Both sides with their ``load_run``, leaving out what an unfinished run has written."""
@@ -67,6 +74,9 @@ class IncrementalLoad:
         )
         return Split(accepted, discards)
 
-    def _not_loaded(self, landed: DataFrame) -> DataFrame:
-        marked = lookup(landed, self._ledger.read(), self._file, spread_by=self._record)
-        return marked.where(F.isnull("load_run")).drop("load_run")
+    def _records_of(self, files: DataFrame, landed: DataFrame) -> DataFrame:
+        # New files tend to have the newest ids, so their range lets the scan skip most old data.
+        first, last = files.agg(F.min(self._file), F.max(self._file)).first()
+        nearby = landed.where(F.col(self._file).between(F.lit(first), F.lit(last)))
+        marked = lookup(nearby, files, self._file, spread_by=self._record)
+        return marked.where(F.isnotnull("load_run")).select(*landed.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from feedsieve.operators.validation import Validator
 from feedsieve.plans.faults import Fault
 from feedsieve.plans.spec import AddFields, Dataflow, Spec, SpecError, ValidateFields, load_spec
 from feedsieve.registry import BUILT_IN, Registry
+from feedsieve.session import run_concurrently
+from feedsieve.sources.endpoints import Sink
 from feedsieve.storage import Location
 
 log = logging.getLogger(__name__)
@@ -88,6 +91,7 @@ class DataflowRun:
         time_zone: str | None = None,
     ):
         self.frames: dict[str, DataFrame] = {}
+        self._spark = spark
         self._dataflow = dataflow
         self._registry = registry
         self._clock = Clock.stopped(time_zone)
@@ -110,22 +114,30 @@ class DataflowRun:
                 self._add_fields(step)
 
     def write(self, on_write: WriteListener | None = None) -> DataflowReport:
-        """Write every path of every sink in list order, calling ``on_write`` after each."""
-        writes = []
-        for sink in self._dataflow.sinks:
-            storage_format = self._registry.formats[sink.format]
-            for path in sink.paths:
-                records = storage_format.write(self.frames[sink.input], sink, path)
-                if records is None:
-                    log.info("Sink '%s' left the existing output at %s alone", sink.name, path)
-                else:
-                    self._tallies[sink.input].known = records
-                    log.info("Sink '%s' wrote %d records to %s", sink.name, records, path)
-                writes.append(Write(sink.name, path, sink.save_mode, records))
-                if on_write:
-                    on_write(writes[-1])
+        """Write every path of every sink, calling ``on_write`` after each."""
+
+        def write_one(target: tuple[Sink, str]) -> Write:
+            done = self._write(*target)
+            if on_write:
+                on_write(done)
+            return done
+
+        targets = [(sink, path) for sink in self._dataflow.sinks for path in sink.paths]
+        if self._dataflow.parallel_sinks and _are_separate(self._spark, [p for _, p in targets]):
+            writes = run_concurrently(self._spark, write_one, targets)
+        else:
+            writes = [write_one(target) for target in targets]
         return DataflowReport(self._dataflow.name, self._source_columns, self._counts(), writes)
 
+    def _write(self, sink: Sink, path: str) -> Write:
+        records = self._registry.formats[sink.format].write(self.frames[sink.input], sink, path)
+        if records is None:
+            log.info("Sink '%s' left the existing output at %s alone", sink.name, path)
+        else:
+            self._tallies[sink.input].known = records
+            log.info("Sink '%s' wrote %d records to %s", sink.name, records, path)
+        return Write(sink.name, path, sink.save_mode, records)
+
     def _publish(self, name: str, frame: DataFrame, tally: _Tally | None = None) -> _Tally:
         self.frames[name] = frame
         self._tallies[name] = tally or _Tally(frame)
@@ -148,12 +160,19 @@ class DataflowRun:
         self._publish(step.name, frame, self._tallies[step.input])
 
     def _counts(self) -> list[StepCounts]:
-        """Counts come from the writes. Going backwards, a side that a later step splits again is
-        the sum of that step's sides, so only a side that leads to no sink costs a pass."""
+        """Each step's counts, taken from the writes as far as possible.
+
+        Going backwards, a side that a later step splits again is the sum of that step's sides. A
+        side that leads to no sink is what remains of the input, which is cheap to count.
+        """
         counts = []
         for name, whole, accepted, rejected in reversed(self._splits):
-            counts.insert(0, StepCounts(name, accepted.rows(), rejected.rows()))
+            if rejected.known is None:
+                rejected.known = whole.rows() - accepted.rows()
+            elif accepted.known is None:
+                accepted.known = whole.rows() - rejected.known
             whole.known = accepted.rows() + rejected.rows()
+            counts.insert(0, StepCounts(name, accepted.rows(), rejected.rows()))
         for step in counts:
             log.info("Step '%s' accepted %d and rejected %d records", *step)
         return counts
@@ -221,6 +240,11 @@ def open_dataflow(
     return DataflowRun(spark, checked, registry=registry, time_zone=time_zone)
 
 
+def _are_separate(spark: SparkSession, paths: Sequence[str]) -> bool:
+    locations = [Location(spark, path) for path in paths]
+    return not any(one.overlaps(other) for one, other in itertools.combinations(locations, 2))
+
+
 def _protect_sources(spark: SparkSession, dataflow: Dataflow, registry: Registry) -> None:
     """Spark empties a folder before overwriting it, which would destroy input that lies there."""
     sources = [(source, Location(spark, source.path)) for source in dataflow.sources]

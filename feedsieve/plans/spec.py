@@ -50,12 +50,17 @@ class AddFields:
 
 @dataclass(frozen=True)
 class Dataflow:
-    """Sources, steps and sinks that share one set of names and run in list order."""
+    """Sources, steps and sinks that share one set of names and run in list order.
+
+    With ``parallel_sinks``, writes to separate paths run side by side instead, so the cluster does
+    not idle while one of them finishes. A failing sink then no longer keeps later ones from writing.
+    """
 
     name: str
     sources: tuple[Source, ...]
     steps: tuple[ValidateFields | AddFields, ...]
     sinks: tuple[Sink, ...]
+    parallel_sinks: bool = False
 
     def relocated(self, locate: Callable[[str], str]) -> Dataflow:
         """The same dataflow with every path passed through ``locate``."""
@@ -108,6 +113,7 @@ def parse_spec(text: str, registry: Registry = BUILT_IN) -> list[Dataflow]:
             sources=tuple(map(_source, flow.get("sources") or ())),
             steps=tuple(map(_step, flow.get("transformations") or ())),
             sinks=tuple(map(_sink, flow.get("sinks") or ())),
+            parallel_sinks=bool(flow.get("parallelSinks")),
         )
         for flow in document["dataflows"]
     ]

@@ -1,3 +1,3 @@
 -- The CSV feed as text, with the results of the standard checks.
-WITH feed AS (${csv_cells})
+WITH feed AS (${csv_text_fields})
 FROM (${standard_checks})

@@ -144,7 +144,8 @@ def validate_chain(spark: SparkSession, data_dir: str, output_dir: str | None =
     sinks = [
         compose.sink(route, f"{output_dir}/{route}", "PARQUET") for route in (*discard_routes, passed)
     ]
-    run_spec(spark, compose.spec(compose.dataflow("stages", [table_source(data_dir)], steps, sinks)))
+    flow = compose.dataflow("stages", [table_source(data_dir)], steps, sinks, parallel_sinks=True)
+    run_spec(spark, compose.spec(flow))
 
     def read(route: str) -> DataFrame:
         return spark.read.parquet(f"{output_dir}/{route}").withColumn("route", F.lit(route))

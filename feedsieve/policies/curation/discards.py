@@ -19,7 +19,7 @@ from feedsieve.operators.routing import write_routes, write_validated
 from feedsieve.operators.timeline import Nearest, Timeline
 from feedsieve.operators.validation import ERRORS
 from feedsieve.policies.standard import FIELD_TYPES, FIELDS, STANDARD
-from feedsieve.policies.tables import policy_records, read_table
+from feedsieve.policies.tables import policy_records, read_table, rejected_records
 from feedsieve.storage import materialize, scratch_folder
 
 _LOOSE_PLATE = r"^ *([A-Za-z]{2,3})[- ]?([0-9]{3}) *\z"
@@ -49,11 +49,9 @@ def delivery_quality_gate(
     )
     is_rejected = F.isnotnull(ERRORS)
     route = F.when(F.col("held"), "held").when(is_rejected, "discards").otherwise("published")
-    routed = (
-        lookup(records, materialize(held_files, "held-files").frame, "file_id", spread_by="record_id")
-        .withColumn(ERRORS, F.when(~checks.accepted, checks.errors))
-        .select(*records.columns, ERRORS, route.alias("route"))
-    )
+    held_files = materialize(held_files, "held-files").frame
+    marked = lookup(records, held_files, "file_id", spread_by="record_id")
+    routed = STANDARD.annotate(marked).select(*records.columns, ERRORS, route.alias("route"))
     output_dir = output_dir or scratch_folder(spark, "gate")
     written = write_routes(routed, "route", ("published", "discards", "held"), output_dir)
     return written.groupBy("file_id").agg(
@@ -94,10 +92,13 @@ def _repair_date(text: Column) -> Column:
 
 
 def repair_discards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair the discards and validate them again, into folders of rescued and still rejected."""
-    records = policy_records(spark, data_dir)
+    """Repair the discards and validate them again, into folders of rescued and still rejected.
+
+    Both folders keep each record's ``errors_before_repair``.
+    """
     repaired_fields = repairs()
-    repaired = records.where(~STANDARD.on(records).accepted).withColumns(repaired_fields)
+    discards = rejected_records(spark, data_dir).withColumnRenamed(ERRORS, "errors_before_repair")
+    repaired = discards.withColumns(repaired_fields)
     written = write_validated(repaired, STANDARD, output_dir or scratch_folder(spark, "repaired"))
     return written.select("record_id", *repaired_fields, "outcome", "error_keys")
 

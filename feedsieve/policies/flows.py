@@ -48,6 +48,7 @@ def routing_flow(
     accepted_format: str = "PARQUET",
     discards_format: str = "PARQUET",
     accepted_options: dict[str, Any] | None = None,
+    parallel_sinks: bool = True,
 ) -> compose.Part:
     """A dataflow that validates a source and overwrites ``accepted`` and ``discards`` in a folder."""
     steps = [
@@ -58,7 +59,7 @@ def routing_flow(
         compose.sink("accepted", f"{output_dir}/accepted", accepted_format, options=accepted_options),
         compose.sink("checked_ko", f"{output_dir}/discards", discards_format),
     ]
-    return compose.dataflow(name, [source], steps, sinks)
+    return compose.dataflow(name, [source], steps, sinks, parallel_sinks=parallel_sinks)
 
 
 def read_routed(spark: SparkSession, output_dir: str) -> Split:

@@ -23,14 +23,20 @@ DATAFLOW = "policy-ingestion"
 DAILY_RUN_HOUR = 6
 
 
-def policy_ingestion_spec(landing_dir: str, output_dir: str) -> compose.Part:
+def policy_ingestion_spec(
+    landing_dir: str, output_dir: str, *, parallel_sinks: bool = True
+) -> compose.Part:
     """The main job's spec, for any folder of JSON Lines files."""
-    source = json_source(landing_dir)
-    return compose.spec(
-        routing_flow(
-            DATAFLOW, source, output_dir, stamp=True, accepted_format="JSON", discards_format="JSON"
-        )
+    flow = routing_flow(
+        DATAFLOW,
+        json_source(landing_dir),
+        output_dir,
+        stamp=True,
+        accepted_format="JSON",
+        discards_format="JSON",
+        parallel_sinks=parallel_sinks,
     )
+    return compose.spec(flow)
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> Split:
@@ -101,7 +107,7 @@ def ingest_policies_retry(
     run, and the number of attempts made.
     """
     output_dir = output_dir or scratch_folder(spark, "ingest")
-    spec = policy_ingestion_spec(land_json_feed(spark, data_dir), output_dir)
+    spec = policy_ingestion_spec(land_json_feed(spark, data_dir), output_dir, parallel_sinks=False)
     stop = StopOnce()
     attempts = run_with_retries(
         lambda: run_spec(spark, spec, DATAFLOW, on_write=stop), delay_seconds=delay_seconds

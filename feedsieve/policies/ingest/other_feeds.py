@@ -77,7 +77,8 @@ def ingest_mixed_sources(
         for name in names
         for outcome, side in (("ok", "accepted"), ("ko", "discards"))
     ]
-    run_spec(spark, compose.spec(compose.dataflow("all-feeds", sources, steps, sinks)))
+    flow = compose.dataflow("all-feeds", sources, steps, sinks, parallel_sinks=True)
+    run_spec(spark, compose.spec(flow))
     return union_all(
         side_totals(read_routed(spark, f"{output_dir}/{name}")).select(
             F.lit(name).alias("source_name"), "outcome", "records", "failures"

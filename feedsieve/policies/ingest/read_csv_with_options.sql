@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT nullif(COLUMNS(* EXCLUDE (line_id, cell_count)), 'NULL') AS '\0'
-    FROM (${csv_cells})
+    FROM (${csv_text_fields})
     WHERE cell_count = 11
 )
 SELECT * REPLACE (

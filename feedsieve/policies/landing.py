@@ -4,25 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.functions.parsing import has_text
+from feedsieve.operators.sizing import spread_if_small
 from feedsieve.policies.standard import FIELDS, TEXT_SCHEMA
-from feedsieve.policies.tables import read_table, table_path
+from feedsieve.policies.tables import read_table
 from feedsieve.storage import Location, scratch_folder
 
 #: Cells are separated by semicolons, inner quotes are doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"sep": ";", "escape": '"'}
 CSV_HEADER = CSV_DIALECT["sep"].join(FIELDS)
 
-_MIN_FILES = 8
-_BYTES_PER_FILE = 32 * 1024 * 1024
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A line table in several partitions. Only a table too small for Spark to split is shuffled."""
-    lines = read_table(spark, data_dir, table)
-    is_small = Location(spark, table_path(data_dir, table)).size() < _MIN_FILES * _BYTES_PER_FILE
-    return lines.repartition(_MIN_FILES, "line_id") if is_small else lines
+    """A line table, always in several partitions."""
+    return spread_if_small(read_table(spark, data_dir, table), "line_id")
 
 
 def land_json_lines(lines: DataFrame, folder: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.functions.parsing import fold_name
+from feedsieve.operators.sizing import spread_if_small
 from feedsieve.policies.terms import cover_start, term_days, vehicle_age
 
 _MAX_MAKES = 100
@@ -12,7 +13,7 @@ _MAX_MAKE_LENGTH = 64
 
 def describe(records: DataFrame, *kept: str) -> DataFrame:
     """The few columns that the models need, and the ``kept`` ones."""
-    return records.select(
+    return spread_if_small(records, "record_id").select(
         *kept,
         "record_id",
         "received_at",

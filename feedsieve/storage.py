@@ -99,6 +99,11 @@ def count_while_writing(frame: DataFrame, write: Callable[[DataFrame], None]) ->
     return observation.get["rows"]
 
 
+def write_parquet(frame: DataFrame, path: str) -> int:
+    """Replace a Parquet folder, and return the number of rows written."""
+    return count_while_writing(frame, lambda counted: counted.write.parquet(path, "overwrite"))
+
+
 class Stored(NamedTuple):
     """An intermediate result that was written out, and its size."""
 
@@ -114,5 +119,5 @@ def materialize(frame: DataFrame, purpose: str) -> Stored:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    rows = count_while_writing(frame, lambda counted: counted.write.mode("append").parquet(path))
+    rows = write_parquet(frame, path)
     return Stored(spark.read.schema(frame.schema).parquet(path), rows)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.ranking import latest_per_key
 from feedsieve.session import temporary_settings
-from feedsieve.storage import count_while_writing
+from feedsieve.storage import write_parquet
 
 BATCH_ID = "batch_id"
 UNTIL_CAUGHT_UP: Mapping[str, Any] = MappingProxyType({"availableNow": True})
@@ -72,8 +72,7 @@ class StreamOutput:
 
     def write(self, name: str, batch: DataFrame, number: int) -> int:
         """Write one micro-batch to an output, and return its row count."""
-        path = f"{self._folder}/{name}/{BATCH_ID}={number}"
-        return count_while_writing(batch, lambda counted: counted.write.parquet(path, "overwrite"))
+        return write_parquet(batch, f"{self._folder}/{name}/{BATCH_ID}={number}")
 
     def read(self, name: str) -> DataFrame:
         """Everything written to an output so far, with its ``batch_id``."""
