@@ -90,8 +90,8 @@ def present() -> Rule:
 
 
 def not_blank() -> Rule:
-    """Something other than spaces must be there."""
-    return lambda field: Verdict(has_text(field.text))
+    """Something other than spaces must be there, as it is in any number."""
+    return lambda field: Verdict(F.lit(True) if field.is_numeric else has_text(field.text))
 
 
 def matches(pattern: str) -> Rule:

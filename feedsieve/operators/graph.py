@@ -4,36 +4,59 @@ Every pass is written to shared storage, so losing an executor costs at most tha
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators.lookup import lookup
 from feedsieve.storage import materialize
 
+MAX_REMAINDER_EDGES = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each node of the undirected ``(a, b)`` edges a ``component``, which is one of its nodes.
+
+def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+    """Give each ``node`` of the undirected ``(a, b)`` edges a ``component``: one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the member of its
     neighbourhood with the least hash, and the edges are rewritten between the nodes that are left.
     A fixed share of them goes in each pass, whatever the graph's shape, and no neighbourhood is
-    ever gathered in one place. Nodes that are linked only to themselves are left out.
+    ever gathered in one place. Passes end once at most ``max_remainder`` edges are left, which one
+    task settles sooner than another pass could start. Nodes linked only to themselves are left out.
     """
     moves = []
     remaining = materialize(edges.where(F.col("a") != F.col("b")), "edges")
     for seed in itertools.count():
         moves.append(materialize(_choose_moves(remaining.frame, seed), "moves").frame)
         remaining = materialize(_contract(remaining.frame, moves[-1]), "edges")
-        if not remaining.rows:
+        if remaining.rows <= max_remainder:
             break
     # Composing from the last pass keeps all but the final joins small.
-    components = moves.pop()
+    components = _settle(remaining.frame) if remaining.rows else moves.pop()
     for earlier in reversed(moves):
-        components = materialize(_relabel(earlier, "component", "node", components), "moves").frame
+        components = _relabel(earlier, "component", "node", materialize(components, "moves").frame)
     return components
 
 
+def _settle(edges: DataFrame) -> DataFrame:
+    """The components of a bounded, non-empty set of edges."""
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = pd.concat(batches)
+        codes, nodes = pd.factorize(pd.concat([pairs["a"], pairs["b"]]))
+        ends = codes.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while np.ptp(root[ends], axis=0).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
+
+
 def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
     return (

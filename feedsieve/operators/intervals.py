@@ -52,7 +52,7 @@ def _rank_by_start(intervals: DataFrame, min_slice_rows: int) -> DataFrame:
     opens = F.col("opens")
     timeline = Timeline(events, "key", ["time", "opens", "id"], min_slice_rows=min_slice_rows)
     return (
-        timeline.scan(events, before={"started": Total(opens), "ended": Total(1 - opens)})
+        timeline.scan(events, started=Total(opens), ended=Total(1 - opens))
         .groupBy("key", "id", "label")
         .agg(
             (F.min("started") + 1).alias("rank"),

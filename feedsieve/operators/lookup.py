@@ -22,7 +22,8 @@ def lookup(
     """Left join ``rows`` to a ``table`` that has at most one row per key.
 
     A table within the session's broadcast limit is broadcast, and ``rows`` stay where they are.
-    A larger one is joined by a shuffle in which frequent keys are salted.
+    If only ``rows`` are within it, just the table's rows that they ask for are moved. Otherwise
+    the two are joined by a shuffle in which frequent keys are salted.
 
     Args:
         spread_by: a column that varies among the rows of one key, such as their id. The salt is
@@ -32,6 +33,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left")
+    if fits_broadcast(rows):
+        asked_for = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+        return rows.join(asked_for, keys, "left")
 
     # The list of salted keys is short and holds only hashes, so it is safe to broadcast.
     # Every key that is not on it is joined in lane 0.

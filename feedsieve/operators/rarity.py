@@ -10,19 +10,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.operators.crosstabs import cross_totals
 from feedsieve.operators.summary import small_frame
 
-MAX_CELLS = 200_000
-
 Pair = tuple[str, str]
 
 
 def with_surprise(frame: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """Add ``surprise``, in bits, and ``reason``, the trait that is least expected in the row.
+    """Add ``surprise``, in bits to two places, and ``reason``, the row's least expected trait.
 
     The model is the tree of pairwise dependencies that explains the frame best (Chow and Liu,
-    1968), so a value can be common overall and still surprise beside another. Spark counts all
-    pairs of values in one pass; only those counts, at most ``MAX_CELLS``, leave the cluster.
+    1968), so a value can be common overall and still surprise beside another. It needs only the
+    counts of pairs of values, whose number is bounded.
 
     Args:
         traits: two or more non-null text columns with few distinct values each.
@@ -32,30 +31,34 @@ def with_surprise(frame: DataFrame, traits: Sequence[str]) -> DataFrame:
     for given, trait in _dependency_tree(traits, pair_counts):
         counts = pair_counts[given, trait] if given else _margin(pair_counts[traits[1], trait])
         bits = _conditional_bits(counts)
-        usual = sum(counts[cell] * bits[cell] for cell in counts) / max(counts.total(), 1)
-        rows = [(*cell, value) for cell, value in bits.items()]
-        table = small_frame(frame.sparkSession, rows, "_given string, _value string, _bits double")
-        found = (F.col("_value") == F.col(trait)) & (F.col("_given") == (F.col(given) if given else ""))
-        parts.append(f"_bits_{trait}")
-        frame = frame.join(F.broadcast(table), found).drop("_given", "_value")
-        frame = frame.withColumnRenamed("_bits", parts[-1])
+        usual = math.fsum(counts[cell] * bits[cell] for cell in counts) / max(counts.total(), 1)
+        part = f"_bits_{trait}"
+        frame = _join_bits(frame, given, trait, bits).withColumnRenamed("_bits", part)
         named = (F.concat_ws(" ", F.lit(name), name) for name in (trait, given) if name)
-        reasons.append(F.struct(F.col(parts[-1]) - usual, F.concat_ws(" with ", *named).alias("text")))
-    surprise = F.round(reduce(operator.add, map(F.col, parts)), 6)
-    return frame.withColumns({"surprise": surprise, "reason": F.greatest(*reasons)["text"]}).drop(*parts)
+        reasons.append(F.struct(F.col(part) - usual, F.concat_ws(" with ", *named).alias("text")))
+        parts.append(part)
+    surprise = F.rint(reduce(operator.add, map(F.col, parts)) * 100) / 100
+    scored = frame.withColumns({"surprise": surprise, "reason": F.greatest(*reasons)["text"]})
+    return scored.drop(*parts)
+
+
+def _join_bits(
+    frame: DataFrame, given: str | None, trait: str, bits: Mapping[Pair, float]
+) -> DataFrame:
+    rows = [(*cell, value) for cell, value in bits.items()]
+    table = small_frame(frame.sparkSession, rows, "_given string, _value string, _bits double")
+    same_given = F.col("_given") == (F.col(given) if given else "")
+    joined = frame.join(F.broadcast(table), same_given & (F.col("_value") == F.col(trait)))
+    return joined.drop("_given", "_value")
 
 
 def _count_pairs(frame: DataFrame, traits: Sequence[str]) -> Mapping[Pair, Counter]:
     """For each ordered pair of traits, how often each pair of their values occurs."""
-    pairs = [list(pair) for pair in itertools.combinations(traits, 2)]
-    combinations = frame.groupBy(*traits).agg(F.count("*").alias("_rows"))
-    cells = combinations.groupingSets(pairs, *traits).agg(F.sum("_rows")).take(MAX_CELLS + 1)
-    if len(cells) > MAX_CELLS:
-        raise ValueError("The traits have too many distinct values; put them into bands first")
     counts: dict[Pair, Counter] = defaultdict(Counter)
-    for *values, rows in cells:
-        (first, a), (second, b) = ((t, v) for t, v in zip(traits, values) if v is not None)
-        counts[first, second][a, b] = counts[second, first][b, a] = rows
+    for cell, (rows,) in cross_totals(frame, traits, [F.lit(1)]).items():
+        if len(cell) == 2:
+            (first, a), (second, b) = cell
+            counts[first, second][a, b] = counts[second, first][b, a] = rows
     return counts
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators.validation import ACCEPTED, ERRORS, REJECTED, Validator, with_outcome
-from feedsieve.storage import Location
+from feedsieve.storage import Location, write_parquet
 
 
 def write_routes(frame: DataFrame, column: str, routes: Sequence[str], folder: str) -> DataFrame:
@@ -16,7 +16,7 @@ def write_routes(frame: DataFrame, column: str, routes: Sequence[str], folder: s
     are committed together. A route without rows gets an empty folder.
     """
     spark = frame.sparkSession
-    frame.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", column)
+    write_parquet(frame, folder, column)
     for route in routes:
         Location(spark, f"{folder}/{column}={route}").make_folder()
     return spark.read.schema(frame.schema).parquet(folder)

@@ -88,35 +88,39 @@ def draft_rules(frame: DataFrame, field_names: Sequence[str]) -> Draft:
 
 
 def _summary(field: rules.Field) -> Column:
-    number = field.number.cast("double") if field.is_numeric else F.lit(None).cast("double")
-    finite = F.when(F.abs(number) < math.inf, number)
-    return F.struct(
-        F.count("*").alias("rows"),
-        F.count_if(has_text(field.text)).alias("filled"),
-        (F.lit(0) if field.is_numeric else F.count(field.time)).alias("times"),
-        F.percentile_approx(finite, [TAIL_SHARE, 1 - TAIL_SHARE], 1_000).alias("usual_range"),
-    )
+    if field.is_numeric:
+        number = field.value.cast("double")
+        finite = F.when(F.abs(number) < math.inf, number)
+        usual_range = F.percentile_approx(finite, [TAIL_SHARE, 1 - TAIL_SHARE], 1_000)
+        filled, times = F.count(field.value), F.lit(0)
+    else:
+        usual_range = F.lit(None)
+        filled, times = F.count_if(has_text(field.text)), F.count(field.time)
+    parts = {"rows": F.count("*"), "filled": filled, "times": times, "usual_range": usual_range}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def _frequent_forms(frame: DataFrame, fields: Sequence[rules.Field]) -> Mapping[str, list[Row]]:
-    """The most frequent values and shapes of each field, under '<field> value' and '<field> shape'.
+    """Each field's most frequent values and shapes, under '<field> value' and '<field> shape'.
 
     A shape is the text with each ASCII letter and digit replaced by the sign of its class.
     """
     signs = "A" * len(ascii_uppercase) + "a" * len(ascii_lowercase) + "9" * len(digits)
     shape = F.translate("value", ascii_uppercase + ascii_lowercase + digits, signs)
+    cells = (F.struct(F.lit(f.name).alias("field"), f.text.alias("value")) for f in fields)
     forms = (
-        frame.select(F.explode(F.create_map(*(c for f in fields for c in (F.lit(f.name), f.text)))))
+        frame.select(F.inline(F.array(*cells)))
         .where(has_text("value"))
-        .groupBy("key", "value")
+        .groupBy("field", "value")
         .count()
         .withColumn("shape", shape)
-        .unpivot(["key", "count"], ["value", "shape"], "kind", "form")
-        .groupBy(F.concat_ws(" ", "key", "kind").alias("list"), "form")
+        .unpivot(["field", "count"], ["value", "shape"], "kind", "form")
+        .groupBy(F.concat_ws(" ", "field", "kind").alias("list"), "form")
         .agg(F.sum("count").alias("rows"))
     )
+    leading = top_per_group(forms, "list", [F.desc("rows"), "form"], round(1 / MIN_SHARE))
     lists = defaultdict(list)
-    for row in top_per_group(forms, "list", [F.desc("rows"), "form"], round(1 / MIN_SHARE)).collect():
+    for row in leading.collect():
         lists[row.list].append(row)
     return lists
 

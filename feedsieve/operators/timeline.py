@@ -24,31 +24,38 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a value over the rows on one side; 0 if there are none."""
+    """The sum of a value over the earlier rows, or the ``later`` ones; 0 if there are none."""
 
     value: Column
+    later: bool = False
 
-    def over(self, value: Column, window: WindowSpec) -> Column:
-        return F.sum(value).over(window)
+    def over(self, column: str, window: WindowSpec) -> Column:
+        def up_to(end: int) -> Column:
+            rows = window.rowsBetween(Window.unboundedPreceding, end)
+            return F.coalesce(F.sum(column).over(rows), F.lit(0))
 
-    def summary(self, position: Column, backwards: bool) -> Column:
+        # Spark takes quadratic time for a frame from the current row to the end.
+        return up_to(Window.unboundedFollowing) - up_to(0) if self.later else up_to(-1)
+
+    def summary(self, position: Column) -> Column:
         return F.sum(self.value)
 
     def merge(self, near: Column, far: Column) -> Column:
-        return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
+        return near + F.coalesce(far, F.lit(0))
 
 
 @dataclass(frozen=True)
 class Nearest:
-    """The closest non-null value among the rows on one side; null if there is none."""
+    """The closest non-null value among the earlier rows, or the ``later`` ones; else null."""
 
     value: Column
+    later: bool = False
 
-    def over(self, value: Column, window: WindowSpec) -> Column:
-        return F.last(value, ignorenulls=True).over(window)
+    def over(self, column: str, window: WindowSpec) -> Column:
+        return F.expr(f"{'lead' if self.later else 'lag'}(`{column}`) IGNORE NULLS").over(window)
 
-    def summary(self, position: Column, backwards: bool) -> Column:
-        closest = F.max_by if backwards else F.min_by
+    def summary(self, position: Column) -> Column:
+        closest = F.min_by if self.later else F.max_by
         return closest(self.value, F.when(self.value.isNotNull(), position))
 
     def merge(self, near: Column, far: Column) -> Column:
@@ -68,7 +75,7 @@ class Timeline:
     Args:
         key: the column that groups the rows; never null in the frames that are scanned.
         order: non-null columns that together give the rows of a key one strict order.
-        min_slice_rows: keys with fewer rows than this are not cut.
+        min_slice_rows: keys with fewer rows than about this are not cut.
     """
 
     def __init__(
@@ -81,106 +88,84 @@ class Timeline:
     ):
         self._key = key
         self._order = list(order)
-        self._key_hash = F.xxhash64(key)
-        self._position = F.struct(self._key_hash.alias("key_hash"), *order)
-        self._is_cut: Column | None = None
-        self._slice = F.lit(0)
+        self._position = F.struct(F.xxhash64(key).alias("key_hash"), *order)
+        self._cut_count = 0
 
         total = rows.count()
         if total > min_slice_rows:
             self._choose_cuts(rows, max(min_slice_rows, total // _MAX_SLICES))
 
-    def scan(
-        self,
-        rows: DataFrame,
-        *,
-        before: Mapping[str, Measure] | None = None,
-        after: Mapping[str, Measure] | None = None,
-    ) -> DataFrame:
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure, taken over the key's rows strictly before or after each row.
 
         The result keeps a helper column, so scanning it again, also after a filter, needs no
-        further shuffle.
+        further shuffle or sort.
         """
-        measures = [
-            (name, measure, backwards)
-            for side, backwards in ((before, True), (after, False))
-            for name, measure in (side or {}).items()
-        ]
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
-        within_slice = {
-            name: measure.over(measure.value, _one_side([self._key, _SLICE], self._order, back))
-            for name, measure, back in measures
+            rows = self._with_slice(rows)
+        valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
+        scanned = _apply(valued, measures, Window.partitionBy(self._key, _SLICE), self._order)
+        if not self._cut_count:
+            return scanned
+        # At most two rows per cut, and the number of cuts is bounded.
+        carried = F.broadcast(self._carried(rows, measures))
+        merged = {
+            name: measure.merge(F.col(name), F.col("_beyond")[name])
+            for name, measure in measures.items()
         }
-        scanned = rows.withColumns(within_slice)
-        if self._is_cut is None:
-            beyond = {name: F.lit(None) for name in within_slice}
-        else:
-            # At most two rows per cut, and the number of cuts is bounded.
-            carried = F.broadcast(self._carried(rows, measures))
-            scanned = scanned.join(carried, [self._key, _SLICE], "left")
-            beyond = {name: F.col("_beyond")[name] for name in within_slice}
-        merged = {name: measure.merge(F.col(name), beyond[name]) for name, measure, _ in measures}
-        return scanned.withColumns(merged).drop("_beyond")
-
-    def _carried(self, rows: DataFrame, measures: list[tuple[str, Measure, bool]]) -> DataFrame:
+        joined = scanned.join(carried, [self._key, _SLICE], "left")
+        return joined.withColumns(merged).drop("_beyond")
+
+    def _carried(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """For each slice of a cut key, each measure over the key's other slices on that side."""
+        position = F.struct(*self._order)
         summaries = (
             rows.where(self._is_cut)
             .groupBy(self._key, _SLICE)
-            .agg(*(m.summary(F.struct(*self._order), back).alias(name) for name, m, back in measures))
+            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
         )
-        beyond = (
-            measure.over(F.col(name), _one_side([self._key], [_SLICE], back)).alias(name)
-            for name, measure, back in measures
-        )
-        return summaries.select(self._key, _SLICE, F.struct(*beyond).alias("_beyond"))
+        beyond = _apply(summaries, measures, Window.partitionBy(self._key), [_SLICE])
+        return beyond.select(self._key, _SLICE, F.struct(*measures).alias("_beyond"))
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number a cut key's slices by how many cuts a row has passed, found by binary search."""
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = F.col(_SLICE) + (1 << bit)
+            has_passed = self._is_cut & (F.get(self._cuts, further - 1) <= self._position)
+            rows = rows.withColumn(_SLICE, F.when(has_passed, further).otherwise(F.col(_SLICE)))
+        return rows
 
     def _choose_cuts(self, rows: DataFrame, slice_rows: int) -> None:
         """Cut at every so-many-th sampled row of a key, which rare keys never reach."""
         samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         positions = rows.select(self._position.alias("position"))
         rank = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
-        chosen = (
+        self._cut_count, key_hashes, cuts = (
             positions.sample(samples_per_slice / slice_rows, seed=0)
             .withColumn("rank", rank)
             .where(F.col("rank") % samples_per_slice == 0)
             .agg(
-                F.count("*").alias("cut_count"),
-                F.collect_set("position.key_hash").alias("key_hashes"),
-                F.to_json(F.sort_array(F.collect_list("position"))).alias("cuts"),
+                F.count("*"),
+                F.collect_set("position.key_hash"),
+                F.to_json(F.sort_array(F.collect_list("position"))),
             )
             .first()
         )
-        if chosen.cut_count:
-            cuts = F.from_json(F.lit(chosen.cuts), T.ArrayType(positions.schema[0].dataType))
-            self._is_cut = self._key_hash.isin(chosen.key_hashes)
-            passed = _count_at_most(cuts, chosen.cut_count, self._position)
-            self._slice = F.when(self._is_cut, passed).otherwise(0)
+        self._is_cut = F.xxhash64(self._key).isin(key_hashes)
+        self._cuts = F.from_json(F.lit(cuts), T.ArrayType(positions.schema[0].dataType))
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a strict order, without sorting them in one task."""
     rows = materialize(frame.withColumn("_all", F.lit(True)), "numbering").frame
-    numbered = Timeline(rows, "_all", order).scan(rows, before={name: Total(F.lit(1))})
-    return numbered.select(*frame.columns, (F.col(name) + 1).alias(name))
-
-
-def _one_side(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    # Looking ahead is looking back in reverse order; Spark takes quadratic time for frames that
-    # reach to the end of a partition.
-    ordering = [F.asc(name) if backwards else F.desc(name) for name in order]
-    return (
-        Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-    )
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many items of a sorted array are at most the value, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
+    numbered = Timeline(rows, "_all", order).scan(rows, _earlier=Total(F.lit(1)))
+    return numbered.select(*frame.columns, (F.col("_earlier") + 1).alias(name))
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _apply(
+    rows: DataFrame, measures: Mapping[str, Measure], groups: WindowSpec, order: Sequence[str]
+) -> DataFrame:
+    """Replace each measure's column of values by its result within the groups."""
+    window = groups.orderBy(*order)
+    return rows.withColumns({name: m.over(name, window) for name, m in measures.items()})

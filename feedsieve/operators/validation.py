@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedsieve.functions.rules import BUILT_IN_RULES, Field, Rule, Verdict
 
 ERRORS = "validation_errors"
+ERRORS_DDL = f"{ERRORS} map<string,string>"
 ACCEPTED, REJECTED = "ok", "ko"
 _FAILED = "_failed_keys"
 
@@ -170,11 +171,14 @@ class Validator:
         """
         if self._switched_off:
             return frame.where(F.lit(False))
-        checks = self.on(frame)
+        return _with_errors(self.failing(frame, _FAILED), self.on(frame))
+
+    def failing(self, frame: DataFrame, column: str) -> DataFrame:
+        """The records that fail a check, with just the array of their failed keys in a column."""
         # Exploding a one-item array hides the checks from the filter. Otherwise Spark would copy
         # them into it, run them twice, and generate a method too large for the JVM to compile.
-        judged = frame.withColumn(_FAILED, F.explode(F.array(checks.failed_keys)))
-        return _with_errors(judged.where(F.size(_FAILED) > 0), checks)
+        judged = frame.withColumn(column, F.explode(F.array(self.on(frame).failed_keys)))
+        return judged.where(F.size(column) > 0)
 
     def split(self, frame: DataFrame) -> Split:
         """Both sides, lazily."""

@@ -134,8 +134,9 @@ def _naming_faults(flow: dict, vocabulary: Vocabulary) -> Iterator[Fault]:
 
     for source in flow.get("sources") or ():
         published.add(source["name"])
-        if source.get("strict") and not source.get("schema"):
-            yield Fault("missing_key", f"Strict source '{source['name']}' needs a 'schema'")
+        is_csv = (source.get("format") or "").upper() == "CSV"
+        if is_csv and source.get("strict") and not source.get("schema"):
+            yield Fault("missing_key", f"Strict CSV source '{source['name']}' needs a 'schema'")
 
     for step in flow.get("transformations") or ():
         where = f"transformation '{step['name']}' of dataflow '{flow['name']}'"

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.functions.parsing import (
-    fold_name,
-    has_text,
-    to_integer,
-    to_local_time,
-    to_plain_decimal,
-)
+from feedsieve.functions.parsing import has_text, to_integer, to_local_time, to_plain_decimal
 from feedsieve.functions.rules import COVERAGE_TYPES, VARIANTS
 from feedsieve.functions.times import seconds_between
 from feedsieve.operators.lookup import lookup
@@ -80,15 +74,18 @@ def repairs() -> dict[str, Column]:
 
 
 def _repair_code(code: Column, allowed: Sequence[str]) -> Column:
-    spellings = F.create_map(*(F.lit(text) for value in allowed for text in (value.lower(), value)))
-    return F.coalesce(F.try_element_at(spellings, fold_name(code)), code)
+    repaired = F.when(code.isin(*allowed), code)
+    for value in allowed:
+        repaired = repaired.when(code.rlike(rf"(?i)^ *\Q{value}\E *\z"), value)
+    return repaired.otherwise(code)
 
 
 def _repair_date(text: Column) -> Column:
-    restyled = text
+    repaired = F.when(to_local_time(text).isNotNull(), text)
     for pattern, rearranged in _DATE_STYLES.items():
-        restyled = F.regexp_replace(restyled, pattern, rearranged)
-    return F.coalesce(to_local_time(restyled).cast("string"), text)
+        restyled = F.regexp_replace(text, pattern, rearranged)
+        repaired = repaired.when(to_local_time(restyled).isNotNull(), restyled)
+    return repaired.otherwise(text)
 
 
 def repair_discards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -162,6 +159,7 @@ def discard_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         (~STANDARD.on(records).accepted).alias("rejected"),
         "record_id",
     )
+    events = materialize(events, "outcomes").frame
     # At equal times accepted records sort first, so only strictly later ones follow a discard.
     timeline = Timeline(events, "policy", ["received_at", "rejected", "record_id"])
     valid = F.when(~F.col("rejected"), F.struct("received_at", "record_id"))
@@ -171,7 +169,7 @@ def discard_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("resolved")
     )
     return (
-        timeline.scan(events, after={"follow_up": Nearest(valid)})
+        timeline.scan(events, follow_up=Nearest(valid, later=True))
         .where("rejected")
         .select(
             "record_id",

@@ -17,13 +17,13 @@ from feedsieve.policies.tables import (
     with_delivery,
 )
 from feedsieve.sources.keyed_table import KeyedTable
-from feedsieve.storage import Location, scratch_folder
+from feedsieve.storage import Location, materialize, scratch_folder
 
 #: A change in any of these opens a new version of a policy.
 VERSIONED_TERMS = ("plate_number", "coverage_type", "variant", "deductible", "price")
 
-_MIN_BUCKETS = 4
-_FEED_BYTES_PER_BUCKET = 4 * 1024**3
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 16_384
+_FEED_BYTES_PER_BUCKET = 16 * 1024**2
 
 
 def drop_resent_records(
@@ -63,7 +63,7 @@ def upsert_current_policies(spark: SparkSession, data_dir: str, loads: int = 3)
     """
     records = policy_records(spark, data_dir)
     feed_bytes = Location(spark, table_path(data_dir, "policy_records")).size()
-    buckets = max(_MIN_BUCKETS, feed_bytes // _FEED_BYTES_PER_BUCKET)
+    buckets = min(max(feed_bytes // _FEED_BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
     folder = scratch_folder(spark, "current")
     table = KeyedTable(spark, folder, "policy_number", RECENCY, buckets=buckets)
 
@@ -81,19 +81,19 @@ def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ``record_id`` opened the version and ``records`` is how many it spans. ``valid_to`` is exclusive
     and null for the current version.
     """
-    records = policy_records(spark, data_dir)
-    timeline = Timeline(records, "policy_number", RECENCY)
     terms = F.col("terms")
-    accepted = STANDARD.accepted(records).select(
+    accepted = accepted_records(spark, data_dir).select(
         "policy_number", *RECENCY, F.struct(*VERSIONED_TERMS).alias("terms")
     )
+    accepted = materialize(accepted, "terms").frame
+    timeline = Timeline(accepted, "policy_number", RECENCY)
     openers = timeline.scan(
-        accepted, before={"previous": Nearest(terms)}, after={"to_come": Total(F.lit(1))}
+        accepted, previous=Nearest(terms), to_come=Total(F.lit(1), later=True)
     ).where(~terms.eqNullSafe(F.col("previous")))
     versions = timeline.scan(
         openers,
-        before={"earlier_versions": Total(F.lit(1))},
-        after={"next": Nearest(F.struct("received_at", "to_come"))},
+        earlier_versions=Total(F.lit(1)),
+        next=Nearest(F.struct("received_at", "to_come"), later=True),
     )
     return versions.select(
         "policy_number",

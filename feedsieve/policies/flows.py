@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedsieve.functions.json_text import STANDARD_JSON
 from feedsieve.operators.validation import Split, Validations
 from feedsieve.plans import compose
 from feedsieve.policies.landing import CSV_DIALECT
@@ -28,9 +27,7 @@ def json_source(landing_dir: str, name: str = "feed") -> compose.Part:
     Columns and types are inferred, so keys that senders add are kept, and so is the text of a
     malformed line, in ``_corrupt_record``. A policy field that no line has is null throughout.
     """
-    return compose.source(
-        name, landing_dir, "JSON", options=STANDARD_JSON, expectedFields=TYPED_SCHEMA
-    )
+    return compose.source(name, landing_dir, "JSON", strict=True, expectedFields=TYPED_SCHEMA)
 
 
 def csv_source(landing_dir: str, name: str = "feed") -> compose.Part:
@@ -62,9 +59,10 @@ def routing_flow(
     return compose.dataflow(name, [source], steps, sinks, parallel_sinks=parallel_sinks)
 
 
-def read_routed(spark: SparkSession, output_dir: str) -> Split:
-    """The two Parquet folders that a :func:`routing_flow` wrote."""
-    return Split(*(spark.read.parquet(f"{output_dir}/{side}") for side in ("accepted", "discards")))
+def read_routed(spark: SparkSession, output_dir: str, columns: str | None = None) -> Split:
+    """The two Parquet folders that a :func:`routing_flow` wrote, or only some DDL ``columns``."""
+    folders = (f"{output_dir}/{side}" for side in ("accepted", "discards"))
+    return Split(*(spark.read.load(folder, "parquet", columns) for folder in folders))
 
 
 def save_spec(spark: SparkSession, spec: compose.Part) -> str:

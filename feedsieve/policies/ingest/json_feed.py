@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedsieve.functions.parsing import to_number
 from feedsieve.functions.times import utc_instant
 from feedsieve.operators.summary import side_totals, union_all
-from feedsieve.operators.validation import ERRORS, Split, rejoin
+from feedsieve.operators.validation import ERRORS_DDL, Split, rejoin
 from feedsieve.plans import compose
 from feedsieve.plans.retry import StopOnce, run_with_retries
 from feedsieve.plans.runner import run_spec
@@ -42,7 +42,7 @@ def policy_ingestion_spec(
 def read_ingested(spark: SparkSession, output_dir: str) -> Split:
     """The policy fields in the main job's two folders, as text whatever type was inferred."""
     accepted = spark.read.json(f"{output_dir}/accepted", f"{TEXT_SCHEMA}, ingestion_dt string")
-    discards = spark.read.json(f"{output_dir}/discards", f"{TEXT_SCHEMA}, {ERRORS} map<string,string>")
+    discards = spark.read.json(f"{output_dir}/discards", f"{TEXT_SCHEMA}, {ERRORS_DDL}")
     return Split(accepted, discards)
 
 

@@ -13,7 +13,7 @@ from feedsieve.plans.incremental import IncrementalLoad
 from feedsieve.plans.retry import RunStopped, StopOnce
 from feedsieve.policies.standard import STANDARD, standard_checks_without
 from feedsieve.policies.tables import policy_records, read_table, with_delivery
-from feedsieve.storage import scratch_folder
+from feedsieve.storage import scratch_folder, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +48,9 @@ def append_new_deliveries(
 
 def write_archive(records: DataFrame, validator: Validator, archive_dir: str) -> None:
     """Replace an archive by the accepted records, in one subfolder per month of receipt."""
-    (
-        validator.accepted(records)
-        .withColumns({"backfilled": F.lit(False), MONTH: utc_month("received_at")})
-        .hint("rebalance", MONTH)
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(archive_dir, "overwrite", MONTH)
-    )
+    added = {"backfilled": F.lit(False), MONTH: utc_month("received_at")}
+    archived = validator.accepted(records).withColumns(added)
+    write_parquet(archived.hint("rebalance", MONTH), archive_dir, MONTH)
 
 
 def backfill_month(records: DataFrame, validator: Validator, archive_dir: str, month: str) -> None:
@@ -67,7 +63,7 @@ def backfill_month(records: DataFrame, validator: Validator, archive_dir: str, m
     received = F.col("received_at")
     in_month = (received >= utc_instant(first_day)) & (received < utc_instant(next_month))
     accepted = validator.accepted(records.where(in_month)).withColumn("backfilled", F.lit(True))
-    accepted.hint("rebalance").write.parquet(f"{archive_dir}/{MONTH}={month}", "overwrite")
+    write_parquet(accepted.hint("rebalance"), f"{archive_dir}/{MONTH}={month}")
 
 
 def backfill_archive_month(

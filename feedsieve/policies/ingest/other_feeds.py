@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.times import utc_instant
 from feedsieve.operators.summary import side_totals, union_all
-from feedsieve.operators.validation import ERRORS, rejoin
+from feedsieve.operators.validation import ERRORS, ERRORS_DDL, rejoin
 from feedsieve.plans import compose
 from feedsieve.plans.runner import run_spec
 from feedsieve.policies.flows import csv_source, json_source, read_routed, routing_flow, table_source
@@ -42,9 +42,7 @@ def ingest_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     accepted = spark.read.options(header=True, **CSV_DIALECT).csv(
         f"{output_dir}/accepted", f"{TEXT_SCHEMA}, ingestion_dt string"
     )
-    discards = spark.read.json(
-        f"{output_dir}/discards", f"{TEXT_SCHEMA}, {ERRORS} map<string,string>"
-    )
+    discards = spark.read.json(f"{output_dir}/discards", f"{TEXT_SCHEMA}, {ERRORS_DDL}")
     return rejoin(accepted, discards).select("outcome", *FIELDS, "error_keys", "ingestion_dt")
 
 
@@ -80,7 +78,7 @@ def ingest_mixed_sources(
     flow = compose.dataflow("all-feeds", sources, steps, sinks, parallel_sinks=True)
     run_spec(spark, compose.spec(flow))
     return union_all(
-        side_totals(read_routed(spark, f"{output_dir}/{name}")).select(
+        side_totals(read_routed(spark, f"{output_dir}/{name}", ERRORS_DDL)).select(
             F.lit(name).alias("source_name"), "outcome", "records", "failures"
         )
         for name in names

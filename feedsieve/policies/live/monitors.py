@@ -14,6 +14,7 @@ from feedsieve.policies.standard import RECENCY, STANDARD
 from feedsieve.policies.tables import policy_records, read_table
 from feedsieve.storage import scratch_folder
 from feedsieve.streaming.output import StreamOutput
+from feedsieve.streaming.pairing import start_pairing
 from feedsieve.streaming.replay import replay
 
 BURST_GAP_MICROS = 72 * MICROS_PER_HOUR
@@ -127,44 +128,28 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_correction_matching(
-    records: DataFrame, corrections: DataFrame, output: StreamOutput, lanes: int = 4
+    records: DataFrame, corrections: DataFrame, output: StreamOutput
 ) -> StreamingQuery:
-    """Append discards, and the corrections they get within two weeks, to the output ``follow_ups``.
+    """Pair discards with their corrections, whichever arrives first.
 
-    Either side may arrive first. One record's corrections are spread over ``lanes`` partitions of
-    the join's state, each with a copy of the record's id and time; keep that number for the life of
-    the checkpoint. Read the result with :func:`correction_matches`.
+    Read the result with :func:`correction_matches`.
     """
     discards = records.where(~STANDARD.on(records).accepted).select("record_id", "received_at")
-    in_every_lane = discards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    in_one_lane = corrections.select(
-        "record_id", "correction_id", "field_name", "corrected_at"
-    ).withColumn("lane", F.pmod(F.hash("correction_id", F.spark_partition_id()), F.lit(lanes)))
-    matches = (
-        in_every_lane.join(in_one_lane, ["record_id", "lane"])
-        .where(micros_between("received_at", "corrected_at").between(0, FOLLOW_UP_MICROS))
-        .select(
-            "record_id",
-            "correction_id",
-            "field_name",
-            seconds_between("received_at", "corrected_at").alias("delay_seconds"),
-        )
-    )
-    follow_ups = matches.unionByName(discards.select("record_id"), allowMissingColumns=True)
-    return output.append_to("follow_ups", follow_ups)
+    edits = corrections.select("record_id", "correction_id", "field_name", "corrected_at")
+    return start_pairing(discards, edits, output, key="record_id", child_id="correction_id")
 
 
 def correction_matches(output: StreamOutput) -> DataFrame:
-    """Each discard with its distinct timely corrections, or with nulls if it has none so far."""
-    follow_ups = output.read("follow_ups")
-    is_match = F.isnotnull("correction_id")
-    matches = follow_ups.where(is_match).select(
-        "record_id", "correction_id", "field_name", "delay_seconds"
-    )
-    unmatched = follow_ups.groupBy("record_id").agg(F.bool_or(is_match).alias("matched"))
-    return matches.distinct().unionByName(
-        unmatched.where(~F.col("matched")).select("record_id"), allowMissingColumns=True
+    """Each discard with its distinct corrections within two weeks, or with nulls if it has none."""
+    delay = seconds_between("received_at", "corrected_at")
+    matches = (
+        output.read("pairs")
+        .where(micros_between("received_at", "corrected_at").between(0, FOLLOW_UP_MICROS))
+        .select("record_id", "correction_id", "field_name", delay.alias("delay_seconds"))
     )
+    attended = matches.select("record_id").distinct()
+    ignored = output.read("parents").select("record_id").join(attended, "record_id", "left_anti")
+    return matches.distinct().unionByName(ignored, allowMissingColumns=True)
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsieve.operators.rarity import with_surprise
 from feedsieve.operators.rule_inference import draft_rules
 from feedsieve.operators.summary import small_frame
-from feedsieve.operators.timeline import number_rows
-from feedsieve.policies.models.traits import band, common_make, describe
+from feedsieve.policies.models.traits import PRODUCT, band, common_make, describe
 from feedsieve.policies.standard import FIELDS
 from feedsieve.policies.tables import accepted_records, policy_records
 from feedsieve.storage import materialize
@@ -19,10 +18,11 @@ _RECORDS_PER_RAREST_MAKE = 1_000
 
 
 def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all accepted records by how unlikely their driver, vehicle, term and product are together.
+    """Rank the accepted records by how unlikely driver, vehicle, term and product are together.
 
-    ``place`` 1 is the most unusual. ``surprise`` is in bits, so each one more halves the chance of
-    such a record, and ``reason`` names the trait to look at first.
+    ``place`` 1 is the most unusual, and equally unusual records share a place. ``surprise`` is in
+    bits, so each one more halves the chance of such a record, and ``reason`` names the trait to
+    look at first.
     """
     described = materialize(describe(accepted_records(spark, data_dir), "policy_number"), "traits")
     traits = {
@@ -30,12 +30,15 @@ def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "make": common_make(described.frame, described.rows // _RECORDS_PER_RAREST_MAKE),
         "vehicle_age": band("vehicle_age", (0, 3, 6, 10, 15, 20, 30, 50, 80)),
         "term_days": band("term_days", (7, 28, 32, 89, 93, 181, 185, 365, 367, 732)),
-        **{name: F.col(name) for name in ("coverage_type", "variant", "deductible")},
     }
-    scored = with_surprise(described.frame.withColumns(traits), list(traits)).select(
-        "record_id", "policy_number", "surprise", "reason", (-F.col("surprise")).alias("descending")
-    )
-    return number_rows(scored, ["descending", "record_id"], "place").drop("descending")
+    scored = with_surprise(described.frame.withColumns(traits), [*traits, *PRODUCT])
+    scored = scored.select("record_id", "policy_number", "surprise", "reason")
+    scored = materialize(scored, "scores").frame
+    # Scores are a few hundred bits at most, in steps of 0.01, so ranking those needs no large sort.
+    up_to_own = F.sum("count").over(Window.orderBy(F.desc("surprise")))
+    place = (up_to_own - F.col("count") + 1).alias("place")
+    places = scored.groupBy("surprise").count().select("surprise", place)
+    return scored.join(F.broadcast(places), "surprise").select(*scored.columns, "place")
 
 
 def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:

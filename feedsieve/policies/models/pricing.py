@@ -9,7 +9,7 @@ from feedsieve.functions.rules import COVERAGE_TYPES
 from feedsieve.functions.times import utc_instant
 from feedsieve.operators.summary import small_frame
 from feedsieve.operators.validation import Validator
-from feedsieve.policies.models.tariff import OUTLIER_RATIO, fit_tariff
+from feedsieve.policies.models.tariff import OUTLIER_RATIO, clamp, fit_tariff
 from feedsieve.policies.models.traits import describe
 from feedsieve.policies.standard import FIELDS, standard_checks_on
 from feedsieve.policies.tables import accepted_records, policy_records
@@ -36,17 +36,18 @@ def learn_expected_price(
     priced = describe(accepted_records(spark, data_dir).where(has_finite_price()))
     priced = materialize(priced, "priced").frame
     is_training = F.col("received_at") < utc_instant(trained_until)
-    if priced.where(is_training).isEmpty():
+    tariff = fit_tariff(priced.where(is_training), trained_until)
+    if tariff is None:
         columns = "record_id bigint, price double, expected_price double, suspicious boolean"
         return small_frame(spark, [], columns)
 
-    log_price = fit_tariff(priced.where(is_training), trained_until).log_price()
-    finite = F.least(F.greatest(log_price, F.lit(0.0)), F.lit(_LARGEST_LOG_PRICE))
-    price, expected = F.col("price"), F.col("expected_price")
+    prediction = F.exp(clamp(tariff.predict(), 0.0, _LARGEST_LOG_PRICE))
+    expected = F.col("expected_price")
+    is_plausible = F.col("price").between(expected / OUTLIER_RATIO, expected * OUTLIER_RATIO)
     return (
         priced.where(~is_training)
-        .select("record_id", price, F.exp(finite).alias("expected_price"))
-        .withColumn("suspicious", ~price.between(expected / OUTLIER_RATIO, expected * OUTLIER_RATIO))
+        .select("record_id", "price", prediction.alias("expected_price"))
+        .withColumn("suspicious", ~is_plausible)
     )
 
 
@@ -74,7 +75,7 @@ def learn_missing_coverage(
         return small_frame(spark, [], f"record_id bigint, {columns}")
 
     tariff = fit_tariff(priced.where(is_training), trained_until)
-    level = (F.ln("price") - tariff.log_price(without="coverage_type")) / _LEVEL_STEP
+    level = (F.ln("price") - tariff.predict(without="coverage_type")) / _LEVEL_STEP
     levelled = priced.withColumn("level", F.floor(level))
     # The overall mix weighs as much as one record, which decides levels that have no training data.
     weights = {
@@ -83,7 +84,7 @@ def learn_missing_coverage(
         for index, coverage in enumerate(COVERAGE_TYPES)
     }
     best = F.greatest(
-        *(F.struct(weight.alias("weight"), F.lit(name).alias("name")) for name, weight in weights.items())
+        *(F.struct(weights[name].alias("weight"), F.lit(name).alias("name")) for name in weights)
     )
     return (
         levelled.where(~is_training)

@@ -1,21 +1,13 @@
 """A price model in the form that insurers use: a base price times one factor per trait."""
 
-from __future__ import annotations
-
-import json
 import math
-import operator
-from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.policies.models.traits import band, common_make
+from feedsieve.operators.regression import AdditiveModel, fit_additive
+from feedsieve.policies.models.traits import PRODUCT, band, common_make
 
 #: A price this many times above or below the tariff is taken for a mistake.
 OUTLIER_RATIO = 3
@@ -26,77 +18,35 @@ _TERMS = (20, 46, 121, 271, 550, 1100)
 _LONGEST_PRICED_TERM = 731
 _TREND_YEARS = 3.0
 _MIN_RECORDS_PER_MAKE = 3
-# Light enough to leave common levels alone; it keeps the fit unique and rare levels near zero.
-_RIDGE = 1e-4
-# Sums arrive from tasks in any order; rounding keeps that from showing in the result.
-_DIGITS = 5
-
-
-@dataclass(frozen=True)
-class Tariff:
-    """The logarithm of the price as a sum: ``base`` plus one column of ``effects`` per trait."""
-
-    base: float
-    effects: Mapping[str, Column]
 
-    def log_price(self, without: str | None = None) -> Column:
-        """The expected logarithm of the price, optionally leaving one trait out."""
-        parts = (effect for name, effect in self.effects.items() if name != without)
-        return reduce(operator.add, parts, F.lit(self.base))
 
-
-def fit_tariff(described: DataFrame, as_of: date) -> Tariff:
-    """Fit a tariff to at least one record in the form that ``traits.describe`` gives.
+def fit_tariff(described: DataFrame, as_of: date) -> AdditiveModel | None:
+    """Model the logarithm of the price on records from ``traits.describe``; None without any.
 
     Besides a factor per level of each trait there is a slope for the length of the term, and one
     for the start date around ``as_of``, which carries the drift of prices into later months. The
-    fit is repeated without its outliers, so that amounts in cents do not pull it up. Each fit is
-    one pass that sums up normal equations of a few hundred unknowns.
+    fit is repeated without its outliers, so that amounts in cents do not pull it up.
     """
-    levels = {
+    factors = {
         "driver_age": band("driver_age", _DRIVER_AGES),
         "make": common_make(described, _MIN_RECORDS_PER_MAKE),
         "vehicle_age": band("vehicle_age", _VEHICLE_AGES),
         "term": band("term_days", _TERMS),
-        **{name: F.col(name) for name in ("coverage_type", "variant", "deductible")},
+        **{name: F.col(name) for name in PRODUCT},
     }
     years = F.datediff("start_day", F.lit(as_of)) / 365.25
     slopes = {
-        "log_term": F.ln(_clamp(F.col("term_days"), 1, _LONGEST_PRICED_TERM)),
-        "years": _clamp(years, -_TREND_YEARS, _TREND_YEARS),
+        "log_term": F.ln(clamp(F.col("term_days"), 1, _LONGEST_PRICED_TERM)),
+        "years": clamp(years, -_TREND_YEARS, _TREND_YEARS),
     }
-    tokens = {name: F.concat(F.lit(f"{name}="), level) for name, level in levels.items()}
-    examples = described.select(
-        F.ln("price").alias("label"),
-        F.array(*tokens.values()).alias("tokens"),
-        *(value.alias(name) for name, value in slopes.items()),
-    )
-    vocabulary = sorted(examples.select(F.explode("tokens")).agg(F.collect_set("col")).first()[0])
-    base, weights = _regress(examples, list(slopes), vocabulary)
-
-    effects = {name: value * weights[name] for name, value in slopes.items()}
-    for name, token in tokens.items():
-        factors = {known: weights[known] for known in vocabulary if known.startswith(f"{name}=")}
-        table = F.from_json(F.lit(json.dumps(factors)), "map<string,double>")
-        effects[name] = F.coalesce(F.try_element_at(table, token), F.lit(0.0))
-    return Tariff(base, effects)
-
-
-def _regress(
-    examples: DataFrame, slopes: list[str], vocabulary: list[str]
-) -> tuple[float, dict[str, float]]:
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "levels")
-    assembler = VectorAssembler(inputCols=[*slopes, "levels"], outputCol="features")
-    vectors = assembler.transform(encoder.transform(examples))
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
-    model = regression.fit(vectors)
-    error = F.abs(F.col("label") - F.col("prediction"))
-    plausible = model.transform(vectors).where(error < math.log(OUTLIER_RATIO)).drop("prediction")
-    if not plausible.isEmpty():
-        model = regression.fit(plausible)
-    weights = (round(float(weight), _DIGITS) for weight in model.coefficients.toArray())
-    return round(model.intercept, _DIGITS), dict(zip([*slopes, *vocabulary], weights, strict=True))
+    log_price = F.ln("price")
+    rough = fit_additive(described, log_price, factors, slopes)
+    if rough is None:
+        return None
+    plausible = described.where(F.abs(log_price - rough.predict()) < math.log(OUTLIER_RATIO))
+    return fit_additive(plausible, log_price, factors, slopes) or rough
 
 
-def _clamp(value: Column, least: float, greatest: float) -> Column:
+def clamp(value: Column, least: float, greatest: float) -> Column:
+    """The value, or the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))

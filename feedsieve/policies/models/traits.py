@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.functions.parsing import fold_name
 from feedsieve.operators.sizing import spread_if_small
-from feedsieve.policies.terms import cover_start, term_days, vehicle_age
+from feedsieve.policies.terms import start_day, term_days, vehicle_age
+
+PRODUCT = ("coverage_type", "variant", "deductible")
 
 _MAX_MAKES = 100
 _MAX_MAKE_LENGTH = 64
@@ -18,13 +19,11 @@ def describe(records: DataFrame, *kept: str) -> DataFrame:
         "record_id",
         "received_at",
         "driver_age",
-        fold_name("vehicle_make").alias("make"),
+        F.lower(F.trim("vehicle_make")).alias("make"),
         vehicle_age().alias("vehicle_age"),
         term_days().alias("term_days"),
-        cover_start().cast("date").alias("start_day"),
-        "coverage_type",
-        "variant",
-        F.col("deductible").cast("string"),
+        start_day().alias("start_day"),
+        *(F.col(name).cast("string") for name in PRODUCT),
         "price",
     )
 

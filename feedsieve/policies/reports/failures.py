@@ -40,11 +40,9 @@ def check_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the exact sets of failures by their discards, to find the few causes behind most."""
-    records = policy_records(spark, data_dir)
-    checks = STANDARD.on(records)
     combinations = (
-        records.where(~checks.accepted)
-        .groupBy(F.array_join(checks.failed_keys, ",").alias("error_keys"))
+        STANDARD.failing(policy_records(spark, data_dir), "failed")
+        .groupBy(F.array_join("failed", ",").alias("error_keys"))
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("policy_number").alias("policies"),

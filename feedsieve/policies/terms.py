@@ -1,31 +1,36 @@
-"""Quantities that follow from a policy's fields."""
+"""Quantities that follow from a policy's fields. Its dates are taken to have passed validation."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedsieve.functions.parsing import to_local_time
-
 
 def has_finite_price() -> Column:
     """Whether the price can be calculated with; NaN and infinity pass the price rule but cannot."""
-    return F.abs("price") < float("inf")
+    return F.abs("price") < math.inf
 
 
 def cover_start() -> Column:
-    """When cover starts; null if the date is unreadable."""
-    return to_local_time(F.col("policy_start_date"))
+    """When cover starts."""
+    return F.col("policy_start_date").try_cast("timestamp_ntz")
 
 
 def cover_end() -> Column:
-    """When cover ends, exclusive; null if the date is unreadable."""
-    return to_local_time(F.col("policy_end_date"))
+    """When cover ends, exclusive."""
+    return F.col("policy_end_date").try_cast("timestamp_ntz")
+
+
+def start_day() -> Column:
+    """The date on which cover starts."""
+    return F.col("policy_start_date").try_cast("date")
 
 
 def term_days() -> Column:
     """Calendar days from the start of cover to its end, ignoring times of day."""
-    return F.datediff(cover_end(), cover_start())
+    return F.datediff(F.col("policy_end_date").try_cast("date"), start_day())
 
 
 def vehicle_age() -> Column:
     """The year in which cover starts minus the year the vehicle was built."""
-    return F.try_subtract(F.year(cover_start()), "vehicle_year")
+    return F.try_subtract(F.year(start_day()), "vehicle_year")

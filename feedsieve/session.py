@@ -11,6 +11,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+#: Spark fuses a stage into one method, and the JVM interprets any method above this size. Long
+#: lists of checks get there; with this setting Spark splits their code up instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_OWN_SESSION = {
+    **COMPILABLE_CODE,
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes building checks several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _CONCURRENT_JOBS = 8
 
 
@@ -19,27 +29,31 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Cluster size and shared folders are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("feedsieve")
-    # Recording the Python call site of every column makes building a rule set several times slower.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_OWN_SESSION, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, apply those settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from this one in the given settings."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
 
 
 def run_concurrently(

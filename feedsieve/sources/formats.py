@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from feedsieve.operators.validation import ERRORS, error_keys
 from feedsieve.sources.csv_lines import read_strict_csv
 from feedsieve.sources.endpoints import Sink, Source
-from feedsieve.sources.json_lines import parse_json_lines
+from feedsieve.sources.json_lines import infer_json_lines, parse_json_lines
 from feedsieve.sources.versioned import VersionedTable
 from feedsieve.storage import Location, count_while_writing
 
@@ -93,13 +93,19 @@ class Format:
 
 
 class JsonFormat(Format):
-    """JSON Lines. A strict source also tells each line's state; see ``parse_json_lines``."""
+    """JSON Lines. A strict source yields exactly one row per non-blank line.
+
+    With a declared schema it also tells each line's state; see ``parse_json_lines``.
+    """
 
     def _load(self, spark: SparkSession, source: Source) -> DataFrame:
         if not source.strict:
             return super()._load(spark, source)
-        lines = spark.read.options(**source.options).text(source.path).toDF("_line")
-        return parse_json_lines(lines, "_line", source.schema, dict(source.options))
+        if not source.schema:
+            return infer_json_lines(spark, source.path, source.options)
+        lines = spark.read.options(**source.options).text(source.path)
+        lines = lines.withColumnRenamed("value", "_line")
+        return parse_json_lines(lines, "_line", source.schema, source.options)
 
 
 class CsvFormat(Format):

@@ -1,18 +1,24 @@
-"""Parse JSON Lines text against a declared schema, accounting for every line."""
+"""Read JSON Lines so that every line is accounted for, with a declared or an inferred schema."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsieve.functions.json_text import STANDARD_JSON, members, stands_alone
 from feedsieve.functions.parsing import has_text, quoted
+from feedsieve.session import run_concurrently, sibling_session
+from feedsieve.storage import scratch_folder
 
 CORRUPT_RECORD = "_corrupt_record"
 CLEAN, MISTYPED, MALFORMED = "clean", "mistyped", "malformed"
 
 
 def parse_json_lines(
-    lines: DataFrame, text_column: str, schema: str, options: dict[str, str] | None = None
+    lines: DataFrame, text_column: str, schema: str, options: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Replace a column of JSON text by the declared fields, ``line_state`` and ``raw_line``.
 
@@ -46,3 +52,44 @@ def parse_json_lines(
             F.when(state != CLEAN, text).alias("raw_line"),
         )
     )
+
+
+def infer_json_lines(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame:
+    """Read a folder with inferred columns, as exactly one row per non-blank line.
+
+    A line that is not one JSON object has only its text, in ``_corrupt_record``. Spark's reader
+    does that for most, but it makes any number of rows of an array and drops whatever follows an
+    object, such as a second record. Only a folder that has such lines is sorted out by a copy.
+    """
+    lines, text = spark.read.options(**options).text(path), F.col("value")
+    is_object = stands_alone(text) & members(text).isNotNull()
+    malformed = lines.where(has_text(text) & ~is_object)
+    misread = malformed.where(
+        members(text).isNotNull() | F.json_array_length(text).isNotNull() | ~text.rlike(r"\S")
+    )
+    frame, misread_lines = run_concurrently(
+        spark, lambda job: job(), (lambda: _infer(spark, path, options), misread.count)
+    )
+    # Spark also refuses to read a folder in which no line has a key.
+    if not misread_lines and frame.columns != [CORRUPT_RECORD]:
+        return frame
+
+    folder = scratch_folder(spark, "json-lines")
+    partition_columns = lines.drop("value").columns
+    for name, part in (("objects", lines.where(is_object)), ("malformed", malformed)):
+        part.write.partitionBy(*partition_columns).text(f"{folder}/{name}")
+    objects = _infer(spark, f"{folder}/objects", {})
+    rest = objects.sparkSession.read.text(f"{folder}/malformed")
+    return objects.unionByName(rest.withColumnRenamed("value", CORRUPT_RECORD), True)
+
+
+def _infer(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame:
+    options = {**options, **STANDARD_JSON, "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    try:
+        return spark.read.options(**options).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    # Some keys differ only in case, and only a case-sensitive session can keep them apart.
+    exact = sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+    return exact.read.options(**options).json(path)

@@ -11,7 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedsieve.session import COMPILABLE_CODE, default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+#: Writer options for short-lived Parquet files. Without dictionaries they are quicker to write,
+#: and their size says more about the memory that their rows take.
+SCRATCH_PARQUET = {"parquet.enable.dictionary": "false"}
 
 _HIDDEN = re.compile(r"\.|_[^=]*$")
 
@@ -95,13 +100,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def count_while_writing(frame: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run a write and return how many rows it took, without a second pass over them."""
     observation = Observation()
-    write(frame.observe(observation, F.count(F.lit(1)).alias("rows")))
+    with default_settings(frame.sparkSession, COMPILABLE_CODE):
+        write(frame.observe(observation, F.count(F.lit(1)).alias("rows")))
     return observation.get["rows"]
 
 
-def write_parquet(frame: DataFrame, path: str) -> int:
-    """Replace a Parquet folder, and return the number of rows written."""
-    return count_while_writing(frame, lambda counted: counted.write.parquet(path, "overwrite"))
+def write_parquet(frame: DataFrame, path: str, *partition_by: str, **options: str) -> int:
+    """Replace a whole Parquet folder, and return the number of rows written."""
+
+    def write(counted: DataFrame) -> None:
+        writer = counted.write.options(partitionOverwriteMode="static", **options)
+        writer.parquet(path, "overwrite", list(partition_by))
+
+    return count_while_writing(frame, write)
 
 
 class Stored(NamedTuple):
@@ -119,5 +130,5 @@ def materialize(frame: DataFrame, purpose: str) -> Stored:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    rows = write_parquet(frame, path)
+    rows = write_parquet(frame, path, **SCRATCH_PARQUET)
     return Stored(spark.read.schema(frame.schema).parquet(path), rows)

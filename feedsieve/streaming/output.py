@@ -1,6 +1,7 @@
 """Where a streaming job keeps its progress and its output."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from types import MappingProxyType
 from typing import Any
 
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.ranking import latest_per_key
-from feedsieve.session import temporary_settings
+from feedsieve.session import default_settings
 from feedsieve.storage import write_parquet
 
 BATCH_ID = "batch_id"
 UNTIL_CAUGHT_UP: Mapping[str, Any] = MappingProxyType({"availableNow": True})
 
+BatchHandler = Callable[[DataFrame, int], Any]
+
 # No job here drops late records, so state is never evicted and has to live outside the JVM heap.
 # These apply unless the session sets its own.
 _STATE_DEFAULTS = {
@@ -21,6 +24,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping that metric exact costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,31 +49,34 @@ class StreamOutput:
         self._trigger = trigger
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], Any], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        *,
+        mode: str = "append",
+        reuse_batch: bool = False,
     ) -> StreamingQuery:
-        """Start or resume the job, passing each micro-batch and its number to ``handle``."""
+        """Start or resume the job, passing each micro-batch and its number to ``handle``.
+
+        Set ``reuse_batch`` if it uses a batch more than once, to have that computed only once.
+        """
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(handle)
+            .foreachBatch(_with_cached_batch(handle) if reuse_batch else handle)
             .option("checkpointLocation", f"{self._folder}/_checkpoint")
             .trigger(**self._trigger)
         )
-        unset = {
-            key: value
-            for key, value in _STATE_DEFAULTS.items()
-            if self._spark.conf.get(key, None) is None
-        }
         # A query copies the session's settings as it starts.
-        with temporary_settings(self._spark, unset):
+        with default_settings(self._spark, _STATE_DEFAULTS):
             return writer.start()
 
     def append_to(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Start or resume appending a stream's rows to an output."""
-        return self.start(stream, lambda batch, number: self.write(name, batch, number))
+        return self.start(stream, partial(self.write, name))
 
     def update(self, name: str, aggregate: DataFrame) -> StreamingQuery:
-        """Start or resume storing the rows of an aggregate that change; read with :meth:`current`."""
-        return self.start(aggregate, lambda batch, number: self.write(name, batch, number), "update")
+        """Start or resume storing an aggregate's rows as they change; see :meth:`current`."""
+        return self.start(aggregate, partial(self.write, name), mode="update")
 
     def write(self, name: str, batch: DataFrame, number: int) -> int:
         """Write one micro-batch to an output, and return its row count."""
@@ -81,3 +89,13 @@ class StreamOutput:
     def current(self, name: str, keys: Sequence[str]) -> DataFrame:
         """The most recently written row for each key of an output."""
         return latest_per_key(self.read(name), keys, [BATCH_ID]).drop(BATCH_ID)
+
+
+def _with_cached_batch(handle: BatchHandler) -> BatchHandler:
+    def cached(batch: DataFrame, number: int) -> None:
+        try:
+            handle(batch.persist(), number)
+        finally:
+            batch.unpersist()
+
+    return cached

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsieve.storage import Location, scratch_folder
+from feedsieve.storage import SCRATCH_PARQUET, Location, scratch_folder, write_parquet
 
 DEFAULT_BATCHES = 3
 
@@ -19,7 +19,7 @@ class _Inbox:
         self._schema = table.schema
         self._folder = scratch_folder(self._spark, "replay")
         dealt = table.withColumn("_batch", F.monotonically_increasing_id() % batches)
-        dealt.write.parquet(f"{self._folder}/waiting", partitionBy="_batch")
+        write_parquet(dealt, f"{self._folder}/waiting", "_batch", **SCRATCH_PARQUET)
         self._waiting = self._at("waiting").children()
         if not self._waiting:
             # An empty table still arrives as one file, so the job runs and creates its outputs.

@@ -42,15 +42,12 @@ def start_validation(
     """
 
     def route(batch: DataFrame, number: int) -> None:
-        sides = validator.split(batch.persist())
-        try:
-            stamped = add_fields(sides.accepted, stamps, clock=Clock.stopped(time_zone))
-            accepted = output.write("accepted", stamped, number)
-            rejected = output.write("discards", sides.rejected, number)
-        finally:
-            batch.unpersist()
+        sides = validator.split(batch)
+        stamped = add_fields(sides.accepted, stamps, clock=Clock.stopped(time_zone))
+        accepted = output.write("accepted", stamped, number)
+        rejected = output.write("discards", sides.rejected, number)
         log.info("Batch %d accepted %d and rejected %d records", number, accepted, rejected)
         if on_batch:
             on_batch(BatchCounts(number, accepted, rejected))
 
-    return output.start(stream, route)
+    return output.start(stream, route, reuse_batch=True)

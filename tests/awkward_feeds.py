@@ -124,10 +124,13 @@ def _json_lines(chance):
         policy(mixed=[1], odometer=LARGEST + 1, share=1),
         policy(mixed={"a": 1}, odometer=1, share=0.5),
         policy(**{"a.b c": 1, "ключ": "x"}),
+        policy(Price="x", DEDUCTIBLE=1),
         {},
     ]
     whole = json.dumps(policy())
     broken = [whole[:cut] for cut in (1, 25, 70, 72, -1)] + ["gateway busy", "404", "null", '"x"']
+    broken += [whole + whole, f"{whole} end", f"[{whole},{whole}]", "[]", "[error] 7", "\t"]
+    broken += ["{'price': 1}", '{"price": NaN}', '{"price": 1,}']
     return [*map(json.dumps, finite + habits), whole, whole, f"  {whole} ", "", "   ", *broken]
 
 
