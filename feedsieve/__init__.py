@@ -8,6 +8,7 @@ from feedsieve.plans.retry import run_with_retries
 from feedsieve.plans.runner import DataflowError, DataflowReport, open_dataflow, run_spec
 from feedsieve.plans.spec import SpecError, load_spec
 from feedsieve.registry import BUILT_IN, Registry
+from feedsieve.streaming.dataflow import run_on_new_files, start_dataflow
 
 __all__ = [
     "BUILT_IN",
@@ -22,7 +23,9 @@ __all__ = [
     "add_fields",
     "load_spec",
     "open_dataflow",
+    "run_on_new_files",
     "run_spec",
     "run_with_retries",
+    "start_dataflow",
     "validations_for",
 ]

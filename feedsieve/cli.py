@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedsieve.plans.retry import DEFAULT_DELAY_SECONDS, run_with_retries
-from feedsieve.plans.runner import DataflowError, run_dataflows
+from feedsieve.plans.runner import DataflowError, DataflowReport, run_dataflows
 from feedsieve.plans.spec import SpecError, load_spec
 from feedsieve.registry import BUILT_IN
 from feedsieve.session import build_session
+from feedsieve.streaming.dataflow import run_on_new_files
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +34,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     callers_session = SparkSession.getActiveSession()
     spark = callers_session or build_session()
+    settings = {"registry": registry, "time_zone": args.time_zone}
+
+    def run() -> list[DataflowReport]:
+        if args.new_files_only:
+            return run_on_new_files(spark, dataflows, args.new_files_only, **settings)
+        return run_dataflows(spark, dataflows, **settings)
+
     try:
-        run_with_retries(
-            lambda: run_dataflows(spark, dataflows, registry=registry, time_zone=args.time_zone),
-            retries=args.retries,
-            delay_seconds=args.retry_delay,
-        )
-    except DataflowError as error:
+        run_with_retries(run, retries=args.retries, delay_seconds=args.retry_delay)
+    except (DataflowError, SpecError) as error:
         log.error("%s", error)
         return 1
     finally:
@@ -56,6 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--root", metavar="FOLDER", help="take the spec's paths to lie in this folder")
     add("--time-zone", metavar="ZONE", help="zone of load stamps, such as Europe/Belgrade")
     add("--registry", metavar="MODULE:NAME", help="a Registry with your own rules and functions")
+    add(
+        "--new-files-only",
+        metavar="FOLDER",
+        help="read only the files that no earlier run has read, keeping track in this folder",
+    )
     add("--check", action="store_true", help="only check the spec; starts no Spark session")
     add("--retries", type=int, default=0, metavar="N", help="further attempts after a failure")
     add(

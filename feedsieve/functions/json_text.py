@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 # Switches off the extensions to the JSON grammar that Spark accepts by default.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_SHORT_NUMBER = r"(?:0|[1-9]\d{0,17}+)(?:(?<point>\.)\d++)?(?![\d.eE])"
+# From the end of the last match: any punctuation, words and keys, then one string or number.
+_NEXT_VALUE = (
+    rf'\G(?<kept>(?:[^"\d]++|"{_STRING_BODY}"\s*+:)*+)'
+    rf'(?:(?<quote>"){_STRING_BODY}"|{_SHORT_NUMBER})'
+)
+
 
 def stands_alone(line: Column) -> Column:
     """Whether the line opens an object and holds nothing after it.
@@ -14,11 +22,22 @@ def stands_alone(line: Column) -> Column:
     whose only closing brace is its last character has no rest. Any other line is put at the head
     of an array, which has the expected length only if the line is exactly one value.
     """
-    ends_at_first_brace = F.instr(line, "}") == F.length(line)
+    before_brace = F.substring_index(line, "}", 1)
+    ends_at_first_brace = F.octet_length(before_brace) == F.octet_length(line) - 1
     items = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0,0]")))
-    return line.rlike(r"^[ \t\r\n]*\{") & (ends_at_first_brace | items.eqNullSafe(3))
+    opens_object = line.startswith("{") | line.rlike(r"^[ \t\r\n]+\{")
+    return opens_object & (ends_at_first_brace | items.eqNullSafe(3))
 
 
 def members(line: Column, value_type: str = "string") -> Column:
     """The top-level members of the line's first object as a map; null if it does not parse."""
     return F.from_json(line, f"map<string, {value_type}>", STANDARD_JSON)
+
+
+def shape_of(line: Column) -> Column:
+    """The line with its values replaced by ``"10"``, ``10`` or ``1.0``, so that many become equal.
+
+    Keys, types and well-formedness are unchanged. Replacing ends at the first value that is broken,
+    has an exponent or might not fit 64 bits; the rest of the line then stays as it is.
+    """
+    return F.regexp_replace(line, _NEXT_VALUE, "${kept}${quote}1${point}0${quote}")

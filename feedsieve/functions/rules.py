@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ class Field:
     def __init__(self, frame: DataFrame, name: str):
         self.name = name
         self.value = F.col(name)
-        self.data_type = frame.select(self.value).schema[0].dataType
+        is_column = name.isidentifier() and name in frame.schema.names
+        described = frame.schema[name] if is_column else frame.select(self.value).schema[0]
+        self.data_type = described.dataType
         self._frame = frame
 
     def sibling(self, name: str) -> Field:
@@ -110,6 +113,11 @@ def number_where(test: Callable[[Column], Column]) -> Rule:
     return rule
 
 
+def within(least: float = -math.inf, greatest: float = math.inf) -> Rule:
+    """The number must lie between the bounds, both included."""
+    return number_where(lambda number: number.between(float(least), float(greatest)))
+
+
 def one_of(*allowed: str | float) -> Rule:
     """The value must be listed. Numbers compare by value, anything else as exact text."""
     numbers_only = not any(isinstance(value, str) for value in allowed)
@@ -141,6 +149,18 @@ def earlier_than(other_name: str) -> Rule:
     return rule
 
 
+def defined_rule(definition: Mapping[str, Any]) -> Rule:
+    """The rule that a spec states by ``pattern``, ``values``, ``before``, or ``min`` and ``max``."""
+    given = {key: value for key, value in definition.items() if value is not None}
+    if "pattern" in given:
+        return matches(given["pattern"])
+    if "values" in given:
+        return one_of(*given["values"])
+    if "before" in given:
+        return earlier_than(given["before"])
+    return within(given.get("min", -math.inf), given.get("max", math.inf))
+
+
 # What the vehicle insurance rules accept: product codes, text patterns and the earliest build year.
 COVERAGE_TYPES = ("MTPL", "Limited Casco", "Casco")
 VARIANTS = ("Compact", "Basic", "Comfort", "Premium")

@@ -96,14 +96,13 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
         is_root.alias("finished"),
     )
-    unfinished = None
+    finished, unfinished = F.col("finished"), None
     while True:
-        state = materialize(state, "chains").frame
-        previously, unfinished = unfinished, state.where(~F.col("finished")).count()
-        if unfinished in (0, previously):
+        state, _, measured = materialize(state, "chains", unfinished=F.count_if(~finished))
+        if measured["unfinished"] in (0, unfinished):
             break
-        state = state.where("finished").unionByName(_jump(state))
-    finished = F.col("finished")
+        unfinished = measured["unfinished"]
+        state = state.where(finished).unionByName(_jump(state))
     return state.select(
         "node",
         F.when(finished, F.col("ancestor")).alias("root"),

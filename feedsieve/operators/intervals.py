@@ -32,6 +32,7 @@ def find_overlaps(intervals: DataFrame, *, min_slice_rows: int = MIN_SLICE_ROWS)
     meetings = materialize(least.dropna(), "overlaps").frame
     return (
         lookup(roles, meetings, ["key", "level", "block"], spread_by="id")
+        .where(F.isnotnull("least_inside"))
         .groupBy(*own)
         .agg(F.min(other).alias("least_other"))
     )
@@ -48,11 +49,11 @@ def _rank_by_start(intervals: DataFrame, min_slice_rows: int) -> DataFrame:
         F.struct(F.col("start").alias("time"), F.lit(1).alias("opens")),
     )
     events = intervals.select("key", "id", "label", F.inline(ends_and_starts))
-    events = materialize(events, "overlaps").frame
+    events = materialize(events, "overlaps")
     opens = F.col("opens")
     timeline = Timeline(events, "key", ["time", "opens", "id"], min_slice_rows=min_slice_rows)
     return (
-        timeline.scan(events, started=Total(opens), ended=Total(1 - opens))
+        timeline.scan(events.frame, started=Total(opens), ended=Total(1 - opens))
         .groupBy("key", "id", "label")
         .agg(
             (F.min("started") + 1).alias("rank"),

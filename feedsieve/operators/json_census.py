@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.functions.json_text import members, stands_alone
-from feedsieve.functions.parsing import has_text, is_integer
+from feedsieve.functions.json_text import members, shape_of, stands_alone
+from feedsieve.functions.parsing import has_text, is_integer, to_integer
 
 
 def count_members(lines: DataFrame, text_column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -15,42 +15,39 @@ def count_members(lines: DataFrame, text_column: str, by: Sequence[str] = ()) ->
     ``json_type`` is 'string', 'integer', 'decimal', 'boolean', 'array', 'object' or 'null'. Lines
     that are not one JSON object count under a null key as 'malformed'; blank lines count nowhere.
     Of a key that a line repeats, the last value counts.
+
+    Each task first reduces its lines to their distinct shapes, and only those are parsed.
     """
-    text, found = F.col(text_column), F.col("_members")
-    keys = F.map_keys(found)
-    entries = (
-        lines.where(has_text(text))
-        .withColumn("_members", F.when(stands_alone(text), members(text, "variant")))
-        .withColumn("_repeats", F.size(F.array_distinct(keys)) < F.size(found))
-        .select("*", F.posexplode_outer(found).alias("_position", "json_key", "_value"))
+    shape, key, position = F.col("_shape"), F.col("json_key"), F.col("_position")
+    shapes = lines.where(has_text(text_column)).groupBy(
+        *by, shape_of(F.col(text_column)).alias("_shape")
     )
-    is_last = F.col("_position") == F.size(found) - F.array_position(F.reverse(keys), F.col("json_key"))
-    counts = found.isNull() | (F.isnotnull("json_key") & (~F.col("_repeats") | is_last))
-    as_written = F.get(F.map_values(members(text)), F.col("_position"))
+    keys = F.map_keys("_texts")
+    is_last = position == F.size(keys) - F.array_position(F.reverse(keys), key)
+    # A variant tells a quoted number from a bare one, and the text tells how it was written.
+    text = F.get(F.map_values("_texts"), position)
+    json_type = F.col("json_type")
     return (
-        entries.where(counts)
-        .withColumn("_stored_as", F.schema_of_variant("_value"))
-        .groupBy(
-            *by,
-            "json_key",
-            _json_type(F.col("_stored_as"), as_written).alias("json_type"),
-            F.col("_stored_as").eqNullSafe("BIGINT").alias("fits_bigint"),
-        )
-        .agg(F.count("*").alias("lines"))
+        shapes.count()
+        .withColumn("_texts", F.when(stands_alone(shape), members(shape)))
+        .withColumn("_values", F.when(F.isnotnull("_texts"), members(shape, "variant")))
+        .select("*", F.posexplode_outer("_values").alias("_position", "json_key", "_value"))
+        .where(F.isnull("_values") | is_last)
+        .withColumn("json_type", _json_type(F.col("_value"), text))
+        .withColumn("fits_bigint", (json_type == "integer") & to_integer(text).isNotNull())
+        .groupBy(*by, key, json_type, "fits_bigint")
+        .agg(F.sum("count").alias("lines"))
     )
 
 
-def _json_type(stored_as: Column, as_written: Column) -> Column:
-    # A variant stores an integer beyond 64 bits like a fraction, so only its text can tell.
-    may_be_long_integer = stored_as.rlike(r"^(DOUBLE|DECIMAL\(\d\d,0\))")
+def _json_type(value: Column, text: Column) -> Column:
     return (
         F.when(F.isnull("json_key"), "malformed")
-        .when(stored_as == "STRING", "string")
-        .when(stored_as == "BIGINT", "integer")
-        .when(stored_as.isNull() | (stored_as == "VOID"), "null")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when(may_be_long_integer & is_integer(as_written), "integer")
+        .when(text.isNull(), "null")
+        .when(F.to_json(value).startswith('"'), "string")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
+        .when(text.isin("true", "false"), "boolean")
+        .when(is_integer(text), "integer")
         .otherwise("decimal")
     )

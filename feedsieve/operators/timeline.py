@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsieve.storage import materialize
+from feedsieve.storage import Stored, materialize
 
 MIN_SLICE_ROWS = 200_000
 _MAX_SLICES = 16_384
@@ -62,15 +62,30 @@ class Nearest:
         return F.coalesce(near, far)
 
 
-Measure = Total | Nearest
+@dataclass(frozen=True)
+class Greatest:
+    """The greatest non-null value among the earlier rows; else null."""
+
+    value: Column
+
+    def over(self, column: str, window: WindowSpec) -> Column:
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def merge(self, near: Column, far: Column) -> Column:
+        return F.greatest(near, far)
+
+
+Measure = Total | Nearest | Greatest
 
 
 class Timeline:
     """An order within each key, with frequent keys cut into slices of similar size.
 
-    The cuts come from a sample of ``rows`` of bounded size. They can then be used for any frame
-    with the same key and order columns, so pass the cheapest frame that has the right distribution,
-    such as a table before it is filtered.
+    The cuts come from a sample of the ``stored`` rows whose size is bounded. They can then be used
+    for any frame with the same key and order columns.
 
     Args:
         key: the column that groups the rows; never null in the frames that are scanned.
@@ -80,7 +95,7 @@ class Timeline:
 
     def __init__(
         self,
-        rows: DataFrame,
+        stored: Stored,
         key: str,
         order: Sequence[str],
         *,
@@ -90,10 +105,8 @@ class Timeline:
         self._order = list(order)
         self._position = F.struct(F.xxhash64(key).alias("key_hash"), *order)
         self._cut_count = 0
-
-        total = rows.count()
-        if total > min_slice_rows:
-            self._choose_cuts(rows, max(min_slice_rows, total // _MAX_SLICES))
+        if stored.rows > min_slice_rows:
+            self._choose_cuts(stored.frame, max(min_slice_rows, stored.rows // _MAX_SLICES))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure, taken over the key's rows strictly before or after each row.
@@ -158,8 +171,8 @@ class Timeline:
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a strict order, without sorting them in one task."""
-    rows = materialize(frame.withColumn("_all", F.lit(True)), "numbering").frame
-    numbered = Timeline(rows, "_all", order).scan(rows, _earlier=Total(F.lit(1)))
+    stored = materialize(frame.withColumn("_all", F.lit(True)), "numbering")
+    numbered = Timeline(stored, "_all", order).scan(stored.frame, _earlier=Total(F.lit(1)))
     return numbered.select(*frame.columns, (F.col("_earlier") + 1).alias(name))
 
 

@@ -7,6 +7,7 @@ map of reasons is only built for records that are already known to be rejected.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -96,7 +97,12 @@ class CheckColumns:
     @cached_property
     def failed_keys(self) -> Column:
         """The keys of the failed checks as an array, in check order."""
-        return labels_where({key: ~passes for key, passes in self._passes.items()})
+        return _labels(F.when(passes, "").otherwise(key) for key, passes in self._passes.items())
+
+    @cached_property
+    def error_keys(self) -> Column:
+        """The keys of the failed checks, comma-joined; empty if there are none."""
+        return F.concat_ws(",", self.failed_keys)
 
     @cached_property
     def undecided_keys(self) -> Column:
@@ -106,8 +112,8 @@ class CheckColumns:
     @cached_property
     def messages(self) -> Column:
         """A constant map from each check's key to its message."""
-        texts = (F.lit(text) for check in self._checks for text in (check.key, check.message))
-        return F.create_map(*texts).cast("map<string,string>")
+        texts = json.dumps({check.key: check.message for check in self._checks})
+        return F.from_json(F.lit(texts), "map<string,string>")
 
 
 class Validator:
@@ -132,9 +138,8 @@ class Validator:
         )
         for check, times in Counter(self.checks).items():
             if check.rule not in rules:
-                raise ValueError(
-                    f"Unknown validation rule '{check.rule}'; choose from {', '.join(sorted(rules))}"
-                )
+                known = ", ".join(sorted(rules))
+                raise ValueError(f"Unknown validation rule '{check.rule}'; choose from {known}")
             if times > 1:
                 raise ValueError(f"Check '{check.key}' is listed more than once")
         self._switched_off = not validations
@@ -185,7 +190,10 @@ class Validator:
         return Split(self.accepted(frame), self.rejected(frame))
 
     def annotate(self, frame: DataFrame) -> DataFrame:
-        """All records in one pass, with ``validation_errors`` null for the accepted ones."""
+        """All records in one pass, with ``validation_errors`` null for the accepted ones.
+
+        :func:`sides_of` takes the result apart without checking anything again.
+        """
         checks = self.on(frame)
         return _with_errors(frame.withColumn(_FAILED, checks.failed_keys), checks)
 
@@ -195,17 +203,20 @@ def _with_errors(judged: DataFrame, checks: CheckColumns) -> DataFrame:
     return judged.withColumn(ERRORS, F.when(F.size(_FAILED) > 0, errors)).drop(_FAILED)
 
 
+def sides_of(annotated: DataFrame) -> Split:
+    """The two sides of what :meth:`Validator.annotate` returned."""
+    passed = F.isnull(ERRORS)
+    return Split(annotated.where(passed).drop(ERRORS), annotated.where(~passed))
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the labels whose condition is true, in the mapping's order.
+    """An array of the non-empty labels whose condition is true, in the mapping's order."""
+    return _labels(F.when(holds, label).otherwise("") for label, holds in conditions.items())
 
-    Concatenating constant arrays stays within generated code, which filtering an array does not.
-    """
-    nothing = F.array().cast("array<string>")
-    parts = (
-        F.when(condition, F.array(F.lit(label))).otherwise(nothing)
-        for label, condition in conditions.items()
-    )
-    return F.concat(nothing, *parts)
+
+def _labels(texts: Iterable[Column]) -> Column:
+    # Removing a marker stays within generated code, which filtering an array for nulls does not.
+    return F.array_remove(F.array(*texts, F.lit("")), "")
 
 
 def error_keys() -> Column:

@@ -36,9 +36,9 @@ def source(name: str, path: str, storage_format: str, **settings: Any) -> Part:
     return {"name": name, "path": path, "format": storage_format, **settings}
 
 
-def validate(name: str, reads: str, validations: Validations, *, strict: bool = False) -> Part:
-    """A step that publishes ``<name>_ok`` and ``<name>_ko``."""
-    params = {"input": reads, "validations": list(validations), "strict": strict}
+def validate(name: str, reads: str, validations: Validations, **settings: Any) -> Part:
+    """A step that publishes ``<name>_ok`` and ``<name>_ko``; ``settings`` are further params."""
+    params = {"input": reads, "validations": list(validations), **settings}
     return {"name": name, "type": "validate_fields", "params": params}
 
 

@@ -28,10 +28,24 @@ _LAYOUT: Mapping[str, Mapping[str, Any]] = {
         "schema": str,
         "expectedFields": str,
         "strict": bool,
+        "cache": bool,
     },
     "transformation": {"name*": str, "type*": str, "params": dict},
-    "validate_fields": {"input": str, "validations": ["validation"], "strict": bool},
+    "validate_fields": {
+        "input": str,
+        "validations": ["validation"],
+        "strict": bool,
+        "ruleDefinitions": ["rule definition"],
+    },
     "validation": {"field*": str, "validations": [str]},
+    "rule definition": {
+        "name*": str,
+        "min": float,
+        "max": float,
+        "pattern": str,
+        "values": list,
+        "before": str,
+    },
     "add_fields": {"input": str, "addFields": ["added field"]},
     "added field": {"name*": str, "function*": str},
     "sink": {
@@ -45,7 +59,15 @@ _LAYOUT: Mapping[str, Mapping[str, Any]] = {
         "numFiles": int,
     },
 }
-_TYPE_NAMES = {str: "text", int: "an integer", bool: "a boolean", list: "a list", dict: "an object"}
+_TYPE_NAMES = {
+    str: "text",
+    int: "an integer",
+    float: "a number",
+    bool: "a boolean",
+    list: "a list",
+    dict: "an object",
+}
+_RULE_KINDS = (("min", "max"), ("pattern",), ("values",), ("before",))
 
 # What each type of transformation appends to its name for the frames that it publishes.
 _PUBLISHED_SUFFIXES = {"validate_fields": ("_ok", "_ko"), "add_fields": ("",)}
@@ -95,7 +117,7 @@ def find_faults(document: Any, vocabulary: Vocabulary) -> list[Fault]:
 
 def _layout_faults(value: Any, layout: Any, where: str, vocabulary: Vocabulary) -> Iterator[Fault]:
     expected = {str: dict, list: list}.get(type(layout), layout)
-    if type(value) is not expected:
+    if type(value) is not expected and (type(value), expected) != (int, float):
         yield Fault("bad_shape", f"{where} must be {_TYPE_NAMES[expected]}")
     elif isinstance(layout, list):
         for index, item in enumerate(value):
@@ -121,7 +143,8 @@ def _object_faults(value: dict, kind: str, where: str, vocabulary: Vocabulary) -
             problem = f"Unsupported transformation type '{value['type']}' in {where}"
             yield _bad_choice("bad_type", problem, _PUBLISHED_SUFFIXES)
         elif isinstance(value.get("params"), dict):
-            yield from _object_faults(value["params"], value["type"], f"{where}.params", vocabulary)
+            params, step_type = value["params"], value["type"]
+            yield from _object_faults(params, step_type, f"{where}.params", vocabulary)
 
 
 def _naming_faults(flow: dict, vocabulary: Vocabulary) -> Iterator[Fault]:
@@ -143,7 +166,10 @@ def _naming_faults(flow: dict, vocabulary: Vocabulary) -> Iterator[Fault]:
         params = step.get("params") or {}
         yield from input_faults(params.get("input"), where)
         if step["type"] == "validate_fields":
-            yield from _check_faults(params.get("validations") or [], where, vocabulary.rules)
+            definitions = params.get("ruleDefinitions") or []
+            rules = {*vocabulary.rules, *(definition["name"] for definition in definitions)}
+            yield from _definition_faults(definitions, where, vocabulary.rules)
+            yield from _check_faults(params.get("validations") or [], where, rules)
         else:
             yield from _function_faults(params.get("addFields") or [], where, vocabulary)
         published.update(step["name"] + suffix for suffix in _PUBLISHED_SUFFIXES[step["type"]])
@@ -158,6 +184,19 @@ def _naming_faults(flow: dict, vocabulary: Vocabulary) -> Iterator[Fault]:
             yield Fault("bad_shape", f"numFiles must be at least 1 in {where}")
 
 
+def _definition_faults(entries: list[dict], where: str, rules: Collection[str]) -> Iterator[Fault]:
+    taken = set(rules)
+    for entry in entries:
+        rule = f"Rule '{entry['name']}' in {where}"
+        if entry["name"] in taken:
+            yield Fault("bad_rule", f"{rule} has the name of another rule")
+        if sum(any(entry.get(key) is not None for key in keys) for keys in _RULE_KINDS) != 1:
+            yield Fault("bad_rule", f"{rule} needs just one of min/max, pattern, values and before")
+        if any(type(value) not in (str, int, float) for value in entry.get("values") or ()):
+            yield Fault("bad_rule", f"{rule} may only list text and numbers")
+        taken.add(entry["name"])
+
+
 def _check_faults(entries: list[dict], where: str, rules: Collection[str]) -> Iterator[Fault]:
     seen = set()
     for entry in entries:

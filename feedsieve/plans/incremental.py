@@ -9,7 +9,7 @@ from feedsieve.operators.lookup import lookup
 from feedsieve.operators.validation import Split, Validator
 from feedsieve.plans.runner import Write, WriteListener
 from feedsieve.sources.versioned import VersionedTable
-from feedsieve.storage import materialize, write_parquet
+from feedsieve.storage import Stored, materialize, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +51,12 @@ class IncrementalLoad:
         files = landed.select(self._file).distinct()
         if number > 1:
             files = files.join(self._ledger.read(), self._file, "left_anti")
-        new_files = materialize(files.withColumn("load_run", F.lit(number)), "new-files")
+        id_range = {"first": F.min(self._file), "last": F.max(self._file)}
+        new_files = materialize(files.withColumn("load_run", F.lit(number)), "files", **id_range)
         if number > 1 and not new_files.rows:
             return 0
 
-        sides = self._validator.split(self._records_of(new_files.frame, landed))
+        sides = self._validator.split(self._records_of(new_files, landed))
         for name, frame in (("accepted", sides.accepted), ("discards", sides.rejected)):
             path = f"{self._folder}/{name}/load_run={number}"
             records = write_parquet(frame, path)
@@ -74,9 +75,9 @@ class IncrementalLoad:
         )
         return Split(accepted, discards)
 
-    def _records_of(self, files: DataFrame, landed: DataFrame) -> DataFrame:
+    def _records_of(self, files: Stored, landed: DataFrame) -> DataFrame:
         # New files tend to have the newest ids, so their range lets the scan skip most old data.
-        first, last = files.agg(F.min(self._file), F.max(self._file)).first()
-        nearby = landed.where(F.col(self._file).between(F.lit(first), F.lit(last)))
-        marked = lookup(nearby, files, self._file, spread_by=self._record)
+        first, last = (F.lit(files.measures[end]) for end in ("first", "last"))
+        nearby = landed.where(F.col(self._file).between(first, last))
+        marked = lookup(nearby, files.frame, self._file, spread_by=self._record)
         return marked.where(F.isnotnull("load_run")).select(*landed.columns)

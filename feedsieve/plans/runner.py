@@ -4,33 +4,25 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsieve.functions.fields import Clock
-from feedsieve.operators.add_fields import add_fields
-from feedsieve.operators.validation import Validator
 from feedsieve.plans.faults import Fault
-from feedsieve.plans.spec import AddFields, Dataflow, Spec, SpecError, ValidateFields, load_spec
+from feedsieve.plans.frames import Frames, StepCounts
+from feedsieve.plans.spec import Dataflow, Spec, SpecError, load_spec
 from feedsieve.registry import BUILT_IN, Registry
 from feedsieve.session import run_concurrently
-from feedsieve.sources.endpoints import Sink
+from feedsieve.sources.endpoints import Sink, Source
 from feedsieve.storage import Location
 
 log = logging.getLogger(__name__)
 
 
-class StepCounts(NamedTuple):
-    """How a validation step split its input."""
-
-    step: str
-    accepted: int
-    rejected: int
-
-
 class Write(NamedTuple):
     """One finished write. ``records`` is None if the save mode left existing output alone."""
 
@@ -61,25 +53,15 @@ class DataflowError(RuntimeError):
         self.completed = list(completed)
 
 
-@dataclass
-class _Tally:
-    """The row count of a frame, shared with the frames that only add columns to it."""
-
-    frame: DataFrame
-    known: int | None = None
-
-    def rows(self) -> int:
-        if self.known is None:
-            self.known = self.frame.count()
-        return self.known
-
-
 class DataflowRun:
     """One run of a dataflow.
 
     Creating it opens the sources and resolves every step, so a missing folder, column or storage
     package is found before anything is written. ``frames`` then holds every published name as a
     lazy DataFrame, and :meth:`write` runs the sinks.
+
+    Args:
+        inputs: frames to use for the sources of these names, instead of reading their paths.
     """
 
     def __init__(
@@ -89,29 +71,19 @@ class DataflowRun:
         *,
         registry: Registry = BUILT_IN,
         time_zone: str | None = None,
+        inputs: Mapping[str, DataFrame] | None = None,
     ):
-        self.frames: dict[str, DataFrame] = {}
         self._spark = spark
         self._dataflow = dataflow
-        self._registry = registry
-        self._clock = Clock.stopped(time_zone)
-        self._source_columns: dict[str, int] = {}
-        self._tallies: dict[str, _Tally] = {}
-        self._splits: list[tuple[str, _Tally, _Tally, _Tally]] = []
-
+        self._formats = registry.formats
         for name in {endpoint.format for endpoint in (*dataflow.sources, *dataflow.sinks)}:
-            registry.formats[name].require(spark)
-        _protect_sources(spark, dataflow, registry)
-        for source in dataflow.sources:
-            frame = registry.formats[source.format].read(spark, source)
-            self._publish(source.name, frame)
-            self._source_columns[source.name] = len(frame.columns)
-            log.info("Source '%s' at %s has %d columns", source.name, source.path, len(frame.columns))
-        for step in dataflow.steps:
-            if isinstance(step, ValidateFields):
-                self._validate(step)
-            else:
-                self._add_fields(step)
+            self._formats[name].require(spark)
+        self._changed_sources = self._find_changed_sources()
+
+        sources = {source.name: self._open(source, inputs or {}) for source in dataflow.sources}
+        self._source_columns = {name: len(frame.columns) for name, frame in sources.items()}
+        self._resolved = Frames(dataflow, sources, registry, Clock.stopped(time_zone))
+        self.frames = self._resolved.named
 
     def write(self, on_write: WriteListener | None = None) -> DataflowReport:
         """Write every path of every sink, calling ``on_write`` after each."""
@@ -123,59 +95,54 @@ class DataflowRun:
             return done
 
         targets = [(sink, path) for sink in self._dataflow.sinks for path in sink.paths]
-        if self._dataflow.parallel_sinks and _are_separate(self._spark, [p for _, p in targets]):
-            writes = run_concurrently(self._spark, write_one, targets)
-        else:
-            writes = [write_one(target) for target in targets]
-        return DataflowReport(self._dataflow.name, self._source_columns, self._counts(), writes)
+        with ExitStack() as cached:
+            for source, frame in self._resolved.shared.items():
+                # Spark refreshes a cache whose folder is written to, which would change the input.
+                if source not in self._changed_sources:
+                    cached.callback(frame.persist(StorageLevel.DISK_ONLY).unpersist)
+            if self._dataflow.parallel_sinks and self._are_separate([p for _, p in targets]):
+                writes = run_concurrently(self._spark, write_one, targets)
+            else:
+                writes = [write_one(target) for target in targets]
+            steps = self._resolved.step_counts()
+        for step in steps:
+            log.info("Step '%s' accepted %d and rejected %d records", *step)
+        return DataflowReport(self._dataflow.name, self._source_columns, steps, writes)
+
+    def _open(self, source: Source, inputs: Mapping[str, DataFrame]) -> DataFrame:
+        if source.name in inputs:
+            return inputs[source.name]
+        frame = self._formats[source.format].read(self._spark, source)
+        log.info("Source '%s' at %s has %d columns", source.name, source.path, len(frame.columns))
+        return frame
 
     def _write(self, sink: Sink, path: str) -> Write:
-        records = self._registry.formats[sink.format].write(self.frames[sink.input], sink, path)
+        records = self._formats[sink.format].write(self.frames[sink.input], sink, path)
         if records is None:
             log.info("Sink '%s' left the existing output at %s alone", sink.name, path)
         else:
-            self._tallies[sink.input].known = records
+            self._resolved.note_count(sink.input, records)
             log.info("Sink '%s' wrote %d records to %s", sink.name, records, path)
         return Write(sink.name, path, sink.save_mode, records)
 
-    def _publish(self, name: str, frame: DataFrame, tally: _Tally | None = None) -> _Tally:
-        self.frames[name] = frame
-        self._tallies[name] = tally or _Tally(frame)
-        return self._tallies[name]
-
-    def _validate(self, step: ValidateFields) -> None:
-        validator = Validator(step.validations, rules=self._registry.rules, strict=step.strict)
-        whole, sides = self._tallies[step.input], validator.split(self.frames[step.input])
-        accepted = self._publish(f"{step.name}_ok", sides.accepted)
-        rejected = self._publish(f"{step.name}_ko", sides.rejected)
-        self._splits.append((step.name, whole, accepted, rejected))
-
-    def _add_fields(self, step: AddFields) -> None:
-        frame = add_fields(
-            self.frames[step.input],
-            step.fields,
-            functions=self._registry.field_functions,
-            clock=self._clock,
-        )
-        self._publish(step.name, frame, self._tallies[step.input])
-
-    def _counts(self) -> list[StepCounts]:
-        """Each step's counts, taken from the writes as far as possible.
-
-        Going backwards, a side that a later step splits again is the sum of that step's sides. A
-        side that leads to no sink is what remains of the input, which is cheap to count.
-        """
-        counts = []
-        for name, whole, accepted, rejected in reversed(self._splits):
-            if rejected.known is None:
-                rejected.known = whole.rows() - accepted.rows()
-            elif accepted.known is None:
-                accepted.known = whole.rows() - rejected.known
-            whole.known = accepted.rows() + rejected.rows()
-            counts.insert(0, StepCounts(name, accepted.rows(), rejected.rows()))
-        for step in counts:
-            log.info("Step '%s' accepted %d and rejected %d records", *step)
-        return counts
+    def _are_separate(self, paths: Sequence[str]) -> bool:
+        locations = [Location(self._spark, path) for path in paths]
+        return not any(one.overlaps(other) for one, other in itertools.combinations(locations, 2))
+
+    def _find_changed_sources(self) -> set[str]:
+        """The sources that a sink writes into. Raises if that would destroy one before it is read."""
+        sources = [(s.name, Location(self._spark, s.path)) for s in self._dataflow.sources]
+        changed = set()
+        for sink in self._dataflow.sinks:
+            empties = sink.save_mode == "overwrite" and not self._formats[sink.format].transactional
+            for path in sink.paths:
+                target = Location(self._spark, path)
+                hit = [name for name, location in sources if target.overlaps(location)]
+                if hit and empties:
+                    message = f"Sink '{sink.name}' would overwrite source '{hit[0]}' at {path}"
+                    raise SpecError([Fault("overwrites_source", message)])
+                changed.update(hit)
+        return changed
 
 
 def run_dataflows(
@@ -225,7 +192,9 @@ def run_spec(
         DataflowError: a dataflow failed while running.
     """
     dataflows = load_spec(spec, dataflow, root=root, registry=registry, spark=spark)
-    return run_dataflows(spark, dataflows, registry=registry, time_zone=time_zone, on_write=on_write)
+    return run_dataflows(
+        spark, dataflows, registry=registry, time_zone=time_zone, on_write=on_write
+    )
 
 
 def open_dataflow(
@@ -238,22 +207,3 @@ def open_dataflow(
     """Check a single dataflow in the spec layout and resolve its frames, writing nothing yet."""
     (checked,) = load_spec({"dataflows": [dataflow]}, registry=registry)
     return DataflowRun(spark, checked, registry=registry, time_zone=time_zone)
-
-
-def _are_separate(spark: SparkSession, paths: Sequence[str]) -> bool:
-    locations = [Location(spark, path) for path in paths]
-    return not any(one.overlaps(other) for one, other in itertools.combinations(locations, 2))
-
-
-def _protect_sources(spark: SparkSession, dataflow: Dataflow, registry: Registry) -> None:
-    """Spark empties a folder before overwriting it, which would destroy input that lies there."""
-    sources = [(source, Location(spark, source.path)) for source in dataflow.sources]
-    for sink in dataflow.sinks:
-        if sink.save_mode != "overwrite" or registry.formats[sink.format].transactional:
-            continue
-        for path in sink.paths:
-            target = Location(spark, path)
-            for source, location in sources:
-                if target.overlaps(location):
-                    message = f"Sink '{sink.name}' would overwrite source '{source.name}' at {path}"
-                    raise SpecError([Fault("overwrites_source", message)])

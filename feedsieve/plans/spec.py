@@ -37,6 +37,11 @@ class ValidateFields:
     input: str
     validations: Validations
     strict: bool = False
+    rule_definitions: Sequence[Mapping[str, Any]] = ()
+
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return f"{self.name}_ok", f"{self.name}_ko"
 
 
 @dataclass(frozen=True)
@@ -47,13 +52,17 @@ class AddFields:
     input: str
     fields: Sequence[Mapping[str, str]]
 
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return (self.name,)
+
 
 @dataclass(frozen=True)
 class Dataflow:
     """Sources, steps and sinks that share one set of names and run in list order.
 
     With ``parallel_sinks``, writes to separate paths run side by side instead, so the cluster does
-    not idle while one of them finishes. A failing sink then no longer keeps later ones from writing.
+    not idle while one finishes. A failing sink then no longer keeps later ones from writing.
     """
 
     name: str
@@ -150,6 +159,7 @@ def _source(entry: Mapping[str, Any]) -> Source:
         schema=entry.get("schema"),
         expected_fields=entry.get("expectedFields"),
         strict=bool(entry.get("strict")),
+        cache=entry.get("cache"),
         **_storage(entry),
     )
 
@@ -158,8 +168,13 @@ def _step(entry: Mapping[str, Any]) -> ValidateFields | AddFields:
     name, params = entry["name"], entry["params"]
     if entry["type"] == "add_fields":
         return AddFields(name, params["input"], params.get("addFields") or [])
-    validations = params.get("validations") or []
-    return ValidateFields(name, params["input"], validations, bool(params.get("strict")))
+    return ValidateFields(
+        name,
+        params["input"],
+        validations=params.get("validations") or [],
+        strict=bool(params.get("strict")),
+        rule_definitions=params.get("ruleDefinitions") or (),
+    )
 
 
 def _sink(entry: Mapping[str, Any]) -> Sink:

@@ -7,23 +7,18 @@ from feedsieve.operators.lookup import lookup
 from feedsieve.operators.validation import with_outcome
 from feedsieve.policies.standard import STANDARD
 from feedsieve.policies.tables import policy_records, read_table, with_delivery
+from feedsieve.storage import materialize
 
 
 def rule_sets(field_rules: DataFrame) -> DataFrame:
     """One row per ``rule_set``: its number of distinct ``checks``, whether it is ``usable`` because
     all of them are standard checks, and the ``keys`` of those that are."""
-    pair = F.struct("field_name", "rule_name")
-    standard = F.array(
-        *(
-            F.struct(F.lit(field).alias("field_name"), F.lit(rule).alias("rule_name"))
-            for field, rule in STANDARD.checks
-        )
-    )
-    is_standard = F.array_contains(standard, pair)
+    key = F.concat_ws(".", "field_name", "rule_name")
+    is_standard = key.isin(STANDARD.keys)
     return field_rules.groupBy("rule_set").agg(
-        F.count_distinct(pair).alias("checks"),
+        F.count_distinct("field_name", "rule_name").alias("checks"),
         F.bool_and(is_standard).alias("usable"),
-        F.collect_set(F.when(is_standard, F.concat_ws(".", "field_name", "rule_name"))).alias("keys"),
+        F.collect_set(F.when(is_standard, key)).alias("keys"),
     )
 
 
@@ -35,29 +30,30 @@ def compare_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sets = rule_sets(read_table(spark, data_dir, "field_rules"))
     records = policy_records(spark, data_dir)
-    combinations = records.groupBy(STANDARD.on(records).failed_keys.alias("failed")).count()
-
-    # Every set meets every combination under the empty key, so it sees those it accepts too.
-    def by_key(frame: DataFrame, keys: str) -> DataFrame:
-        return frame.withColumn("key", F.explode(F.array_append(keys, "")))
-
-    verdicts = (
-        by_key(sets, "keys")
-        .join(by_key(combinations, "failed"), "key", "left")
-        .groupBy("rule_set", "checks", "usable", "failed", "count")
-        .agg(F.bool_or(F.col("key") != "").alias("rejects"))
+    counted = records.groupBy(STANDARD.on(records).error_keys.alias("error_keys")).count()
+    combinations, _, totals = materialize(
+        counted,
+        "combinations",
+        records=F.sum("count"),
+        discards=F.sum(F.when(F.col("error_keys") != "", F.col("count"))),
+    )
+    rejects = (
+        combinations.withColumn("key", F.explode(F.split("error_keys", ",")))
+        .join(sets.select("rule_set", F.explode("keys").alias("key")), "key")
+        .select("rule_set", "error_keys", "count")
+        .distinct()
+        .groupBy("rule_set")
+        .agg(F.sum("count").alias("rejects"))
     )
-    rejects = F.col("rejects")
-    conditions = {
-        "accepted": ~rejects,
-        "rejected": rejects,
-        "newly_accepted": ~rejects & (F.size("failed") > 0),
-    }
-    totals = (
-        F.when(F.col("usable"), F.coalesce(F.sum(F.when(counts, F.col("count"))), F.lit(0))).alias(name)
-        for name, counts in conditions.items()
+    rejected = F.when(F.col("usable"), F.coalesce("rejects", F.lit(0)))
+    return sets.join(rejects, "rule_set", "left").select(
+        "rule_set",
+        "checks",
+        "usable",
+        ((totals["records"] or 0) - rejected).alias("accepted"),
+        rejected.alias("rejected"),
+        ((totals["discards"] or 0) - rejected).alias("newly_accepted"),
     )
-    return verdicts.groupBy("rule_set", "checks", "usable").agg(*totals)
 
 
 def validate_by_delivery_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +65,9 @@ def validate_by_delivery_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = rule_sets(read_table(spark, data_dir, "field_rules")).where("usable")
     agreed = usable.select("rule_set", F.col("rule_set").alias("applied_set"), "keys")
     records = policy_records(spark, data_dir)
-    failures = records.select("record_id", "file_id", STANDARD.on(records).failed_keys.alias("failed"))
+    failed = STANDARD.on(records).failed_keys
+    failures = records.select("record_id", "file_id", failed.alias("failed"))
     logged = with_delivery(failures, read_table(spark, data_dir, "deliveries"), "rule_set")
     ruled = lookup(logged, agreed, "rule_set", spread_by="record_id")
-    counted = F.when(
-        F.isnull("keys") | (F.size("failed") == 0), F.col("failed")
-    ).otherwise(F.array_intersect("failed", "keys"))
+    counted = F.coalesce(F.array_intersect("failed", "keys"), "failed")
     return with_outcome(ruled, counted).select("record_id", "applied_set", "outcome", "error_keys")

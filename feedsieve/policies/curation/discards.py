@@ -159,7 +159,7 @@ def discard_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         (~STANDARD.on(records).accepted).alias("rejected"),
         "record_id",
     )
-    events = materialize(events, "outcomes").frame
+    events = materialize(events, "outcomes")
     # At equal times accepted records sort first, so only strictly later ones follow a discard.
     timeline = Timeline(events, "policy", ["received_at", "rejected", "record_id"])
     valid = F.when(~F.col("rejected"), F.struct("received_at", "record_id"))
@@ -169,7 +169,7 @@ def discard_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("resolved")
     )
     return (
-        timeline.scan(events, follow_up=Nearest(valid, later=True))
+        timeline.scan(events.frame, follow_up=Nearest(valid, later=True))
         .where("rejected")
         .select(
             "record_id",

@@ -85,10 +85,10 @@ def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = accepted_records(spark, data_dir).select(
         "policy_number", *RECENCY, F.struct(*VERSIONED_TERMS).alias("terms")
     )
-    accepted = materialize(accepted, "terms").frame
+    accepted = materialize(accepted, "terms")
     timeline = Timeline(accepted, "policy_number", RECENCY)
     openers = timeline.scan(
-        accepted, previous=Nearest(terms), to_come=Total(F.lit(1), later=True)
+        accepted.frame, previous=Nearest(terms), to_come=Total(F.lit(1), later=True)
     ).where(~terms.eqNullSafe(F.col("previous")))
     versions = timeline.scan(
         openers,

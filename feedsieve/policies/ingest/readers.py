@@ -9,7 +9,7 @@ from feedsieve.plans.runner import open_dataflow, run_spec
 from feedsieve.policies.flows import table_source
 from feedsieve.policies.landing import CSV_DIALECT, land_csv_feed, land_json_feed
 from feedsieve.policies.standard import TYPED_SCHEMA
-from feedsieve.policies.tables import read_table
+from feedsieve.policies.tables import SCHEMAS
 from feedsieve.sources.json_lines import CLEAN
 from feedsieve.storage import scratch_folder
 
@@ -62,7 +62,7 @@ def convert_feed_format(
     """
     output_dir = output_dir or scratch_folder(spark, "convert")
     json_dir, parquet_dir = f"{output_dir}/json", f"{output_dir}/parquet"
-    schema = read_table(spark, data_dir, "policy_events").schema.toDDL()
+    schema = SCHEMAS["policy_events"]
     gzipped = {**_MICROSECONDS, "compression": "gzip"}
     export = compose.dataflow(
         "to-json",

@@ -3,15 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsieve.operators.lookup import lookup
-from feedsieve.policies.standard import STANDARD
+from feedsieve.policies.standard import STANDARD, TYPED_SCHEMA
+
+_LINES = "line_id bigint, file_id bigint, line_text string"
+
+#: Each table's columns. Declaring them spares every job the look into the files.
+SCHEMAS = {
+    # The typed feed: one row per record delivered, under a unique id.
+    "policy_records": f"record_id bigint, file_id bigint, received_at timestamp, {TYPED_SCHEMA}",
+    # The two text feeds: one row per line of a landed file.
+    "policy_json_lines": _LINES,
+    "policy_csv_lines": _LINES,
+    # The nested feed, delivered at least once.
+    "policy_events": (
+        "event_id bigint, emitted_at timestamp, policy_number string,"
+        " driver struct<driver_age int>,"
+        " vehicle struct<plate_number string, vehicle_make string, vehicle_year int>,"
+        " cover struct<price decimal(12,2), coverage_type string, variant string,"
+        " deductible double>,"
+        " policy_start_date timestamp, policy_end_date date, other_driver_ages array<int>,"
+        " seal binary, remarks string"
+    ),
+    # The log of landed files, at most one row per file.
+    "deliveries": (
+        "file_id bigint, file_name string, file_format string, landed_at timestamp, sender string,"
+        " declared_rows bigint, rule_set string, replaces_file_id bigint"
+    ),
+    # The back office's edits to single fields, delivered at least once.
+    "policy_corrections": (
+        "correction_id bigint, record_id bigint, field_name string, new_value string,"
+        " corrected_at timestamp"
+    ),
+    # Hand-kept tables, which do not grow with the business.
+    "vehicle_makes": "make_name string",
+    "field_rules": "rule_id bigint, rule_set string, field_name string, rule_name string",
+    "dataflow_specs": "spec_id bigint, spec_text string",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def policy_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from feedsieve.functions.parsing import is_integer, is_number, quoted
 from feedsieve.sources.json_lines import CORRUPT_RECORD
@@ -25,7 +26,9 @@ def read_lossless_csv(spark: SparkSession, path: str, schema: str, separator: st
     return reader.csv(path, schema, sep=separator, nullValue=unused_marker)
 
 
-def read_strict_csv(reader: DataFrameReader, path: str, schema: str) -> DataFrame:
+def read_strict_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: str
+) -> DataFrame:
     """Read only the lines that have one cell per declared column, each of the declared type.
 
     Spark's own conversion takes ``'5d'``, ``'NaN'`` and non-ASCII digits for numbers, so cells are

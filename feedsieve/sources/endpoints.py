@@ -15,6 +15,8 @@ class Source:
         expected_fields: DDL text of columns that are added as nulls if the files lack them, so
             that an empty or incomplete delivery is validated instead of failing the dataflow.
         strict: hold JSON and CSV text to the exact grammar of its declared types; see the formats.
+        cache: whether several writes share one read of this source, through the executors' disks.
+            By default they do where that is cheaper than reading it again.
     """
 
     name: str
@@ -24,6 +26,7 @@ class Source:
     schema: str | None = None
     expected_fields: str | None = None
     strict: bool = False
+    cache: bool | None = None
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,16 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from feedsieve.operators.validation import ERRORS, error_keys
 from feedsieve.sources.csv_lines import read_strict_csv
 from feedsieve.sources.endpoints import Sink, Source
 from feedsieve.sources.json_lines import infer_json_lines, parse_json_lines
 from feedsieve.sources.versioned import VersionedTable
-from feedsieve.storage import Location, count_while_writing
+from feedsieve.storage import Location, measure_while_writing
+
+Reader = DataFrameReader | DataStreamReader
 
 
 class FormatUnavailableError(RuntimeError):
@@ -28,6 +31,8 @@ class Format:
 
     #: Whether a path can be overwritten by a job that is reading it.
     transactional = False
+    #: How many writes must depend on a source before caching it beats reading it for each.
+    cache_from_writes = 3
     #: Options that win over those of a spec.
     fixed_options: Mapping[str, str] = MappingProxyType({})
 
@@ -63,9 +68,14 @@ class Format:
         }
         return frame.withColumns(missing)
 
+    def read_stream(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The files that arrive in a source with a declared schema, as a stream."""
+        return self._parse(self._configured(spark.readStream, source), source)
+
     def write(self, frame: DataFrame, sink: Sink, path: str) -> int | None:
         """Write to one path of a sink. Returns the rows written, or None if the mode skipped it."""
-        if sink.save_mode not in ("overwrite", "append") and self._exists(frame.sparkSession, path):
+        may_change = sink.save_mode in ("overwrite", "append")
+        if not may_change and self._exists(frame.sparkSession, path):
             if sink.save_mode == "ignore":
                 return None
             raise FileExistsError(f"Sink '{sink.name}' may not replace the output at {path}")
@@ -75,17 +85,19 @@ class Format:
         elif sink.partition_by:
             # Gathers each subfolder's rows into few files, and splits a subfolder that is large.
             frame = frame.hint("rebalance", *sink.partition_by)
-        return count_while_writing(frame, lambda counted: self._save(counted, sink, path))
+        return measure_while_writing(frame, lambda rows: self._save(rows, sink, path))["rows"]
 
     def _exists(self, spark: SparkSession, path: str) -> bool:
         return Location(spark, path).exists()
 
-    def _reader(self, spark: SparkSession, source: Source) -> DataFrameReader:
-        reader = spark.read.format(self.provider)
-        return reader.options(**source.options).options(**self.fixed_options)
+    def _configured(self, reader: Reader, source: Source) -> Reader:
+        return reader.format(self.provider).options(**source.options).options(**self.fixed_options)
 
     def _load(self, spark: SparkSession, source: Source) -> DataFrame:
-        return self._reader(spark, source).load(source.path, schema=source.schema)
+        return self._parse(self._configured(spark.read, source), source)
+
+    def _parse(self, reader: Reader, source: Source) -> DataFrame:
+        return reader.load(source.path, schema=source.schema)
 
     def _save(self, frame: DataFrame, sink: Sink, path: str) -> None:
         writer = frame.write.options(**sink.options).options(**self.fixed_options)
@@ -98,13 +110,17 @@ class JsonFormat(Format):
     With a declared schema it also tells each line's state; see ``parse_json_lines``.
     """
 
+    cache_from_writes = 2
+
     def _load(self, spark: SparkSession, source: Source) -> DataFrame:
-        if not source.strict:
-            return super()._load(spark, source)
-        if not source.schema:
+        if source.strict and not source.schema:
             return infer_json_lines(spark, source.path, source.options)
-        lines = spark.read.options(**source.options).text(source.path)
-        lines = lines.withColumnRenamed("value", "_line")
+        return super()._load(spark, source)
+
+    def _parse(self, reader: Reader, source: Source) -> DataFrame:
+        if not source.strict:
+            return super()._parse(reader, source)
+        lines = reader.format("text").load(source.path).withColumnRenamed("value", "_line")
         return parse_json_lines(lines, "_line", source.schema, source.options)
 
 
@@ -114,12 +130,13 @@ class CsvFormat(Format):
     CSV cannot hold a map, so rejected records get ``error_keys`` for ``validation_errors``.
     """
 
+    cache_from_writes = 2
     fixed_options = MappingProxyType({"header": "true"})
 
-    def _load(self, spark: SparkSession, source: Source) -> DataFrame:
+    def _parse(self, reader: Reader, source: Source) -> DataFrame:
         if not source.strict:
-            return super()._load(spark, source)
-        return read_strict_csv(self._reader(spark, source), source.path, source.schema)
+            return super()._parse(reader, source)
+        return read_strict_csv(reader, source.path, source.schema)
 
     def _save(self, frame: DataFrame, sink: Sink, path: str) -> None:
         if ERRORS in frame.columns and isinstance(frame.schema[ERRORS].dataType, T.MapType):

@@ -62,10 +62,10 @@ def infer_json_lines(spark: SparkSession, path: str, options: Mapping[str, Any])
     object, such as a second record. Only a folder that has such lines is sorted out by a copy.
     """
     lines, text = spark.read.options(**options).text(path), F.col("value")
-    is_object = stands_alone(text) & members(text).isNotNull()
-    malformed = lines.where(has_text(text) & ~is_object)
-    misread = malformed.where(
-        members(text).isNotNull() | F.json_array_length(text).isNotNull() | ~text.rlike(r"\S")
+    alone, parses = stands_alone(text), members(text).isNotNull()
+    # Nearly every line stands alone, which can be seen without parsing it.
+    misread = lines.where(~alone & has_text(text)).where(
+        parses | F.json_array_length(text).isNotNull() | ~text.rlike(r"\S")
     )
     frame, misread_lines = run_concurrently(
         spark, lambda job: job(), (lambda: _infer(spark, path, options), misread.count)
@@ -76,8 +76,9 @@ def infer_json_lines(spark: SparkSession, path: str, options: Mapping[str, Any])
 
     folder = scratch_folder(spark, "json-lines")
     partition_columns = lines.drop("value").columns
-    for name, part in (("objects", lines.where(is_object)), ("malformed", malformed)):
-        part.write.partitionBy(*partition_columns).text(f"{folder}/{name}")
+    parts = {"objects": alone & parses, "malformed": has_text(text) & ~(alone & parses)}
+    for name, belongs in parts.items():
+        lines.where(belongs).write.partitionBy(*partition_columns).text(f"{folder}/{name}")
     objects = _infer(spark, f"{folder}/objects", {})
     rest = objects.sparkSession.read.text(f"{folder}/malformed")
     return objects.unionByName(rest.withColumnRenamed("value", CORRUPT_RECORD), True)

@@ -37,16 +37,17 @@ class KeyedTable:
         """
         exists = self._table.next_version() > 0
         offered = latest_per_key(load, [self._key], self._order)
-        changes = materialize(self._newer_than_stored(offered) if exists else offered, "merge")
+        bucket = self._bucket_of(F.col(self._key))
+        newer = self._newer_than_stored(offered) if exists else offered
+        changes = materialize(newer, "merge", buckets=F.collect_set(bucket))
         rows = changes.frame
         if exists:
             if not changes.rows:
                 return 0
-            touched = rows.agg(F.collect_set(self._bucket_of(F.col(self._key)))).first()[0]
-            stored = self._table.read(parts=set(touched))
+            stored = self._table.read(parts=set(changes.measures["buckets"]))
             rows = stored.join(rows, self._key, "left_anti").select(*rows.columns).union(rows)
         rewritten = (
-            rows.withColumn("_bucket", self._bucket_of(F.col(self._key)))
+            rows.withColumn("_bucket", bucket)
             .hint("rebalance", "_bucket")
             .sortWithinPartitions("_bucket", self._key)
         )

@@ -6,13 +6,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.session import COMPILABLE_CODE, default_settings
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 #: Writer options for short-lived Parquet files. Without dictionaries they are quicker to write,
 #: and their size says more about the memory that their rows take.
@@ -97,38 +95,45 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def count_while_writing(frame: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run a write and return how many rows it took, without a second pass over them."""
+def measure_while_writing(
+    frame: DataFrame, write: Callable[[DataFrame], None], **measures: Column
+) -> dict[str, Any]:
+    """Run a write and return its ``rows`` and further aggregates, without a second pass."""
     observation = Observation()
-    with default_settings(frame.sparkSession, COMPILABLE_CODE):
-        write(frame.observe(observation, F.count(F.lit(1)).alias("rows")))
-    return observation.get["rows"]
+    named = (value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items())
+    write(frame.observe(observation, *named))
+    return observation.get
 
 
 def write_parquet(frame: DataFrame, path: str, *partition_by: str, **options: str) -> int:
     """Replace a whole Parquet folder, and return the number of rows written."""
 
-    def write(counted: DataFrame) -> None:
-        writer = counted.write.options(partitionOverwriteMode="static", **options)
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.options(partitionOverwriteMode="static", **options)
         writer.parquet(path, "overwrite", list(partition_by))
 
-    return count_while_writing(frame, write)
+    return measure_while_writing(frame, write)["rows"]
 
 
 class Stored(NamedTuple):
-    """An intermediate result that was written out, and its size."""
+    """An intermediate result that was written out, its size, and what else was measured."""
 
     frame: DataFrame
     rows: int
+    measures: dict[str, Any]
 
 
-def materialize(frame: DataFrame, purpose: str) -> Stored:
-    """Compute a frame once into shared scratch space.
+def materialize(frame: DataFrame, purpose: str, **measures: Column) -> Stored:
+    """Compute a frame once into shared scratch space, taking aggregates of bounded size on the way.
 
     This cuts its lineage in a way that survives the loss of executors, and gives the optimizer its
     true size.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    rows = write_parquet(frame, path, **SCRATCH_PARQUET)
-    return Stored(spark.read.schema(frame.schema).parquet(path), rows)
+
+    def write(rows: DataFrame) -> None:
+        rows.write.options(**SCRATCH_PARQUET).parquet(path, "append")
+
+    measured = measure_while_writing(frame, write, **measures)
+    return Stored(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.functions.fields import Clock
 from feedsieve.operators.add_fields import add_fields
-from feedsieve.operators.validation import Validator
+from feedsieve.operators.validation import Validator, sides_of
 from feedsieve.streaming.output import StreamOutput
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def start_validation(
 ) -> StreamingQuery:
     """Append each record to the output ``accepted`` or ``discards``, exactly once.
 
-    One query feeds both, so the source is read and parsed once and the two never drift apart.
+    One query feeds both, so the source is parsed and checked once and the two never drift apart.
 
     Args:
         stamps: fields added to accepted records, as in ``add_fields``, at processing time.
@@ -42,7 +42,7 @@ def start_validation(
     """
 
     def route(batch: DataFrame, number: int) -> None:
-        sides = validator.split(batch)
+        sides = sides_of(batch)
         stamped = add_fields(sides.accepted, stamps, clock=Clock.stopped(time_zone))
         accepted = output.write("accepted", stamped, number)
         rejected = output.write("discards", sides.rejected, number)
@@ -50,4 +50,4 @@ def start_validation(
         if on_batch:
             on_batch(BatchCounts(number, accepted, rejected))
 
-    return output.start(stream, route, reuse_batch=True)
+    return output.start(validator.annotate(stream), route, reuse_batch=True)
