@@ -4,6 +4,7 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ from feedsieve.plans.retry import DEFAULT_DELAY_SECONDS, run_with_retries
 from feedsieve.plans.runner import DataflowError, DataflowReport, run_dataflows
 from feedsieve.plans.spec import SpecError, load_spec
 from feedsieve.registry import BUILT_IN
-from feedsieve.session import build_session
+from feedsieve.session import active_or_own_session
 from feedsieve.streaming.dataflow import run_on_new_files
 
 log = logging.getLogger(__name__)
@@ -20,8 +21,7 @@ log = logging.getLogger(__name__)
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command; returns 0 on success and 1 for a faulty spec or a failed dataflow."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("feedsieve").setLevel(logging.INFO)
+    log_progress()
     registry = pkgutil.resolve_name(args.registry) if args.registry else BUILT_IN
     try:
         dataflows = load_spec(args.config, args.dataflow, root=args.root, registry=registry)
@@ -32,26 +32,29 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.info("%s is sound: %s", args.config, ", ".join(flow.name for flow in dataflows))
         return 0
 
-    callers_session = SparkSession.getActiveSession()
-    spark = callers_session or build_session()
     settings = {"registry": registry, "time_zone": args.time_zone}
 
-    def run() -> list[DataflowReport]:
+    def run(spark: SparkSession) -> list[DataflowReport]:
         if args.new_files_only:
             return run_on_new_files(spark, dataflows, args.new_files_only, **settings)
         return run_dataflows(spark, dataflows, **settings)
 
     try:
-        run_with_retries(run, retries=args.retries, delay_seconds=args.retry_delay)
+        with active_or_own_session() as spark:
+            attempt = partial(run, spark)
+            run_with_retries(attempt, retries=args.retries, delay_seconds=args.retry_delay)
     except (DataflowError, SpecError) as error:
         log.error("%s", error)
         return 1
-    finally:
-        if callers_session is None:
-            spark.stop()
     return 0
 
 
+def log_progress() -> None:
+    """Print the library's own messages, such as the counts of each step, but not Spark's chatter."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedsieve").setLevel(logging.INFO)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedsieve", description=__doc__)
     add = parser.add_argument

@@ -2,13 +2,14 @@
 
 A rule is a function from a :class:`Field` to a boolean column, so it runs inside Spark's generated
 code like any other filter. It never has to think about nulls: a null value fails every rule.
-Where the column is null for a value that is present, the rule is *undecided*.
+Where the column is null for a value that is present, the rule is *undecided*. Columns are built once
+and reused, so a rule should depend on nothing but the field it is given.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 from typing import Any
@@ -149,8 +150,17 @@ def earlier_than(other_name: str) -> Rule:
     return rule
 
 
-def defined_rule(definition: Mapping[str, Any]) -> Rule:
-    """The rule that a spec states by ``pattern``, ``values``, ``before``, or ``min`` and ``max``."""
+def with_definitions(
+    rules: Mapping[str, Rule], definitions: Iterable[Mapping[str, Any]]
+) -> dict[str, Rule]:
+    """The rules together with those that a spec defines.
+
+    A definition has a ``name`` and either ``pattern``, ``values``, ``before``, or ``min``/``max``.
+    """
+    return {**rules, **{definition["name"]: _defined(definition) for definition in definitions}}
+
+
+def _defined(definition: Mapping[str, Any]) -> Rule:
     given = {key: value for key, value in definition.items() if value is not None}
     if "pattern" in given:
         return matches(given["pattern"])

@@ -1,10 +1,10 @@
-"""Find overlapping intervals without ever listing the overlapping pairs."""
+"""Find overlaps and gaps among the intervals of each key, without ever listing pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators.lookup import lookup
-from feedsieve.operators.timeline import MIN_SLICE_ROWS, Timeline, Total
+from feedsieve.operators.timeline import MIN_SLICE_ROWS, Greatest, Timeline, Total
 from feedsieve.storage import materialize
 
 
@@ -38,6 +38,22 @@ def find_overlaps(intervals: DataFrame, *, min_slice_rows: int = MIN_SLICE_ROWS)
     )
 
 
+def find_gaps(intervals: DataFrame, *, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
+    """The stretches between a key's intervals that none of them covers.
+
+    ``intervals`` is as for :func:`find_overlaps`. The result has ``key``, the gap's ``start`` and
+    ``end``, and the labels of the intervals that end and start there, as ``before`` and ``after``.
+    """
+    stored = materialize(intervals, "gaps")
+    timeline = Timeline(stored, "key", ["start", "label", "id"], min_slice_rows=min_slice_rows)
+    return (
+        timeline.scan(stored.frame, covered=Greatest(F.struct("end", "label")))
+        .where(F.col("covered.end") < F.col("start"))
+        .select("key", "covered.end", "start", "covered.label", "label")
+        .toDF("key", "start", "end", "before", "after")
+    )
+
+
 def _rank_by_start(intervals: DataFrame, min_slice_rows: int) -> DataFrame:
     """The intervals that overlap any, from one sweep over each key's starts and ends.
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators.sizing import fits_broadcast
+from feedsieve.operators.summary import small_frame
 
 ROWS_PER_LANE = 250_000
+_SAMPLES_PER_LANE = 100
 _MAX_SALTED_KEYS = 10_000
 
 
@@ -37,16 +39,10 @@ def lookup(
         asked_for = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
         return rows.join(asked_for, keys, "left")
 
-    # The list of salted keys is short and holds only hashes, so it is safe to broadcast.
-    # Every key that is not on it is joined in lane 0.
     key_hash = F.xxhash64(*keys)
-    lane_counts = (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), "_key_hash")
-        .limit(_MAX_SALTED_KEYS)
-    )
+    lane_counts = _lanes_of_frequent_keys(rows, key_hash, rows_per_lane)
+    if lane_counts is None:
+        return rows.join(table, keys, "left")
     lanes = F.coalesce("_lanes", F.lit(1))
     one_lane = F.pmod(F.xxhash64(spread_by), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
@@ -57,3 +53,26 @@ def lookup(
         for side, lane in ((rows, one_lane), (table, every_lane))
     )
     return salted_rows.join(copied_table, [*keys, "_lane"], "left").drop("_lane")
+
+
+def _lanes_of_frequent_keys(
+    rows: DataFrame, key_hash: Column, rows_per_lane: int
+) -> DataFrame | None:
+    """A short list of key hashes with the ``_lanes`` that each needs; None if no key needs two.
+
+    It is estimated from a sample and fixed here, so both sides of the join see the same list. Any
+    key that is not on it is joined in lane 0, so it affects only the balance, never the result.
+    """
+    samples_per_lane = min(_SAMPLES_PER_LANE, rows_per_lane)
+    frequent = (
+        rows.select(key_hash.alias("_key_hash"))
+        .sample(samples_per_lane / rows_per_lane, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / samples_per_lane).alias("_lanes"))
+        .where(F.col("_lanes") > 1)
+        .orderBy(F.desc("_lanes"))
+        .take(_MAX_SALTED_KEYS)
+    )
+    if not frequent:
+        return None
+    return small_frame(rows.sparkSession, frequent, "_key_hash bigint, _lanes bigint")

@@ -27,13 +27,7 @@ TAIL_SHARE = 0.02
 MAX_LISTED = 12
 
 _CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
-_FACTORIES = {
-    "required": rules.not_blank,
-    "time": rules.real_time,
-    "allowed": lambda values: rules.one_of(*values),
-    "bounds": lambda least, greatest: rules.number_where(lambda n: n.between(least, greatest)),
-    "pattern": rules.matches,
-}
+_BUILT_IN_NAMES = {"required": "notEmpty", "time": "validDateFormat"}
 
 
 class Suggestion(NamedTuple):
@@ -46,28 +40,26 @@ class Suggestion(NamedTuple):
     @property
     def rule_name(self) -> str:
         """The built-in rule that says the same, or else a name of its own."""
-        built_in = {"required": "notEmpty", "time": "validDateFormat"}
-        return built_in.get(self.kind, f"{self.field}_{self.kind}")
+        return _BUILT_IN_NAMES.get(self.kind, f"{self.field}_{self.kind}")
 
 
 class Draft(NamedTuple):
-    """Suggested rules, ready to be registered and named in a spec."""
+    """Suggested rules, in the form that a spec takes."""
 
     suggestions: Sequence[Suggestion]
 
     @property
-    def rules(self) -> dict[str, rules.Rule]:
-        """For ``Registry.with_rules``."""
-        return {s.rule_name: _FACTORIES[s.kind](**s.parameters) for s in self.suggestions}
-
-    @property
-    def validations(self) -> list[dict[str, Any]]:
-        """For a ``validate_fields`` step."""
+    def params(self) -> dict[str, list[dict[str, Any]]]:
+        """The ``validations`` and ``ruleDefinitions`` of a ``validate_fields`` step."""
         by_field = itertools.groupby(self.suggestions, key=lambda suggestion: suggestion.field)
-        return validations_for({field: [s.rule_name for s in found] for field, found in by_field})
+        names = {field: [s.rule_name for s in found] for field, found in by_field}
+        defined = [{"name": s.rule_name, **s.parameters} for s in self.suggestions if s.parameters]
+        return {"validations": validations_for(names), "ruleDefinitions": defined}
 
     def validator(self) -> Validator:
-        return Validator(self.validations, rules=self.rules)
+        """The same checks for direct use."""
+        known = rules.with_definitions(rules.BUILT_IN_RULES, self.params["ruleDefinitions"])
+        return Validator(self.params["validations"], rules=known)
 
 
 def draft_rules(frame: DataFrame, field_names: Sequence[str]) -> Draft:
@@ -134,7 +126,8 @@ def _suggest(
         yield "required", {}
 
     def usual(kind: str) -> list[str]:
-        common = [r for r in frequent[f"{field.name} {kind}"] if r.rows >= MIN_SHARE * summary.filled]
+        leading = frequent[f"{field.name} {kind}"]
+        common = [row for row in leading if row.rows >= MIN_SHARE * summary.filled]
         is_enough = sum(row.rows for row in common) >= MIN_SUPPORT * summary.filled
         return sorted(row.form for row in common) if is_enough else []
 
@@ -154,7 +147,7 @@ def _bounds(low: float, high: float) -> dict[str, float]:
     margin = (high - low) / 2
     least = max(low - margin, low / 2) if low >= 0 else low - margin
     greatest = min(high + margin, high / 2) if high <= 0 else high + margin
-    return {"least": math.floor(least), "greatest": math.ceil(greatest)}
+    return {"min": math.floor(least), "max": math.ceil(greatest)}
 
 
 def _pattern(shapes: Sequence[str]) -> str:
@@ -168,5 +161,5 @@ def _pattern(shapes: Sequence[str]) -> str:
         times = ",".join(map(str, sorted({min(lengths), max(lengths)})))
         return _CLASSES.get(sign, re.escape(sign)) + ("" if times == "1" else f"{{{times}}}")
 
-    alternatives = ("".join(map(run, signs, zip(*seen))) for signs, seen in lengths_by_signs.items())
-    return rf"^(?:{'|'.join(alternatives)})\z"
+    choices = ("".join(map(run, signs, zip(*seen))) for signs, seen in lengths_by_signs.items())
+    return rf"^(?:{'|'.join(choices)})\z"

@@ -7,7 +7,6 @@ map of reasons is only built for records that are already known to be rejected.
 
 from __future__ import annotations
 
-import json
 import operator
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -22,7 +21,12 @@ from feedsieve.functions.rules import BUILT_IN_RULES, Field, Rule, Verdict
 ERRORS = "validation_errors"
 ERRORS_DDL = f"{ERRORS} map<string,string>"
 ACCEPTED, REJECTED = "ok", "ko"
-_FAILED = "_failed_keys"
+
+_REASONS = "_reasons"
+# Reasons are gathered as one text, joined by ASCII's separator characters, and then made a map.
+# Unlike filtering a map of all checks, that stays within generated code.
+_BETWEEN_REASONS, _AFTER_KEY = "\x1e", "\x1f"
+_MAX_KEPT_CHECK_LISTS = 64
 
 Validations = Sequence[Mapping[str, Any]]
 
@@ -97,23 +101,30 @@ class CheckColumns:
     @cached_property
     def failed_keys(self) -> Column:
         """The keys of the failed checks as an array, in check order."""
-        return _labels(F.when(passes, "").otherwise(key) for key, passes in self._passes.items())
+        return labels_where({check.key: fails for check, fails in self._fails.items()})
 
     @cached_property
     def error_keys(self) -> Column:
         """The keys of the failed checks, comma-joined; empty if there are none."""
-        return F.concat_ws(",", self.failed_keys)
+        return joined_where({check.key: fails for check, fails in self._fails.items()})
 
     @cached_property
     def undecided_keys(self) -> Column:
-        """The keys of the undecided checks as an array, in check order."""
-        return labels_where(self._undecided)
+        """The keys of the undecided checks, comma-joined; empty if there are none."""
+        return joined_where(self._undecided)
+
+    @cached_property
+    def reasons(self) -> Column:
+        """The keys and messages of the failed checks as one text; empty if there are none."""
+        reasons = {c.key + _AFTER_KEY + c.message: fails for c, fails in self._fails.items()}
+        return joined_where(reasons, _BETWEEN_REASONS)
 
     @cached_property
-    def messages(self) -> Column:
-        """A constant map from each check's key to its message."""
-        texts = json.dumps({check.key: check.message for check in self._checks})
-        return F.from_json(F.lit(texts), "map<string,string>")
+    def _fails(self) -> dict[Check, Column]:
+        return {check: ~self._passes[check.key] for check in self._checks}
+
+
+_kept_columns: dict[tuple, CheckColumns] = {}
 
 
 class Validator:
@@ -142,10 +153,11 @@ class Validator:
                 raise ValueError(f"Unknown validation rule '{check.rule}'; choose from {known}")
             if times > 1:
                 raise ValueError(f"Check '{check.key}' is listed more than once")
+            if _BETWEEN_REASONS in check.key or _AFTER_KEY in check.key:
+                raise ValueError(f"Check {check.key!r} has a control character in its name")
         self._switched_off = not validations
-        self._rules = rules
+        self._rules = {check.rule: rules[check.rule] for check in self.checks}
         self._strict = strict
-        self._columns: dict[tuple[str, str], CheckColumns] = {}
 
     @property
     def keys(self) -> list[str]:
@@ -155,13 +167,18 @@ class Validator:
     def on(self, frame: DataFrame) -> CheckColumns:
         """The checks as columns over the frame; raises if a checked field is missing.
 
-        Building them takes hundreds of calls into the JVM, so they are kept per schema for as long
-        as the Spark application lives.
+        Building them takes thousands of calls into the JVM, so they are kept for the next run or
+        micro-batch with the same checks and schema.
         """
-        key = (frame.sparkSession.conf.get("spark.app.id", ""), frame.schema.simpleString())
-        if key not in self._columns:
-            self._columns[key] = CheckColumns(frame, self.checks, self._rules, self._strict)
-        return self._columns[key]
+        application = frame.sparkSession.conf.get("spark.app.id", "")
+        key = (application, frame.schema.json(), self.checks, *self._rules.values(), self._strict)
+        columns = _kept_columns.get(key)
+        if columns is None:
+            if len(_kept_columns) >= _MAX_KEPT_CHECK_LISTS:
+                _kept_columns.clear()
+            columns = CheckColumns(frame, self.checks, self._rules, self._strict)
+            _kept_columns[key] = columns
+        return columns
 
     def accepted(self, frame: DataFrame) -> DataFrame:
         """The records that pass every check, without the reasons of any earlier validation."""
@@ -176,14 +193,12 @@ class Validator:
         """
         if self._switched_off:
             return frame.where(F.lit(False))
-        return _with_errors(self.failing(frame, _FAILED), self.on(frame))
+        judged = _where_not_empty(frame, _REASONS, self.on(frame).reasons)
+        return judged.withColumn(ERRORS, _error_map(F.col(_REASONS))).drop(_REASONS)
 
-    def failing(self, frame: DataFrame, column: str) -> DataFrame:
-        """The records that fail a check, with just the array of their failed keys in a column."""
-        # Exploding a one-item array hides the checks from the filter. Otherwise Spark would copy
-        # them into it, run them twice, and generate a method too large for the JVM to compile.
-        judged = frame.withColumn(column, F.explode(F.array(self.on(frame).failed_keys)))
-        return judged.where(F.size(column) > 0)
+    def failing(self, frame: DataFrame) -> DataFrame:
+        """The records that fail a check, with just their ``error_keys``."""
+        return _where_not_empty(frame, "error_keys", self.on(frame).error_keys)
 
     def split(self, frame: DataFrame) -> Split:
         """Both sides, lazily."""
@@ -194,13 +209,18 @@ class Validator:
 
         :func:`sides_of` takes the result apart without checking anything again.
         """
-        checks = self.on(frame)
-        return _with_errors(frame.withColumn(_FAILED, checks.failed_keys), checks)
+        reasons = F.nullif(self.on(frame).reasons, F.lit(""))
+        return frame.withColumn(ERRORS, _error_map(reasons))
+
 
+def _where_not_empty(frame: DataFrame, name: str, text: Column) -> DataFrame:
+    # Exploding a one-item array hides the checks from the filter. Otherwise Spark would copy them
+    # into it, run them twice, and generate a method too large for the JVM to compile.
+    return frame.withColumn(name, F.explode(F.array(text))).where(F.col(name) != "")
 
-def _with_errors(judged: DataFrame, checks: CheckColumns) -> DataFrame:
-    errors = F.map_from_arrays(_FAILED, F.transform(_FAILED, lambda key: checks.messages[key]))
-    return judged.withColumn(ERRORS, F.when(F.size(_FAILED) > 0, errors)).drop(_FAILED)
+
+def _error_map(reasons: Column) -> Column:
+    return F.str_to_map(reasons, F.lit(_BETWEEN_REASONS), F.lit(_AFTER_KEY))
 
 
 def sides_of(annotated: DataFrame) -> Split:
@@ -211,14 +231,16 @@ def sides_of(annotated: DataFrame) -> Split:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the non-empty labels whose condition is true, in the mapping's order."""
-    return _labels(F.when(holds, label).otherwise("") for label, holds in conditions.items())
-
-
-def _labels(texts: Iterable[Column]) -> Column:
     # Removing a marker stays within generated code, which filtering an array for nulls does not.
+    texts = (F.when(holds, label).otherwise("") for label, holds in conditions.items())
     return F.array_remove(F.array(*texts, F.lit("")), "")
 
 
+def joined_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
+    """The labels whose condition is true as one text, in the mapping's order."""
+    return F.concat_ws(separator, *(F.when(holds, label) for label, holds in conditions.items()))
+
+
 def error_keys() -> Column:
     """The keys of a record's ``validation_errors``, comma-joined; empty if it has none."""
     return F.concat_ws(",", F.map_keys(ERRORS))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from feedsieve.functions.fields import Clock
-from feedsieve.functions.rules import defined_rule
+from feedsieve.functions.rules import with_definitions
 from feedsieve.operators.add_fields import add_fields
 from feedsieve.operators.validation import Validator, sides_of
 from feedsieve.plans.spec import AddFields, Dataflow, ValidateFields
@@ -61,8 +61,8 @@ class Frames:
         self.shared: dict[str, DataFrame] = {}
 
         for source in dataflow.sources:
-            enough = 2 if source.cache else registry.formats[source.format].cache_from_writes
-            if source.cache is not False and self._source_writes[source.name] >= enough:
+            by_default = source.cache is None and registry.formats[source.format].worth_caching
+            if (source.cache or by_default) and self._source_writes[source.name] > 1:
                 self.shared[source.name] = sources[source.name]
         for step, writes in zip(dataflow.steps, step_writes):
             if isinstance(step, ValidateFields):
@@ -91,8 +91,7 @@ class Frames:
         return counts
 
     def _validate(self, step: ValidateFields, writes: tuple[int, ...]) -> None:
-        defined = {entry["name"]: defined_rule(entry) for entry in step.rule_definitions}
-        rules = {**self._registry.rules, **defined}
+        rules = with_definitions(self._registry.rules, step.rule_definitions)
         validator = Validator(step.validations, rules=rules, strict=step.strict)
         frame, whole = self.named[step.input], self._records[step.input]
         if validator.checks and all(writes) and self._should_share(whole, sum(writes)):

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.operators.validation import Validator, labels_where, validations_for
+from feedsieve.operators.validation import Validator, joined_where, validations_for
 from feedsieve.policies.landing import csv_cells
 from feedsieve.policies.standard import FIELDS, STANDARD
 from feedsieve.policies.tables import policy_records
@@ -32,11 +32,11 @@ def rules_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     records = policy_records(spark, data_dir)
     checks = PRESENCE.on(records)
     failing = {
-        column: labels_where({field: ~checks.passes(f"{field}.{rule}") for field in FIELDS})
+        column: joined_where({field: ~checks.passes(f"{field}.{rule}") for field in FIELDS})
         for column, rule in (("null_fields", "notNull"), ("empty_fields", "notEmpty"))
     }
     return records.where(~checks.accepted).select(
-        "record_id", *(F.array_join(fields, ",").alias(name) for name, fields in failing.items())
+        "record_id", *(fields.alias(name) for name, fields in failing.items())
     )
 
 

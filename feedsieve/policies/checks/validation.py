@@ -93,7 +93,7 @@ def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         default.outcome.alias("default_outcome"),
         strict.outcome.alias("strict_outcome"),
-        F.array_join(default.undecided_keys, ",").alias("undecided_keys"),
+        default.undecided_keys.alias("undecided_keys"),
     )
 
 

@@ -103,6 +103,7 @@ def repair_discards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def merge_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
     """All records with each field replaced by its latest correction, and ``fields_corrected``.
 
+    A corrected record keeps its former fields in the struct ``uncorrected``.
     A null correction clears the field, and so does text that a numeric field cannot read.
     Corrections are reduced to one row per record first, so the join has unique keys on both sides.
     """
@@ -121,27 +122,37 @@ def merge_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
         ).otherwise(F.col(field))
         for field, data_type in FIELD_TYPES.items()
     }
-    count = F.when(F.isnotnull("edits"), F.size("edits")).otherwise(0)
-    return (
-        records.join(winners, "record_id", "left")
-        .withColumns({**corrected, "fields_corrected": count})
-        .drop("edits")
-    )
+    is_corrected = F.isnotnull("edits")
+    audit = {
+        "fields_corrected": F.when(is_corrected, F.size("edits")).otherwise(0),
+        "uncorrected": F.when(is_corrected, F.struct(*FIELDS)),
+    }
+    joined = records.join(winners, "record_id", "left")
+    return joined.withColumns({**corrected, **audit}).drop("edits")
 
 
-def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge in the back office's corrections and route all records anew.
 
     Returns the corrected records, with their outcome before and after.
     """
-    records = policy_records(spark, data_dir)
     merged = merge_corrections(
-        records.withColumn("old_outcome", STANDARD.on(records).outcome),
-        read_table(spark, data_dir, "policy_corrections"),
+        policy_records(spark, data_dir), read_table(spark, data_dir, "policy_corrections")
     )
     written = write_validated(merged, STANDARD, output_dir or scratch_folder(spark, "corrected"))
-    return written.where(F.col("fields_corrected") > 0).select(
-        "record_id", *FIELDS, "fields_corrected", "old_outcome", "outcome", "error_keys"
+    before = written.where(F.col("fields_corrected") > 0).select(
+        "record_id",
+        "uncorrected.*",
+        F.struct(*FIELDS).alias("corrected"),
+        "fields_corrected",
+        "outcome",
+        "error_keys",
+    )
+    old_outcome = STANDARD.on(before).outcome.alias("old_outcome")
+    return before.select(
+        "record_id", "corrected.*", "fields_corrected", old_outcome, "outcome", "error_keys"
     )
 
 

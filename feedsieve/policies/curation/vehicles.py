@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.parsing import fold_name, has_text
 from feedsieve.operators.graph import connected_components
-from feedsieve.operators.intervals import find_overlaps
+from feedsieve.operators.intervals import find_gaps, find_overlaps
 from feedsieve.operators.lookup import lookup
 from feedsieve.operators.nearest_name import close_matches
 from feedsieve.operators.ranking import latest_per_key
@@ -22,20 +22,7 @@ def overlapping_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     that overlaps others, how many, and the least of their policy numbers. A renewal that starts
     just as the last cover ends is no overlap.
     """
-    cover = ["plate_number", "policy_number"]
-    records = (
-        accepted_records(spark, data_dir)
-        .where(F.col("plate_number") != PLACEHOLDER_PLATE)
-        .select(*cover, *RECENCY, "policy_start_date", "policy_end_date")
-    )
-    intervals = latest_per_key(records, cover, RECENCY).select(
-        F.col("plate_number").alias("key"),
-        F.col("record_id").alias("id"),
-        F.col("policy_number").alias("label"),
-        cover_start().alias("start"),
-        cover_end().alias("end"),
-    )
-    return find_overlaps(intervals).select(
+    return find_overlaps(_covers(accepted_records(spark, data_dir))).select(
         F.col("key").alias("plate_number"),
         F.col("label").alias("policy_number"),
         F.col("id").alias("record_id"),
@@ -44,6 +31,31 @@ def overlapping_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cover_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a vehicle was uninsured between two policies.
+
+    A gap is either a real lapse or a sign that the renewal is stuck in the discards. Returns when
+    it starts and ends, and the policies on either side.
+    """
+    return find_gaps(_covers(accepted_records(spark, data_dir))).select(
+        F.col("key").alias("plate_number"),
+        F.col("start").cast("string").alias("gap_start"),
+        F.col("end").cast("string").alias("gap_end"),
+        F.col("before").alias("lapsed_policy"),
+        F.col("after").alias("next_policy"),
+    )
+
+
+def _covers(accepted: DataFrame) -> DataFrame:
+    """The latest record per plate and policy, as intervals keyed by plate and labelled by policy."""
+    cover = ["plate_number", "policy_number"]
+    records = accepted.where(F.col("plate_number") != PLACEHOLDER_PLATE).select(
+        *cover, *RECENCY, cover_start().alias("start"), cover_end().alias("end")
+    )
+    names = {"plate_number": "key", "record_id": "id", "policy_number": "label"}
+    return latest_per_key(records, cover, RECENCY).withColumnsRenamed(names).drop("received_at")
+
+
 def linked_policy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the policies that shared vehicles link, over any number of steps.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.times import utc_instant
 from feedsieve.operators.timeline import Nearest, Timeline, Total
-from feedsieve.operators.validation import labels_where
+from feedsieve.operators.validation import joined_where
 from feedsieve.policies.standard import FIELDS, RECENCY, STANDARD
 from feedsieve.policies.tables import (
     accepted_records,
@@ -22,6 +22,7 @@ from feedsieve.storage import Location, materialize, scratch_folder
 #: A change in any of these opens a new version of a policy.
 VERSIONED_TERMS = ("plate_number", "coverage_type", "variant", "deductible", "price")
 
+_DETAILS = [field for field in FIELDS if field != "policy_number"]
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 16_384
 _FEED_BYTES_PER_BUCKET = 16 * 1024**2
 
@@ -55,7 +56,9 @@ def drop_resent_records(
     return kept.select("record_id", "file_id", "policy_number", "copies", "files")
 
 
-def upsert_current_policies(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def upsert_current_policies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
+) -> DataFrame:
     """Build the table of each policy's latest accepted record by merging the feed load by load.
 
     The loads follow ``record_id``. The first is then merged once more, as after a rerun, which
@@ -64,10 +67,11 @@ def upsert_current_policies(spark: SparkSession, data_dir: str, loads: int = 3)
     records = policy_records(spark, data_dir)
     feed_bytes = Location(spark, table_path(data_dir, "policy_records")).size()
     buckets = min(max(feed_bytes // _FEED_BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
-    folder = scratch_folder(spark, "current")
+    folder = output_dir or scratch_folder(spark, "current")
     table = KeyedTable(spark, folder, "policy_number", RECENCY, buckets=buckets)
 
-    first, last = (bound or 0 for bound in records.agg(F.min("record_id"), F.max("record_id")).first())
+    id_range = records.agg(F.min("record_id"), F.max("record_id")).first()
+    first, last = (bound or 0 for bound in id_range)
     starts = [first + (last - first + 1) * number // loads for number in range(loads + 1)]
     for number in (*range(loads), 0):
         load = records.where(F.col("record_id").between(starts[number], starts[number + 1] - 1))
@@ -113,11 +117,10 @@ def snapshot_changes(
     That run saw the files that had landed before. One aggregate finds each policy's latest accepted
     record both then and now, so the two snapshots are never joined.
     """
-    compared = [field for field in FIELDS if field != "policy_number"]
     deliveries = read_table(spark, data_dir, "deliveries")
 
     def latest(among: Column) -> Column:
-        return F.max_by(F.struct("record_id", *compared), F.when(among, F.struct(*RECENCY)))
+        return F.max_by(F.struct("record_id", *_DETAILS), F.when(among, F.struct(*RECENCY)))
 
     policies = (
         with_delivery(accepted_records(spark, data_dir), deliveries, "landed_at")
@@ -128,11 +131,30 @@ def snapshot_changes(
         )
     )
     old, new = F.col("old"), F.col("new")
-    differing = labels_where({field: old[field] != new[field] for field in compared})
+    differing = joined_where({field: old[field] != new[field] for field in _DETAILS})
     return policies.select(
         "policy_number",
         F.when(old.isNull(), "added").otherwise("changed").alias("change_type"),
         old["record_id"].alias("old_record_id"),
         new["record_id"].alias("new_record_id"),
-        F.array_join(differing, ",").alias("changed_fields"),
+        differing.alias("changed_fields"),
     ).where(F.isnull("old_record_id") | (F.col("changed_fields") != ""))
+
+
+def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the moments at which a policy got several accepted records that disagree.
+
+    Time cannot tell which of them is right, so the last to land wins and someone should look.
+    Returns that ``winning_record_id`` and the ``conflicting_fields``.
+    """
+    disagree = joined_where({field: F.min(field) != F.max(field) for field in _DETAILS})
+    return (
+        accepted_records(spark, data_dir)
+        .groupBy("policy_number", "received_at")
+        .agg(
+            F.count("*").alias("records"),
+            F.max("record_id").alias("winning_record_id"),
+            disagree.alias("conflicting_fields"),
+        )
+        .where(F.col("conflicting_fields") != "")
+    )

@@ -30,6 +30,11 @@ def json_source(landing_dir: str, name: str = "feed") -> compose.Part:
     return compose.source(name, landing_dir, "JSON", strict=True, expectedFields=TYPED_SCHEMA)
 
 
+def typed_json_source(landing_dir: str) -> compose.Part:
+    """A source that reads JSON policy records as the eleven typed fields, with each line's state."""
+    return compose.source("feed", landing_dir, "JSON", schema=TYPED_SCHEMA, strict=True)
+
+
 def csv_source(landing_dir: str, name: str = "feed") -> compose.Part:
     """A source for a folder of CSV policy records, whose fields all stay text."""
     return compose.source(name, landing_dir, "CSV", options=CSV_DIALECT)
@@ -45,16 +50,23 @@ def routing_flow(
     accepted_format: str = "PARQUET",
     discards_format: str = "PARQUET",
     accepted_options: dict[str, Any] | None = None,
+    save_mode: str = "OVERWRITE",
     parallel_sinks: bool = True,
 ) -> compose.Part:
-    """A dataflow that validates a source and overwrites ``accepted`` and ``discards`` in a folder."""
+    """A dataflow that validates a source into the subfolders ``accepted`` and ``discards``."""
     steps = [
         compose.validate("checked", source["name"], validations),
         compose.add_fields("accepted", "checked_ok", INGESTION_STAMP if stamp else {}),
     ]
     sinks = [
-        compose.sink("accepted", f"{output_dir}/accepted", accepted_format, options=accepted_options),
-        compose.sink("checked_ko", f"{output_dir}/discards", discards_format),
+        compose.sink(
+            "accepted",
+            f"{output_dir}/accepted",
+            accepted_format,
+            saveMode=save_mode,
+            options=accepted_options,
+        ),
+        compose.sink("checked_ko", f"{output_dir}/discards", discards_format, saveMode=save_mode),
     ]
     return compose.dataflow(name, [source], steps, sinks, parallel_sinks=parallel_sinks)
 
@@ -65,8 +77,8 @@ def read_routed(spark: SparkSession, output_dir: str, columns: str | None = None
     return Split(*(spark.read.load(folder, "parquet", columns) for folder in folders))
 
 
-def save_spec(spark: SparkSession, spec: compose.Part) -> str:
-    """Store a spec as a JSON file in scratch space, and return its path."""
-    path = f"{scratch_folder(spark, 'spec')}/spec.json"
-    Location(spark, path).write_text(json.dumps(spec, indent=2))
+def save_spec(spark: SparkSession, spec: compose.Part, folder: str | None = None) -> str:
+    """Store a spec as ``spec.json`` in a folder, by default in scratch space; returns its path."""
+    path = f"{folder or scratch_folder(spark, 'spec')}/spec.json"
+    Location(spark, path).write_text(json.dumps(spec, indent=2), replace=True)
     return path

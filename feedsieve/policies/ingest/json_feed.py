@@ -1,6 +1,6 @@
 """The main job: validate the JSON policy feed into accepted and rejected JSON folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.parsing import to_number
 from feedsieve.functions.times import utc_instant
-from feedsieve.operators.summary import side_totals, union_all
+from feedsieve.operators.summary import side_totals, small_frame
 from feedsieve.operators.validation import ERRORS_DDL, Split, rejoin
 from feedsieve.plans import compose
 from feedsieve.plans.retry import StopOnce, run_with_retries
 from feedsieve.plans.runner import run_spec
-from feedsieve.policies.flows import json_source, routing_flow, save_spec
+from feedsieve.plans.spec import load_spec
+from feedsieve.policies.flows import json_source, routing_flow, save_spec, typed_json_source
 from feedsieve.policies.landing import land_json_feed, land_json_lines, read_lines
 from feedsieve.policies.standard import FIELD_TYPES, TEXT_SCHEMA
 from feedsieve.policies.tables import read_table, with_delivery
-from feedsieve.storage import materialize, scratch_folder
+from feedsieve.storage import scratch_folder
+from feedsieve.streaming.dataflow import run_on_new_files
 
 DATAFLOW = "policy-ingestion"
 DAILY_RUN_HOUR = 6
+RUN_DATES = (date(2025, 1, 1), date(2026, 1, 1))
 
 
 def policy_ingestion_spec(
@@ -67,7 +70,7 @@ def ingest_policies_daily(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_dates: Sequence[date] = (date(2025, 1, 1), date(2026, 1, 1)),
+    run_dates: Sequence[date] = RUN_DATES,
 ) -> DataFrame:
     """Repeat the scheduled runs of some days, and total both folders after each.
 
@@ -77,29 +80,58 @@ def ingest_policies_daily(
     output_dir = output_dir or scratch_folder(spark, "ingest")
     landing_dir = scratch_folder(spark, "landing")
     spec_path = save_spec(spark, policy_ingestion_spec(landing_dir, output_dir))
+    policies = F.count_distinct("policy_number").alias("policies")
+    rows = []
+    for run_date in _land_before_each(spark, data_dir, landing_dir, run_dates):
+        run_spec(spark, spec_path, DATAFLOW)
+        # Two rows, fetched before the next run replaces the folders that they describe.
+        for side in side_totals(read_ingested(spark, output_dir), policies).collect():
+            rows.append((run_date, side.outcome, side.records, side.policies, side.failures))
+    columns = "run_date date, outcome string, records bigint, policies bigint, failures bigint"
+    return small_frame(spark, rows, columns)
+
+
+def ingest_arriving_files(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
+) -> DataFrame:
+    """Repeat the scheduled runs of some days, each reading only the files that are new to it.
+
+    This is the main job for a feed too large to reload: the cost of a run follows the day's
+    arrivals instead of the whole history. Returns how many records each run added to either folder.
+    """
+    folder = scratch_folder(spark, "arrivals")
+    landing_dir = f"{folder}/landing"
+    source = typed_json_source(landing_dir)
+    flow = routing_flow(DATAFLOW, source, folder, stamp=True, save_mode="APPEND")
+    dataflows = load_spec(compose.spec(flow))
+    rows = []
+    for run_date in _land_before_each(spark, data_dir, landing_dir, run_dates):
+        reports = run_on_new_files(spark, dataflows, f"{folder}/progress")
+        steps = [step for report in reports for step in report.steps]
+        rows.append((run_date, sum(s.accepted for s in steps), sum(s.rejected for s in steps)))
+    return small_frame(spark, rows, "run_date date, accepted bigint, rejected bigint")
+
+
+def _land_before_each(
+    spark: SparkSession, data_dir: str, landing_dir: str, run_dates: Sequence[date]
+) -> Iterator[date]:
+    """Yield each date once the folder holds the lines that had landed by the hour of its run."""
     waiting = with_delivery(
         read_lines(spark, data_dir, "policy_json_lines"),
         read_table(spark, data_dir, "deliveries"),
         "landed_at",
         row_id="line_id",
     )
-    policies = F.count_distinct("policy_number").alias("policies")
-    totals = []
     for run_date in sorted(run_dates):
-        landed = F.isnull("landed_at") | (F.col("landed_at") < utc_instant(run_date, DAILY_RUN_HOUR))
+        run_time = utc_instant(run_date, DAILY_RUN_HOUR)
+        landed = F.isnull("landed_at") | (F.col("landed_at") < run_time)
         land_json_lines(waiting.where(landed), landing_dir)
         waiting = waiting.where(~landed)
-        run_spec(spark, spec_path, DATAFLOW)
-        after_run = side_totals(read_ingested(spark, output_dir), policies).select(
-            F.lit(run_date).alias("run_date"), "outcome", "records", "policies", "failures"
-        )
-        # The next run replaces the folders that these totals are read from.
-        totals.append(materialize(after_run, "run-totals").frame)
-    return union_all(totals)
+        yield run_date
 
 
 def ingest_policies_retry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay_seconds: float = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay_seconds: float = 0.0
 ) -> DataFrame:
     """Recovery drill: stop the main job between its two sinks and let the retry finish it.
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from feedsieve.operators.routing import write_routes
 from feedsieve.plans import compose
 from feedsieve.plans.runner import open_dataflow, run_spec
-from feedsieve.policies.flows import table_source
-from feedsieve.policies.landing import CSV_DIALECT, land_csv_feed, land_json_feed
+from feedsieve.policies.flows import table_source, typed_json_source
+from feedsieve.policies.landing import CSV_DIALECT, CSV_NULL, land_csv_feed, land_json_feed
 from feedsieve.policies.standard import TYPED_SCHEMA
 from feedsieve.policies.tables import SCHEMAS
 from feedsieve.sources.json_lines import CLEAN
@@ -25,8 +25,7 @@ def read_json_declared_schema(
     Clean records go to the subfolder ``route=records``. Mistyped and malformed lines go to
     ``route=quarantine`` with their ``raw_line``. Returns both, told apart by ``line_state``.
     """
-    landing_dir = land_json_feed(spark, data_dir)
-    source = compose.source("feed", landing_dir, "JSON", schema=TYPED_SCHEMA, strict=True)
+    source = typed_json_source(land_json_feed(spark, data_dir))
     lines = open_dataflow(spark, compose.dataflow("typed-json", [source])).frames["feed"]
     route = F.when(F.col("line_state") == CLEAN, "records").otherwise("quarantine")
     return write_routes(
@@ -46,7 +45,7 @@ def read_csv_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed",
         land_csv_feed(spark, data_dir),
         "CSV",
-        options={**CSV_DIALECT, "nullValue": "NULL", "emptyValue": "NULL"},
+        options={**CSV_DIALECT, "nullValue": CSV_NULL, "emptyValue": CSV_NULL},
         schema=TYPED_SCHEMA,
         strict=True,
     )

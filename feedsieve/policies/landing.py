@@ -12,6 +12,8 @@ from feedsieve.storage import Location, scratch_folder
 #: Cells are separated by semicolons, inner quotes are doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"sep": ";", "escape": '"'}
 CSV_HEADER = CSV_DIALECT["sep"].join(FIELDS)
+#: What some senders write in place of an empty cell.
+CSV_NULL = "NULL"
 
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -52,10 +54,10 @@ def land_csv_feed(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each non-blank line of the CSV feed as its ``line_id`` and eleven untrimmed text fields.
+    """Each non-blank line of the CSV feed with its cells as eleven untrimmed text fields.
 
     Empty and missing cells are null, and surplus cells are dropped.
     """
     lines = read_lines(spark, data_dir, "policy_csv_lines").where(has_text("line_text"))
     cells = F.from_csv("line_text", TEXT_SCHEMA, CSV_DIALECT)
-    return lines.select("line_id", cells.alias("cells")).select("line_id", "cells.*")
+    return lines.withColumn("cells", cells).select(*lines.columns, "cells.*")

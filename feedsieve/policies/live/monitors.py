@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.functions.parsing import has_text
-from feedsieve.functions.times import MICROS_PER_HOUR, micros_between, seconds_between
+from feedsieve.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    seconds_between,
+)
 from feedsieve.policies.standard import RECENCY, STANDARD
 from feedsieve.policies.tables import policy_records, read_table
 from feedsieve.storage import scratch_folder
@@ -35,7 +40,7 @@ def start_reject_rate(records: DataFrame, output: StreamOutput) -> StreamingQuer
             (F.col("rejected") / F.col("records")).alias("reject_rate"),
         )
     )
-    return output.update("rates", rates)
+    return output.update("rates", rates, ["window_start"])
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def start_policy_status(records: DataFrame, output: StreamOutput) -> StreamingQu
             (~F.col("newest.passed")).alias("needs_attention"),
         )
     )
-    return output.update("status", status)
+    return output.update("status", status, ["policy_number"])
 
 
 def stream_policy_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +92,17 @@ def start_failure_bursts(records: DataFrame, output: StreamOutput) -> StreamingQ
     A period is as long as the gap that ends a burst, so its rejects always belong together, and a
     late record changes one row. Session windows would need a watermark, and so drop that record.
     """
-    gap_seconds = BURST_GAP_MICROS // 1_000_000
+    period = F.floor(F.unix_seconds("received_at") / (BURST_GAP_MICROS // MICROS_PER_SECOND))
     periods = (
         records.where(has_text("policy_number") & ~STANDARD.on(records).accepted)
-        .groupBy("policy_number", F.floor(F.unix_seconds("received_at") / gap_seconds).alias("period"))
+        .groupBy("policy_number", period.alias("period"))
         .agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             F.count("*").alias("records"),
         )
     )
-    return output.update("periods", periods)
+    return output.update("periods", periods, ["policy_number", "period"])
 
 
 def failure_bursts(output: StreamOutput) -> DataFrame:

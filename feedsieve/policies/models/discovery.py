@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedsieve.operators.rarity import with_surprise
 from feedsieve.operators.rule_inference import draft_rules
 from feedsieve.operators.summary import small_frame
+from feedsieve.plans import compose
+from feedsieve.policies.flows import save_spec, table_source
 from feedsieve.policies.models.traits import PRODUCT, band, common_make, describe
 from feedsieve.policies.standard import FIELDS
 from feedsieve.policies.tables import accepted_records, policy_records
@@ -41,16 +43,21 @@ def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.join(F.broadcast(places), "surprise").select(*scored.columns, "place")
 
 
-def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draft checks for the policy fields from the raw feed alone, for a person to tighten.
 
-    One row per check: its ``kind``, its ``parameters`` as JSON, and how many records pass it. Use
-    ``draft_rules`` to get the same draft in a form that a spec can run.
+    The draft is stored as ``spec.json``, which runs as it is and reports what it would reject.
+    Returns one row per check: its ``kind``, its ``parameters`` as JSON, and how many records pass.
     """
     records = policy_records(spark, data_dir)
     draft = draft_rules(records, FIELDS)
+    step = compose.validate("checked", "feed", **draft.params)
+    flow = compose.dataflow("draft", [table_source(data_dir)], [step])
+    save_spec(spark, compose.spec(flow), output_dir)
+
     validator = draft.validator()
-    passing = (F.count_if(validator.on(records).passes(key)) for key in validator.keys)
+    checks = validator.on(records)
+    passing = (F.count_if(checks.passes(key)) for key in validator.keys)
     total, *passed = records.agg(F.count("*"), *passing).first()
     rows = [
         (rule.field, rule.rule_name, rule.kind, json.dumps(rule.parameters), count, count / total)

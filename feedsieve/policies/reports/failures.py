@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsieve.operators.ranking import top_per_group
-from feedsieve.operators.validation import labels_where
+from feedsieve.operators.validation import joined_where
 from feedsieve.policies.standard import FIELDS, RULES_BY_FIELD, STANDARD
 from feedsieve.policies.tables import policy_records
+from feedsieve.storage import materialize
 
 
 def check_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,22 +15,23 @@ def check_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = policy_records(spark, data_dir)
     # Records differ in few ways here, so the sums run over those rather than over the records.
     patterns = records.groupBy(
-        STANDARD.on(records).failed_keys.alias("failed_keys"),
-        labels_where({field: F.isnull(field) for field in FIELDS}).alias("null_fields"),
+        STANDARD.on(records).error_keys.alias("failed_keys"),
+        joined_where({field: F.isnull(field) for field in FIELDS}).alias("null_fields"),
     ).count()
     # A pattern without records makes every check appear even if the table is empty.
-    nothing = spark.range(1).select(F.array(), F.array(), F.lit(0))
-    field_by_key = F.create_map(*(F.lit(text) for c in STANDARD.checks for text in (c.key, c.field)))
+    nothing = spark.range(1).select(F.lit(""), F.lit(""), F.lit(0))
+    field = F.substring_index("check_key", ".", 1)
     fails = F.array_contains("failed_keys", F.col("check_key"))
     conditions = {
         "failed": fails,
-        "failed_on_null": fails & F.array_contains("null_fields", F.col("field")),
+        "failed_on_null": fails & F.array_contains("null_fields", field),
         "sole_cause": fails & (F.size("failed_keys") == 1),
     }
     sums = {name: F.sum(F.when(c, F.col("count")).otherwise(0)) for name, c in conditions.items()}
     return (
         patterns.union(nothing)
-        .select("*", F.explode(field_by_key).alias("check_key", "field"))
+        .withColumns({name: F.split(name, ",") for name in ("failed_keys", "null_fields")})
+        .withColumn("check_key", F.explode(F.lit(STANDARD.keys)))
         .groupBy("check_key")
         .agg(
             *(total.alias(name) for name, total in sums.items()),
@@ -41,8 +43,8 @@ def check_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the exact sets of failures by their discards, to find the few causes behind most."""
     combinations = (
-        STANDARD.failing(policy_records(spark, data_dir), "failed")
-        .groupBy(F.array_join("failed", ",").alias("error_keys"))
+        STANDARD.failing(policy_records(spark, data_dir))
+        .groupBy("error_keys")
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("policy_number").alias("policies"),
@@ -98,10 +100,10 @@ def sample_discards_for_review(spark: SparkSession, data_dir: str, per_check: in
     The records with the least SHA-256 of ``<check_key>:<record_id>`` are drawn, whatever the order
     or split of the input. ``population`` is how many records fail the check.
     """
-    records = policy_records(spark, data_dir)
-    failures = records.select(
-        "record_id", F.explode(STANDARD.on(records).failed_keys).alias("check_key")
-    )
+    discards = STANDARD.failing(policy_records(spark, data_dir))
+    failures = discards.select("record_id", F.explode(F.split("error_keys", ",")).alias("check_key"))
+    # Drawing and counting both read this narrow list instead of validating the feed again.
+    failures = materialize(failures, "failures").frame
     ticket = F.sha2(F.concat_ws(":", "check_key", F.col("record_id").cast("string")), 256)
     drawn = top_per_group(failures, "check_key", [ticket], per_check)
     one_row_per_check = failures.groupBy("check_key").agg(F.count("*").alias("population"))

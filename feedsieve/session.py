@@ -34,6 +34,16 @@ def build_session(
     return builder.config(map={**_OWN_SESSION, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def active_or_own_session() -> Iterator[SparkSession]:
+    """The caller's session, which is left running, or else a new one that is stopped afterwards."""
+    if callers := SparkSession.getActiveSession():
+        yield callers
+    else:
+        with build_session() as own:
+            yield own
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a ``with`` block, apply those settings that the session leaves unset."""

@@ -16,7 +16,7 @@ class Source:
             that an empty or incomplete delivery is validated instead of failing the dataflow.
         strict: hold JSON and CSV text to the exact grammar of its declared types; see the formats.
         cache: whether several writes share one read of this source, through the executors' disks.
-            By default they do where that is cheaper than reading it again.
+            By default they do for text formats, which cost more to parse again than to cache.
     """
 
     name: str

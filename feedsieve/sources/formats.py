@@ -31,8 +31,8 @@ class Format:
 
     #: Whether a path can be overwritten by a job that is reading it.
     transactional = False
-    #: How many writes must depend on a source before caching it beats reading it for each.
-    cache_from_writes = 3
+    #: Whether caching a source for several writes is cheaper than reading it for each.
+    worth_caching = False
     #: Options that win over those of a spec.
     fixed_options: Mapping[str, str] = MappingProxyType({})
 
@@ -110,7 +110,7 @@ class JsonFormat(Format):
     With a declared schema it also tells each line's state; see ``parse_json_lines``.
     """
 
-    cache_from_writes = 2
+    worth_caching = True
 
     def _load(self, spark: SparkSession, source: Source) -> DataFrame:
         if source.strict and not source.schema:
@@ -130,7 +130,7 @@ class CsvFormat(Format):
     CSV cannot hold a map, so rejected records get ``error_keys`` for ``validation_errors``.
     """
 
-    cache_from_writes = 2
+    worth_caching = True
     fixed_options = MappingProxyType({"header": "true"})
 
     def _parse(self, reader: Reader, source: Source) -> DataFrame:

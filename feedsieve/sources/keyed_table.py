@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from feedsieve.operators.ranking import latest_per_key
 from feedsieve.sources.versioned import VersionedTable
-from feedsieve.storage import materialize
+from feedsieve.storage import Location, materialize
 
 
 class KeyedTable:
     """One row per key, in a versioned table that is split into buckets by a hash of the key.
 
     A merge rewrites only the buckets in which something changes and commits them atomically, and
-    a lookup reads one bucket. Use the same number of ``buckets`` for the table's whole life.
+    a lookup reads one bucket.
 
     Args:
         key: identifies a row; never null.
         order: non-null columns by which a greater row replaces a stored one.
+        buckets: for a new table. An existing one keeps the number that it was created with.
     """
 
     def __init__(
@@ -28,13 +29,16 @@ class KeyedTable:
         self._table = VersionedTable(spark, path)
         self._key = key
         self._order = order
-        self._buckets = buckets
+        self._layout = Location(spark, f"{path}/_buckets")
+        self._buckets = int(self._layout.read_text()) if self._layout.exists() else buckets
 
     def merge(self, load: DataFrame) -> int:
         """Insert new keys and replace older rows; returns how many rows that changed.
 
         Late and repeated rows change nothing, so loads may come in any order and more than once.
         """
+        if not self._layout.exists():
+            self._layout.write_text(str(self._buckets))
         exists = self._table.next_version() > 0
         offered = latest_per_key(load, [self._key], self._order)
         bucket = self._bucket_of(F.col(self._key))

@@ -60,9 +60,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a new file; fails if there is one."""
-        stream = self._fs.create(self._path, False)
+    def write_text(self, text: str, *, replace: bool = False) -> None:
+        """Create a file; fails if there is one, unless told to ``replace`` it."""
+        stream = self._fs.create(self._path, replace)
         try:
             stream.write(text.encode("utf-8"))
         finally:

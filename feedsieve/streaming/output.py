@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.ranking import latest_per_key
 from feedsieve.session import default_settings
-from feedsieve.storage import write_parquet
+from feedsieve.storage import Location, write_parquet
 
 BATCH_ID = "batch_id"
 UNTIL_CAUGHT_UP: Mapping[str, Any] = MappingProxyType({"availableNow": True})
@@ -41,6 +41,9 @@ class StreamOutput:
             caught up; pass ``{"processingTime": "1 minute"}`` to keep it running.
     """
 
+    #: Every this many batches, an updated output is written in full.
+    snapshot_interval = 100
+
     def __init__(
         self, spark: SparkSession, folder: str, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP
     ):
@@ -74,9 +77,21 @@ class StreamOutput:
         """Start or resume appending a stream's rows to an output."""
         return self.start(stream, partial(self.write, name))
 
-    def update(self, name: str, aggregate: DataFrame) -> StreamingQuery:
-        """Start or resume storing an aggregate's rows as they change; see :meth:`current`."""
-        return self.start(aggregate, partial(self.write, name), mode="update")
+    def update(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
+        """Start or resume storing an aggregate's rows as they change; see :meth:`current`.
+
+        Most batches hold only the changed rows. The full snapshots between them bound what a reader
+        has to merge, however long the job has run.
+        """
+
+        def store(changed: DataFrame, number: int) -> None:
+            if number and number % self.snapshot_interval == 0:
+                earlier = self._read_batches(name, range(number - self.snapshot_interval, number))
+                rows = changed.withColumn(BATCH_ID, F.lit(number)).unionByName(earlier)
+                changed = _newest(rows, keys)
+            self.write(name, changed, number)
+
+        return self.start(aggregate, store, mode="update")
 
     def write(self, name: str, batch: DataFrame, number: int) -> int:
         """Write one micro-batch to an output, and return its row count."""
@@ -88,7 +103,20 @@ class StreamOutput:
 
     def current(self, name: str, keys: Sequence[str]) -> DataFrame:
         """The most recently written row for each key of an output."""
-        return latest_per_key(self.read(name), keys, [BATCH_ID]).drop(BATCH_ID)
+        folders = Location(self._spark, f"{self._folder}/{name}").children()
+        last = max((int(folder.partition("=")[2]) for folder in folders), default=0)
+        # The last batch may still be under way, so it never counts as the snapshot.
+        snapshot = max(last - 1, 0) // self.snapshot_interval * self.snapshot_interval
+        return _newest(self._read_batches(name, range(snapshot, last + 1)), keys)
+
+    def _read_batches(self, name: str, numbers: range) -> DataFrame:
+        output = f"{self._folder}/{name}"
+        folders = (f"{output}/{BATCH_ID}={number}" for number in numbers)
+        return self._spark.read.option("basePath", output).parquet(*folders)
+
+
+def _newest(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return latest_per_key(batches, keys, [BATCH_ID]).drop(BATCH_ID)
 
 
 def _with_cached_batch(handle: BatchHandler) -> BatchHandler:
