@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def log_progress() -> None:
-    """Print the library's own messages, such as the counts of each step, but not Spark's chatter."""
+    """Print the library's own messages, such as the counts of each step."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedsieve").setLevel(logging.INFO)
 

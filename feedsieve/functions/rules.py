@@ -2,8 +2,8 @@
 
 A rule is a function from a :class:`Field` to a boolean column, so it runs inside Spark's generated
 code like any other filter. It never has to think about nulls: a null value fails every rule.
-Where the column is null for a value that is present, the rule is *undecided*. Columns are built once
-and reused, so a rule should depend on nothing but the field it is given.
+Where the column is null for a value that is present, the rule is *undecided*. Columns are built
+once and reused, so a rule should depend on nothing but the field it is given.
 """
 
 from __future__ import annotations

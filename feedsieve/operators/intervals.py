@@ -58,7 +58,7 @@ def _rank_by_start(intervals: DataFrame, min_slice_rows: int) -> DataFrame:
     """The intervals that overlap any, from one sweep over each key's starts and ends.
 
     ``rank`` numbers a key's intervals by start, from 1; ``reach`` is the rank of the last one that
-    starts before this one ends. Those overlap it, except itself and the ones that had ended already.
+    starts before this one ends. Those overlap it, except itself and those that had already ended.
     """
     ends_and_starts = F.array(
         F.struct(F.col("end").alias("time"), F.lit(0).alias("opens")),

@@ -10,7 +10,7 @@ from feedsieve.functions.parsing import has_text, is_integer, to_integer
 
 
 def count_members(lines: DataFrame, text_column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count ``lines`` per ``json_key``, ``json_type`` and ``fits_bigint``, within the ``by`` groups.
+    """Count ``lines`` per ``json_key``, ``json_type`` and ``fits_bigint`` in the ``by`` groups.
 
     ``json_type`` is 'string', 'integer', 'decimal', 'boolean', 'array', 'object' or 'null'. Lines
     that are not one JSON object count under a null key as 'malformed'; blank lines count nowhere.

@@ -20,7 +20,8 @@ def close_matches(values: DataFrame, names: DataFrame, max_edits: int) -> DataFr
         """One row per (piece number, characters gained before it, characters gained in all)."""
         number, shift, growth = (F.col("_placement")[index] for index in range(3))
         name_length = F.length(text) - growth
-        start, end = (F.floor(name_length * cut / pieces).cast("int") for cut in (number, number + 1))
+        cuts = (name_length * cut / pieces for cut in (number, number + 1))
+        start, end = (F.floor(cut).cast("int") for cut in cuts)
         piece = F.xxhash64(name_length, number, F.substr(text, start + shift + 1, end - start))
         placed = frame.withColumn("_placement", F.explode(F.lit([list(p) for p in placements])))
         return placed.withColumn("_piece", piece).drop("_placement")

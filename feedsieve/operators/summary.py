@@ -25,7 +25,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 
 def side_totals(sides: Split, *measures: Column) -> DataFrame:
-    """One row per ``outcome``, also for an empty side: ``records``, ``failures`` and the measures."""
+    """One row per ``outcome``, even if empty: ``records``, ``failures`` and the measures."""
     failures = F.coalesce(F.sum(F.size(ERRORS)), F.lit(0))
     return union_all(
         frame.agg(

@@ -1,8 +1,8 @@
 """Start a failed run again, and rehearse that."""
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 from typing import NamedTuple
 
 from feedsieve.plans.runner import DataflowError, DataflowReport, Write
@@ -37,7 +37,7 @@ def run_with_retries(
             return Attempts(run(), attempt)
         except DataflowError as error:
             log.warning("Attempt %d failed, next in %.0f s: %s", attempt, delay_seconds, error)
-            time.sleep(delay_seconds)
+            sleep(delay_seconds)
     return Attempts(run(), retries + 1)
 
 

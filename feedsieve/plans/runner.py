@@ -130,7 +130,7 @@ class DataflowRun:
         return not any(one.overlaps(other) for one, other in itertools.combinations(locations, 2))
 
     def _find_changed_sources(self) -> set[str]:
-        """The sources that a sink writes into. Raises if that would destroy one before it is read."""
+        """The sources that a sink writes into. Raises if that would destroy one."""
         sources = [(s.name, Location(self._spark, s.path)) for s in self._dataflow.sources]
         changed = set()
         for sink in self._dataflow.sinks:

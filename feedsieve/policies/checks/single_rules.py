@@ -90,7 +90,8 @@ def rules_on_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = csv_cells(spark, data_dir)
     checks = STANDARD.on(cells)
     columns = {**_BOUNDS, "deductible_valid": "deductible.validDeductible"}
-    return cells.select("line_id", *(checks.result(key).alias(name) for name, key in columns.items()))
+    results = (checks.result(key).alias(name) for name, key in columns.items())
+    return cells.select("line_id", *results)
 
 
 def _passes(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -32,6 +32,8 @@ STRICT = Validator(STANDARD_VALIDATIONS, strict=True)
 #: Which team's stage checks which fields, in the order that records pass through them.
 STAGES = {"identity": FIELDS[:2], "risk": FIELDS[2:5], "terms": FIELDS[5:]}
 
+RELAXED_CHECKS = ("vehicle_make.validMake", "variant.validVariant", "driver_age.maxAge100")
+
 EVENT_CHECKS = Validator(
     validations_for(
         {
@@ -66,7 +68,7 @@ def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_errors_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per failed check of a rejected record, to search and join; numbered in check order."""
+    """List every failure of every rejected record in check order, to search and join."""
     failures = F.posexplode(ERRORS).alias("position", "check_key", "message")
     return (
         rejected_records(spark, data_dir)
@@ -76,7 +78,7 @@ def validation_errors_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the nested feed through dotted field names; its decimals and dates are already typed."""
+    """Split the nested feed through dotted field names, with typed decimals and dates."""
     sides = EVENT_CHECKS.split(read_table(spark, data_dir, "policy_events"))
     return rejoin(*sides).select("event_id", "outcome", "error_keys")
 
@@ -141,9 +143,8 @@ def validate_chain(spark: SparkSession, data_dir: str, output_dir: str | None =
         passed = f"{stage}_ok"
     steps.append(compose.add_fields(passed, passed, INGESTION_STAMP))
     discard_routes = [f"{stage}_ko" for stage in STAGES]
-    sinks = [
-        compose.sink(route, f"{output_dir}/{route}", "PARQUET") for route in (*discard_routes, passed)
-    ]
+    routes = (*discard_routes, passed)
+    sinks = [compose.sink(route, f"{output_dir}/{route}", "PARQUET") for route in routes]
     flow = compose.dataflow("stages", [table_source(data_dir)], steps, sinks, parallel_sinks=True)
     run_spec(spark, compose.spec(flow))
 
@@ -158,7 +159,7 @@ def revalidate_discards(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    waived: Iterable[str] = ("vehicle_make.validMake", "variant.validVariant", "driver_age.maxAge100"),
+    waived: Iterable[str] = RELAXED_CHECKS,
 ) -> DataFrame:
     """Replay the discards folder with some checks waived, releasing the records that now pass.
 

@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the feed tables")
-        command.add_argument("--result", help="a new folder in which to store the result as Parquet")
+        command.add_argument("--result", help="store the result as Parquet in this new folder")
         _add_parameters(command, job)
     return parser
 

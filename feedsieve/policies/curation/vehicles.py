@@ -47,7 +47,7 @@ def cover_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _covers(accepted: DataFrame) -> DataFrame:
-    """The latest record per plate and policy, as intervals keyed by plate and labelled by policy."""
+    """The latest record per plate and policy, as an interval of that plate."""
     cover = ["plate_number", "policy_number"]
     records = accepted.where(F.col("plate_number") != PLACEHOLDER_PLATE).select(
         *cover, *RECENCY, cover_start().alias("start"), cover_end().alias("end")
@@ -97,12 +97,12 @@ def unknown_make_suggestions(spark: SparkSession, data_dir: str, max_edits: int
         .agg(F.count("*").alias("records"))
         .withColumn("value", fold_name("vehicle_make"))
     )
-    catalogue = read_table(spark, data_dir, "vehicle_makes").withColumn("name", fold_name("make_name"))
-    match = F.when(F.isnotnull("edits"), F.struct("edits", "make_name"))
+    catalogue = read_table(spark, data_dir, "vehicle_makes")
+    match = F.when(F.isnotnull("edits"), F.struct("edits", F.col("make_name").alias("suggestion")))
     return (
-        close_matches(spellings, catalogue, max_edits)
+        close_matches(spellings, catalogue.withColumn("name", fold_name("make_name")), max_edits)
         .groupBy("vehicle_make", "records")
         .agg(F.min(match).alias("nearest"))
-        .select("vehicle_make", "records", F.col("nearest.make_name").alias("suggestion"), "nearest.edits")
+        .select("vehicle_make", "records", "nearest.suggestion", "nearest.edits")
         .where(~F.col("edits").eqNullSafe(0))
     )

@@ -31,7 +31,7 @@ def json_source(landing_dir: str, name: str = "feed") -> compose.Part:
 
 
 def typed_json_source(landing_dir: str) -> compose.Part:
-    """A source that reads JSON policy records as the eleven typed fields, with each line's state."""
+    """A source of JSON policy records as the eleven typed fields, with each line's state."""
     return compose.source("feed", landing_dir, "JSON", schema=TYPED_SCHEMA, strict=True)
 
 

@@ -35,7 +35,9 @@ def append_new_deliveries(
         .select(*records.columns)
     )
     folder = scratch_folder(spark, "incremental")
-    load = IncrementalLoad(spark, folder, STANDARD, file_column="file_id", record_column="record_id")
+    load = IncrementalLoad(
+        spark, folder, STANDARD, file_column="file_id", record_column="record_id"
+    )
     load.run(early)
     try:
         load.run(records, on_write=StopOnce())

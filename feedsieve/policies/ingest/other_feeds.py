@@ -10,7 +10,13 @@ from feedsieve.operators.summary import side_totals, union_all
 from feedsieve.operators.validation import ERRORS, ERRORS_DDL, rejoin
 from feedsieve.plans import compose
 from feedsieve.plans.runner import run_spec
-from feedsieve.policies.flows import csv_source, json_source, read_routed, routing_flow, table_source
+from feedsieve.policies.flows import (
+    csv_source,
+    json_source,
+    read_routed,
+    routing_flow,
+    table_source,
+)
 from feedsieve.policies.landing import CSV_DIALECT, land_csv_feed, land_json_feed
 from feedsieve.policies.standard import FIELDS, STANDARD_VALIDATIONS, TEXT_SCHEMA
 from feedsieve.policies.tables import policy_records

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from feedsieve.functions.parsing import has_text
 from feedsieve.operators.summary import small_frame, union_all
 from feedsieve.operators.validation import ACCEPTED, REJECTED, validations_for
 from feedsieve.plans import compose
@@ -16,7 +18,8 @@ from feedsieve.policies.flows import routing_flow, save_spec, table_source
 from feedsieve.policies.landing import land_csv_feed, land_json_feed
 from feedsieve.policies.tables import policy_records, read_table, table_path
 from feedsieve.session import run_concurrently
-from feedsieve.storage import Location, scratch_folder
+from feedsieve.sources.endpoints import Source
+from feedsieve.storage import Location, scratch_folder, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +52,7 @@ def run_all_dataflows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run_stored(stored: Row) -> list[tuple]:
         try:
-            flows = parse_spec(stored.spec_text)
+            flows = [_with_strict_json(flow) for flow in parse_spec(stored.spec_text)]
         except SpecError as error:
             log.info("Spec %d is refused: %s", stored.spec_id, error)
             return []
@@ -65,6 +68,15 @@ def run_all_dataflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, columns)
 
 
+def _with_strict_json(flow: Dataflow) -> Dataflow:
+    """Have a plain source of the JSON feed read it as the main job does, one record per line."""
+    sources = (
+        replace(source, strict=True) if source == Source(source.name, "in/json") else source
+        for source in flow.sources
+    )
+    return replace(flow, sources=tuple(sources))
+
+
 class _Workspace:
     """The root folder of one stored spec, and the running count of records in its sink paths."""
 
@@ -97,11 +109,17 @@ class _Workspace:
         other_uses = writes | (reads - self._shared_feeds.keys())
         if not any(inputs.overlaps(Location(self._spark, path)) for path in other_uses):
             return [flow.relocated(lambda p: self._shared_feeds.get(p, p)) for flow in flows]
-        land_json_feed(self._spark, self._data_dir, f"{self._root}/in/json")
-        land_csv_feed(self._spark, self._data_dir, f"{self._root}/in/csv")
-        policy_records(self._spark, self._data_dir).write.parquet(f"{self._root}/in/parquet")
+        self._copy_feeds()
         return flows
 
+    def _copy_feeds(self) -> None:
+        spark, data_dir = self._spark, self._data_dir
+        for name, land in (("json", land_json_feed), ("csv", land_csv_feed)):
+            lines = read_table(spark, data_dir, f"policy_{name}_lines").where(has_text("line_text"))
+            self._records[land(spark, data_dir, f"{self._root}/in/{name}")] = lines.count()
+        typed = f"{self._root}/in/parquet"
+        self._records[typed] = write_parquet(policy_records(spark, data_dir), typed)
+
     def _count(self, write: Write) -> None:
         if write.save_mode == "overwrite":
             self._records = {
@@ -124,8 +142,9 @@ def run_named_dataflow(
     folder = scratch_folder(spark, "spot-checks")
     # Numbered, because two of the names differ only in case and some file systems do not.
     folders = {name: f"{folder}/{number}-{name}" for number, name in enumerate(_SPOT_CHECKS)}
+    feed = table_source(data_dir)
     flows = (
-        routing_flow(name, table_source(data_dir), folders[name], validations=validations_for(rules))
+        routing_flow(name, feed, folders[name], validations=validations_for(rules))
         for name, rules in _SPOT_CHECKS.items()
     )
     spec_path = save_spec(spark, compose.spec(*flows))

@@ -75,7 +75,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_event_flattening(events: DataFrame, output: StreamOutput) -> StreamingQuery:
-    """Append each event of the at-least-once nested feed to the output ``events``, flat and once."""
+    """Append each event of the at-least-once feed to the output ``events``, flat and once."""
     flat = events.select(
         "event_id",
         "emitted_at",

@@ -126,7 +126,7 @@ def failure_bursts(output: StreamOutput) -> DataFrame:
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the typed feed as a stream; returns the bursts in which a policy kept being rejected."""
+    """Watch the typed feed as a stream; returns each policy's bursts of rejects."""
     output = StreamOutput(spark, scratch_folder(spark, "stream"))
     replay(lambda stream: start_failure_bursts(stream, output), policy_records(spark, data_dir))
     return failure_bursts(output)

@@ -26,7 +26,7 @@ def csv_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
             cell = F.col(field)
             is_bad = (cell != CSV_NULL) & _READ_NUMBER[data_type](cell).isNull()
             fault = fault.when(is_bad, f"bad_{field}")
-    # Counting only faults, rather than filtering for them, keeps Spark from parsing a line per cell.
+    # A filter on the fault would be pushed below the parsing, and parse a line once per cell.
     per_file = (
         csv_cells(spark, data_dir)
         .withColumn("cells", cells)

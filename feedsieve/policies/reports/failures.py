@@ -54,6 +54,7 @@ def error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     # One partition is enough: the checks bound the number of combinations, not the records.
     ranked = Window.orderBy(F.desc("records"), "error_keys")
     everything = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share_so_far = F.sum("records").over(ranked) / F.sum("records").over(everything)
     return combinations.select(
         "error_keys",
         F.size(F.split("error_keys", ",")).alias("checks_failed"),
@@ -61,7 +62,7 @@ def error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
         "policies",
         "example_record_id",
         F.row_number().over(ranked).alias("place"),
-        (F.sum("records").over(ranked) / F.sum("records").over(everything)).alias("cumulative_share"),
+        share_so_far.alias("cumulative_share"),
     )
 
 
@@ -94,16 +95,18 @@ def top_rejected_values(spark: SparkSession, data_dir: str, per_field: int = 10)
     return top.select("field_name", "place", "field_value", "records")
 
 
-def sample_discards_for_review(spark: SparkSession, data_dir: str, per_check: int = 20) -> DataFrame:
+def sample_discards_for_review(
+    spark: SparkSession, data_dir: str, per_check: int = 20
+) -> DataFrame:
     """Draw discards for each failed check in a way that an auditor can repeat.
 
     The records with the least SHA-256 of ``<check_key>:<record_id>`` are drawn, whatever the order
     or split of the input. ``population`` is how many records fail the check.
     """
     discards = STANDARD.failing(policy_records(spark, data_dir))
-    failures = discards.select("record_id", F.explode(F.split("error_keys", ",")).alias("check_key"))
+    check_key = F.explode(F.split("error_keys", ",")).alias("check_key")
     # Drawing and counting both read this narrow list instead of validating the feed again.
-    failures = materialize(failures, "failures").frame
+    failures = materialize(discards.select("record_id", check_key), "failures").frame
     ticket = F.sha2(F.concat_ws(":", "check_key", F.col("record_id").cast("string")), 256)
     drawn = top_per_group(failures, "check_key", [ticket], per_check)
     one_row_per_check = failures.groupBy("check_key").agg(F.count("*").alias("population"))

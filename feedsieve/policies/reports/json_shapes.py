@@ -56,9 +56,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for field, data_type in FIELD_TYPES.items()
         for allowed in _JSON_TYPES_FOR[data_type]
     ]
-    drifting = count_members(
-        read_lines(spark, data_dir, "policy_json_lines"), "line_text", by=["file_id"]
-    ).where(key.isNotNull() & (json_type != "null") & ~F.concat_ws(" ", key, json_type).isin(expected))
+    is_expected = (json_type == "null") | F.concat_ws(" ", key, json_type).isin(expected)
+    lines = read_lines(spark, data_dir, "policy_json_lines")
+    drifting = count_members(lines, "line_text", ["file_id"]).where(key.isNotNull() & ~is_expected)
     deliveries = read_table(spark, data_dir, "deliveries")
     return (
         with_delivery(drifting, deliveries, "sender", "landed_at", row_id="json_key")

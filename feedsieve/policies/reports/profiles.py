@@ -18,7 +18,7 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per side and field: nulls, exact distinct values, and the range of lengths or finite numbers."""
+    """Per side and field: nulls, exact distinct values, and the range of lengths or numbers."""
 
     # One slot per type, because a bigint does not survive a detour through a double.
     def cell(field: str) -> Column:
@@ -117,9 +117,9 @@ def approx_hot_values(
         .groupBy("field_name", "field_value")
         .agg(F.count("*").alias("estimated_records"))
     )
-    share = F.col("estimated_records") / F.sum("estimated_records").over(Window.partitionBy("field_name"))
+    filled = F.sum("estimated_records").over(Window.partitionBy("field_name"))
     return (
-        counts.withColumn("share", share)
+        counts.withColumn("share", F.col("estimated_records") / filled)
         .where(F.isnotnull("field_value") & (F.col("share") >= min_share))
         .drop("share")
     )

@@ -17,8 +17,11 @@ _CATEGORIES = {"coverage_type": COVERAGE_TYPES, "variant": VARIANTS, "deductible
 def daily_reject_rate(
     spark: SparkSession, data_dir: str, baseline_days: int = 28, alert_factor: int = 2
 ) -> DataFrame:
-    """Each UTC day's share of rejected records, with an ``alert`` if it is more than
-    ``alert_factor`` times the share over the calendar days before."""
+    """Track each UTC day's share of rejected records, and flag the days on which it jumps.
+
+    There is an ``alert`` if the share is more than ``alert_factor`` times that over the
+    ``baseline_days`` calendar days before.
+    """
     records = policy_records(spark, data_dir)
     days = records.groupBy(utc_day("received_at").alias("day")).agg(
         F.count("*").alias("records"), F.count_if(~STANDARD.on(records).accepted).alias("rejected")

@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SCRATCH_PARQUET = {"parquet.enable.dictionary": "false"}
 
 _HIDDEN = re.compile(r"\.|_[^=]*$")
+_WILDCARD = re.compile(r"[*?\[{]")
 
 
 class Location:
@@ -35,9 +36,12 @@ class Location:
         return self._fs.exists(self._path)
 
     def overlaps(self, other: Location) -> bool:
-        """Whether the two paths are the same or one lies inside the other."""
-        mine, theirs = (str(location).rstrip("/") + "/" for location in (self, other))
-        return mine.startswith(theirs) or theirs.startswith(mine)
+        """Whether the two paths are the same or one lies inside the other.
+
+        The other may have wildcards, as the path of a source may.
+        """
+        mine, theirs = (str(location).rstrip("/").split("/") for location in (self, other))
+        return all(map(self._matches, mine, theirs))
 
     def size(self) -> int:
         """Total bytes at or below this path."""
@@ -75,6 +79,11 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def _matches(self, name: str, pattern: str) -> bool:
+        if name == pattern or not _WILDCARD.search(pattern):
+            return name == pattern
+        return self._jvm.org.apache.hadoop.fs.GlobPattern(pattern).matches(name)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that all executors can reach and that goes away with this application.

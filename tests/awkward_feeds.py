@@ -46,7 +46,9 @@ ODD_VALUES = {
     "policy_end_date": _ODD_DATES,
 }
 
-_ANCHORS = [utc(day) for day in ("2024-03-09", "2025-01-01", "2025-03-01", "2025-04-01", "2025-07-01")]
+_ANCHORS = [
+    utc(day) for day in ("2024-03-09", "2025-01-01", "2025-03-01", "2025-04-01", "2025-07-01")
+]
 _OFFSETS = [
     timedelta(hours=hours, microseconds=micros)
     for hours in (0, 6, 72, 168, 336)
@@ -139,7 +141,8 @@ def _csv_lines():
         return ";".join(map(str, policy(**changes).values()))
 
     numbers = ["", '""', "NULL", '"NULL"', "+20", " 20 ", "17.9", "100.5", ".5", "2e1", "12,50"]
-    numbers += ["40 yrs", "20d", "NaN", "Infinity", "２０", str(LARGEST + 1), "200.0", '"200"', "\t20"]
+    numbers += ["40 yrs", "20d", "NaN", "Infinity", "２０", str(LARGEST + 1)]
+    numbers += ["200.0", '"200"', "\t20"]
     texts = ['"a;b ""c"""', "back\\slash", '"ends in\\"', " padded ", "  ", "#hash", "ë\U0001f697"]
     return [
         *(line(**{f: cell}) for f in ("driver_age", "price", "deductible") for cell in numbers),
@@ -151,6 +154,8 @@ def _csv_lines():
 
 
 def _events(chance):
+    prices = [Decimal("9999999999.99"), Decimal("1.00"), Decimal("0.99"), None]
+
     def event(number):
         vehicle = {
             "plate_number": chance.choice(["AB-123", "AB-123", "ab-123", None]),
@@ -158,7 +163,7 @@ def _events(chance):
             "vehicle_year": chance.choice([2017, 2017, 1885, None]),
         }
         cover = {
-            "price": chance.choice([Decimal("9999999999.99"), Decimal("1.00"), Decimal("0.99"), None]),
+            "price": chance.choice(prices),
             "deductible": chance.choice([200.0, 200.0, 200.5, math.nan, None]),
         }
         return {
@@ -198,7 +203,8 @@ def _deliveries(chance):
 
 
 def _corrections(chance, records):
-    values = [None, "", "30", "+30", " 30", "30.5", "1e2", "200", str(LARGEST + 1), "Casco", "AB-123"]
+    values = [None, "", "30", "+30", " 30", "30.5", "1e2", "200", str(LARGEST + 1)]
+    values += ["Casco", "AB-123"]
 
     def correction(number):
         target = chance.choice(records[:8] if number % 3 == 0 else records)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from feedsieve.session import build_session
+from feedsieve.session import build_session, sibling_session
 from tests.awkward_feeds import awkward_tables
 from tests.support import write_tables
 
@@ -23,6 +23,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark):
+    """A session to which every table is too large to broadcast, as on a real cluster."""
+    return sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def small_feeds():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

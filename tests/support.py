@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import json
 import math
 from collections import Counter
 from datetime import datetime, timezone
@@ -12,7 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from feedsieve.crosscheck import with_fragments
-from feedsieve.policies.standard import FIELD_TYPES
+from feedsieve.operators.summary import small_frame
+from feedsieve.policies.standard import FIELD_TYPES, TYPED_SCHEMA
 
 _ID, _TEXT, _NUMBER, _INSTANT = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us", "UTC")
 _ARROW_TYPES = {"string": _TEXT, "bigint": _ID, "double": _NUMBER}
@@ -110,6 +112,32 @@ def record(record_id, received_at="2024-04-20", file_id=1, **changes):
     return {**identity, **policy(**changes)}
 
 
+def policy_frame(spark, policies):
+    """A frame of policies, numbered from 0 in the column ``id``."""
+    rows = [(number, *fields.values()) for number, fields in enumerate(policies)]
+    return small_frame(spark, rows, f"id bigint, {TYPED_SCHEMA}")
+
+
+def write_lines(path, rows):
+    """Write texts as they are and other values as JSON, one per line; returns the folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (row if isinstance(row, str) else json.dumps(row) for row in rows)
+    path.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+    return str(path.parent)
+
+
+def read_json_folder(folder):
+    """The records in a folder that Spark wrote, read without Spark and sorted by ``id``."""
+    files = Path(folder).rglob("part-*.json")
+    records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    return sorted(records, key=lambda found: found.get("id", -1))
+
+
+def rows_of(frame):
+    """The rows of a DataFrame as dicts."""
+    return frame.toArrow().to_pylist()
+
+
 def lines(texts, files=1):
     """Rows of a line table."""
     return [

@@ -1,8 +1,5 @@
 """Every job that has a DuckDB statement must agree with it on ordinary, awkward and empty feeds."""
 
-import importlib
-import inspect
-import pkgutil
 import re
 from pathlib import Path
 
@@ -10,28 +7,31 @@ import pytest
 
 from feedsieve import policies
 from feedsieve.crosscheck import crosscheck_sql, has_crosscheck
-from tests.support import assert_same_rows, run_sql
+from feedsieve.policies.catalogue import all_jobs
+from feedsieve.session import run_concurrently
+from tests.support import assert_same_rows, plan_of, run_sql
 
-JOBS = [
-    function
-    for module in pkgutil.walk_packages(policies.__path__, f"{policies.__name__}.")
-    for _, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and has_crosscheck(function)
-]
+JOBS = {name: job for name, job in all_jobs().items() if has_crosscheck(job)}
 
 
 def test_every_statement_belongs_to_a_job():
     statements = {path.stem for path in Path(policies.__file__).parent.glob("*/*.sql")}
-    assert statements == {job.__name__ for job in JOBS}
+    assert statements == set(JOBS)
 
 
-@pytest.mark.parametrize("feeds", ["small_feeds", "awkward_feeds", "empty_feeds"])
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_statement(spark, request, job, feeds):
-    data_dir = request.getfixturevalue(feeds)
-    actual = job(spark, data_dir).toArrow()
-    expected = run_sql(crosscheck_sql(job), data_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_agrees_with_its_statement(
+    spark, unbroadcast, small_feeds, awkward_feeds, empty_feeds, name
+):
+    cases = [(spark, small_feeds), (unbroadcast, awkward_feeds), (spark, empty_feeds)]
+    run_concurrently(spark, lambda case: compare(JOBS[name], *case), cases)
 
+
+def compare(job, session, data_dir):
+    result = job(session, data_dir)
+    actual, expected = result.toArrow(), run_sql(crosscheck_sql(job), data_dir)
+
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     stated = [name for name in actual.column_names if name not in ("ingestion_dt", "payload")]
     assert stated == expected.column_names
     assert_same_rows(actual.select(stated), expected)
