@@ -1,6 +1,6 @@
 """Check a whole column of specs."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ def spec_verdict(spec_text: Column, registry: Registry = BUILT_IN) -> Column:
         found = faults.find_faults(faults.parse_document(text), vocabulary)
         return ",".join(sorted({fault.code for fault in found})) or "ok"
 
-    @F.pandas_udf("string")
-    def verdicts(texts: pd.Series) -> pd.Series:
-        return texts.map(verdict, na_action="ignore")
+    @F.arrow_udf("string")
+    def verdicts(texts: pa.Array) -> pa.Array:
+        return pa.array([verdict(text or "") for text in texts.to_pylist()], pa.string())
 
     return verdicts(spec_text)

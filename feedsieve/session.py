@@ -1,6 +1,7 @@
 """Spark session helpers. The library itself works with whatever session its caller owns."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,16 +13,21 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+#: Spark fuses a stage into one method, and the JVM interprets any method above this size. Long
+#: lists of checks get there; with this setting Spark splits their code up instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _OWN_SESSION = {
-    # Spark fuses a stage into one method, and the JVM interprets any method above this size. Very
-    # long lists of checks get there; with this setting Spark splits their code up instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes building checks several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CONCURRENT_JOBS = 8
-_CHANGING_SETTINGS = threading.RLock()
+
+# How many open blocks, in any thread, rely on each default that was put into a session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_changing_defaults = threading.Lock()
 
 
 def build_session(
@@ -47,15 +53,22 @@ def active_or_own_session() -> Iterator[SparkSession]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a ``with`` block, apply those settings that the session leaves unset."""
-    with _CHANGING_SETTINGS:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _changing_defaults:
+        applied = [
+            key for key in settings if _default_users[spark, key] or not spark.conf.get(key, None)
+        ]
+        for key in applied:
+            spark.conf.set(key, settings[key])
+            _default_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _changing_defaults:
+            for key in applied:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.ranking import latest_per_key
-from feedsieve.session import default_settings
+from feedsieve.session import COMPILABLE_CODE, default_settings
 from feedsieve.storage import Location, write_parquet
 
 BATCH_ID = "batch_id"
@@ -71,7 +71,7 @@ class StreamOutput:
             .trigger(**self._trigger)
         )
         # A query copies the session's settings as it starts.
-        with default_settings(self._spark, _STATE_DEFAULTS):
+        with default_settings(self._spark, {**_STATE_DEFAULTS, **COMPILABLE_CODE}):
             return writer.start()
 
     def append_to(self, name: str, stream: DataFrame) -> StreamingQuery:

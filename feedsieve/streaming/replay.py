@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsieve.operators.sizing import estimated_bytes
+from feedsieve.session import default_settings
 from feedsieve.storage import SCRATCH_PARQUET, Location, scratch_folder, write_parquet
 
 DEFAULT_BATCHES = 3
+_BYTES_PER_STATE_PARTITION = 1024**3
 
 
 class _Inbox:
@@ -51,12 +54,17 @@ def replay(
     the batches in turn, unchanged, so each batch spans the table's whole period: most rows arrive
     late, and copies arrive apart. The job ends after the first batch and resumes for the rest.
     """
+    spark = tables[0].sparkSession
+    # Spark cannot adapt the partitions of a stream's state, and its default of 200 suits few sizes.
+    needed = sum(map(estimated_bytes, tables)) // _BYTES_PER_STATE_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
     inboxes = [_Inbox(table, batches) for table in tables]
     streams = [inbox.stream() for inbox in inboxes]
     for arriving in (1, batches - 1):
         for inbox in inboxes:
             inbox.deliver(arriving)
-        query = start_job(*streams)
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start_job(*streams)
         try:
             query.awaitTermination()
         finally:
