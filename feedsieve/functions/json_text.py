@@ -29,9 +29,14 @@ def stands_alone(line: Column) -> Column:
     return opens_object & (ends_at_first_brace | items.eqNullSafe(3))
 
 
-def members(line: Column, value_type: str = "string") -> Column:
-    """The top-level members of the line's first object as a map; null if it does not parse."""
-    return F.from_json(line, f"map<string, {value_type}>", STANDARD_JSON)
+def members(line: Column) -> Column:
+    """The top-level members of the line's first object as text; null if it does not parse."""
+    return F.from_json(line, "map<string, string>", STANDARD_JSON)
+
+
+def marked_members(line: Column) -> Column:
+    """As :func:`members`, but keys and strings keep their opening quote, to tell "1" from 1."""
+    return members(F.regexp_replace(line, f'"({_STRING_BODY})"', r'"\\"$1"'))
 
 
 def shape_of(line: Column) -> Column:

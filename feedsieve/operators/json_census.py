@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.functions.json_text import members, shape_of, stands_alone
+from feedsieve.functions.json_text import marked_members, members, shape_of, stands_alone
 from feedsieve.functions.parsing import has_text, is_integer, to_integer
 
 
@@ -18,33 +18,30 @@ def count_members(lines: DataFrame, text_column: str, by: Sequence[str] = ()) ->
 
     Each task first reduces its lines to their distinct shapes, and only those are parsed.
     """
-    shape, key, position = F.col("_shape"), F.col("json_key"), F.col("_position")
-    shapes = lines.where(has_text(text_column)).groupBy(
-        *by, shape_of(F.col(text_column)).alias("_shape")
-    )
-    keys = F.map_keys("_texts")
-    is_last = position == F.size(keys) - F.array_position(F.reverse(keys), key)
-    # A variant tells a quoted number from a bare one, and the text tells how it was written.
-    text = F.get(F.map_values("_texts"), position)
-    json_type = F.col("json_type")
+    shape, text, keys = F.col("_shape"), F.col("_text"), F.map_keys("_members")
+    is_object = stands_alone(shape) & members(shape).isNotNull()
+    is_last = F.col("_position") == F.size(keys) - F.array_position(F.reverse(keys), F.col("_key"))
     return (
-        shapes.count()
-        .withColumn("_texts", F.when(stands_alone(shape), members(shape)))
-        .withColumn("_values", F.when(F.isnotnull("_texts"), members(shape, "variant")))
-        .select("*", F.posexplode_outer("_values").alias("_position", "json_key", "_value"))
-        .where(F.isnull("_values") | is_last)
-        .withColumn("json_type", _json_type(F.col("_value"), text))
-        .withColumn("fits_bigint", (json_type == "integer") & to_integer(text).isNotNull())
-        .groupBy(*by, key, json_type, "fits_bigint")
+        lines.where(has_text(text_column))
+        .groupBy(*by, shape_of(F.col(text_column)).alias("_shape"))
+        .count()
+        .withColumn("_members", F.when(is_object, marked_members(shape)))
+        .select("*", F.posexplode_outer("_members").alias("_position", "_key", "_text"))
+        .where(F.isnull("_members") | is_last)
+        .groupBy(
+            *by,
+            F.substr("_key", F.lit(2)).alias("json_key"),
+            F.when(F.isnull("_key"), "malformed").otherwise(_json_type(text)).alias("json_type"),
+            to_integer(text).isNotNull().alias("fits_bigint"),
+        )
         .agg(F.sum("count").alias("lines"))
     )
 
 
-def _json_type(value: Column, text: Column) -> Column:
+def _json_type(text: Column) -> Column:
     return (
-        F.when(F.isnull("json_key"), "malformed")
-        .when(text.isNull(), "null")
-        .when(F.to_json(value).startswith('"'), "string")
+        F.when(text.isNull(), "null")
+        .when(text.startswith('"'), "string")
         .when(text.startswith("["), "array")
         .when(text.startswith("{"), "object")
         .when(text.isin("true", "false"), "boolean")

@@ -24,14 +24,17 @@ MIN_SUPPORT = 0.9
 MIN_SHARE = 0.01
 #: This share of the numbers at either end is taken for possible mistakes.
 TAIL_SHARE = 0.02
+#: A field with more usual values than this gets bounds or a pattern instead of a list.
 MAX_LISTED = 12
+#: Text with more usual layouts than this is free text, of which only the characters are checked.
+MAX_LAYOUTS = 2
 
-_CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
+_CLASSES = {"A": "A-Z", "a": "a-z", "9": "0-9"}
 _BUILT_IN_NAMES = {"required": "notEmpty", "time": "validDateFormat"}
 
 
 class Suggestion(NamedTuple):
-    """A rule for one field: 'required', 'time', 'allowed', 'bounds' or 'pattern'."""
+    """A rule for one field: 'required', 'time', 'order', 'allowed', 'bounds' or 'pattern'."""
 
     field: str
     kind: str
@@ -65,10 +68,11 @@ class Draft(NamedTuple):
 def draft_rules(frame: DataFrame, field_names: Sequence[str]) -> Draft:
     """Suggest whether each field is required, and the tightest kind of rule that its values fit.
 
+    A time that usually lies before that of the next field must always do so.
     Two aggregates read all rows. What they return is bounded by the number of fields.
     """
     fields = [rules.Field(frame, name) for name in field_names]
-    summaries = frame.agg(*map(_summary, fields)).first()
+    summaries = frame.agg(*map(_summary, fields, [*fields[1:], None])).first()
     frequent = _frequent_forms(frame, fields)
     return Draft(
         [
@@ -79,7 +83,7 @@ def draft_rules(frame: DataFrame, field_names: Sequence[str]) -> Draft:
     )
 
 
-def _summary(field: rules.Field) -> Column:
+def _summary(field: rules.Field, following: rules.Field | None) -> Column:
     if field.is_numeric:
         number = field.value.cast("double")
         finite = F.when(F.abs(number) < math.inf, number)
@@ -89,6 +93,10 @@ def _summary(field: rules.Field) -> Column:
         usual_range = F.lit(None)
         filled, times = F.count_if(has_text(field.text)), F.count(field.time)
     parts = {"rows": F.count("*"), "filled": filled, "times": times, "usual_range": usual_range}
+    parts["precedes"] = F.lit(None)
+    if following and not (field.is_numeric or following.is_numeric):
+        is_usual = F.count_if(field.time < following.time) >= times * MIN_SUPPORT
+        parts["precedes"] = F.when(is_usual, following.name)
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
@@ -134,6 +142,8 @@ def _suggest(
     values, shapes = usual("value"), usual("shape")
     if summary.times >= MIN_SUPPORT * summary.filled:
         yield "time", {}
+        if summary.precedes:
+            yield "order", {"before": summary.precedes}
     elif 0 < len(values) <= MAX_LISTED:
         yield "allowed", {"values": values}
     elif summary.usual_range:
@@ -156,10 +166,14 @@ def _pattern(shapes: Sequence[str]) -> str:
     for shape in shapes:
         signs, lengths = zip(*((sign, len(list(run))) for sign, run in itertools.groupby(shape)))
         lengths_by_signs[signs].append(lengths)
+    if len(lengths_by_signs) > MAX_LAYOUTS:
+        used = (_CLASSES.get(sign, re.escape(sign)) for sign in sorted(set("".join(shapes))))
+        return rf"^[{''.join(used)}]+\z"
 
     def run(sign: str, lengths: Sequence[int]) -> str:
         times = ",".join(map(str, sorted({min(lengths), max(lengths)})))
-        return _CLASSES.get(sign, re.escape(sign)) + ("" if times == "1" else f"{{{times}}}")
+        one = f"[{_CLASSES[sign]}]" if sign in _CLASSES else re.escape(sign)
+        return one + ("" if times == "1" else f"{{{times}}}")
 
     choices = ("".join(map(run, signs, zip(*seen))) for signs, seen in lengths_by_signs.items())
     return rf"^(?:{'|'.join(choices)})\z"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsieve.storage import Stored, materialize
+from feedsieve.storage import Stored
 
 MIN_SLICE_ROWS = 200_000
 _MAX_SLICES = 16_384
@@ -169,11 +169,16 @@ class Timeline:
         self._cuts = F.from_json(F.lit(cuts), T.ArrayType(positions.schema[0].dataType))
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in a strict order, without sorting them in one task."""
-    stored = materialize(frame.withColumn("_all", F.lit(True)), "numbering")
-    numbered = Timeline(stored, "_all", order).scan(stored.frame, _earlier=Total(F.lit(1)))
-    return numbered.select(*frame.columns, (F.col("_earlier") + 1).alias(name))
+def running_totals(stored: Stored, order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add each amount's sum over all rows up to and including each row, in a strict order.
+
+    This is a timeline with a single key, so many rows are not sorted in one task.
+    """
+    whole = stored._replace(frame=stored.frame.withColumn("_all", F.lit(True)))
+    earlier = {name: Total(amount) for name, amount in amounts.items()}
+    scanned = Timeline(whole, "_all", order).scan(whole.frame, **earlier)
+    totals = ((F.col(name) + amount).alias(name) for name, amount in amounts.items())
+    return scanned.select(*stored.frame.columns, *totals)
 
 
 def _apply(

@@ -22,7 +22,7 @@ ERRORS = "validation_errors"
 ERRORS_DDL = f"{ERRORS} map<string,string>"
 ACCEPTED, REJECTED = "ok", "ko"
 
-_REASONS = "_reasons"
+_REASONS = "_feedsieve_reasons"
 # Reasons are gathered as one text, joined by ASCII's separator characters, and then made a map.
 # Unlike filtering a map of all checks, that stays within generated code.
 _BETWEEN_REASONS, _AFTER_KEY = "\x1e", "\x1f"

@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from feedsieve.functions.fields import Clock
-from feedsieve.functions.rules import with_definitions
 from feedsieve.operators.add_fields import add_fields
-from feedsieve.operators.validation import Validator, sides_of
+from feedsieve.operators.validation import sides_of
 from feedsieve.plans.spec import AddFields, Dataflow, ValidateFields
 from feedsieve.registry import Registry
 
@@ -91,8 +90,7 @@ class Frames:
         return counts
 
     def _validate(self, step: ValidateFields, writes: tuple[int, ...]) -> None:
-        rules = with_definitions(self._registry.rules, step.rule_definitions)
-        validator = Validator(step.validations, rules=rules, strict=step.strict)
+        validator = step.validator(self._registry)
         frame, whole = self.named[step.input], self._records[step.input]
         if validator.checks and all(writes) and self._should_share(whole, sum(writes)):
             self.shared[whole.source] = validator.annotate(frame)

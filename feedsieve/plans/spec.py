@@ -12,7 +12,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedsieve.operators.validation import Validations
+from feedsieve.functions.rules import with_definitions
+from feedsieve.operators.validation import Validations, Validator
 from feedsieve.plans.faults import Fault, Vocabulary, find_faults, parse_document
 from feedsieve.registry import BUILT_IN, Registry
 from feedsieve.sources.endpoints import Sink, Source
@@ -43,6 +44,11 @@ class ValidateFields:
     def outputs(self) -> tuple[str, ...]:
         return f"{self.name}_ok", f"{self.name}_ko"
 
+    def validator(self, registry: Registry = BUILT_IN) -> Validator:
+        """The step's checks, by the registry's rules and its own."""
+        rules = with_definitions(registry.rules, self.rule_definitions)
+        return Validator(self.validations, rules=rules, strict=self.strict)
+
 
 @dataclass(frozen=True)
 class AddFields:

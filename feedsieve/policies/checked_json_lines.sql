@@ -10,7 +10,8 @@ WITH objects AS (${json_objects}), feed AS (
         doc ->> 'price' AS price,
         doc ->> 'coverage_type' AS coverage_type,
         doc ->> 'variant' AS variant,
-        CASE WHEN bool_and(json_type(doc, 'deductible') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')) OVER ()
+        CASE WHEN bool_and(json_type(doc, 'deductible') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))
+            OVER ()
              THEN regexp_replace(doc ->> 'deductible', '\.0+$', '')
              ELSE doc ->> 'deductible' END AS deductible,
         doc ->> 'policy_start_date' AS policy_start_date,

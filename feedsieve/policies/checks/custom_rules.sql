@@ -8,7 +8,8 @@ WITH records AS (${checked_records}), failures(record_id, field, rule) AS (
     SELECT record_id, 'vehicle_year', 'builtBeforeStart' FROM records
     WHERE vehicle_year IS NULL OR vehicle_year > year(start_time)
     UNION ALL
-    SELECT record_id, 'price', 'validPrice' FROM records WHERE list_contains(failed, 'price.validPrice')
+    SELECT record_id, 'price', 'validPrice'
+    FROM records WHERE list_contains(failed, 'price.validPrice')
     UNION ALL
     SELECT record_id, 'price', 'maxPriceMillion' FROM records
     WHERE price IS NULL OR isnan(price) OR price > 1000000

@@ -52,7 +52,7 @@ def rules_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product code in use, null included: whether it is allowed and how often it occurs."""
-    combinations = policy_records(spark, data_dir).select(*_CODE_RULES)
+    combinations = policy_records(spark, data_dir).groupBy(*_CODE_RULES).count()
     checks = Validator(validations_for({f: [rule] for f, rule in _CODE_RULES.items()}))
     passes = checks.on(combinations).passes
     codes = (
@@ -64,9 +64,9 @@ def rules_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
         for check in checks.checks
     )
     return (
-        combinations.select(F.inline(F.array(*codes)))
+        combinations.select("count", F.inline(F.array(*codes)))
         .groupBy("field_name", "field_value", "allowed")
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("count").alias("records"))
     )
 
 

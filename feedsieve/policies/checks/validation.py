@@ -15,6 +15,7 @@ from feedsieve.operators.validation import (
 )
 from feedsieve.plans import compose
 from feedsieve.plans.runner import open_dataflow, run_spec
+from feedsieve.plans.spec import load_spec
 from feedsieve.policies.flows import INGESTION_STAMP, read_routed, routing_flow, table_source
 from feedsieve.policies.landing import csv_cells
 from feedsieve.policies.standard import (
@@ -27,8 +28,6 @@ from feedsieve.policies.standard import (
 from feedsieve.policies.tables import policy_records, read_table, rejected_records
 from feedsieve.storage import scratch_folder
 
-STRICT = Validator(STANDARD_VALIDATIONS, strict=True)
-
 #: Which team's stage checks which fields, in the order that records pass through them.
 STAGES = {"identity": FIELDS[:2], "risk": FIELDS[2:5], "terms": FIELDS[5:]}
 
@@ -87,10 +86,16 @@ def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which CSV lines a step would lose by setting ``"strict": true``, and why.
 
     ``undecided_keys`` are the checks that could not read their value, such as a bound on '12,50'.
-    They pass by default and fail in strict mode.
+    They pass by default and fail in strict mode. Both steps are evaluated side by side in one pass.
     """
+    steps = [
+        compose.validate("default", "feed", STANDARD_VALIDATIONS),
+        compose.validate("strict", "feed", STANDARD_VALIDATIONS, strict=True),
+    ]
+    source = table_source(data_dir, "policy_csv_lines")
+    (flow,) = load_spec(compose.spec(compose.dataflow("both-modes", [source], steps)))
     cells = csv_cells(spark, data_dir)
-    default, strict = STANDARD.on(cells), STRICT.on(cells)
+    default, strict = (step.validator().on(cells) for step in flow.steps)
     return cells.select(
         "line_id",
         default.outcome.alias("default_outcome"),

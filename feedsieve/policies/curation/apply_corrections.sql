@@ -5,7 +5,8 @@ WITH winners AS (
     QUALIFY row_number() OVER (
         PARTITION BY record_id, field_name ORDER BY corrected_at DESC, correction_id DESC) = 1
 ), edited AS (
-    SELECT record_id, map(list(field_name), list(new_value)) AS edits FROM winners GROUP BY record_id
+    SELECT record_id, map(list(field_name), list(new_value)) AS edits
+    FROM winners GROUP BY record_id
 ), feed AS (
     SELECT record_id, cardinality(edits)::INTEGER AS fields_corrected, outcome AS old_outcome,
         if('policy_number' IN edits, edits['policy_number'], policy_number) AS policy_number,
@@ -25,7 +26,8 @@ WITH winners AS (
         if('deductible' IN edits,
            TRY_CAST(regexp_extract(edits['deductible'], '^[+-]?[0-9]+$') AS BIGINT),
            deductible) AS deductible,
-        if('policy_start_date' IN edits, edits['policy_start_date'], policy_start_date) AS policy_start_date,
+        if('policy_start_date' IN edits, edits['policy_start_date'], policy_start_date)
+            AS policy_start_date,
         if('policy_end_date' IN edits, edits['policy_end_date'], policy_end_date) AS policy_end_date
     FROM (${checked_records}) JOIN edited USING (record_id)
 )

@@ -18,12 +18,14 @@ WITH discards AS (
                   || regexp_extract(plate_number, '[0-9]+')
              ELSE plate_number END AS plate_number,
         coalesce([code FOR code IN ['MTPL', 'Limited Casco', 'Casco']
-                  IF lower(code) = lower(trim(coverage_type, ' '))][1], coverage_type) AS coverage_type,
+                  IF lower(code) = lower(trim(coverage_type, ' '))][1], coverage_type)
+                      AS coverage_type,
         coalesce([code FOR code IN ['Compact', 'Basic', 'Comfort', 'Premium']
                   IF lower(code) = lower(trim(variant, ' '))][1], variant) AS variant,
         dates[1] AS policy_start_date,
         dates[2] AS policy_end_date)
     FROM discards
 )
-SELECT record_id, plate_number, coverage_type, variant, policy_start_date, policy_end_date, outcome, error_keys
+SELECT record_id, plate_number, coverage_type, variant, policy_start_date, policy_end_date, outcome,
+    error_keys
 FROM (${standard_checks})

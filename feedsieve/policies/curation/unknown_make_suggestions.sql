@@ -12,13 +12,15 @@ WITH spellings AS (
 ), folded AS MATERIALIZED (
     SELECT *, regexp_replace(translate(
         translate(trim(spelling, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        (SELECT letters FROM accents), 'ABCDEFGHIJKLMNOPQRSTUVWXY'), '[^\x00-\x7f]', 'Z', 'g') AS name
+        (SELECT letters FROM accents), 'ABCDEFGHIJKLMNOPQRSTUVWXY'), '[^\x00-\x7f]', 'Z', 'g')
+            AS name
     FROM spellings
 ), nearest AS (
     SELECT DISTINCT ON (typed.spelling) typed.spelling AS vehicle_make, typed.records,
         known.spelling AS suggestion, levenshtein(typed.name, known.name)::INTEGER AS edits
     FROM (FROM folded WHERE records IS NOT NULL) AS typed
-    LEFT JOIN (FROM folded WHERE records IS NULL) AS known ON levenshtein(typed.name, known.name) <= 2
+    LEFT JOIN (FROM folded WHERE records IS NULL) AS known
+        ON levenshtein(typed.name, known.name) <= 2
     ORDER BY edits, suggestion
 )
 FROM nearest WHERE edits IS DISTINCT FROM 0

@@ -9,6 +9,7 @@ SELECT * REPLACE (
 FROM cells
 WHERE coalesce(regexp_full_match(price, ${number_pattern}), true)
   AND list_bool_and([
-      cell IS NULL OR regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL
+      cell IS NULL OR regexp_full_match(cell, '[+-]?[0-9]+')
+          AND TRY_CAST(cell AS BIGINT) IS NOT NULL
       FOR cell IN [driver_age, vehicle_year, deductible]
   ])

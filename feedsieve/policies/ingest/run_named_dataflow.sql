@@ -4,4 +4,5 @@ WITH plates AS (
 )
 SELECT 'plates' AS dataflow, 'ok' AS outcome, records - rejected AS records FROM plates
 UNION ALL SELECT 'plates', 'ko', rejected FROM plates
-UNION ALL VALUES ('Plates', 'ok', NULL), ('Plates', 'ko', NULL), ('ages', 'ok', NULL), ('ages', 'ko', NULL)
+UNION ALL VALUES ('Plates', 'ok', NULL), ('Plates', 'ko', NULL), ('ages', 'ok', NULL),
+    ('ages', 'ko', NULL)

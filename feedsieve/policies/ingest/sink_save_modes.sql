@@ -4,7 +4,8 @@ WITH loads AS (
     FROM (${checked_records})
     WHERE outcome = 'ok'
 )
-SELECT 'overwrite' AS save_mode, 0 AS first_records, second_load AS second_records, false AS failed FROM loads
+SELECT 'overwrite' AS save_mode, 0 AS first_records, second_load AS second_records, false AS failed
+FROM loads
 UNION ALL SELECT 'unset', 0, second_load, false FROM loads
 UNION ALL SELECT 'append', first_load, second_load, false FROM loads
 UNION ALL SELECT 'ignore', first_load, 0, false FROM loads

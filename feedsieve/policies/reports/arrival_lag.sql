@@ -1,6 +1,7 @@
 WITH lags AS (
     SELECT sender, count(*) AS records,
-        list_sort(list(floor((epoch_us(landed_at) - epoch_us(received_at)) / 3600e6)::BIGINT)) AS hours
+        list_sort(list(floor((epoch_us(landed_at) - epoch_us(received_at)) / 3600e6)::BIGINT))
+            AS hours
     FROM policy_records JOIN deliveries USING (file_id)
     GROUP BY sender
 )

@@ -10,7 +10,8 @@ WITH allowed(field_name, choices) AS (
         WHERE outcome = 'ok'
     ) ON coverage_type, variant, deductible INTO NAME field_name VALUE code
 ), cells AS (
-    SELECT received_month, field_name, choice, k, count(*) AS records, count(*) FILTER (code = choice) AS hits
+    SELECT received_month, field_name, choice, k, count(*) AS records,
+        count(*) FILTER (code = choice) AS hits
     FROM codes JOIN (SELECT field_name, unnest(choices) AS choice, len(choices) AS k FROM allowed)
         USING (field_name)
     GROUP BY ALL

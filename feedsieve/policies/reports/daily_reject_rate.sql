@@ -6,6 +6,8 @@ WITH days AS (
 )
 SELECT *, rejected / records AS reject_rate,
     sum(rejected) OVER earlier / sum(records) OVER earlier AS baseline_rate,
-    coalesce(rejected * sum(records) OVER earlier > 2 * records * sum(rejected) OVER earlier, false) AS alert
+    coalesce(rejected * sum(records) OVER earlier > 2 * records * sum(rejected) OVER earlier, false)
+        AS alert
 FROM days
-WINDOW earlier AS (ORDER BY received_day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+WINDOW earlier
+    AS (ORDER BY received_day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)

@@ -1,9 +1,10 @@
 """Find out why records are rejected."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.operators.ranking import top_per_group
+from feedsieve.operators.timeline import running_totals
 from feedsieve.operators.validation import joined_where
 from feedsieve.policies.standard import FIELDS, RULES_BY_FIELD, STANDARD
 from feedsieve.policies.tables import policy_records
@@ -50,19 +51,18 @@ def error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("policy_number").alias("policies"),
             F.min("record_id").alias("example_record_id"),
         )
+        .withColumn("rarity", -F.col("records"))
     )
-    # One partition is enough: the checks bound the number of combinations, not the records.
-    ranked = Window.orderBy(F.desc("records"), "error_keys")
-    everything = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share_so_far = F.sum("records").over(ranked) / F.sum("records").over(everything)
-    return combinations.select(
+    stored = materialize(combinations, "combinations", discards=F.sum("records"))
+    order = ["rarity", "error_keys"]
+    return running_totals(stored, order, place=F.lit(1), so_far=F.col("records")).select(
         "error_keys",
         F.size(F.split("error_keys", ",")).alias("checks_failed"),
         "records",
         "policies",
         "example_record_id",
-        F.row_number().over(ranked).alias("place"),
-        share_so_far.alias("cumulative_share"),
+        F.col("place").cast("int"),
+        (F.col("so_far") / stored.measures["discards"]).alias("cumulative_share"),
     )
 
 

@@ -1,6 +1,7 @@
 WITH found AS (
     SELECT json_key AS column_name,
-        coalesce(list(DISTINCT json_type ORDER BY json_type) FILTER (json_type <> 'null'), []) AS kinds,
+        coalesce(list(DISTINCT json_type ORDER BY json_type) FILTER (json_type <> 'null'), [])
+            AS kinds,
         bool_and(fits_bigint) FILTER (json_type <> 'null') AS all_fit,
         count(*) FILTER (json_type <> 'null') AS filled
     FROM (${json_members})

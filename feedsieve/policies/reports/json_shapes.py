@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.operators.json_census import count_members
-from feedsieve.operators.timeline import number_rows
+from feedsieve.operators.timeline import running_totals
 from feedsieve.policies.landing import land_json_feed, read_lines
 from feedsieve.policies.standard import FIELD_TYPES, FIELDS
 from feedsieve.policies.tables import read_table, with_delivery
 from feedsieve.sources.json_lines import CORRUPT_RECORD
+from feedsieve.storage import materialize
 
 _JSON_TYPES_FOR = {"string": ("string",), "bigint": ("integer",), "double": ("integer", "decimal")}
 
@@ -40,9 +41,8 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(json_type != "null", F.col("lines")).otherwise(0)).alias("filled"),
         )
     )
-    return number_rows(columns, ["column_name"], "ordinal").select(
-        "column_name", F.col("ordinal").cast("int"), "column_type", "filled"
-    )
+    numbered = running_totals(materialize(columns, "columns"), ["column_name"], ordinal=F.lit(1))
+    return numbered.select("column_name", F.col("ordinal").cast("int"), "column_type", "filled")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

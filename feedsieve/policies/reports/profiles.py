@@ -15,6 +15,7 @@ from feedsieve.policies.terms import has_finite_price
 _SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
+_HOT_VALUE_BUCKETS = 4_096
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,27 +100,29 @@ def approx_hot_values(
 ) -> DataFrame:
     """Find the values that make up at least ``min_share`` of a text field's non-null values.
 
-    A frequent-items sketch names a bounded list of candidates that includes all such values, and a
-    second pass counts only those. Neither pass shuffles the field's distinct values.
+    A first pass counts a fixed number of hash buckets. Only a bucket with that share can hold such
+    a value, so the second pass counts just the values in those few. Neither shuffles all of a
+    field's distinct values, and the counts come out exact.
     """
-    records = policy_records(spark, data_dir)
-    candidates = (
-        records.freqItems(list(fields), support=min_share / 2)
-        .toDF(*fields)
-        .unpivot([], list(fields), "field_name", "candidates")
-        .select("field_name", F.explode("candidates").alias("value"))
-        .withColumn("field_value", F.col("value"))
+    bucket = ["field_name", "bucket"]
+    is_hot = F.col("count") / F.col("filled") >= min_share
+    values = (
+        policy_records(spark, data_dir)
+        .unpivot([], list(fields), "field_name", "field_value")
+        .where(F.isnotnull("field_value"))
+        .withColumn("bucket", F.pmod(F.xxhash64("field_value"), F.lit(_HOT_VALUE_BUCKETS)))
     )
-    counts = (
-        records.unpivot([], list(fields), "field_name", "value")
-        .where(F.isnotnull("value"))
-        .join(F.broadcast(candidates), ["field_name", "value"], "left")
-        .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("estimated_records"))
+    hot_buckets = (
+        values.groupBy(*bucket)
+        .count()
+        .withColumn("filled", F.sum("count").over(Window.partitionBy("field_name")))
+        .where(is_hot)
+        .drop("count")
     )
-    filled = F.sum("estimated_records").over(Window.partitionBy("field_name"))
     return (
-        counts.withColumn("share", F.col("estimated_records") / filled)
-        .where(F.isnotnull("field_value") & (F.col("share") >= min_share))
-        .drop("share")
+        values.join(F.broadcast(hot_buckets), bucket)
+        .groupBy("field_name", "field_value", "filled")
+        .count()
+        .where(is_hot)
+        .select("field_name", "field_value", F.col("count").alias("estimated_records"))
     )

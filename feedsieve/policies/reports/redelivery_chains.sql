@@ -7,5 +7,6 @@ WITH RECURSIVE families(file_id, root_file_id, depth) AS (
 )
 SELECT file_id, root_file_id, depth,
     root_file_id IS NOT NULL
-    AND row_number() OVER (PARTITION BY root_file_id ORDER BY landed_at DESC, file_id DESC) = 1 AS is_current
+    AND row_number() OVER (PARTITION BY root_file_id ORDER BY landed_at DESC, file_id DESC) = 1
+        AS is_current
 FROM deliveries LEFT JOIN families USING (file_id)

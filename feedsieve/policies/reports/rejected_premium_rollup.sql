@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m') AS received_month, outcome,
-        if(coverage_type IN ('MTPL', 'Limited Casco', 'Casco'), coverage_type, 'invalid') AS coverage,
+        if(coverage_type IN ('MTPL', 'Limited Casco', 'Casco'), coverage_type, 'invalid')
+            AS coverage,
         if(isfinite(price) AND price >= 1, price, 0) AS premium
     FROM (${checked_records})
 )

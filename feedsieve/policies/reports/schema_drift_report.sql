@@ -3,7 +3,8 @@ WITH judged AS (
         WHEN json_key IN ('driver_age', 'vehicle_year', 'deductible')
             THEN if(json_type = 'integer', NULL, 'wrong_type')
         WHEN json_key = 'price' THEN if(json_type IN ('integer', 'decimal'), NULL, 'wrong_type')
-        WHEN json_key IN ('policy_number', 'plate_number', 'vehicle_make', 'coverage_type', 'variant',
+        WHEN json_key IN ('policy_number', 'plate_number', 'vehicle_make', 'coverage_type',
+            'variant',
                           'policy_start_date', 'policy_end_date')
             THEN if(json_type = 'string', NULL, 'wrong_type')
         ELSE 'unknown_key' END AS drift

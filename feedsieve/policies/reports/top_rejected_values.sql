@@ -8,7 +8,8 @@ WITH failures AS (
     GROUP BY ALL
 )
 SELECT field_name,
-    (row_number() OVER (PARTITION BY field_name ORDER BY records DESC, field_value))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY field_name ORDER BY records DESC, field_value))::INTEGER
+        AS place,
     field_value, records
 FROM counts
 QUALIFY place <= 10

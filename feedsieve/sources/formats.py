@@ -79,6 +79,9 @@ class Format:
             if sink.save_mode == "ignore":
                 return None
             raise FileExistsError(f"Sink '{sink.name}' may not replace the output at {path}")
+        return self._write(frame, sink, path)
+
+    def _write(self, frame: DataFrame, sink: Sink, path: str) -> int:
         if sink.num_files:
             # Unlike coalesce, this leaves reading and validating spread over the whole cluster.
             frame = frame.repartition(sink.num_files)
@@ -123,6 +126,20 @@ class JsonFormat(Format):
         lines = reader.format("text").load(source.path).withColumnRenamed("value", "_line")
         return parse_json_lines(lines, "_line", source.schema, source.options)
 
+    def _write(self, frame: DataFrame, sink: Sink, path: str) -> int:
+        is_recoded = {"encoding", "charset"} & {option.lower() for option in sink.options}
+        if not sink.num_files or sink.partition_by or is_recoded:
+            return super()._write(frame, sink, path)
+        # All tasks turn their records into JSON, so that the few writing ones only copy lines.
+        options = {name: str(value) for name, value in sink.options.items()}
+        folder = Location(frame.sparkSession, path)
+        earlier = set(folder.children())
+        rows = Format("text")._write(frame.select(F.to_json(F.struct("*"), options)), sink, path)
+        for name in set(folder.children()) - earlier:
+            if name.startswith("part-") and ".txt" in name:
+                folder.child(name).move_to(folder.child(name.replace(".txt", ".json")))
+        return rows
+
 
 class CsvFormat(Format):
     """CSV, always with a header. A strict source drops lines that do not fit its schema.

@@ -59,38 +59,58 @@ def infer_json_lines(spark: SparkSession, path: str, options: Mapping[str, Any])
 
     A line that is not one JSON object has only its text, in ``_corrupt_record``. Spark's reader
     does that for most, but it makes any number of rows of an array and drops whatever follows an
-    object, such as a second record. Only a folder that has such lines is sorted out by a copy.
+    object, such as a second record. It also refuses the whole folder if one line repeats a key;
+    here the last value counts. Only a folder that has such lines is sorted out by a copy.
     """
     lines, text = spark.read.options(**options).text(path), F.col("value")
-    alone, parses = stands_alone(text), members(text).isNotNull()
     # Nearly every line stands alone, which can be seen without parsing it.
-    misread = lines.where(~alone & has_text(text)).where(
-        parses | F.json_array_length(text).isNotNull() | ~text.rlike(r"\S")
+    misread = lines.where(~stands_alone(text) & has_text(text)).where(
+        members(text).isNotNull() | F.json_array_length(text).isNotNull() | ~text.rlike(r"\S")
     )
     frame, misread_lines = run_concurrently(
         spark, lambda job: job(), (lambda: _infer(spark, path, options), misread.count)
     )
-    # Spark also refuses to read a folder in which no line has a key.
-    if not misread_lines and frame.columns != [CORRUPT_RECORD]:
-        return frame
+    # Nor does Spark read a folder in which no line has a key.
+    if frame is None or misread_lines or frame.columns == [CORRUPT_RECORD]:
+        return _read_through_copy(lines)
+    return frame
 
+
+def _read_through_copy(lines: DataFrame) -> DataFrame:
+    spark, text = lines.sparkSession, F.col("value")
     folder = scratch_folder(spark, "json-lines")
-    partition_columns = lines.drop("value").columns
-    parts = {"objects": alone & parses, "malformed": has_text(text) & ~(alone & parses)}
-    for name, belongs in parts.items():
-        lines.where(belongs).write.partitionBy(*partition_columns).text(f"{folder}/{name}")
+
+    def add(name: str, some_lines: DataFrame) -> None:
+        writer = some_lines.write.mode("append").partitionBy(*some_lines.drop("value").columns)
+        writer.text(f"{folder}/{name}")
+
+    is_object = stands_alone(text) & members(text).isNotNull()
+    repeats_key = F.try_parse_json(text).isNull()
+    add("malformed", lines.where(has_text(text) & ~is_object))
+    add("objects", lines.where(is_object & ~repeats_key))
+    add("repeating", lines.where(is_object & repeats_key))
+    lenient = sibling_session(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    rewritten = F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    add("objects", lenient.read.text(f"{folder}/repeating").withColumn("value", rewritten))
+
     objects = _infer(spark, f"{folder}/objects", {})
     rest = objects.sparkSession.read.text(f"{folder}/malformed")
+    if rest.isEmpty():
+        return objects
     return objects.unionByName(rest.withColumnRenamed("value", CORRUPT_RECORD), True)
 
 
-def _infer(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame:
+def _infer(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame | None:
+    """The folder as Spark's own reader sees it; None if a line repeats a key."""
     options = {**options, **STANDARD_JSON, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    try:
-        return spark.read.options(**options).json(path)
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-    # Some keys differ only in case, and only a case-sensitive session can keep them apart.
-    exact = sibling_session(spark, {"spark.sql.caseSensitive": "true"})
-    return exact.read.options(**options).json(path)
+
+    def read(session: SparkSession) -> DataFrame | None:
+        try:
+            return session.read.options(**options).json(path)
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+            return None
+
+    # Only a case-sensitive session can keep apart keys that differ in nothing else.
+    return read(spark) or read(sibling_session(spark, {"spark.sql.caseSensitive": "true"}))

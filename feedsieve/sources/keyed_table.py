@@ -49,12 +49,10 @@ class KeyedTable:
             if not changes.rows:
                 return 0
             stored = self._table.read(parts=set(changes.measures["buckets"]))
-            rows = stored.join(rows, self._key, "left_anti").select(*rows.columns).union(rows)
-        rewritten = (
-            rows.withColumn("_bucket", bucket)
-            .hint("rebalance", "_bucket")
-            .sortWithinPartitions("_bucket", self._key)
-        )
+            rows = rows.unionByName(stored)
+        # A key has at most two rows here, so one shuffle by bucket serves merging and writing.
+        by_bucket = rows.withColumn("_bucket", bucket).repartitionById(self._buckets, "_bucket")
+        rewritten = latest_per_key(by_bucket, ["_bucket", self._key], self._order)
         self._table.replace_parts(rewritten, "_bucket")
         return changes.rows
 
@@ -69,7 +67,7 @@ class KeyedTable:
         return self._table.read(parts={bucket}).where(F.col(self._key) == wanted)
 
     def _bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._buckets))
+        return F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("int")
 
     def _newer_than_stored(self, offered: DataFrame) -> DataFrame:
         position = F.struct(*self._order)

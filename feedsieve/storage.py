@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,22 +19,27 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 #: and their size says more about the memory that their rows take.
 SCRATCH_PARQUET = {"parquet.enable.dictionary": "false"}
 
+# Lets a task keep a file open in each of a few subfolders, instead of first sorting its rows.
+_OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 _HIDDEN = re.compile(r"\.|_[^=]*$")
-_WILDCARD = re.compile(r"[*?\[{]")
+_CHOICES = re.compile(r"\{([^{}]*)\}")
 
 
 class Location:
     """A path on local disk, HDFS or an object store, resolved the way Spark resolves it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        raw = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        raw = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = raw.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(raw)
 
     def __str__(self) -> str:
         return self._path.toString()
 
+    def child(self, name: str) -> Location:
+        return Location(self._spark, f"{self}/{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -42,13 +48,20 @@ class Location:
 
         The other may have wildcards, as the path of a source may.
         """
-        mine, theirs = (str(location).rstrip("/").split("/") for location in (self, other))
-        return all(map(self._matches, mine, theirs))
+        names = str(self).rstrip("/").split("/")
+        return any(
+            all(name == part or fnmatchcase(name, part) for name, part in zip(names, parts))
+            for parts in _spellings(str(other).rstrip("/"))
+        )
 
     def size(self) -> int:
         """Total bytes at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """How many files lie at or below this path."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def children(self) -> list[str]:
         """Sorted names in this folder, without the hidden ones that Spark's readers skip."""
         if not self.exists():
@@ -81,10 +94,13 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def _matches(self, name: str, pattern: str) -> bool:
-        if name == pattern or not _WILDCARD.search(pattern):
-            return name == pattern
-        return self._jvm.org.apache.hadoop.fs.GlobPattern(pattern).matches(name)
+
+def _spellings(pattern: str) -> Iterator[list[str]]:
+    """The parts of a path as it is written, and with every ``{a,b}`` in it spelt out."""
+    yield pattern.split("/")
+    if choices := _CHOICES.search(pattern):
+        for choice in choices[1].split(","):
+            yield from _spellings(pattern[: choices.start()] + choice + pattern[choices.end() :])
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -122,7 +138,8 @@ def write_parquet(frame: DataFrame, path: str, *partition_by: str, **options: st
 
     def write(rows: DataFrame) -> None:
         writer = rows.write.options(partitionOverwriteMode="static", **options)
-        writer.parquet(path, "overwrite", list(partition_by))
+        with default_settings(rows.sparkSession, _OPEN_WRITERS if partition_by else {}):
+            writer.parquet(path, "overwrite", list(partition_by))
 
     return measure_while_writing(frame, write)["rows"]
 

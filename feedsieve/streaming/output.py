@@ -98,9 +98,9 @@ class StreamOutput:
         """Write one micro-batch to an output, and return its row count."""
         return write_parquet(batch, f"{self._folder}/{name}/{BATCH_ID}={number}")
 
-    def read(self, name: str) -> DataFrame:
-        """Everything written to an output so far, with its ``batch_id``."""
-        return self._spark.read.parquet(f"{self._folder}/{name}")
+    def read(self, name: str, columns: str | None = None) -> DataFrame:
+        """Everything written to an output so far, or its DDL ``columns``, with the ``batch_id``."""
+        return self._spark.read.load(f"{self._folder}/{name}", "parquet", columns)
 
     def current(self, name: str, keys: Sequence[str]) -> DataFrame:
         """The most recently written row for each key of an output."""

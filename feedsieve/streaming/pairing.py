@@ -1,6 +1,6 @@
 """Join two streams whose rows may arrive in any order and any time apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,25 +26,26 @@ def start_pairing(
         children.withColumn("_is_parent", F.lit(False)), allowMissingColumns=True
     )
 
-    def within_keys_of(new: DataFrame, stored: DataFrame) -> DataFrame:
-        least, greatest = new.agg(F.min(key), F.max(key)).first()
-        return stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    def store(name: str, new: DataFrame, number: int) -> tuple[DataFrame, Column]:
+        """Add rows to an output; returns all its rows, and a test for the range of new keys."""
+        keys = Observation()
+        output.write(name, new.observe(keys, F.min(key), F.max(key)), number)
+        in_range = F.col(key).between(*map(F.lit, keys.get.values()))
+        return output.read(name, new.schema.toDDL()), in_range
 
     def join(some_children: DataFrame, some_parents: DataFrame) -> DataFrame:
         joined = lookup(some_children.drop(BATCH_ID), some_parents, key, spread_by=child_id)
         return joined.where(F.isnotnull(BATCH_ID)).drop(BATCH_ID)
 
     def pair(batch: DataFrame, number: int) -> None:
-        is_parent = F.col("_is_parent")
-        output.write("parents", batch.where(is_parent).select(*parents.columns), number)
-        distinct_children = batch.where(~is_parent).select(*children.columns).distinct()
-        output.write("children", distinct_children, number)
-
-        all_parents, all_children = output.read("parents"), output.read("children")
-        is_new = F.col(BATCH_ID) == number
-        new_parents, new_children = all_parents.where(is_new), all_children.where(is_new)
-        timely = join(new_children, within_keys_of(new_children, all_parents))
-        early = join(within_keys_of(new_parents, all_children.where(~is_new)), new_parents)
+        is_parent, is_new = F.col("_is_parent"), F.col(BATCH_ID) == number
+        new_parents = batch.where(is_parent).select(*parents.columns)
+        new_children = batch.where(~is_parent).select(*children.columns).distinct()
+        all_parents, near_new_parents = store("parents", new_parents, number)
+        all_children, near_new_children = store("children", new_children, number)
+
+        timely = join(all_children.where(is_new), all_parents.where(near_new_children))
+        early = join(all_children.where(~is_new & near_new_parents), all_parents.where(is_new))
         output.write("pairs", timely.unionByName(early), number)
 
     return output.start(arrivals, pair, reuse_batch=True)

@@ -31,7 +31,7 @@ class _Inbox:
         self._at("arrived").make_folder()
 
     def stream(self) -> DataFrame:
-        files = max(len(self._at(f"waiting/{name}").children()) for name in self._waiting)
+        files = max(self._at(f"waiting/{name}").file_count() for name in self._waiting)
         reader = self._spark.readStream.schema(self._schema)
         reader = reader.options(maxFilesPerTrigger=files, recursiveFileLookup=True)
         return reader.parquet(f"{self._folder}/arrived")

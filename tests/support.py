@@ -1,7 +1,5 @@
 """Builders for small feed tables, and comparison of results."""
 
-import contextlib
-import io
 import json
 import math
 from collections import Counter
@@ -175,10 +173,9 @@ def assert_same_rows(actual, expected):
 
 
 def plan_of(frame, mode="formatted"):
-    """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints, without the detour through a standard output that threads share."""
+    jvm = frame.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def _comparable(value):

@@ -13,7 +13,7 @@ from feedsieve.operators.lookup import lookup
 from feedsieve.operators.nearest_name import close_matches
 from feedsieve.operators.ranking import top_per_group
 from feedsieve.operators.summary import small_frame
-from feedsieve.operators.timeline import Greatest, Nearest, Timeline, Total
+from feedsieve.operators.timeline import Greatest, Nearest, Timeline, Total, running_totals
 from feedsieve.session import sibling_session
 from feedsieve.storage import materialize
 from tests.support import bag, plan_of
@@ -109,6 +109,13 @@ def test_a_timeline_spreads_a_hot_key_and_can_be_scanned_again(wide):
     assert places == {0: 0, 7500: 1, 15_000: 2, 22_500: 3}
 
 
+def test_running_totals_of_many_rows_are_shared_out(wide):
+    stored = materialize(wide.range(900_000), "test")
+    totals = running_totals(stored, ["id"], place=F.lit(1), so_far=F.col("id"))
+    assert totals.where("place != id + 1 OR 2 * so_far != id * (id + 1)").isEmpty()
+    assert largest_share(totals, "place") < 0.6
+
+
 @pytest.mark.parametrize("longest", [3, 400])
 def test_overlaps_match_a_comparison_of_all_pairs(unbroadcast, longest):
     intervals = random_intervals(longest)

@@ -1,6 +1,7 @@
 """Every job that has a DuckDB statement must agree with it on ordinary, awkward and empty feeds."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,23 +9,38 @@ import pytest
 from feedsieve import policies
 from feedsieve.crosscheck import crosscheck_sql, has_crosscheck
 from feedsieve.policies.catalogue import all_jobs
-from feedsieve.session import run_concurrently
 from tests.support import assert_same_rows, plan_of, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if has_crosscheck(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, unbroadcast, small_feeds, awkward_feeds, empty_feeds):
+    """The selected comparisons, run side by side because each mostly waits for Spark to plan."""
+    inputs = {
+        "ordinary": (spark, small_feeds),
+        "awkward": (unbroadcast, awkward_feeds),
+        "empty": (spark, empty_feeds),
+    }
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["feeds"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, JOBS[case[0]], *inputs[case[1]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_belongs_to_a_job():
     statements = {path.stem for path in Path(policies.__file__).parent.glob("*/*.sql")}
     assert statements == set(JOBS)
 
 
+@pytest.mark.parametrize("feeds", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_statement(
-    spark, unbroadcast, small_feeds, awkward_feeds, empty_feeds, name
-):
-    cases = [(spark, small_feeds), (unbroadcast, awkward_feeds), (spark, empty_feeds)]
-    run_concurrently(spark, lambda case: compare(JOBS[name], *case), cases)
+def test_job_agrees_with_its_statement(comparisons, name, feeds):
+    comparisons[name, feeds].result()
 
 
 def compare(job, session, data_dir):

@@ -131,6 +131,9 @@ def test_a_drafted_spec_runs_and_resembles_the_handwritten_checks(
     rows = suggest_rules(spark, medium_feeds, str(tmp_path)).collect()
     drafted = {(row.field_name, row.kind): json.loads(row.parameters) for row in rows}
     assert drafted["variant", "allowed"] == {"values": sorted(VARIANTS)}
+    assert drafted["policy_start_date", "order"] == {"before": "policy_end_date"}
+    make = re.compile(drafted["vehicle_make", "pattern"]["pattern"].removesuffix(r"\z"))
+    assert make.fullmatch("Un-Heard Of") and not make.fullmatch("4x4")
     assert {("plate_number", "pattern"), ("driver_age", "bounds")} <= set(drafted)
     assert {("policy_end_date", "time"), ("price", "required")} <= set(drafted)
 

@@ -1,5 +1,6 @@
 """Running specs: what is written, what is reported, and what happens on failure."""
 
+import gzip
 from functools import partial
 
 import pytest
@@ -124,7 +125,7 @@ def test_an_unavailable_format_fails_before_anything_is_written(spark, run, tmp_
 
 @pytest.mark.parametrize(
     ("source", "target"),
-    [("in", "in"), ("in/a.json", "in"), ("in", "in/out"), ("i*/*.json", "in"), ("{in,x}", "in")],
+    [("in", "in"), ("in/a.json", "in"), ("in", "in/out"), ("i*/*.json", "in"), ("{x/y,in}", "in")],
 )
 def test_a_sink_may_not_overwrite_its_source(run, tmp_path, source, target):
     with pytest.raises(DataflowError, match="would overwrite source 'feed'"):
@@ -148,6 +149,29 @@ def test_sinks_can_split_by_column_or_fix_their_number_of_files(run, ids, tmp_pa
     assert ids("single") == [1, 2, 3, 4]
 
 
+def test_a_single_file_has_the_lines_that_many_files_would_have(run, tmp_path):
+    write_lines(tmp_path / "in" / "c.json", [{"id": 5, "a.b": {"é": ["x\ny", None]}}])
+    options = {"compression": "gzip", "ignoreNullFields": False}
+    sinks = [
+        compose.sink("adult_ko", "many", "JSON", options=options),
+        compose.sink("adult_ko", "one", "JSON", options=options, numFiles=1),
+    ]
+    run(flow(sinks=sinks))
+    many, (one,) = (
+        [gzip.decompress(file.read_bytes()) for file in tmp_path.glob(f"{name}/part-*.json.gz")]
+        for name in ("many", "one")
+    )
+    assert sorted(one.splitlines()) == sorted(b"".join(many).splitlines())
+
+
+@pytest.mark.parametrize("layout", [{}, {"numFiles": 1}, {"partitionBy": ["age"]}])
+def test_an_empty_side_still_replaces_its_old_output(run, ids, layout):
+    run(flow())
+    unchecked = compose.validate("adult", "feed", [])
+    (report,) = run(flow([unchecked], [compose.sink("adult_ko", "bad", "JSON", **layout)]))
+    assert (report.steps, ids("bad")) == ([("adult", 4, 0)], [])
+
+
 def test_a_registered_format_can_be_named(spark, run, tmp_path):
     registry = BUILT_IN.with_formats(orc=Format("orc"))
     run(flow(sinks=[compose.sink("adult_ko", "bad", "ORC")]), registry=registry)

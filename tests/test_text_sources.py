@@ -39,6 +39,11 @@ def test_a_strict_source_has_one_row_per_line_with_text(read):
     assert bag(frame.select("a", "_corrupt_record")) == Counter(expected)
 
 
+def test_a_repeated_key_does_not_stop_a_strict_source(read):
+    frame = read("JSON", ['{"a": 1, "a": 2, "b": {"c": "x", "c": "y"}}', {"a": 3}], strict=True)
+    assert rows_of(frame.orderBy("a")) == [{"a": 2, "b": {"c": "y"}}, {"a": 3, "b": None}]
+
+
 def test_a_declared_schema_tells_the_state_of_each_line(read):
     texts = ['{"a": 1, "b": [1], "A": "x"}', '{"a": "1", "b": "kept"}', *NOT_ONE_OBJECT]
     frame = read("JSON", texts, schema="a bigint, b string", strict=True)
@@ -75,6 +80,7 @@ def test_the_census_agrees_with_another_parser_on_damaged_lines(spark):
     keys = ['"a"', '"A"', '"k1"', '": 12"', '"q\\"7"', '"\\u00e9"', '""']
     values = [*keys, "0", "-7", "007", "1.", "2.50", "1e3", "9" * 18, "9" * 19, "9" * 45, "true"]
     values += ["null", '"null"', '"\\x"', '"\t"', '"}"', '[1, "x"]', '{"a": {"b": 2}}', '"a\\\\"']
+    values += ['{"b": 1, "b": 2}']
 
     def line():
         members = (f"{chance.choice(keys)} : {chance.choice(values)}" for _ in range(3))
