@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.functions.parsing import has_text, to_integer, to_local_time, to_plain_decimal
+from feedsieve.functions.parsing import (
+    fold_name,
+    has_text,
+    to_integer,
+    to_local_time,
+    to_plain_decimal,
+)
 from feedsieve.functions.rules import COVERAGE_TYPES, VARIANTS
 from feedsieve.functions.times import seconds_between
 from feedsieve.operators.lookup import lookup
@@ -16,6 +22,8 @@ from feedsieve.policies.standard import FIELD_TYPES, FIELDS, STANDARD
 from feedsieve.policies.tables import policy_records, read_table, rejected_records
 from feedsieve.storage import materialize, scratch_folder
 
+_CODES = {"coverage_type": COVERAGE_TYPES, "variant": VARIANTS}
+_DATES = ("policy_start_date", "policy_end_date")
 _LOOSE_PLATE = r"^ *([A-Za-z]{2,3})[- ]?([0-9]{3}) *\z"
 # Date styles that senders use by mistake, and how to rearrange each into the standard one.
 _DATE_STYLES = {
@@ -57,35 +65,34 @@ def delivery_quality_gate(
     )
 
 
-def repairs() -> dict[str, Column]:
-    """The fields whose case, padding or date style can be put right, as repaired columns.
+def repair(records: DataFrame) -> DataFrame:
+    """Put right the case and padding of plates and product codes, and the style of dates.
 
     A value that fits no known mistake stays as it is, so repairing twice equals repairing once.
     """
     plate = F.col("plate_number")
     tidy_plate = F.upper(F.regexp_replace(plate, _LOOSE_PLATE, "$1-$2"))
-    return {
-        "plate_number": F.when(plate.rlike(_LOOSE_PLATE), tidy_plate).otherwise(plate),
-        "coverage_type": _repair_code(F.col("coverage_type"), COVERAGE_TYPES),
-        "variant": _repair_code(F.col("variant"), VARIANTS),
-        "policy_start_date": _repair_date(F.col("policy_start_date")),
-        "policy_end_date": _repair_date(F.col("policy_end_date")),
+    repaired = {
+        "plate_number": F.when(plate.rlike(_LOOSE_PLATE), tidy_plate),
+        **{field: _meant_code(field, allowed) for field, allowed in _CODES.items()},
+        **{field: to_local_time(F.col(f"_{field}")).cast("string") for field in _DATES},
     }
+    return (
+        records.withColumns({f"_{field}": _restyled_date(F.col(field)) for field in _DATES})
+        .withColumns({field: F.coalesce(value, field) for field, value in repaired.items()})
+        .select(*records.columns)
+    )
 
 
-def _repair_code(code: Column, allowed: Sequence[str]) -> Column:
-    repaired = F.when(code.isin(*allowed), code)
-    for value in allowed:
-        repaired = repaired.when(code.rlike(rf"(?i)^ *\Q{value}\E *\z"), value)
-    return repaired.otherwise(code)
+def _meant_code(field: str, allowed: Sequence[str]) -> Column:
+    folded = F.lit([code.lower() for code in allowed])
+    return F.try_element_at(F.map_from_arrays(folded, F.lit(list(allowed))), fold_name(field))
 
 
-def _repair_date(text: Column) -> Column:
-    repaired = F.when(to_local_time(text).isNotNull(), text)
+def _restyled_date(text: Column) -> Column:
     for pattern, rearranged in _DATE_STYLES.items():
-        restyled = F.regexp_replace(text, pattern, rearranged)
-        repaired = repaired.when(to_local_time(restyled).isNotNull(), restyled)
-    return repaired.otherwise(text)
+        text = F.regexp_replace(text, pattern, rearranged)
+    return text
 
 
 def repair_discards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,11 +100,10 @@ def repair_discards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Both folders keep each record's ``errors_before_repair``.
     """
-    repaired_fields = repairs()
     discards = rejected_records(spark, data_dir).withColumnRenamed(ERRORS, "errors_before_repair")
-    repaired = discards.withColumns(repaired_fields)
-    written = write_validated(repaired, STANDARD, output_dir or scratch_folder(spark, "repaired"))
-    return written.select("record_id", *repaired_fields, "outcome", "error_keys")
+    output_dir = output_dir or scratch_folder(spark, "repaired")
+    written = write_validated(repair(discards), STANDARD, output_dir)
+    return written.select("record_id", "plate_number", *_CODES, *_DATES, "outcome", "error_keys")
 
 
 def merge_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
