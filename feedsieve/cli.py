@@ -37,7 +37,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     def run(spark: SparkSession) -> list[DataflowReport]:
         if args.new_files_only:
             return run_on_new_files(spark, dataflows, args.new_files_only, **settings)
-        return run_dataflows(spark, dataflows, **settings)
+        try:
+            return run_dataflows(spark, dataflows, **settings)
+        except DataflowError as error:
+            # The next attempt starts at the dataflow that failed.
+            del dataflows[: len(error.completed)]
+            raise
 
     try:
         with active_or_own_session() as spark:

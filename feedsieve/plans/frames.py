@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsieve.functions.fields import Clock
 from feedsieve.operators.add_fields import add_fields
@@ -92,6 +93,7 @@ class Frames:
     def _validate(self, step: ValidateFields, writes: tuple[int, ...]) -> None:
         validator = step.validator(self._registry)
         frame, whole = self.named[step.input], self._records[step.input]
+        _try_patterns(frame.sparkSession, step)
         if validator.checks and all(writes) and self._should_share(whole, sum(writes)):
             self.shared[whole.source] = validator.annotate(frame)
             sides = sides_of(self.shared[whole.source])
@@ -120,6 +122,13 @@ class Frames:
         return records.source in self.shared and writes == self._source_writes[records.source]
 
 
+def _try_patterns(spark: SparkSession, step: ValidateFields) -> None:
+    """Spark would first compile a faulty pattern during a write, after emptying its folder."""
+    patterns = [rule["pattern"] for rule in step.rule_definitions if rule.get("pattern")]
+    if patterns:
+        spark.range(1).select(*map(F.lit("").rlike, patterns)).first()
+
+
 def _dependent_writes(dataflow: Dataflow) -> tuple[Counter, list[tuple[int, ...]]]:
     """How many writes depend on each source, and on each output of each step."""
     waiting = Counter(sink.input for sink in dataflow.sinks for _ in sink.paths)

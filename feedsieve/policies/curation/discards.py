@@ -19,7 +19,7 @@ from feedsieve.operators.routing import write_routes, write_validated
 from feedsieve.operators.timeline import Nearest, Timeline
 from feedsieve.operators.validation import ERRORS
 from feedsieve.policies.standard import FIELD_TYPES, FIELDS, STANDARD
-from feedsieve.policies.tables import policy_records, read_table, rejected_records
+from feedsieve.policies.tables import policy_records, read_table
 from feedsieve.storage import materialize, scratch_folder
 
 _CODES = {"coverage_type": COVERAGE_TYPES, "variant": VARIANTS}
@@ -96,11 +96,9 @@ def _restyled_date(text: Column) -> Column:
 
 
 def repair_discards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair the discards and validate them again, into folders of rescued and still rejected.
-
-    Both folders keep each record's ``errors_before_repair``.
-    """
-    discards = rejected_records(spark, data_dir).withColumnRenamed(ERRORS, "errors_before_repair")
+    """Repair the discards and validate them again, into folders of rescued and still rejected."""
+    records = policy_records(spark, data_dir)
+    discards = records.where(~STANDARD.on(records).accepted)
     output_dir = output_dir or scratch_folder(spark, "repaired")
     written = write_validated(repair(discards), STANDARD, output_dir)
     return written.select("record_id", "plate_number", *_CODES, *_DATES, "outcome", "error_keys")

@@ -20,14 +20,11 @@ from feedsieve.policies.flows import (
 from feedsieve.policies.landing import CSV_DIALECT, land_csv_feed, land_json_feed
 from feedsieve.policies.standard import FIELDS, STANDARD_VALIDATIONS, TEXT_SCHEMA
 from feedsieve.policies.tables import policy_records
-from feedsieve.registry import BUILT_IN
+from feedsieve.registry import WITH_VERSIONED_PARQUET
 from feedsieve.sources.csv_lines import KEEP_WHITE_SPACE
 from feedsieve.sources.endpoints import Sink, Source
-from feedsieve.sources.formats import VersionedParquetFormat
 from feedsieve.storage import scratch_folder
 
-WITH_VERSIONED_PARQUET = BUILT_IN.with_formats(VERSIONED_PARQUET=VersionedParquetFormat())
-
 
 def ingest_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the CSV feed as the text it arrives in, and return what the two folders hold.

@@ -1,5 +1,7 @@
 """An accepted record's driver, vehicle, term and product, each as one of a few text values."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,6 @@ def common_make(described: DataFrame, min_records: int) -> Column:
 
 def band(column: str, starts: tuple[int, ...]) -> Column:
     """The range that an integer falls in, as text such as '25-29'; ``starts`` ascend."""
-    value = F.col(column)
-    named = F.when(value < starts[0], f"under {starts[0]}")
-    for start, end in zip(starts, starts[1:]):
-        named = named.when(value < end, f"{start}-{end - 1}")
-    return named.otherwise(f"{starts[-1]}+")
+    names = [f"under {starts[0]}", *(f"{start}-{end - 1}" for start, end in pairwise(starts))]
+    cases = " ".join(f"WHEN {column} < {end} THEN '{name}'" for end, name in zip(starts, names))
+    return F.expr(f"CASE {cases} ELSE '{starts[-1]}+' END")

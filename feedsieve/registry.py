@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from feedsieve.functions.fields import BUILT_IN_FIELD_FUNCTIONS, FieldFunction
 from feedsieve.functions.rules import BUILT_IN_RULES, Rule
-from feedsieve.sources.formats import BUILT_IN_FORMATS, Format
+from feedsieve.sources.formats import BUILT_IN_FORMATS, Format, VersionedParquetFormat
 
 
 @dataclass(frozen=True)
@@ -33,3 +33,5 @@ class Registry:
 
 
 BUILT_IN = Registry(BUILT_IN_RULES, BUILT_IN_FIELD_FUNCTIONS, BUILT_IN_FORMATS)
+#: For clusters without Delta: specs may also name the format ``VERSIONED_PARQUET``.
+WITH_VERSIONED_PARQUET = BUILT_IN.with_formats(VERSIONED_PARQUET=VersionedParquetFormat())

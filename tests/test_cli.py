@@ -65,6 +65,23 @@ def test_failures_are_explained_and_exit_with_one(tmp_path, caplog, arguments, m
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_retry_does_not_repeat_the_dataflows_that_succeeded(tmp_path, monkeypatch):
+    def land(name):
+        write_lines(tmp_path / name / "file.json", [{"id": name}])
+
+    def append(name):
+        sink = compose.sink("feed", "out", "JSON", saveMode="append")
+        return compose.dataflow(name, [compose.source("feed", name, "JSON")], sinks=[sink])
+
+    land("early")
+    monkeypatch.setattr("feedsieve.plans.retry.sleep", lambda _seconds: land("late"))
+    spec = tmp_path / "spec.json"
+    spec.write_text(json.dumps(compose.spec(append("early"), append("late"))))
+    assert cli.main(["--config", str(spec), "--root", str(tmp_path), "--retries", "1"]) == 0
+    assert read_json_folder(tmp_path / "out") == [{"id": "early"}, {"id": "late"}]
+
+
 def test_checking_a_spec_knows_the_rules_of_a_registry(tmp_path):
     step = compose.validate("checked", "feed", validations_for({"number": ["digitsOnly"]}))
     spec = compose.spec(compose.dataflow("own", [compose.source("feed", "in", "JSON")], [step]))

@@ -10,6 +10,7 @@ from feedsieve import BUILT_IN, DataflowError, SpecError, run_spec, run_with_ret
 from feedsieve import validations_for as checks
 from feedsieve.plans import compose
 from feedsieve.plans.retry import StopOnce
+from feedsieve.registry import WITH_VERSIONED_PARQUET
 from feedsieve.sources.formats import Format
 from tests.support import read_json_folder, write_lines
 
@@ -115,6 +116,29 @@ def test_a_missing_column_fails_before_anything_is_written(run, tmp_path):
     assert not (tmp_path / "good").exists()
 
 
+def test_a_faulty_pattern_leaves_the_old_output_in_place(run, ids):
+    run(flow())
+    unclosed = [{"name": "adult", "pattern": "[2-9"}]
+    step = compose.validate("adult", "feed", checks({"age": ["adult"]}), ruleDefinitions=unclosed)
+    with pytest.raises(DataflowError, match=r"\[2-9"):
+        run(flow([step]))
+    assert ids("good") == [1, 3]
+
+
+def test_a_versioned_table_can_replace_itself(run, ids):
+    def table(**options):
+        return compose.source("feed", "table", "versioned_parquet", options=options)
+
+    run(
+        flow([], [compose.sink("feed", "table", "versioned_parquet")]),
+        flow(sinks=[compose.sink("adult_ok", "table", "versioned_parquet")], source=table()),
+        flow([], [compose.sink("feed", "now", "JSON")], table()),
+        flow([], [compose.sink("feed", "then", "JSON")], table(versionAsOf=0)),
+        registry=WITH_VERSIONED_PARQUET,
+    )
+    assert (ids("now"), ids("then")) == ([1, 3], [1, 2, 3, 4])
+
+
 def test_an_unavailable_format_fails_before_anything_is_written(spark, run, tmp_path):
     if BUILT_IN.formats["DELTA"].is_available(spark):
         pytest.skip("Delta is installed")
