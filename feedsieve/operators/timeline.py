@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedsieve.storage import Stored
+from feedsieve.storage import Stored, materialize
 
 MIN_SLICE_ROWS = 200_000
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
-_SLICE = "_slice"
+# A node of the search tree tells 2^5 ranges apart, so the tree has at most three levels.
+_BITS_PER_NODE = 5
+_SLICE, _IS_CUT, _KEY_HASH = "_slice", "_is_cut", "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -103,22 +104,27 @@ class Timeline:
     ):
         self._key = key
         self._order = list(order)
-        self._position = F.struct(F.xxhash64(key).alias("key_hash"), *order)
-        self._cut_count = 0
+        self._position = F.struct(*order)
+        self._slice_bits = 0
         if stored.rows > min_slice_rows:
-            self._choose_cuts(stored.frame, max(min_slice_rows, stored.rows // _MAX_SLICES))
+            cuts = self._choose_cuts(stored.frame, max(min_slice_rows, stored.rows // _MAX_SLICES))
+            # Stored, because every use must see the same sample.
+            self._cuts, _, measured = materialize(cuts, "cuts", last=F.max(_SLICE))
+            self._slice_bits = (measured["last"] or 0).bit_length()
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure, taken over the key's rows strictly before or after each row.
 
-        The result keeps a helper column, so scanning it again, also after a filter, needs no
+        The result keeps two helper columns, so scanning it again, also after a filter, needs no
         further shuffle or sort.
         """
         if _SLICE not in rows.columns:
             rows = self._with_slice(rows)
         valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-        scanned = _apply(valued, measures, Window.partitionBy(self._key, _SLICE), self._order)
-        if not self._cut_count:
+        # As part of the window's key, a later filter on _IS_CUT is applied before the shuffle.
+        slices = Window.partitionBy(self._key, _IS_CUT, _SLICE)
+        scanned = _apply(valued, measures, slices, self._order)
+        if not self._slice_bits:
             return scanned
         # At most two rows per cut, and the number of cuts is bounded.
         carried = F.broadcast(self._carried(rows, measures))
@@ -131,42 +137,56 @@ class Timeline:
 
     def _carried(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """For each slice of a cut key, each measure over the key's other slices on that side."""
-        position = F.struct(*self._order)
         summaries = (
-            rows.where(self._is_cut)
+            rows.where(_IS_CUT)
             .groupBy(self._key, _SLICE)
-            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
+            .agg(*(m.summary(self._position).alias(name) for name, m in measures.items()))
         )
         beyond = _apply(summaries, measures, Window.partitionBy(self._key), [_SLICE])
         return beyond.select(self._key, _SLICE, F.struct(*measures).alias("_beyond"))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number a cut key's slices by how many cuts a row has passed, found by binary search."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col(_SLICE) + (1 << bit)
-            has_passed = self._is_cut & (F.get(self._cuts, further - 1) <= self._position)
-            rows = rows.withColumn(_SLICE, F.when(has_passed, further).otherwise(F.col(_SLICE)))
-        return rows
-
-    def _choose_cuts(self, rows: DataFrame, slice_rows: int) -> None:
-        """Cut at every so-many-th sampled row of a key, which rare keys never reach."""
+    def _choose_cuts(self, rows: DataFrame, slice_rows: int) -> DataFrame:
+        """Start a slice at every so-many-th sampled row of a key, which rare keys never reach."""
         samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        positions = rows.select(self._position.alias("position"))
-        rank = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
-        self._cut_count, key_hashes, cuts = (
-            positions.sample(samples_per_slice / slice_rows, seed=0)
-            .withColumn("rank", rank)
-            .where(F.col("rank") % samples_per_slice == 0)
-            .agg(
-                F.count("*"),
-                F.collect_set("position.key_hash"),
-                F.to_json(F.sort_array(F.collect_list("position"))),
-            )
-            .first()
+        rank = F.col("rank")
+        return (
+            rows.select(F.xxhash64(self._key).alias(_KEY_HASH), self._position.alias("start"))
+            .sample(samples_per_slice / slice_rows, seed=0)
+            .withColumn("rank", F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy("start")))
+            .where(rank % samples_per_slice == 0)
+            .select(_KEY_HASH, (rank / samples_per_slice).cast("int").alias(_SLICE), "start")
+        )
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by a binary search over its key's cuts, one bit at a time.
+
+        Every few bits, a broadcast join fetches the few cuts that the next steps can need.
+        """
+        if not self._slice_bits:
+            return rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+        rows = rows.withColumns({_SLICE: F.lit(0), _KEY_HASH: F.xxhash64(self._key)})
+        first_cuts = self._cuts.where(F.col(_SLICE) == 1)
+        cut_keys = first_cuts.select(_KEY_HASH, F.lit(True).alias(_IS_CUT))
+        rows = rows.join(F.broadcast(cut_keys), _KEY_HASH, "left")
+        for lowest in reversed(range(0, self._slice_bits, _BITS_PER_NODE)):
+            rows = rows.join(F.broadcast(self._nodes(lowest)), [_KEY_HASH, _SLICE], "left")
+            for bit in reversed(range(lowest, min(lowest + _BITS_PER_NODE, self._slice_bits))):
+                further = F.col(_SLICE) + (1 << bit)
+                start = F.get("_starts", F.shiftright(further, lowest) % (1 << _BITS_PER_NODE) - 1)
+                reached = F.when(start <= self._position, further).otherwise(F.col(_SLICE))
+                rows = rows.withColumn(_SLICE, reached)
+            rows = rows.drop("_starts")
+        return rows.drop(_KEY_HASH)
+
+    def _nodes(self, lowest_bit: int) -> DataFrame:
+        """One level of the search tree: for the slice reached so far, the next starts to try."""
+        stride = 1 << lowest_bit
+        offset = F.col(_SLICE) % (stride << _BITS_PER_NODE)
+        return (
+            self._cuts.where((offset > 0) & (offset % stride == 0))
+            .groupBy(_KEY_HASH, (F.col(_SLICE) - offset).alias(_SLICE))
+            .agg(F.sort_array(F.collect_list("start")).alias("_starts"))
         )
-        self._is_cut = F.xxhash64(self._key).isin(key_hashes)
-        self._cuts = F.from_json(F.lit(cuts), T.ArrayType(positions.schema[0].dataType))
 
 
 def running_totals(stored: Stored, order: Sequence[str], **amounts: Column) -> DataFrame:

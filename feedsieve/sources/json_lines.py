@@ -1,6 +1,6 @@
 """Read JSON Lines so that every line is accounted for, with a declared or an inferred schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -73,7 +73,19 @@ def infer_json_lines(spark: SparkSession, path: str, options: Mapping[str, Any])
     # Nor does Spark read a folder in which no line has a key.
     if frame is None or misread_lines or frame.columns == [CORRUPT_RECORD]:
         return _read_through_copy(lines)
-    return frame
+    if CORRUPT_RECORD not in frame.columns:
+        return frame
+    return _without_salvaged_values(frame, lines.drop("value").columns)
+
+
+def _without_salvaged_values(frame: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """Spark keeps the first values of some malformed lines, which could then pass every check."""
+    text, kept = F.col(CORRUPT_RECORD), {CORRUPT_RECORD, *partition_columns}
+    columns = (
+        quoted(name) if name in kept else F.when(F.col("_parses"), F.col(quoted(name))).alias(name)
+        for name in frame.columns
+    )
+    return frame.withColumn("_parses", text.isNull() | members(text).isNotNull()).select(*columns)
 
 
 def _read_through_copy(lines: DataFrame) -> DataFrame:

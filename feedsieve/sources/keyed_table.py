@@ -39,13 +39,13 @@ class KeyedTable:
         """
         if not self._layout.exists():
             self._layout.write_text(str(self._buckets))
-        exists = self._table.next_version() > 0
+        version = self._table.next_version()
         offered = latest_per_key(load, [self._key], self._order)
         bucket = self._bucket_of(F.col(self._key))
-        newer = self._newer_than_stored(offered) if exists else offered
+        newer = self._newer_than_stored(offered) if version else offered
         changes = materialize(newer, "merge", buckets=F.collect_set(bucket))
         rows = changes.frame
-        if exists:
+        if version:
             if not changes.rows:
                 return 0
             stored = self._table.read(parts=set(changes.measures["buckets"]))
@@ -53,7 +53,7 @@ class KeyedTable:
         # A key has at most two rows here, so one shuffle by bucket serves merging and writing.
         by_bucket = rows.withColumn("_bucket", bucket).repartitionById(self._buckets, "_bucket")
         rewritten = latest_per_key(by_bucket, ["_bucket", self._key], self._order)
-        self._table.replace_parts(rewritten, "_bucket")
+        self._table.replace_parts(rewritten, "_bucket", version)
         return changes.rows
 
     def read(self) -> DataFrame:

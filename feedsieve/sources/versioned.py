@@ -60,31 +60,32 @@ class VersionedTable:
 
     def append(self, frame: DataFrame, options: Mapping[str, Any] | None = None) -> None:
         """Commit a version that holds these rows beside the present ones."""
-        version, kept = self._base_for(frame)
+        version = self.next_version()
+        kept = self._folders_before(version, frame)
         self._commit(Snapshot(version, frame.schema, [*kept, self._write(frame, options)]))
 
-    def replace_parts(self, frame: DataFrame, part_column: str) -> None:
+    def replace_parts(self, frame: DataFrame, part_column: str, version: int) -> None:
         """Commit a version in which the numbered parts that occur in the frame are replaced.
 
-        The part number only names a folder; it does not become a column of the table.
+        The part number only names a folder; it does not become a column of the table. Pass the
+        :meth:`next_version` from before the replaced rows were read, so that no change is lost.
         """
         rows = frame.drop(part_column)
-        version, present = self._base_for(rows)
+        present = self._folders_before(version, rows)
         folder = self._write(frame, None, part_column)
         names = Location(self._spark, f"{self._path}/{folder}").children()
         replaced = {_part_of(name) for name in names}
         kept = [old for old in present if _part_of(old) not in replaced]
         self._commit(Snapshot(version, rows.schema, kept + [f"{folder}/{name}" for name in names]))
 
-    def _base_for(self, frame: DataFrame) -> tuple[int, Sequence[str]]:
-        version = self.next_version()
+    def _folders_before(self, version: int, frame: DataFrame) -> Sequence[str]:
         if version == 0:
-            return version, []
+            return []
         latest = self._snapshot(version - 1)
         stored, offered = latest.schema.simpleString(), frame.schema.simpleString()
         if stored != offered:
             raise ValueError(f"Table {self._path} holds {stored} and cannot take {offered}")
-        return version, latest.folders
+        return latest.folders
 
     def _write(self, frame: DataFrame, options: Mapping[str, Any] | None, *split_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"

@@ -109,6 +109,17 @@ def test_a_timeline_spreads_a_hot_key_and_can_be_scanned_again(wide):
     assert places == {0: 0, 7500: 1, 15_000: 2, 22_500: 3}
 
 
+def test_the_greatest_number_of_cuts_stays_out_of_the_plan(wide):
+    stored = materialize(skewed(wide, 300_000), "test")
+    timeline = Timeline(stored, "key", ["id"], min_slice_rows=1)
+    hot = timeline.scan(stored.frame, earlier=Total(F.lit(1))).where("key = 0")
+    assert len(plan_of(hot)) < 50_000
+    misnumbered = F.count_if(hot.earlier * 3 != hot.id)
+    slices = hot.groupBy("_slice").agg(F.count("*"), misnumbered).collect()
+    assert len(slices) > 5_000
+    assert all(rows < 50 and not wrong for _, rows, wrong in slices)
+
+
 def test_running_totals_of_many_rows_are_shared_out(wide):
     stored = materialize(wide.range(900_000), "test")
     totals = running_totals(stored, ["id"], place=F.lit(1), so_far=F.col("id"))

@@ -46,6 +46,15 @@ def test_a_failed_or_misfitting_write_leaves_the_table_as_it_was(spark, tmp_path
     assert (table.next_version(), tuples(table.read())) == (1, [(0,)])
 
 
+def test_a_writer_that_was_overtaken_does_not_commit(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    seen = table.next_version()
+    table.append(spark.range(1))
+    with pytest.raises(FileExistsError):
+        table.replace_parts(spark.range(5, 6).withColumn("part", F.lit(0)), "part", seen)
+    assert tuples(table.read()) == [(0,)]
+
+
 def test_a_merge_keeps_the_latest_rows_and_rewrites_only_their_buckets(spark, tmp_path):
     def table(buckets):
         return KeyedTable(spark, str(tmp_path), "key", ["time"], buckets=buckets)

@@ -39,6 +39,12 @@ def test_a_strict_source_has_one_row_per_line_with_text(read):
     assert bag(frame.select("a", "_corrupt_record")) == Counter(expected)
 
 
+def test_a_strict_source_salvages_no_value_from_a_malformed_line(read):
+    broken = '{"a": 2, "b": "\\q}"}'
+    frame = read("JSON", [{"a": 1, "b": "x"}, broken], strict=True)
+    assert set(bag(frame)) == {(None, 1, "x"), (broken, None, None)}
+
+
 def test_a_repeated_key_does_not_stop_a_strict_source(read):
     frame = read("JSON", ['{"a": 1, "a": 2, "b": {"c": "x", "c": "y"}}', {"a": 3}], strict=True)
     assert rows_of(frame.orderBy("a")) == [{"a": 2, "b": {"c": "y"}}, {"a": 3, "b": None}]
