@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from typing import Any, NamedTuple
 
@@ -122,6 +123,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` that already goes away at the end of a ``with`` block."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        own = Location(spark, path)
+        own._fs.delete(own._path, True)
+
+
 def measure_while_writing(
     frame: DataFrame, write: Callable[[DataFrame], None], **measures: Column
 ) -> dict[str, Any]:

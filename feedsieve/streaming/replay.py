@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.sizing import estimated_bytes
 from feedsieve.session import default_settings
-from feedsieve.storage import SCRATCH_PARQUET, Location, scratch_folder, write_parquet
+from feedsieve.storage import SCRATCH_PARQUET, Location, temporary_folder, write_parquet
 
 DEFAULT_BATCHES = 3
 _BYTES_PER_STATE_PARTITION = 1024**3
@@ -17,10 +17,10 @@ _BYTES_PER_STATE_PARTITION = 1024**3
 class _Inbox:
     """A folder that a file stream watches, and the batches of a table that wait to arrive in it."""
 
-    def __init__(self, table: DataFrame, batches: int):
+    def __init__(self, table: DataFrame, batches: int, folder: str):
         self._spark = table.sparkSession
         self._schema = table.schema
-        self._folder = scratch_folder(self._spark, "replay")
+        self._folder = folder
         dealt = table.withColumn("_batch", F.monotonically_increasing_id() % batches)
         write_parquet(dealt, f"{self._folder}/waiting", "_batch", **SCRATCH_PARQUET)
         self._waiting = self._at("waiting").children()
@@ -58,14 +58,15 @@ def replay(
     # Spark cannot adapt the partitions of a stream's state, and its default of 200 suits few sizes.
     needed = sum(map(estimated_bytes, tables)) // _BYTES_PER_STATE_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)
-    inboxes = [_Inbox(table, batches) for table in tables]
-    streams = [inbox.stream() for inbox in inboxes]
-    for arriving in (1, batches - 1):
-        for inbox in inboxes:
-            inbox.deliver(arriving)
-        with default_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = start_job(*streams)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    with temporary_folder(spark, "replay") as folder:
+        inboxes = [_Inbox(table, batches, f"{folder}/{n}") for n, table in enumerate(tables)]
+        streams = [inbox.stream() for inbox in inboxes]
+        for arriving in (1, batches - 1):
+            for inbox in inboxes:
+                inbox.deliver(arriving)
+            with default_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+                query = start_job(*streams)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

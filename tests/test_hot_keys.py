@@ -69,7 +69,7 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(wide):
     assert largest_share(joined, "value") < 0.1
 
 
-@pytest.mark.parametrize("slice_rows", [3, 40, 10_000])
+@pytest.mark.parametrize("slice_rows", [3, 40, 290, 10_000])
 def test_a_timeline_does_not_depend_on_its_cuts(spark, slice_rows):
     chance = random.Random(1)
     rows = [
