@@ -1,64 +1,50 @@
 """Follow links between rows over any number of steps, in a logarithmic number of passes.
 
-Every pass is written to shared storage, so losing an executor costs at most that pass.
+Every pass is written to shared storage, so losing an executor costs at most that pass. Only the
+result outlives the call.
 """
 
-import itertools
-from collections.abc import Iterator
+from contextlib import ExitStack
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators.lookup import lookup
-from feedsieve.storage import materialize
+from feedsieve.storage import Stored, materialize, temporary_table
 
-MAX_REMAINDER_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``(a, b)`` edges a ``component``: one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the member of its
-    neighbourhood with the least hash, and the edges are rewritten between the nodes that are left.
-    A fixed share of them goes in each pass, whatever the graph's shape, and no neighbourhood is
-    ever gathered in one place. Passes end once at most ``max_remainder`` edges are left, which one
-    task settles sooner than another pass could start. Nodes linked only to themselves are left out.
+    neighbourhood with the least hash, and the edges are rewritten between the nodes that are left,
+    until none is. A fixed share of the nodes goes in each pass, whatever the graph's shape, and no
+    neighbourhood is ever gathered in one place. Nodes linked only to themselves are left out.
     """
-    moves = []
-    remaining = materialize(edges.where(F.col("a") != F.col("b")), "edges")
-    for seed in itertools.count():
-        moves.append(materialize(_choose_moves(remaining.frame, seed), "moves").frame)
-        remaining = materialize(_contract(remaining.frame, moves[-1]), "edges")
-        if remaining.rows <= max_remainder:
-            break
-    # Composing from the last pass keeps all but the final joins small.
-    components = _settle(remaining.frame) if remaining.rows else moves.pop()
-    for earlier in reversed(moves):
-        components = _relabel(earlier, "component", "node", materialize(components, "moves").frame)
-    return components
-
-
-def _settle(edges: DataFrame) -> DataFrame:
-    """The components of a bounded, non-empty set of edges."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = pd.concat(batches)
-        codes, nodes = pd.factorize(pd.concat([pairs["a"], pairs["b"]]))
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while np.ptp(root[ends], axis=0).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
+    with ExitStack() as passes:
+
+        def store(frame: DataFrame) -> Stored:
+            return passes.enter_context(temporary_table(frame, "graph"))
+
+        moves: list[DataFrame] = []
+        remaining = store(edges.where(F.col("a") != F.col("b")))
+        while remaining.rows or not moves:
+            moves.append(store(_choose_moves(remaining.frame, len(moves))).frame)
+            remaining = store(_contract(remaining.frame, moves[-1]))
+        # Composing from the last pass keeps all but the final joins small.
+        components = moves.pop()
+        while moves:
+            components = _relabel(moves.pop(), "component", "node", components)
+            components = store(components).frame if moves else components
+        return materialize(components, "components").frame
 
 
 def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    # The first pass goes by the nodes' own order, which settles a star around its least node.
+    ends = (
+        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("node"))
+        for end in "ab"
+    )
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("target"))
         .groupBy("node")
@@ -97,17 +83,20 @@ def find_roots(links: DataFrame) -> DataFrame:
         is_root.alias("finished"),
     )
     finished, unfinished = F.col("finished"), None
-    while True:
-        state, _, measured = materialize(state, "chains", unfinished=F.count_if(~finished))
-        if measured["unfinished"] in (0, unfinished):
-            break
-        unfinished = measured["unfinished"]
-        state = state.where(finished).unionByName(_jump(state))
-    return state.select(
-        "node",
-        F.when(finished, F.col("ancestor")).alias("root"),
-        F.when(finished, F.col("depth")).alias("depth"),
-    )
+    with ExitStack() as passes:
+        while True:
+            stored = temporary_table(state, "chains", unfinished=F.count_if(~finished))
+            state, _, measured = passes.enter_context(stored)
+            if measured["unfinished"] in (0, unfinished):
+                break
+            unfinished = measured["unfinished"]
+            state = state.where(finished).unionByName(_jump(state))
+        roots = state.select(
+            "node",
+            F.when(finished, F.col("ancestor")).alias("root"),
+            F.when(finished, F.col("depth")).alias("depth"),
+        )
+        return materialize(roots, "roots").frame
 
 
 def _jump(state: DataFrame) -> DataFrame:

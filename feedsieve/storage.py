@@ -22,6 +22,8 @@ SCRATCH_PARQUET = {"parquet.enable.dictionary": "false"}
 
 # Lets a task keep a file open in each of a few subfolders, instead of first sorting its rows.
 _OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Once a result is stored, nothing reads the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _HIDDEN = re.compile(r"\.|_[^=]*$")
 _CHOICES = re.compile(r"\{([^{}]*)\}")
 
@@ -170,11 +172,22 @@ def materialize(frame: DataFrame, purpose: str, **measures: Column) -> Stored:
     This cuts its lineage in a way that survives the loss of executors, and gives the optimizer its
     true size.
     """
+    return _store(frame, scratch_folder(frame.sparkSession, purpose), measures)
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, purpose: str, **measures: Column) -> Iterator[Stored]:
+    """Like :func:`materialize`, but the files go away at the end of a ``with`` block."""
+    with temporary_folder(frame.sparkSession, purpose) as path:
+        yield _store(frame, path, measures)
+
+
+def _store(frame: DataFrame, path: str, measures: dict[str, Column]) -> Stored:
     spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
 
     def write(rows: DataFrame) -> None:
-        rows.write.options(**SCRATCH_PARQUET).parquet(path, "append")
+        with default_settings(spark, _FREE_SHUFFLES):
+            rows.write.options(**SCRATCH_PARQUET).parquet(path, "append")
 
     measured = measure_while_writing(frame, write, **measures)
     return Stored(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)

@@ -30,13 +30,20 @@ def unbroadcast(spark):
 
 
 @pytest.fixture(scope="session")
-def small_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_tables():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_feeds(sample_tables):
+    return os.path.join(sample_tables, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_feeds(sample_tables):
+    return os.path.join(sample_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")

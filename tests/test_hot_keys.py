@@ -151,18 +151,21 @@ def test_gaps_are_exactly_the_uncovered_times(spark):
     assert sorted(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_remainder", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_remainder):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(150), range(200, 300), range(400, 410)
     edges = [*itertools.pairwise(chain), *((250, node) for node in star), (999, 999)]
     edges += [*itertools.pairwise(ring), (409, 400), (400, 409), (500, 501)]
     groups = defaultdict(set)
     frame = small_frame(spark, edges, "a int, b int")
-    for node, component in connected_components(frame, max_remainder).collect():
+    for node, component in connected_components(frame).collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(star), set(ring), {500, 501}]
 
 
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(small_frame(spark, [(1, 1)], "a int, b int")).isEmpty()
+
+
 def test_roots_of_a_long_chain_a_fan_and_cycles(spark):
     chain = {node: node - 1 for node in range(40)}
     fan = dict.fromkeys(range(100, 140), 20)
