@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CELLS = 200_000
-
 #: No, one or two ``(column, value)`` pairs, in column order.
 Cell = tuple[tuple[str, str], ...]
 
@@ -17,8 +15,8 @@ def cross_totals(
 ) -> dict[Cell, Sequence[float]]:
     """Sum the amounts over all rows, per value of each column, and per pair of values.
 
-    The rows are read once and reduced to their distinct combinations first. Only the totals leave
-    the cluster; more than ``MAX_CELLS`` of them raise ``ValueError``. The columns are never null.
+    The rows are read once and reduced to their distinct combinations first. The totals leave the
+    cluster, so each column must draw on a fixed list of values, such as bands, and never be null.
     """
     names = [f"_amount{index}" for index in range(len(amounts))]
     subsets = [list(s) for size in range(3) for s in itertools.combinations(columns, size)]
@@ -27,10 +25,8 @@ def cross_totals(
         .agg(*(F.sum(amount).alias(name) for amount, name in zip(amounts, names)))
         .groupingSets(subsets, *columns)
         .agg(*map(F.sum, names))
-        .take(MAX_CELLS + 1)
+        .collect()
     )
-    if len(cells) > MAX_CELLS:
-        raise ValueError("The columns have too many distinct values; put them into bands first")
     return {
         tuple(pair for pair in zip(columns, row) if pair[1] is not None): row[len(columns) :]
         for row in cells

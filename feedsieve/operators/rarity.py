@@ -3,38 +3,43 @@
 import itertools
 import math
 import operator
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.operators.crosstabs import cross_totals
-from feedsieve.operators.summary import small_frame
+from feedsieve.operators.lookup import lookup
+from feedsieve.session import run_concurrently
+from feedsieve.storage import Stored, materialize
 
-Pair = tuple[str, str]
+#: A trait, after the one that it depends on unless it is the root.
+Branch = tuple[str, ...]
 
 
-def with_surprise(frame: DataFrame, traits: Sequence[str]) -> DataFrame:
+def with_surprise(frame: DataFrame, traits: Sequence[str], row_id: str) -> DataFrame:
     """Add ``surprise``, in bits to two places, and ``reason``, the row's least expected trait.
 
     The model is the tree of pairwise dependencies that explains the frame best (Chow and Liu,
-    1968), so a value can be common overall and still surprise beside another. It needs only the
-    counts of pairs of values, whose number is bounded.
+    1968), so a value can be common overall and still surprise beside another. Its counts stay in
+    tables and are joined, so a trait may have any number of values. Only one sum per pair of traits
+    leaves the cluster.
 
     Args:
-        traits: two or more non-null text columns with few distinct values each.
+        traits: two or more non-null text columns.
     """
-    pair_counts = _count_pairs(frame, traits)
+    counted = frame.groupBy(*traits).agg(F.count("*").alias("_rows"))
+    combinations, _, measured = materialize(counted, "combinations", total=F.sum("_rows"))
+    total = measured["total"] or 1
+    tree = _dependency_tree(combinations, traits)
+    tables = run_concurrently(frame.sparkSession, lambda b: _bits(combinations, b, total), tree)
+
     parts, reasons = [], []
-    for given, trait in _dependency_tree(traits, pair_counts):
-        counts = pair_counts[given, trait] if given else _margin(pair_counts[traits[1], trait])
-        bits = _conditional_bits(counts)
-        usual = math.fsum(counts[cell] * bits[cell] for cell in counts) / max(counts.total(), 1)
-        part = f"_bits_{trait}"
-        frame = _join_bits(frame, given, trait, bits).withColumnRenamed("_bits", part)
-        named = (F.concat_ws(" ", F.lit(name), name) for name in (trait, given) if name)
+    for branch, table in zip(tree, tables):
+        part, usual = f"_bits_{branch[-1]}", round((table.measures["bits"] or 0) / total, 6)
+        bits = table.frame.select(*branch, F.col("_bits").alias(part))
+        frame = lookup(frame, bits, branch, spread_by=row_id)
+        named = (F.concat_ws(" ", F.lit(name), name) for name in reversed(branch))
         reasons.append(F.struct(F.col(part) - usual, F.concat_ws(" with ", *named).alias("text")))
         parts.append(part)
     surprise = F.rint(reduce(operator.add, map(F.col, parts)) * 100) / 100
@@ -42,62 +47,41 @@ def with_surprise(frame: DataFrame, traits: Sequence[str]) -> DataFrame:
     return scored.drop(*parts)
 
 
-def _join_bits(
-    frame: DataFrame, given: str | None, trait: str, bits: Mapping[Pair, float]
-) -> DataFrame:
-    rows = [(*cell, value) for cell, value in bits.items()]
-    table = small_frame(frame.sparkSession, rows, "_given string, _value string, _bits double")
-    same_given = F.col("_given") == (F.col(given) if given else "")
-    joined = frame.join(F.broadcast(table), same_given & (F.col("_value") == F.col(trait)))
-    return joined.drop("_given", "_value")
-
-
-def _count_pairs(frame: DataFrame, traits: Sequence[str]) -> Mapping[Pair, Counter]:
-    """For each ordered pair of traits, how often each pair of their values occurs."""
-    counts: dict[Pair, Counter] = defaultdict(Counter)
-    for cell, (rows,) in cross_totals(frame, traits, [F.lit(1)]).items():
-        if len(cell) == 2:
-            (first, a), (second, b) = cell
-            counts[first, second][a, b] = counts[second, first][b, a] = rows
-    return counts
-
-
-def _dependency_tree(
-    traits: Sequence[str], pair_counts: Mapping[Pair, Counter]
-) -> list[tuple[str | None, str]]:
-    """Each trait with the one it depends on: a spanning tree of greatest mutual information."""
-    information = {
-        pair: _mutual_information(pair_counts[pair]) for pair in itertools.permutations(traits, 2)
-    }
-    parents: dict[str, str | None] = {traits[0]: None}
-    while len(parents) < len(traits):
-        frontier = [pair for pair in information if pair[0] in parents and pair[1] not in parents]
-        given, trait = max(frontier, key=information.__getitem__)
-        parents[trait] = given
-    return [(given, trait) for trait, given in parents.items()]
-
-
-def _margin(counts: Counter) -> Counter:
-    """The counts of the second value alone, under an empty first value."""
-    margin: Counter = Counter()
-    for (_, value), rows in counts.items():
-        margin["", value] += rows
-    return margin
-
-
-def _conditional_bits(counts: Counter) -> dict[Pair, float]:
-    """The surprise of each second value, given the first."""
-    totals: Counter = Counter()
-    for (given, _), rows in counts.items():
-        totals[given] += rows
-    return {cell: math.log2(totals[cell[0]] / rows) for cell, rows in counts.items()}
-
-
-def _mutual_information(counts: Counter) -> float:
-    """The bits saved over all rows by knowing the first value, less the price of the larger table.
+def _bits(combinations: DataFrame, branch: Branch, total: int) -> Stored:
+    """The surprise of each value of a branch's trait, given the value that it depends on."""
+    counts, given = combinations.groupBy(*branch).agg(F.sum("_rows").alias("_rows")), branch[:-1]
+    if given:
+        margins = combinations.groupBy(*given).agg(F.sum("_rows").alias("_among"))
+        counts = lookup(counts, margins, given, spread_by=branch[-1])
+    bits = F.log2((F.col("_among") if given else total) / F.col("_rows"))
+    weighted = F.sum(F.col("_rows") * F.col("_bits"))
+    return materialize(counts.withColumn("_bits", bits), "bits", bits=weighted)
+
+
+def _dependency_tree(combinations: DataFrame, traits: Sequence[str]) -> list[Branch]:
+    """A spanning tree of greatest mutual information, less the price of each branch's table.
 
     Without that price, a trait with many values would seem to explain every other by chance.
     """
-    alone, given = _conditional_bits(_margin(counts)), _conditional_bits(counts)
-    saved = math.fsum(rows * (alone["", cell[1]] - given[cell]) for cell, rows in counts.items())
-    return saved - len(counts) / math.log(2)
+    subsets = [list(some) for size in (1, 2) for some in itertools.combinations(traits, size)]
+    names = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in traits)))
+    rows = F.col("_rows")
+    sums = (
+        combinations.groupingSets(subsets, *traits)
+        .agg(F.sum(rows).alias("_rows"))
+        .groupBy(names.alias("_names"))
+        .agg(F.round(F.sum(rows * F.log2(rows)), 3), F.count("*"))
+    )
+    order = {frozenset(some): (bits, cells) for some, bits, cells in sums.collect()}
+
+    def merit(pair: Branch) -> float:
+        joint, cells = order.get(frozenset(pair), (0, 0))
+        alone = sum(order.get(frozenset([trait]), (0, 0))[0] for trait in pair)
+        return joint - alone - cells / math.log(2)
+
+    tree: dict[str, Branch] = {traits[0]: (traits[0],)}
+    while len(tree) < len(traits):
+        frontier = [(given, new) for given in tree for new in traits if new not in tree]
+        branch = max(frontier, key=merit)
+        tree[branch[-1]] = branch
+    return list(tree.values())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators.crosstabs import Cell, cross_totals
+from feedsieve.storage import materialize
 
 # Numbers are rounded to multiples of this power of two. Their products then add up exactly, so
 # the order in which tasks finish does not show in the result.
@@ -42,7 +43,8 @@ def fit_additive(
     that the frame does not have gets no effect. Returns None for an empty frame.
 
     Args:
-        factors: non-null text columns with few distinct values each.
+        factors: non-null text columns, each with a fixed list of values. For one whose values
+            grow with the data, see :func:`fit_levels`.
         slopes: finite numeric columns of moderate size, as is the target.
     """
     numbers = [F.rint(x / _RESOLUTION) * _RESOLUTION for x in (F.lit(1), *slopes.values(), target)]
@@ -64,6 +66,15 @@ def fit_additive(
     return AdditiveModel(base, effects)
 
 
+def fit_levels(frame: DataFrame, key: str, residual: Column) -> DataFrame:
+    """A table of each ``key`` with its ``effect``: the median residual, which no outlier moves.
+
+    Residuals are rounded, so a key's median needs few counters however many rows it has.
+    """
+    rounded = F.rint(residual / _RESOLUTION) * _RESOLUTION
+    return materialize(frame.groupBy(key).agg(F.median(rounded).alias("effect")), "effects").frame
+
+
 def _solve(
     totals: Mapping[Cell, Sequence[float]], levels: Sequence[tuple[str, str]], numbers: int
 ) -> list[float]:

@@ -1,6 +1,7 @@
 """Look for what the rules do not yet say: odd records, and rules for a feed that has none."""
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,13 +11,12 @@ from feedsieve.operators.rule_inference import draft_rules
 from feedsieve.operators.summary import small_frame
 from feedsieve.plans import compose
 from feedsieve.policies.flows import save_spec, table_source
-from feedsieve.policies.models.traits import PRODUCT, band, common_make, describe
+from feedsieve.policies.models.traits import PRODUCT, band, describe
 from feedsieve.policies.standard import FIELDS
 from feedsieve.policies.tables import accepted_records, policy_records
 from feedsieve.storage import materialize
 
-# A make needs one record in this many to be a value of its own; misspellings stay below that.
-_RECORDS_PER_RAREST_MAKE = 1_000
+log = logging.getLogger(__name__)
 
 
 def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +29,11 @@ def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
     described = materialize(describe(accepted_records(spark, data_dir), "policy_number"), "traits")
     traits = {
         "driver_age": band("driver_age", (21, 25, 30, 40, 50, 60, 70, 80, 90)),
-        "make": common_make(described.frame, described.rows // _RECORDS_PER_RAREST_MAKE),
+        "make": F.col("make"),
         "vehicle_age": band("vehicle_age", (0, 3, 6, 10, 15, 20, 30, 50, 80)),
         "term_days": band("term_days", (7, 28, 32, 89, 93, 181, 185, 365, 367, 732)),
     }
-    scored = with_surprise(described.frame.withColumns(traits), [*traits, *PRODUCT])
+    scored = with_surprise(described.frame.withColumns(traits), [*traits, *PRODUCT], "record_id")
     scored = scored.select("record_id", "policy_number", "surprise", "reason")
     scored = materialize(scored, "scores").frame
     # Scores are a few hundred bits at most, in steps of 0.01, so ranking those needs no large sort.
@@ -46,14 +46,16 @@ def learn_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draft checks for the policy fields from the raw feed alone, for a person to tighten.
 
-    The draft is stored as ``spec.json``, which runs as it is and reports what it would reject.
-    Returns one row per check: its ``kind``, its ``parameters`` as JSON, and how many records pass.
+    The draft is a spec that runs as it is and reports what it would reject. It is stored as
+    ``spec.json`` in ``output_dir``, or logged if there is none. Returns one row per check: its
+    ``kind``, its ``parameters`` as JSON, and how many records pass.
     """
     records = policy_records(spark, data_dir)
     draft = draft_rules(records, FIELDS)
     step = compose.validate("checked", "feed", **draft.params)
     flow = compose.dataflow("draft", [table_source(data_dir)], [step])
-    save_spec(spark, compose.spec(flow), output_dir)
+    spec = compose.spec(flow)
+    log.info("Draft: %s", save_spec(spark, spec, output_dir) if output_dir else json.dumps(spec))
 
     validator = draft.validator()
     checks = validator.on(records)

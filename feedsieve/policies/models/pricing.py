@@ -41,11 +41,11 @@ def learn_expected_price(
         columns = "record_id bigint, price double, expected_price double, suspicious boolean"
         return small_frame(spark, [], columns)
 
-    prediction = F.exp(clamp(tariff.predict(), 0.0, _LARGEST_LOG_PRICE))
+    prediction = F.exp(clamp(F.col("log_price"), 0.0, _LARGEST_LOG_PRICE))
     expected = F.col("expected_price")
     is_plausible = F.col("price").between(expected / OUTLIER_RATIO, expected * OUTLIER_RATIO)
     return (
-        priced.where(~is_training)
+        tariff.predict(priced.where(~is_training))
         .select("record_id", "price", prediction.alias("expected_price"))
         .withColumn("suspicious", ~is_plausible)
     )
@@ -75,8 +75,8 @@ def learn_missing_coverage(
         return small_frame(spark, [], f"record_id bigint, {columns}")
 
     tariff = fit_tariff(priced.where(is_training), trained_until)
-    level = (F.ln("price") - tariff.predict(without="coverage_type")) / _LEVEL_STEP
-    levelled = priced.withColumn("level", F.floor(level))
+    level = (F.ln("price") - F.col("log_price")) / _LEVEL_STEP
+    levelled = tariff.predict(priced, without="coverage_type").withColumn("level", F.floor(level))
     # The overall mix weighs as much as one record, which decides levels that have no training data.
     weights = {
         coverage: F.coalesce(F.col("votes")[index], F.lit(0)) / (1 << _NEARBY_STEPS)

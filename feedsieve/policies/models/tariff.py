@@ -2,12 +2,14 @@
 
 import math
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.operators.regression import AdditiveModel, fit_additive
-from feedsieve.policies.models.traits import PRODUCT, band, common_make
+from feedsieve.operators.lookup import lookup
+from feedsieve.operators.regression import AdditiveModel, fit_additive, fit_levels
+from feedsieve.policies.models.traits import PRODUCT, band
 
 #: A price this many times above or below the tariff is taken for a mistake.
 OUTLIER_RATIO = 3
@@ -17,19 +19,31 @@ _VEHICLE_AGES = (2, 3, 4, 6, 8, 10, 13, 16, 20, 30)
 _TERMS = (20, 46, 121, 271, 550, 1100)
 _LONGEST_PRICED_TERM = 731
 _TREND_YEARS = 3.0
-_MIN_RECORDS_PER_MAKE = 3
 
 
-def fit_tariff(described: DataFrame, as_of: date) -> AdditiveModel | None:
+class Tariff(NamedTuple):
+    """The effects of the traits that have few values, and a table of the effects of all makes."""
+
+    traits: AdditiveModel
+    makes: DataFrame
+
+    def predict(self, described: DataFrame, without: str | None = None) -> DataFrame:
+        """Add ``log_price``, optionally leaving one trait out. An unknown make has no effect."""
+        with_make = lookup(described, self.makes, "make", spread_by="record_id")
+        predicted = self.traits.predict(without) + F.col("effect")
+        return with_make.fillna({"effect": 0.0}).withColumn("log_price", predicted)
+
+
+def fit_tariff(described: DataFrame, as_of: date) -> Tariff | None:
     """Model the logarithm of the price on records from ``traits.describe``; None without any.
 
     Besides a factor per level of each trait there is a slope for the length of the term, and one
     for the start date around ``as_of``, which carries the drift of prices into later months. The
-    fit is repeated without its outliers, so that amounts in cents do not pull it up.
+    makes, of which there may be any number, are fitted in turn to what the other traits leave. The
+    second turn goes without the outliers, so that amounts in cents do not pull the tariff up.
     """
     factors = {
         "driver_age": band("driver_age", _DRIVER_AGES),
-        "make": common_make(described, _MIN_RECORDS_PER_MAKE),
         "vehicle_age": band("vehicle_age", _VEHICLE_AGES),
         "term": band("term_days", _TERMS),
         **{name: F.col(name) for name in PRODUCT},
@@ -43,8 +57,14 @@ def fit_tariff(described: DataFrame, as_of: date) -> AdditiveModel | None:
     rough = fit_additive(described, log_price, factors, slopes)
     if rough is None:
         return None
-    plausible = described.where(F.abs(log_price - rough.predict()) < math.log(OUTLIER_RATIO))
-    return fit_additive(plausible, log_price, factors, slopes) or rough
+
+    def with_makes(traits: AdditiveModel) -> Tariff:
+        return Tariff(traits, fit_levels(described, "make", log_price - traits.predict()))
+
+    is_plausible = F.abs(log_price - F.col("log_price")) < math.log(OUTLIER_RATIO)
+    plausible = with_makes(rough).predict(described).where(is_plausible)
+    refitted = fit_additive(plausible, log_price - F.col("effect"), factors, slopes)
+    return with_makes(refitted or rough)
 
 
 def clamp(value: Column, least: float, greatest: float) -> Column:

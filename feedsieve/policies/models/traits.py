@@ -1,4 +1,4 @@
-"""An accepted record's driver, vehicle, term and product, each as one of a few text values."""
+"""An accepted record's driver, vehicle, term and product, as the models see them."""
 
 from itertools import pairwise
 
@@ -10,9 +10,6 @@ from feedsieve.policies.terms import start_day, term_days, vehicle_age
 
 PRODUCT = ("coverage_type", "variant", "deductible")
 
-_MAX_MAKES = 100
-_MAX_MAKE_LENGTH = 64
-
 
 def describe(records: DataFrame, *kept: str) -> DataFrame:
     """The few columns that the models need, and the ``kept`` ones."""
@@ -30,20 +27,6 @@ def describe(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def common_make(described: DataFrame, min_records: int) -> Column:
-    """The ``make`` if it is among the most frequent in these records, else '(other)'."""
-    common = (
-        described.where(F.length("make") <= _MAX_MAKE_LENGTH)
-        .groupBy("make")
-        .count()
-        .where(F.col("count") >= min_records)
-        .orderBy(F.desc("count"), "make")
-        .take(_MAX_MAKES)
-    )
-    make = F.col("make")
-    return F.when(make.isin([row.make for row in common]), make).otherwise("(other)")
-
-
 def band(column: str, starts: tuple[int, ...]) -> Column:
     """The range that an integer falls in, as text such as '25-29'; ``starts`` ascend."""
     names = [f"under {starts[0]}", *(f"{start}-{end - 1}" for start, end in pairwise(starts))]

@@ -1,5 +1,6 @@
 """What is learnt from the records holds up on records that it was not learnt from."""
 
+import itertools
 import json
 import math
 import random
@@ -67,6 +68,20 @@ def test_a_price_in_cents_is_flagged_and_does_not_move_its_own_prediction(spark,
     assert expected == pytest.approx(400, rel=0.03)
 
 
+def test_every_one_of_many_makes_gets_its_own_price(unbroadcast, tmp_path):
+    names = ("".join(letters) * 30 for letters in itertools.product("abcdefg", repeat=3))
+    prices = {name: 100 * 1.01**number for number, name in zip(range(300), names)}
+    days = ["2024-05-01"] * 3 + ["2025-08-01"] * 2
+    records = [
+        record(number, day, vehicle_make=make, price=prices[make])
+        for number, (make, day) in enumerate(itertools.product(prices, days))
+    ]
+    feeds = write_tables(tmp_path, policy_records=records)
+    rows = learn_expected_price(unbroadcast, feeds).collect()
+    assert len(rows) == 600
+    assert [row.expected_price for row in rows] == pytest.approx([r.price for r in rows], rel=0.01)
+
+
 def test_proposed_coverage_beats_the_most_frequent_one(spark, medium_feeds):
     rows = learn_missing_coverage(spark, medium_feeds).where("row_kind = 'holdout'").collect()
     usual = of_training("mode(coverage_type)", medium_feeds)
