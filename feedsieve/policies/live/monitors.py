@@ -18,8 +18,8 @@ from feedsieve.functions.times import (
 from feedsieve.policies.standard import RECENCY, STANDARD
 from feedsieve.policies.tables import policy_records, read_table
 from feedsieve.storage import scratch_folder
-from feedsieve.streaming.output import StreamOutput
-from feedsieve.streaming.pairing import start_pairing
+from feedsieve.streaming.output import BATCH_ID, StreamOutput
+from feedsieve.streaming.pairing import pair_streams
 from feedsieve.streaming.replay import replay
 
 BURST_GAP_MICROS = 72 * MICROS_PER_HOUR
@@ -141,20 +141,22 @@ def start_correction_matching(
     """
     discards = records.where(~STANDARD.on(records).accepted).select("record_id", "received_at")
     edits = corrections.select("record_id", "correction_id", "field_name", "corrected_at")
-    return start_pairing(discards, edits, output, key="record_id", child_id="correction_id")
+    matches = (
+        pair_streams(discards, edits, key="record_id", child_id="correction_id")
+        .where(micros_between("received_at", "corrected_at").between(0, FOLLOW_UP_MICROS))
+        .withColumn("delay_seconds", seconds_between("received_at", "corrected_at"))
+        .select("record_id", "correction_id", "field_name", "delay_seconds")
+    )
+    return output.append_to("attention", matches.unionByName(discards.select("record_id"), True))
 
 
 def correction_matches(output: StreamOutput) -> DataFrame:
     """Each discard with its distinct corrections within two weeks, or with nulls if it has none."""
-    delay = seconds_between("received_at", "corrected_at")
-    matches = (
-        output.read("pairs")
-        .where(micros_between("received_at", "corrected_at").between(0, FOLLOW_UP_MICROS))
-        .select("record_id", "correction_id", "field_name", delay.alias("delay_seconds"))
-    )
-    attended = matches.select("record_id").distinct()
-    ignored = output.read("parents").select("record_id").join(attended, "record_id", "left_anti")
-    return matches.distinct().unionByName(ignored, allowMissingColumns=True)
+    # The output has a row without a correction for each discard, and one for each match.
+    rows, is_match = output.read("attention").drop(BATCH_ID), F.isnotnull("correction_id")
+    attended = rows.where(is_match).select("record_id").distinct()
+    ignored = rows.where(~is_match).join(attended, "record_id", "left_anti")
+    return rows.where(is_match).distinct().unionByName(ignored)
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

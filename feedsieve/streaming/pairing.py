@@ -1,51 +1,24 @@
 """Join two streams whose rows may arrive in any order and any time apart."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from feedsieve.operators.lookup import lookup
-from feedsieve.streaming.output import BATCH_ID, StreamOutput
+#: The children of one parent are spread over up to this many keys of the state.
+LANES = 4096
 
 
-def start_pairing(
-    parents: DataFrame, children: DataFrame, output: StreamOutput, *, key: str, child_id: str
-) -> StreamingQuery:
-    """Append each child, joined to its parent, to the output ``pairs`` once both have arrived.
+def pair_streams(parents: DataFrame, children: DataFrame, *, key: str, child_id: str) -> DataFrame:
+    """A stream of each child joined to its parent, as soon as both have arrived.
 
-    Without a watermark, a join of two streams keeps both in the executors' state for ever, with all
-    children of a parent in one partition. Here they are kept in the outputs ``parents`` and
-    ``children`` instead. A batch reads back only the range of keys that its new rows span, which
-    is narrow if keys grow with time, and joins it in a way that spreads a parent's many children.
+    Both sides wait in keyed state without a watermark, so no row is too late, and a batch looks up
+    only its own keys however long the job has run. A parent's children are dealt into lanes, and
+    the parent is copied to just those lanes that a child has opened. So a parent with very many
+    children burdens no partition, and one with few costs few copies.
 
     Args:
         key: identifies a parent, and names a child's parent.
         child_id: varies among the children of one parent.
     """
-    arrivals = parents.withColumn("_is_parent", F.lit(True)).unionByName(
-        children.withColumn("_is_parent", F.lit(False)), allowMissingColumns=True
-    )
-
-    def store(name: str, new: DataFrame, number: int) -> tuple[DataFrame, Column]:
-        """Add rows to an output; returns all its rows, and a test for the range of new keys."""
-        keys = Observation()
-        output.write(name, new.observe(keys, F.min(key), F.max(key)), number)
-        in_range = F.col(key).between(*map(F.lit, keys.get.values()))
-        return output.read(name, new.schema.toDDL()), in_range
-
-    def join(some_children: DataFrame, some_parents: DataFrame) -> DataFrame:
-        joined = lookup(some_children.drop(BATCH_ID), some_parents, key, spread_by=child_id)
-        return joined.where(F.isnotnull(BATCH_ID)).drop(BATCH_ID)
-
-    def pair(batch: DataFrame, number: int) -> None:
-        is_parent, is_new = F.col("_is_parent"), F.col(BATCH_ID) == number
-        new_parents = batch.where(is_parent).select(*parents.columns)
-        new_children = batch.where(~is_parent).select(*children.columns).distinct()
-        all_parents, near_new_parents = store("parents", new_parents, number)
-        all_children, near_new_children = store("children", new_children, number)
-
-        timely = join(all_children.where(is_new), all_parents.where(near_new_children))
-        early = join(all_children.where(~is_new & near_new_parents), all_parents.where(is_new))
-        output.write("pairs", timely.unionByName(early), number)
-
-    return output.start(arrivals, pair, reuse_batch=True)
+    in_lanes = children.withColumn("_lane", F.pmod(F.xxhash64(child_id), F.lit(LANES)))
+    opened = in_lanes.select(key, "_lane").dropDuplicates()
+    return in_lanes.join(opened.join(parents, key), [key, "_lane"]).drop("_lane")

@@ -2,7 +2,9 @@
 
 import json
 import math
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -178,6 +180,24 @@ def plan_of(frame, mode="formatted"):
     return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+@contextmanager
+def counting_rows_read(spark):
+    """Yields a function that tells how many rows the block's jobs read from files or caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def rows_read():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        return sum(store.lastStageAttempt(s).inputRecords() for job in jobs for s in job.stageIds)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows_read
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def _comparable(value):
     if isinstance(value, float):
         # Sums may differ in their last digits with the order of addition.

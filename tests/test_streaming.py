@@ -9,10 +9,19 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from feedsieve import Validator, load_spec, run_on_new_files, start_dataflow, validations_for
 from feedsieve.plans import compose
 from feedsieve.policies.live.intake import stream_dead_letters
+from feedsieve.session import sibling_session
 from feedsieve.streaming.output import StreamOutput
+from feedsieve.streaming.pairing import pair_streams
 from feedsieve.streaming.replay import replay
 from feedsieve.streaming.routing import start_validation
-from tests.support import policy, read_json_folder, record, write_lines, write_tables
+from tests.support import (
+    counting_rows_read,
+    policy,
+    read_json_folder,
+    record,
+    write_lines,
+    write_tables,
+)
 
 POSITIVE = validations_for({"value": ["positive"]})
 
@@ -67,6 +76,27 @@ def test_readers_of_an_updated_output_start_from_its_last_snapshot(spark, tmp_pa
     assert {file.split("/")[-2] for file in current.inputFiles()} == {"batch_id=2", "batch_id=3"}
 
 
+def test_pairing_reads_only_each_batch_however_late_its_partners_are(spark, tmp_path):
+    session, batches = sibling_session(spark, {"spark.sql.shuffle.partitions": "1"}), 20
+    parents = session.range(0, 200, 1, 1).toDF("key")
+    # A third of the children have one parent, and the rest are scattered over all batches.
+    parent = "if(id % 3 = 0, 19, id * 7 % 200) AS key"
+    children = session.range(0, 400, 1, 1).selectExpr("id", parent)
+    output, reads = StreamOutput(session, str(tmp_path)), []
+
+    def write(batch, number):
+        with counting_rows_read(session) as rows_read:
+            output.write("pairs", batch, number)
+        reads.append(rows_read())
+
+    def start(*streams):
+        return output.start(pair_streams(*streams, key="key", child_id="id"), write)
+
+    replay(start, parents, children, batches=batches)
+    assert reads == [10 + 2 * 20] * batches
+    assert sorted(output.read("pairs").select("id", "key").collect()) == children.collect()
+
+
 def test_a_dataflow_takes_each_file_once_even_if_stopped(spark, tmp_path):
     flows, progress = csv_flow(tmp_path), str(tmp_path / "progress")
     write_lines(tmp_path / "in" / "1.csv", ["id,value", "1,5", "2,0", "3,five"])
