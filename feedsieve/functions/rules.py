@@ -176,7 +176,7 @@ COVERAGE_TYPES = ("MTPL", "Limited Casco", "Casco")
 VARIANTS = ("Compact", "Basic", "Comfort", "Premium")
 DEDUCTIBLES = (100, 200, 500)
 PLATE_PATTERN = r"^[A-Z]{2,3}-\d{3}$"
-MAKE_PATTERN = r"^[A-Za-z\s\-]+\z"
+MAKE_PATTERN = r"^[A-Za-z\s\-]+$"
 FIRST_BUILD_YEAR = 1886
 
 BUILT_IN_RULES: Mapping[str, Rule] = MappingProxyType(

@@ -28,8 +28,8 @@ WITH readings AS (
         {'key': 'driver_age.minAge18', 'holds': driver_age IS NOT NULL AND age_number >= 18},
         {'key': 'driver_age.maxAge100', 'holds': driver_age IS NOT NULL AND age_number <= 100},
         {'key': 'vehicle_make.notNull', 'holds': vehicle_make IS NOT NULL},
-        {'key': 'vehicle_make.validMake', 'holds': regexp_full_match(
-            trim(coalesce(vehicle_make, ''), ' '), '[A-Za-z \t\n\v\f\r-]+')},
+        {'key': 'vehicle_make.validMake', 'holds': trim(coalesce(vehicle_make, ''), ' ') <> ''
+            AND regexp_full_match(vehicle_make, '[A-Za-z \t\n\v\f\r-]+[\x{85}\x{2028}\x{2029}]?')},
         {'key': 'vehicle_year.notNull', 'holds': vehicle_year IS NOT NULL},
         {'key': 'vehicle_year.validYear',
          'holds': vehicle_year IS NOT NULL AND year_number BETWEEN 1886 AND year(current_date)},

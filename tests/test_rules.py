@@ -44,8 +44,8 @@ EDGES = [
     (
         "validMake",
         "string",
-        ["Tov Rek", "Tov-Rek", "-", "\t", "a" * 50_000],
-        ["", " ", "Žarnik", "Tovrek3", "Tovrek\u0085", "a" * 50_000 + "!"],
+        ["Tov Rek", "Tov-Rek", "-", "\t", "Tovrek\u0085", "a" * 50_000],
+        ["", " ", "Žarnik", "Tovrek3", "\u2028", "Tovrek\u2028\n", "a" * 50_000 + "!"],
         [],
     ),
     ("validCoverage", "string", ["MTPL", "Limited Casco", "Casco"], ["casco", "Casco "], []),
