@@ -6,10 +6,8 @@ import pkgutil
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
-
-from feedsieve.plans.retry import DEFAULT_DELAY_SECONDS, run_with_retries
-from feedsieve.plans.runner import DataflowError, DataflowReport, run_dataflows
+from feedsieve.plans.retry import DEFAULT_DELAY_SECONDS, resuming, run_with_retries
+from feedsieve.plans.runner import DataflowError, run_dataflows
 from feedsieve.plans.spec import SpecError, load_spec
 from feedsieve.registry import BUILT_IN
 from feedsieve.session import active_or_own_session
@@ -33,20 +31,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     settings = {"registry": registry, "time_zone": args.time_zone}
-
-    def run(spark: SparkSession) -> list[DataflowReport]:
-        if args.new_files_only:
-            return run_on_new_files(spark, dataflows, args.new_files_only, **settings)
-        try:
-            return run_dataflows(spark, dataflows, **settings)
-        except DataflowError as error:
-            # The next attempt starts at the dataflow that failed.
-            del dataflows[: len(error.completed)]
-            raise
-
     try:
         with active_or_own_session() as spark:
-            attempt = partial(run, spark)
+            if progress_dir := args.new_files_only:
+                attempt = partial(run_on_new_files, spark, dataflows, progress_dir, **settings)
+            else:
+                attempt = resuming(partial(run_dataflows, spark, **settings), dataflows)
             run_with_retries(attempt, retries=args.retries, delay_seconds=args.retry_delay)
     except (DataflowError, SpecError) as error:
         log.error("%s", error)

@@ -4,11 +4,11 @@ A job's statement lies beside its module as ``<job>.sql`` and reads the feed tab
 ``${name}`` stands for the shared fragment ``policies/<name>.sql``.
 """
 
+import inspect
 import re
-import sys
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 _FRAGMENT = re.compile(r"\$\{(\w+)\}")
 
@@ -33,5 +33,5 @@ def with_fragments(sql: str) -> str:
     return _FRAGMENT.sub(fragment, sql)
 
 
-def _statement_file(job: Callable) -> Traversable:
-    return files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+def _statement_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

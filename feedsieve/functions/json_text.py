@@ -1,7 +1,11 @@
 """Expressions that look into lines of JSON text without knowing their schema."""
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Switches off the extensions to the JSON grammar that Spark accepts by default.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -13,6 +17,14 @@ _NEXT_VALUE = (
     rf'\G(?<kept>(?:[^"\d]++|"{_STRING_BODY}"\s*+:)*+)'
     rf'(?:(?<quote>"){_STRING_BODY}"|{_SHORT_NUMBER})'
 )
+_NUMBER = r"(?<![\w.+-])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\w.])"
+# What Spark makes of a number, or of an array or object, that it reads into a text field.
+_REWRITTEN_VALUE = r'^(?:-?\d++\.\d|0\z|"-?Infinity"|[\[{])'
+# Any number that does not come back from a double as it was written, and some that do.
+_FRAGILE_NUMBER = (
+    r"[:,\[]\s*+(?:-0(?![.\d])|-?(?:[\d.]++[eE]|\d++\.\d++(?<=\d0)|\d{8,}+\.|0\.00|[\d.]{17}))"
+)
+_NUMBER_MARK = uuid.uuid4().hex
 
 
 def stands_alone(line: Column) -> Column:
@@ -46,3 +58,33 @@ def shape_of(line: Column) -> Column:
     has an exponent or might not fit 64 bits; the rest of the line then stays as it is.
     """
     return F.regexp_replace(line, _NEXT_VALUE, "${kept}${quote}1${point}0${quote}")
+
+
+def filled_in(line: Column, key: str) -> Column:
+    """The line with a letter in each empty string value and the ``key`` in each empty inner object.
+
+    Spark infers no type from either, and so would lose them.
+    """
+    texts = _replace_outside_strings(line, r'""(?!\s*:)', '"x"')
+    objects = _replace_outside_strings(texts, r"\{\s*\}(?!\s*\z)", f'{{"{key}":0}}')
+    return F.when(line.contains('""') | line.rlike(r"\{\s*\}"), objects).otherwise(line)
+
+
+def as_written(value: Column, line: Column, key: str, options: Mapping[str, str]) -> Column:
+    """The ``value`` that Spark read as text from a line's key, with its numbers as written.
+
+    Spark turns ``12E3`` into ``12000.0`` and ``1.50`` into ``1.5``. The few lines in which that can
+    have happened are parsed again with their numbers in marked quotes.
+    """
+    marked = _replace_outside_strings(line, _NUMBER, f'"{_NUMBER_MARK}${{token}}{_NUMBER_MARK}"')
+    only_key = T.StructType([T.StructField(key, T.StringType())])
+    again = F.from_json(marked, only_key, dict(options))[key]
+    exact = F.regexp_replace(again, f'"?{_NUMBER_MARK}(.+?){_NUMBER_MARK}"?', "$1")
+    is_damaged = value.rlike(_REWRITTEN_VALUE) & line.rlike(_FRAGILE_NUMBER)
+    return F.when(is_damaged, exact).otherwise(value)
+
+
+def _replace_outside_strings(line: Column, token: str, replacement: str) -> Column:
+    skipped = rf'(?:(?!{token})(?:"(?:[^"\\]++|\\.)*+"|[^"]))*+'
+    pattern = rf"\G(?<kept>{skipped})(?<token>{token})"
+    return F.regexp_replace(line, pattern, "${kept}" + replacement)

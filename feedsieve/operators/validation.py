@@ -22,7 +22,7 @@ ERRORS = "validation_errors"
 ERRORS_DDL = f"{ERRORS} map<string,string>"
 ACCEPTED, REJECTED = "ok", "ko"
 
-_REASONS = "_feedsieve_reasons"
+_REASONS, _STAGE = "_feedsieve_reasons", "_feedsieve_stage"
 # Reasons are gathered as one text, joined by ASCII's separator characters, and then made a map.
 # Unlike filtering a map of all checks, that stays within generated code.
 _BETWEEN_REASONS, _AFTER_KEY = "\x1e", "\x1f"
@@ -229,6 +229,33 @@ def sides_of(annotated: DataFrame) -> Split:
     return Split(annotated.where(passed).drop(ERRORS), annotated.where(~passed))
 
 
+def split_in_stages(frame: DataFrame, stages: Sequence[Validator]) -> tuple[DataFrame, list[Split]]:
+    """Validate in stages that each check what the one before accepted, in a single pass.
+
+    Returns a frame worth caching, and each stage's sides as filters on it that check nothing again.
+    """
+    first_failure = F.coalesce(
+        *(
+            F.concat(F.lit(f"{number} "), F.nullif(stage.on(frame).reasons, F.lit("")))
+            for number, stage in enumerate(stages)
+        )
+    )
+    failure = F.col(_REASONS)
+    judged = (
+        frame.withColumn(_REASONS, F.split(first_failure, " ", 2))
+        .withColumn(_STAGE, F.coalesce(failure[0].cast("int"), F.lit(len(stages))))
+        .withColumn(ERRORS, _error_map(failure[1]))
+        .drop(_REASONS)
+    )
+    return judged, [
+        Split(
+            judged.where(F.col(_STAGE) > number).drop(_STAGE, ERRORS),
+            judged.where(F.col(_STAGE) == number).drop(_STAGE),
+        )
+        for number in range(len(stages))
+    ]
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the non-empty labels whose condition is true, in the mapping's order."""
     # Removing a marker stays within generated code, which filtering an array for nulls does not.

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from feedsieve.operators.validation import Validations
+from feedsieve.plans.faults import EXTENSIONS_KEY
 
 Part = dict[str, Any]
 
 
 def spec(*dataflows: Part) -> Part:
-    """A whole spec."""
-    return {"dataflows": list(dataflows)}
+    """A whole spec, which may use the library's own keys."""
+    return {EXTENSIONS_KEY: True, "dataflows": list(dataflows)}
 
 
 def dataflow(
@@ -27,7 +28,7 @@ def dataflow(
         "sources": list(sources),
         "transformations": list(steps),
         "sinks": list(sinks),
-        "parallelSinks": parallel_sinks,
+        **({"parallelSinks": True} if parallel_sinks else {}),
     }
 
 

@@ -8,9 +8,11 @@ from collections.abc import Collection, Iterator, Mapping
 from typing import Any, NamedTuple
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists", "default")
+#: A spec that sets this top-level key to true may use the library's own keys.
+EXTENSIONS_KEY = "feedsieveExtensions"
 
-# The keys of each kind of object in a spec; * marks a required one. A value is a JSON type, the
-# name of another kind of object, or a list of either.
+# The keys of each kind of object in a spec; * marks a required one and + an extension. A value is a
+# JSON type, the name of another kind of object, or a list of either.
 _LAYOUT: Mapping[str, Mapping[str, Any]] = {
     "spec": {"dataflows": ["dataflow"]},
     "dataflow": {
@@ -18,24 +20,24 @@ _LAYOUT: Mapping[str, Mapping[str, Any]] = {
         "sources": ["source"],
         "transformations": ["transformation"],
         "sinks": ["sink"],
-        "parallelSinks": bool,
+        "parallelSinks+": bool,
     },
     "source": {
         "name*": str,
         "path*": str,
         "format": str,
         "options": dict,
-        "schema": str,
-        "expectedFields": str,
-        "strict": bool,
-        "cache": bool,
+        "schema+": str,
+        "expectedFields+": str,
+        "strict+": bool,
+        "cache+": bool,
     },
     "transformation": {"name*": str, "type*": str, "params": dict},
     "validate_fields": {
         "input": str,
         "validations": ["validation"],
-        "strict": bool,
-        "ruleDefinitions": ["rule definition"],
+        "strict+": bool,
+        "ruleDefinitions+": ["rule definition"],
     },
     "validation": {"field*": str, "validations": [str]},
     "rule definition": {
@@ -55,8 +57,8 @@ _LAYOUT: Mapping[str, Mapping[str, Any]] = {
         "format": str,
         "saveMode": str,
         "options": dict,
-        "partitionBy": [str],
-        "numFiles": int,
+        "partitionBy+": [str],
+        "numFiles+": int,
     },
 }
 _TYPE_NAMES = {
@@ -89,15 +91,34 @@ class Vocabulary(NamedTuple):
 
 
 def parse_document(text: str) -> Any:
-    """The JSON value in the text, or None if there is none."""
+    """The JSON value in the text, or None if there is none.
+
+    Unless it asks for the extensions, their keys are unknown keys like any other and are left out.
+    A spec that uses such a name for its own ends therefore means what it always did.
+    """
 
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        document = json.loads(text, parse_constant=refuse)
     except (ValueError, RecursionError):
         return None
+    if isinstance(document, dict) and document.get(EXTENSIONS_KEY) is not True:
+        _drop_extensions(document, "spec")
+    return document
+
+
+def _drop_extensions(value: Any, layout: Any) -> None:
+    if isinstance(layout, list) and isinstance(value, list):
+        for item in value:
+            _drop_extensions(item, layout[0])
+    elif isinstance(layout, str) and isinstance(value, dict):
+        for key, inner in _LAYOUT[layout].items():
+            if key.endswith("+"):
+                value.pop(key[:-1], None)
+            else:
+                _drop_extensions(value.get(key), "validate_fields" if key == "params" else inner)
 
 
 def find_faults(document: Any, vocabulary: Vocabulary) -> list[Fault]:
@@ -128,10 +149,10 @@ def _layout_faults(value: Any, layout: Any, where: str, vocabulary: Vocabulary)
 
 def _object_faults(value: dict, kind: str, where: str, vocabulary: Vocabulary) -> Iterator[Fault]:
     for marked_key, layout in _LAYOUT[kind].items():
-        key = marked_key.rstrip("*")
+        key = marked_key.rstrip("*+")
         if value.get(key) is not None:
             yield from _layout_faults(value[key], layout, f"{where}.{key}", vocabulary)
-        elif key != marked_key:
+        elif marked_key.endswith("*"):
             yield Fault("missing_key", f"Missing required field '{key}' in {where}")
 
     if kind in ("source", "sink") and isinstance(value.get("format"), str):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.fields import Clock
 from feedsieve.operators.add_fields import add_fields
-from feedsieve.operators.validation import sides_of
+from feedsieve.operators.validation import Split, Validator, split_in_stages
 from feedsieve.plans.spec import AddFields, Dataflow, ValidateFields
 from feedsieve.registry import Registry
 
+Step = ValidateFields | AddFields
+
 
 class StepCounts(NamedTuple):
     """How a validation step split its input."""
@@ -56,6 +58,7 @@ class Frames:
         self._clock = clock
         self._records = {name: _Records(name, frame) for name, frame in sources.items()}
         self._splits: list[tuple[str, _Records, _Records, _Records]] = []
+        self._judged_ahead: list[Split] = []
         self._source_writes, step_writes = _dependent_writes(dataflow)
         self.named = dict(sources)
         self.shared: dict[str, DataFrame] = {}
@@ -64,9 +67,9 @@ class Frames:
             by_default = source.cache is None and registry.formats[source.format].worth_caching
             if (source.cache or by_default) and self._source_writes[source.name] > 1:
                 self.shared[source.name] = sources[source.name]
-        for step, writes in zip(dataflow.steps, step_writes):
+        for number, (step, writes) in enumerate(zip(dataflow.steps, step_writes)):
             if isinstance(step, ValidateFields):
-                self._validate(step, writes)
+                self._validate(dataflow.steps[number:], writes)
             else:
                 self._add_fields(step, *writes)
 
@@ -90,19 +93,33 @@ class Frames:
             counts.insert(0, StepCounts(name, accepted.count(), rejected.count()))
         return counts
 
-    def _validate(self, step: ValidateFields, writes: tuple[int, ...]) -> None:
-        validator = step.validator(self._registry)
+    def _validate(self, steps: Sequence[Step], writes: tuple[int, ...]) -> None:
+        """Publish the first step's sides. A shared frame also holds the verdicts of its chain."""
+        step = steps[0]
         frame, whole = self.named[step.input], self._records[step.input]
         _try_patterns(frame.sparkSession, step)
-        if validator.checks and all(writes) and self._should_share(whole, sum(writes)):
-            self.shared[whole.source] = validator.annotate(frame)
-            sides = sides_of(self.shared[whole.source])
+        if not self._judged_ahead and all(writes) and self._should_share(whole, sum(writes)):
+            if chain := list(self._chain(steps)):
+                self.shared[whole.source], self._judged_ahead = split_in_stages(frame, chain)
+        if self._judged_ahead:
+            sides = self._judged_ahead.pop(0)
         else:
-            sides = validator.split(frame)
+            sides = step.validator(self._registry).split(frame)
         for name, side, dependent in zip(step.outputs, sides, writes):
             self._publish(name, side, _Records(whole.source, side), dependent)
         self._splits.append((step.name, whole, *(self._records[name] for name in step.outputs)))
 
+    def _chain(self, steps: Sequence[Step]) -> Iterator[Validator]:
+        """The checks of the leading steps, as long as each reads what the one before accepted."""
+        accepted = steps[0].input
+        for step in steps:
+            if not isinstance(step, ValidateFields) or step.input != accepted:
+                return
+            if not (validator := step.validator(self._registry)).checks:
+                return
+            yield validator
+            accepted = step.outputs[0]
+
     def _add_fields(self, step: AddFields, writes: int) -> None:
         frame = add_fields(
             self.named[step.input],

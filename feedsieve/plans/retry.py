@@ -1,11 +1,15 @@
 """Start a failed run again, and rehearse that."""
 
 import logging
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from time import sleep
 from typing import NamedTuple
 
 from feedsieve.plans.runner import DataflowError, DataflowReport, Write
+from feedsieve.plans.spec import Dataflow
+from feedsieve.sources.endpoints import Sink
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +32,8 @@ def run_with_retries(
 ) -> Attempts:
     """Call ``run`` until it succeeds; after ``retries`` further attempts, raise the last failure.
 
-    Every attempt starts from the beginning. That is safe for sinks that overwrite, which replace
-    whatever a stopped attempt left behind; for appending, use ``IncrementalLoad``. A faulty spec
-    is not retried.
+    Starting from the beginning is safe only for sinks that overwrite. For any others, make ``run``
+    with :func:`resuming`. A faulty spec is not retried.
     """
     for attempt in range(1, retries + 1):
         try:
@@ -41,6 +44,40 @@ def run_with_retries(
     return Attempts(run(), retries + 1)
 
 
+def resuming(
+    run: Callable[[Sequence[Dataflow]], list[DataflowReport]], dataflows: Sequence[Dataflow]
+) -> Callable[[], list[DataflowReport]]:
+    """A function that runs the dataflows, and after a failure carries on where that happened.
+
+    It repeats no dataflow that succeeded and no finished write that appended or had to create its
+    path. Only paths that the failed dataflow overwrote are written anew, from the current input.
+    """
+    remaining, reports = list(dataflows), []
+
+    def attempt() -> list[DataflowReport]:
+        try:
+            return [*reports, *run(remaining)]
+        except DataflowError as error:
+            reports.extend(error.completed)
+            del remaining[: len(error.completed)]
+            remaining[0] = _without_lasting_writes(remaining[0], error.finished)
+            raise
+
+    return attempt
+
+
+def _without_lasting_writes(dataflow: Dataflow, finished: Sequence[Write]) -> Dataflow:
+    overwritten = tuple(f"{w.path.rstrip('/')}/" for w in finished if w.save_mode == "overwrite")
+    lasting = Counter(w[:3] for w in finished if not f"{w.path}/".startswith(overwritten))
+
+    def is_due(sink: Sink, path: str) -> bool:
+        lasting[sink.name, path, sink.save_mode] -= 1
+        return lasting[sink.name, path, sink.save_mode] < 0
+
+    sinks = (replace(s, paths=tuple(p for p in s.paths if is_due(s, p))) for s in dataflow.sinks)
+    return replace(dataflow, sinks=tuple(sinks))
+
+
 class RunStopped(RuntimeError):
     """A run was stopped on purpose."""
 

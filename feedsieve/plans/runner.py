@@ -12,12 +12,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsieve.functions.fields import Clock
+from feedsieve.plans import compose
 from feedsieve.plans.faults import Fault
 from feedsieve.plans.frames import Frames, StepCounts
 from feedsieve.plans.spec import Dataflow, Spec, SpecError, load_spec
 from feedsieve.registry import BUILT_IN, Registry
 from feedsieve.session import run_concurrently
 from feedsieve.sources.endpoints import Sink, Source
+from feedsieve.sources.json_lines import malformed_text_column
 from feedsieve.storage import Location
 
 log = logging.getLogger(__name__)
@@ -33,24 +35,35 @@ class Write(NamedTuple):
 
 
 class DataflowReport(NamedTuple):
-    """What one run of a dataflow did."""
+    """What one run of a dataflow did.
+
+    ``malformed_text`` names, for each source that had malformed lines, the column with their text.
+    """
 
     dataflow: str
     source_columns: dict[str, int]
     steps: list[StepCounts]
     writes: list[Write]
+    malformed_text: dict[str, str]
 
 
 WriteListener = Callable[[Write], None]
 
 
 class DataflowError(RuntimeError):
-    """A dataflow failed. ``completed`` reports the earlier ones, whose output stays in place."""
+    """A dataflow failed. The ``completed`` ones before it and its ``finished`` writes stay."""
 
-    def __init__(self, dataflow: str, cause: Exception, completed: Sequence[DataflowReport]):
+    def __init__(
+        self,
+        dataflow: str,
+        cause: Exception,
+        completed: Sequence[DataflowReport],
+        finished: Sequence[Write] = (),
+    ):
         super().__init__(f"Dataflow '{dataflow}' failed: {cause}")
         self.dataflow = dataflow
         self.completed = list(completed)
+        self.finished = list(finished)
 
 
 class DataflowRun:
@@ -82,32 +95,45 @@ class DataflowRun:
 
         sources = {source.name: self._open(source, inputs or {}) for source in dataflow.sources}
         self._source_columns = {name: len(frame.columns) for name, frame in sources.items()}
+        texts = {name: malformed_text_column(frame) for name, frame in sources.items()}
+        self._malformed_text = {name: column for name, column in texts.items() if column}
         self._resolved = Frames(dataflow, sources, registry, Clock.stopped(time_zone))
         self.frames = self._resolved.named
 
     def write(self, on_write: WriteListener | None = None) -> DataflowReport:
         """Write every path of every sink, calling ``on_write`` after each."""
+        sinks = [sink for sink in self._dataflow.sinks if sink.paths]
+        are_separate = self._are_separate([path for sink in sinks for path in sink.paths])
 
-        def write_one(target: tuple[Sink, str]) -> Write:
-            done = self._write(*target)
+        def each(job: Callable, items: Sequence) -> list:
+            if self._dataflow.parallel_sinks and are_separate:
+                return run_concurrently(self._spark, job, items)
+            return list(map(job, items))
+
+        def write_path(sink: Sink, path: str, original: str | None = None) -> Write:
+            done = self._write(sink, path, original)
             if on_write:
                 on_write(done)
             return done
 
-        targets = [(sink, path) for sink in self._dataflow.sinks for path in sink.paths]
+        def write_sink(sink: Sink) -> list[Write]:
+            first = write_path(sink, sink.paths[0])
+            holds_only_these = are_separate and first.records and sink.save_mode != "append"
+            original = first.path if holds_only_these else None
+            return [first, *each(lambda path: write_path(sink, path, original), sink.paths[1:])]
+
         with ExitStack() as cached:
             for source, frame in self._resolved.shared.items():
                 # Spark refreshes a cache whose folder is written to, which would change the input.
                 if source not in self._changed_sources:
                     cached.callback(frame.persist(StorageLevel.DISK_ONLY).unpersist)
-            if self._dataflow.parallel_sinks and self._are_separate([p for _, p in targets]):
-                writes = run_concurrently(self._spark, write_one, targets)
-            else:
-                writes = [write_one(target) for target in targets]
+            writes = [write for own in each(write_sink, sinks) for write in own]
             steps = self._resolved.step_counts()
         for step in steps:
             log.info("Step '%s' accepted %d and rejected %d records", *step)
-        return DataflowReport(self._dataflow.name, self._source_columns, steps, writes)
+        return DataflowReport(
+            self._dataflow.name, self._source_columns, steps, writes, self._malformed_text
+        )
 
     def _open(self, source: Source, inputs: Mapping[str, DataFrame]) -> DataFrame:
         if source.name in inputs:
@@ -116,8 +142,12 @@ class DataflowRun:
         log.info("Source '%s' at %s has %d columns", source.name, source.path, len(frame.columns))
         return frame
 
-    def _write(self, sink: Sink, path: str) -> Write:
-        records = self._formats[sink.format].write(self.frames[sink.input], sink, path)
+    def _write(self, sink: Sink, path: str, original: str | None) -> Write:
+        storage, frame = self._formats[sink.format], self.frames[sink.input]
+        if original:
+            records = storage.write_copy(frame, sink, path, original)
+        else:
+            records = storage.write(frame, sink, path)
         if records is None:
             log.info("Sink '%s' left the existing output at %s alone", sink.name, path)
         else:
@@ -158,13 +188,21 @@ def run_dataflows(
     The first failure raises :class:`DataflowError` and skips the rest.
     """
     reports: list[DataflowReport] = []
+    finished: list[Write] = []
+
+    def note(write: Write) -> None:
+        finished.append(write)
+        if on_write:
+            on_write(write)
+
     for dataflow in dataflows:
         log.info("Dataflow '%s' starts", dataflow.name)
+        finished.clear()
         try:
             run = DataflowRun(spark, dataflow, registry=registry, time_zone=time_zone)
-            reports.append(run.write(on_write))
+            reports.append(run.write(note))
         except Exception as error:
-            raise DataflowError(dataflow.name, error, reports) from error
+            raise DataflowError(dataflow.name, error, reports, finished) from error
     return reports
 
 
@@ -205,5 +243,5 @@ def open_dataflow(
     time_zone: str | None = None,
 ) -> DataflowRun:
     """Check a single dataflow in the spec layout and resolve its frames, writing nothing yet."""
-    (checked,) = load_spec({"dataflows": [dataflow]}, registry=registry)
+    (checked,) = load_spec(compose.spec(dataflow), registry=registry)
     return DataflowRun(spark, checked, registry=registry, time_zone=time_zone)

@@ -126,7 +126,7 @@ def parse_spec(text: str, registry: Registry = BUILT_IN) -> list[Dataflow]:
         Dataflow(
             name=flow["name"],
             sources=tuple(map(_source, flow.get("sources") or ())),
-            steps=tuple(map(_step, flow.get("transformations") or ())),
+            steps=tuple(map(parse_step, flow.get("transformations") or ())),
             sinks=tuple(map(_sink, flow.get("sinks") or ())),
             parallel_sinks=bool(flow.get("parallelSinks")),
         )
@@ -170,7 +170,8 @@ def _source(entry: Mapping[str, Any]) -> Source:
     )
 
 
-def _step(entry: Mapping[str, Any]) -> ValidateFields | AddFields:
+def parse_step(entry: Mapping[str, Any]) -> ValidateFields | AddFields:
+    """One sound transformation in the layout of a spec."""
     name, params = entry["name"], entry["params"]
     if entry["type"] == "add_fields":
         return AddFields(name, params["input"], params.get("addFields") or [])

@@ -15,7 +15,7 @@ from feedsieve.operators.validation import (
 )
 from feedsieve.plans import compose
 from feedsieve.plans.runner import open_dataflow, run_spec
-from feedsieve.plans.spec import load_spec
+from feedsieve.plans.spec import parse_step
 from feedsieve.policies.flows import INGESTION_STAMP, read_routed, routing_flow, table_source
 from feedsieve.policies.landing import csv_cells
 from feedsieve.policies.standard import (
@@ -92,10 +92,8 @@ def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         compose.validate("default", "feed", STANDARD_VALIDATIONS),
         compose.validate("strict", "feed", STANDARD_VALIDATIONS, strict=True),
     ]
-    source = table_source(data_dir, "policy_csv_lines")
-    (flow,) = load_spec(compose.spec(compose.dataflow("both-modes", [source], steps)))
     cells = csv_cells(spark, data_dir)
-    default, strict = (step.validator().on(cells) for step in flow.steps)
+    default, strict = (parse_step(step).validator().on(cells) for step in steps)
     return cells.select(
         "line_id",
         default.outcome.alias("default_outcome"),

@@ -27,7 +27,7 @@ def json_source(landing_dir: str, name: str = "feed") -> compose.Part:
     Columns and types are inferred, so keys that senders add are kept, and so is the text of a
     malformed line, in ``_corrupt_record``. A policy field that no line has is null throughout.
     """
-    return compose.source(name, landing_dir, "JSON", strict=True, expectedFields=TYPED_SCHEMA)
+    return compose.source(name, landing_dir, "JSON", expectedFields=TYPED_SCHEMA)
 
 
 def typed_json_source(landing_dir: str) -> compose.Part:

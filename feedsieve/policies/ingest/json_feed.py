@@ -6,17 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsieve.functions.json_text import members
 from feedsieve.functions.parsing import to_number
 from feedsieve.functions.times import utc_instant
 from feedsieve.operators.summary import side_totals, small_frame
-from feedsieve.operators.validation import ERRORS_DDL, Split, rejoin
+from feedsieve.operators.validation import ERRORS, ERRORS_DDL, Split, rejoin
 from feedsieve.plans import compose
 from feedsieve.plans.retry import StopOnce, run_with_retries
 from feedsieve.plans.runner import run_spec
 from feedsieve.plans.spec import load_spec
 from feedsieve.policies.flows import json_source, routing_flow, save_spec, typed_json_source
 from feedsieve.policies.landing import land_json_feed, land_json_lines, read_lines
-from feedsieve.policies.standard import FIELD_TYPES, TEXT_SCHEMA
+from feedsieve.policies.standard import FIELD_TYPES, FIELDS, TEXT_SCHEMA
 from feedsieve.policies.tables import read_table, with_delivery
 from feedsieve.storage import scratch_folder
 from feedsieve.streaming.dataflow import run_on_new_files
@@ -66,6 +67,45 @@ def ingest_policies(spark: SparkSession, data_dir: str, output_dir: str | None =
     return both.select("outcome", *fields, "error_keys", "ingestion_dt")
 
 
+def ingest_by_plain_spec(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Run the main job on rows of ``line_text``, from a spec without any of the library's own keys.
+
+    Returns both folders, with the ``extra_keys`` that each record brought and the ``raw_line`` of
+    each malformed one. As for any plain spec, a checked field that no line has fails the run.
+    """
+    spark = lines.sparkSession
+    landing_dir = scratch_folder(spark, "landing")
+    output_dir = output_dir or scratch_folder(spark, "ingest")
+    land_json_lines(lines, landing_dir)
+    flow = routing_flow(
+        DATAFLOW,
+        compose.source("feed", landing_dir, "JSON", options={"mode": "PERMISSIVE"}),
+        output_dir,
+        stamp=True,
+        accepted_format="JSON",
+        discards_format="JSON",
+        parallel_sinks=False,
+    )
+    (report,) = run_spec(spark, save_spec(spark, {"dataflows": [flow]}))
+    text_key = report.malformed_text.get("feed")
+
+    def read(side: str, added: str) -> DataFrame:
+        record = F.col("record")
+        known = F.lit([*FIELDS, added, *report.malformed_text.values()])
+        extra = F.sort_array(F.array_except(F.map_keys(record), known))
+        written = spark.read.text(f"{output_dir}/{side}").select(members("value").alias("record"))
+        return written.select(
+            record["policy_number"].alias("policy_number"),
+            to_number(record["price"]).alias("price"),
+            members(record[ERRORS]).alias(ERRORS),
+            F.array_join(extra, ",").alias("extra_keys"),
+            record[F.lit(text_key).cast("string")].alias("raw_line"),
+        )
+
+    both = rejoin(read("accepted", "ingestion_dt"), read("discards", ERRORS))
+    return both.select("outcome", "policy_number", "price", "error_keys", "extra_keys", "raw_line")
+
+
 def ingest_policies_daily(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from feedsieve.operators.routing import write_routes
 from feedsieve.plans import compose
 from feedsieve.plans.runner import open_dataflow, run_spec
 from feedsieve.policies.flows import table_source, typed_json_source
-from feedsieve.policies.landing import CSV_DIALECT, CSV_NULL, land_csv_feed, land_json_feed
+from feedsieve.policies.landing import TYPED_CSV_OPTIONS, land_csv_feed, land_json_feed
 from feedsieve.policies.standard import TYPED_SCHEMA
 from feedsieve.policies.tables import SCHEMAS
 from feedsieve.sources.json_lines import CLEAN
@@ -45,7 +45,7 @@ def read_csv_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed",
         land_csv_feed(spark, data_dir),
         "CSV",
-        options={**CSV_DIALECT, "nullValue": CSV_NULL, "emptyValue": CSV_NULL},
+        options=TYPED_CSV_OPTIONS,
         schema=TYPED_SCHEMA,
         strict=True,
     )

@@ -14,6 +14,8 @@ CSV_DIALECT = {"sep": ";", "escape": '"'}
 CSV_HEADER = CSV_DIALECT["sep"].join(FIELDS)
 #: What some senders write in place of an empty cell.
 CSV_NULL = "NULL"
+#: Reader options under which both that word and an empty cell are null, quoted or not.
+TYPED_CSV_OPTIONS = {**CSV_DIALECT, "nullValue": CSV_NULL, "emptyValue": CSV_NULL}
 
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1

@@ -2,14 +2,16 @@
 
 import operator
 import uuid
+from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from feedsieve.functions.parsing import is_integer, is_number, quoted
+from feedsieve.functions.parsing import has_text, is_integer, is_number, quoted
 from feedsieve.sources.json_lines import CORRUPT_RECORD
 
 #: Writer options that stop Spark from trimming values.
@@ -17,6 +19,14 @@ KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace"
 #: Writer options for files that :func:`read_lossless_csv` reads back unchanged.
 LOSSLESS_WRITING = {**KEEP_WHITE_SPACE, "escape": '"', "lineSep": "\n"}
 
+_FLAG_MISFITS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_RECORD,
+    "columnPruning": "false",
+}
+
+Reader = DataFrameReader | DataStreamReader
+
 
 def read_lossless_csv(spark: SparkSession, path: str, schema: str, separator: str) -> DataFrame:
     """Read files written with ``LOSSLESS_WRITING``: a bare empty cell is null, ``""`` is empty."""
@@ -26,8 +36,38 @@ def read_lossless_csv(spark: SparkSession, path: str, schema: str, separator: st
     return reader.csv(path, schema, sep=separator, nullValue=unused_marker)
 
 
+def read_csv_lines(
+    reader: Reader, path: str, schema: T.StructType | str | None, options: Mapping[str, Any]
+) -> DataFrame:
+    """Read CSV files with a configured ``reader``, skipping no line but those of only spaces.
+
+    Spark also skips lines of tabs and other control characters, which in a tab-separated file are
+    whole records. A second scan, which parses nothing else, picks those up.
+    """
+    records = reader.load(path, schema=schema)
+    settings = {name.lower(): str(value) for name, value in options.items()}
+    charset = settings.get("encoding", settings.get("charset", "")).upper()
+    if settings.get("multiline", "").lower() == "true" or charset.startswith(("UTF-16", "UTF-32")):
+        return records
+    spark, line = records.sparkSession, F.col("value")
+    lines = (spark.readStream if records.isStreaming else spark.read).options(**options).text(path)
+    is_skipped = (F.ascii(line) <= 0x20) & line.rlike(r"^[\x00-\x20]+\z") & has_text(line)
+    in_path = lines.columns[1:]
+    in_file = T.StructType([field for field in records.schema if field.name not in in_path])
+    flag, mode = settings.get("columnnameofcorruptrecord", CORRUPT_RECORD), settings.get("mode", "")
+    drops_misfits = mode.upper() == "DROPMALFORMED"
+    flagged = in_file if flag in in_file.names else T.StructType([*in_file]).add(flag, "string")
+    settings |= {"mode": "PERMISSIVE"} if drops_misfits else {}
+    parsed = F.from_csv(line, flagged.toDDL(), settings)
+    skipped = lines.where(is_skipped).withColumn("value", parsed)
+    if drops_misfits:
+        skipped = skipped.where(line[flag].isNull())
+    cells = (line[name].alias(name) for name in in_file.names)
+    return records.unionByName(skipped.select(*cells, *map(quoted, in_path)))
+
+
 def read_strict_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str
+    reader: Reader, path: str, schema: str, options: Mapping[str, Any]
 ) -> DataFrame:
     """Read only the lines that have one cell per declared column, each of the declared type.
 
@@ -35,19 +75,45 @@ def read_strict_csv(
     read as text and converted here. Column pruning is off, as it would hide surplus and missing
     cells from a query that needs only some columns.
     """
+    declared, options = T.StructType.fromDDL(schema), {**options, **_FLAG_MISFITS}
+    cells = read_csv_lines(reader.options(**_FLAG_MISFITS), path, _as_text(declared), options)
+    values, fits = _typed(lambda name: F.col(quoted(name)), declared)
+    return cells.where(fits).select(*(value.alias(name) for name, value in values.items()))
+
+
+def parse_csv_lines(
+    lines: DataFrame, text_column: str, schema: str, options: Mapping[str, str]
+) -> DataFrame:
+    """Replace a column of CSV text by the declared fields, and skip blank lines.
+
+    A line that :func:`read_strict_csv` would drop keeps its row, with all fields null.
+    """
     declared = T.StructType.fromDDL(schema)
-    as_text = T.StructType(
-        [T.StructField(name, T.StringType()) for name in (*declared.names, CORRUPT_RECORD)]
-    )
-    cells = (
-        reader.schema(as_text)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD, columnPruning=False)
-        .load(path)
+    cells = F.from_csv(text_column, _as_text(declared).toDDL(), {**options, **_FLAG_MISFITS})
+    values, fits = _typed(F.col("_cells").getField, declared)
+    return (
+        lines.where(has_text(text_column))
+        .withColumn("_cells", cells)
+        .withColumn("_fits", fits)
+        .select(
+            *(quoted(name) for name in lines.columns if name != text_column),
+            *(F.when(F.col("_fits"), value).alias(name) for name, value in values.items()),
+        )
     )
-    values = {field.name: _convert(F.col(quoted(field.name)), field.dataType) for field in declared}
-    converts = (F.isnull(quoted(name)) | value.isNotNull() for name, value in values.items())
-    well_formed = reduce(operator.and_, converts, F.isnull(CORRUPT_RECORD))
-    return cells.where(well_formed).select(*(value.alias(name) for name, value in values.items()))
+
+
+def _as_text(declared: T.StructType) -> T.StructType:
+    names = (*declared.names, CORRUPT_RECORD)
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def _typed(
+    cell: Callable[[str], Column], declared: T.StructType
+) -> tuple[dict[str, Column], Column]:
+    """Each field's value, and whether the line has just the declared cells with such values."""
+    values = {field.name: _convert(cell(field.name), field.dataType) for field in declared}
+    converts = (cell(name).isNull() | value.isNotNull() for name, value in values.items())
+    return values, reduce(operator.and_, converts, cell(CORRUPT_RECORD).isNull())
 
 
 def _convert(cell: Column, data_type: T.DataType) -> Column:

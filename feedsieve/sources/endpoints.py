@@ -14,7 +14,7 @@ class Source:
         schema: the columns as DDL text. Declaring them saves the pass that infers them.
         expected_fields: DDL text of columns that are added as nulls if the files lack them, so
             that an empty or incomplete delivery is validated instead of failing the dataflow.
-        strict: hold JSON and CSV text to the exact grammar of its declared types; see the formats.
+        strict: tell which JSON lines do not fit the schema, and drop the CSV lines that do not.
         cache: whether several writes share one read of this source, through the executors' disks.
             By default they do for text formats, which cost more to parse again than to cache.
     """

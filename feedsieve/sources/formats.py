@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from types import MappingProxyType
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from feedsieve.operators.validation import ERRORS, error_keys
-from feedsieve.sources.csv_lines import read_strict_csv
+from feedsieve.sources.csv_lines import Reader, read_csv_lines, read_strict_csv
 from feedsieve.sources.endpoints import Sink, Source
-from feedsieve.sources.json_lines import infer_json_lines, parse_json_lines
+from feedsieve.sources.json_lines import decoded, exact_session, parse_json_lines, read_json_lines
 from feedsieve.sources.versioned import VersionedTable
-from feedsieve.storage import Location, measure_while_writing
-
-Reader = DataFrameReader | DataStreamReader
+from feedsieve.storage import Location, measure_while_writing, writing_subfolders
 
 
 class FormatUnavailableError(RuntimeError):
@@ -33,6 +31,8 @@ class Format:
     transactional = False
     #: Whether caching a source for several writes is cheaper than reading it for each.
     worth_caching = False
+    #: Whether names that differ only in case are different columns.
+    exact_names = False
     #: Options that win over those of a spec.
     fixed_options: Mapping[str, str] = MappingProxyType({})
 
@@ -60,11 +60,12 @@ class Format:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             frame = spark.range(0).select()
-        found = {name.lower() for name in frame.columns}
+        spelling = str if self.exact_names else str.lower
+        found = set(map(spelling, frame.columns))
         missing = {
             field.name: F.lit(None).cast(field.dataType)
             for field in T.StructType.fromDDL(source.expected_fields)
-            if field.name.lower() not in found
+            if spelling(field.name) not in found
         }
         return frame.withColumns(missing)
 
@@ -74,12 +75,21 @@ class Format:
 
     def write(self, frame: DataFrame, sink: Sink, path: str) -> int | None:
         """Write to one path of a sink. Returns the rows written, or None if the mode skipped it."""
-        may_change = sink.save_mode in ("overwrite", "append")
-        if not may_change and self._exists(frame.sparkSession, path):
-            if sink.save_mode == "ignore":
-                return None
-            raise FileExistsError(f"Sink '{sink.name}' may not replace the output at {path}")
-        return self._write(frame, sink, path)
+        return self._write(frame, sink, path) if self._may_write(frame, sink, path) else None
+
+    def write_copy(self, frame: DataFrame, sink: Sink, path: str, original: str) -> int | None:
+        """As :meth:`write`, where the sink's path ``original`` already holds just these records.
+
+        A format whose files are cheaper to copy than the records are to compute takes them there.
+        """
+        return self.write(frame, sink, path)
+
+    def _may_write(self, frame: DataFrame, sink: Sink, path: str) -> bool:
+        if sink.save_mode in ("overwrite", "append") or not self._exists(frame.sparkSession, path):
+            return True
+        if sink.save_mode == "ignore":
+            return False
+        raise FileExistsError(f"Sink '{sink.name}' may not replace the output at {path}")
 
     def _write(self, frame: DataFrame, sink: Sink, path: str) -> int:
         if sink.num_files:
@@ -104,43 +114,64 @@ class Format:
 
     def _save(self, frame: DataFrame, sink: Sink, path: str) -> None:
         writer = frame.write.options(**sink.options).options(**self.fixed_options)
-        writer.save(path, self.provider, sink.save_mode, list(sink.partition_by) or None)
+        with writing_subfolders(frame.sparkSession, sink.partition_by):
+            writer.save(path, self.provider, sink.save_mode, list(sink.partition_by) or None)
 
 
 class JsonFormat(Format):
-    """JSON Lines. A strict source yields exactly one row per non-blank line.
+    """JSON Lines, read as exactly one row per non-blank line and with keys matched exactly.
 
-    With a declared schema it also tells each line's state; see ``parse_json_lines``.
+    A strict source with a declared schema also tells each line's state; see ``parse_json_lines``.
+    With the option ``multiLine``, files are whole documents and are left to Spark's own reader.
     """
 
     worth_caching = True
+    exact_names = True
+
+    def write_copy(self, frame: DataFrame, sink: Sink, path: str, original: str) -> int | None:
+        if not _has_plain_lines(sink):
+            return super().write_copy(frame, sink, path, original)
+        lines = frame.sparkSession.read.text(original)
+        return self._write_lines(lines, sink, path) if self._may_write(frame, sink, path) else None
 
     def _load(self, spark: SparkSession, source: Source) -> DataFrame:
-        if source.strict and not source.schema:
-            return infer_json_lines(spark, source.path, source.options)
-        return super()._load(spark, source)
+        return super()._load(exact_session(spark), source)
 
     def _parse(self, reader: Reader, source: Source) -> DataFrame:
-        if not source.strict:
+        if str(_lowered(source.options).get("multiline")).lower() == "true":
             return super()._parse(reader, source)
-        lines = reader.format("text").load(source.path).withColumnRenamed("value", "_line")
-        return parse_json_lines(lines, "_line", source.schema, source.options)
+        lines = decoded(reader.format("text").load(source.path), source.options)
+        if source.strict and source.schema:
+            return parse_json_lines(lines, "value", source.schema, source.options)
+        return read_json_lines(lines, source.schema, source.options)
 
     def _write(self, frame: DataFrame, sink: Sink, path: str) -> int:
-        is_recoded = {"encoding", "charset"} & {option.lower() for option in sink.options}
-        if not sink.num_files or sink.partition_by or is_recoded:
+        if not (sink.num_files and _has_plain_lines(sink)):
             return super()._write(frame, sink, path)
         # All tasks turn their records into JSON, so that the few writing ones only copy lines.
         options = {name: str(value) for name, value in sink.options.items()}
-        folder = Location(frame.sparkSession, path)
+        return self._write_lines(frame.select(F.to_json(F.struct("*"), options)), sink, path)
+
+    def _write_lines(self, lines: DataFrame, sink: Sink, path: str) -> int:
+        folder = Location(lines.sparkSession, path)
         earlier = set(folder.children())
-        rows = Format("text")._write(frame.select(F.to_json(F.struct("*"), options)), sink, path)
+        rows = Format("text")._write(lines, sink, path)
         for name in set(folder.children()) - earlier:
             if name.startswith("part-") and ".txt" in name:
                 folder.child(name).move_to(folder.child(name.replace(".txt", ".json")))
         return rows
 
 
+def _lowered(options: Mapping[str, Any]) -> dict[str, Any]:
+    return {name.lower(): value for name, value in options.items()}
+
+
+def _has_plain_lines(sink: Sink) -> bool:
+    """Whether a JSON sink writes one folder of UTF-8 files with a record on each line."""
+    special = {"encoding", "charset", "linesep", "pretty"}
+    return not sink.partition_by and special.isdisjoint(_lowered(sink.options))
+
+
 class CsvFormat(Format):
     """CSV, always with a header. A strict source drops lines that do not fit its schema.
 
@@ -151,9 +182,8 @@ class CsvFormat(Format):
     fixed_options = MappingProxyType({"header": "true"})
 
     def _parse(self, reader: Reader, source: Source) -> DataFrame:
-        if not source.strict:
-            return super()._parse(reader, source)
-        return read_strict_csv(reader, source.path, source.schema)
+        read = read_strict_csv if source.strict else read_csv_lines
+        return read(reader, source.path, source.schema, source.options)
 
     def _save(self, frame: DataFrame, sink: Sink, path: str) -> None:
         if ERRORS in frame.columns and isinstance(frame.schema[ERRORS].dataType, T.MapType):

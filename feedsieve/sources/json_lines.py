@@ -1,24 +1,55 @@
-"""Read JSON Lines so that every line is accounted for, with a declared or an inferred schema."""
+"""Read JSON Lines so that every line that is not blank becomes exactly one row.
 
-from collections.abc import Mapping, Sequence
+Spark's own reader makes any number of rows of an array, drops whatever follows an object, matches
+keys in any case and rewrites numbers that it takes for text. Here lines are read as text and each
+is judged on its own. That takes one pass, and one more before it if the columns are inferred.
+"""
+
+import uuid
+from collections.abc import Mapping
+from itertools import groupby
 from typing import Any
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsieve.functions.json_text import STANDARD_JSON, members, stands_alone
+from feedsieve.functions.json_text import STANDARD_JSON, as_written, filled_in, stands_alone
 from feedsieve.functions.parsing import has_text, quoted
-from feedsieve.session import run_concurrently, sibling_session
-from feedsieve.storage import scratch_folder
+from feedsieve.session import sibling_session
 
 CORRUPT_RECORD = "_corrupt_record"
 CLEAN, MISTYPED, MALFORMED = "clean", "mistyped", "malformed"
 
+_HOLDS_MALFORMED_TEXT = "feedsieve.malformedText"
+# A key that no data has, for the fields that are added while a line is parsed.
+_OWN_KEY = f"_{uuid.uuid4().hex}"
+_CHARSET_KEYS = ("encoding", "charset")
+_EXACT_READING = {
+    "spark.sql.caseSensitive": "true",
+    # Decode text as Spark's file readers do: in any charset, and without failing on a bad byte.
+    "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
+}
+
+Options = Mapping[str, Any]
+
+
+def exact_session(spark: SparkSession) -> SparkSession:
+    """A session in whose frames ``price`` and ``Price`` are different columns, as they are keys."""
+    return sibling_session(spark, _EXACT_READING)
+
+
+def decoded(lines: DataFrame, options: Options) -> DataFrame:
+    """The lines of a text source, which Spark takes for UTF-8, by the charset in the options."""
+    charset = next((value for key, value in options.items() if key.lower() in _CHARSET_KEYS), None)
+    if charset is None:
+        return lines
+    return lines.withColumn("value", F.decode(F.col("value").cast("binary"), charset))
+
 
 def parse_json_lines(
-    lines: DataFrame, text_column: str, schema: str, options: Mapping[str, Any] | None = None
+    lines: DataFrame, text_column: str, schema: str, options: Options | None = None
 ) -> DataFrame:
     """Replace a column of JSON text by the declared fields, ``line_state`` and ``raw_line``.
 
@@ -28,101 +59,134 @@ def parse_json_lines(
     * ``mistyped``: one object with a value of another type. That field is null; the rest stay.
     * ``malformed``: anything else. All fields are null.
 
+    A text field takes any other value as its JSON text, with numbers spelt as they were written.
     ``raw_line`` keeps the text of lines that are not clean. Works on batch frames and streams.
+
+    Args:
+        options: those of Spark's JSON reader. Its ``mode`` can drop, or fail on, unclean lines.
     """
-    declared = T.StructType.fromDDL(schema)
-    flagged = T.StructType([*declared, T.StructField(CORRUPT_RECORD, T.StringType())])
-    settings = {**(options or {}), **STANDARD_JSON, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    text, parsed, state = F.col(text_column), F.col("_parsed"), F.col("line_state")
-    judged = (
-        F.when(~stands_alone(text), MALFORMED)
-        .when(parsed[CORRUPT_RECORD].isNull(), CLEAN)
-        .when(members(text).isNotNull(), MISTYPED)
-        .otherwise(MALFORMED)
-    )
-    is_object = state != MALFORMED
-    return (
-        lines.where(has_text(text))
-        .withColumn("_parsed", F.from_json(text, flagged, settings))
-        .withColumn("line_state", judged)
-        .select(
-            *(quoted(name) for name in lines.columns if name != text_column),
-            *(F.when(is_object, parsed[name]).alias(name) for name in declared.names),
-            state,
-            F.when(state != CLEAN, text).alias("raw_line"),
-        )
-    )
+    judged = _Judged(lines, text_column, T.StructType.fromDDL(schema), _settings(options))
+    return judged.select(judged.state.alias("line_state"), judged.raw_line.alias("raw_line"))
 
 
-def infer_json_lines(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame:
-    """Read a folder with inferred columns, as exactly one row per non-blank line.
+def read_json_lines(lines: DataFrame, schema: str | None, options: Options) -> DataFrame:
+    """The records in the lines of a text source, in the layout of Spark's own JSON reader.
 
-    A line that is not one JSON object has only its text, in ``_corrupt_record``. Spark's reader
-    does that for most, but it makes any number of rows of an array and drops whatever follows an
-    object, such as a second record. It also refuses the whole folder if one line repeats a key;
-    here the last value counts. Only a folder that has such lines is sorted out by a copy.
+    Without a schema, there is a column for every key, in order of name. It is text if the key's
+    values are of mixed kinds, and an empty string counts as text. A malformed line has only its
+    text, in ``_corrupt_record``; should the data use that key itself, underscores are appended
+    until the name is free. With a schema, that text is kept only if the column is declared.
     """
-    lines, text = spark.read.options(**options).text(path), F.col("value")
-    # Nearly every line stands alone, which can be seen without parsing it.
-    misread = lines.where(~stands_alone(text) & has_text(text)).where(
-        members(text).isNotNull() | F.json_array_length(text).isNotNull() | ~text.rlike(r"\S")
-    )
-    frame, misread_lines = run_concurrently(
-        spark, lambda job: job(), (lambda: _infer(spark, path, options), misread.count)
-    )
-    # Nor does Spark read a folder in which no line has a key.
-    if frame is None or misread_lines or frame.columns == [CORRUPT_RECORD]:
-        return _read_through_copy(lines)
-    if CORRUPT_RECORD not in frame.columns:
-        return frame
-    return _without_salvaged_values(frame, lines.drop("value").columns)
-
-
-def _without_salvaged_values(frame: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
-    """Spark keeps the first values of some malformed lines, which could then pass every check."""
-    text, kept = F.col(CORRUPT_RECORD), {CORRUPT_RECORD, *partition_columns}
-    columns = (
-        quoted(name) if name in kept else F.when(F.col("_parses"), F.col(quoted(name))).alias(name)
-        for name in frame.columns
-    )
-    return frame.withColumn("_parses", text.isNull() | members(text).isNotNull()).select(*columns)
-
-
-def _read_through_copy(lines: DataFrame) -> DataFrame:
+    settings = _settings(options)
+    name = settings.get("columnnameofcorruptrecord", CORRUPT_RECORD)
+    if schema:
+        # Spark's writer spells NaN as a string, which a declared number should take back.
+        settings = _settings({"allowNonNumericNumbers": True, **options})
+        columns = T.StructType.fromDDL(schema)
+    else:
+        columns = _infer(lines, settings)
+        while name in columns.names:
+            name += "_"
+        if _OWN_KEY in columns.names:
+            columns = T.StructType([T.StructField(name, T.StringType()), *columns])
+    keys = T.StructType([field for field in columns if field.name not in (name, _OWN_KEY)])
+    judged = _Judged(lines, "value", keys, settings)
+    if name not in columns.names:
+        return judged.select()
+    records = judged.select(judged.raw_line.alias(name, metadata={_HOLDS_MALFORMED_TEXT: True}))
+    own = columns.names if schema else sorted([name, *keys.names])
+    return records.select(*map(quoted, dict.fromkeys([*own, *records.columns])))
+
+
+def malformed_text_column(frame: DataFrame) -> str | None:
+    """The column in which a source keeps the text of its malformed lines, if it has any."""
+    return next((f.name for f in frame.schema if _HOLDS_MALFORMED_TEXT in f.metadata), None)
+
+
+class _Judged:
+    """Lines that are parsed once, with each one's ``state`` and its ``raw_line`` if not clean."""
+
+    def __init__(self, lines: DataFrame, column: str, keys: T.StructType, settings: dict[str, str]):
+        self._others = [name for name in lines.columns if name != column]
+        self._keys = keys
+        self._parsing = {**settings, "mode": "PERMISSIVE", "columnnameofcorruptrecord": _OWN_KEY}
+        self._line = line = F.col(_OWN_KEY)
+        self.state = line["state"]
+        self.raw_line = F.when(self.state != CLEAN, line["text"])
+
+        text, parsed = F.col(quoted(column)), F.col(_OWN_KEY)
+        flagged = T.StructType([*keys, T.StructField(_OWN_KEY, T.StringType())])
+        state = (
+            F.when(~stands_alone(text), MALFORMED)
+            .when(parsed[_OWN_KEY].isNull(), CLEAN)
+            .when(F.from_json(text, "map<string, string>", self._parsing).isNotNull(), MISTYPED)
+            .otherwise(MALFORMED)
+        )
+        verdict = F.struct(text.alias("text"), parsed.alias("parsed"), state.alias("state"))
+        self._frame = (
+            lines.where(has_text(text))
+            .withColumn(_OWN_KEY, F.from_json(text, flagged, self._parsing))
+            # Exploding a one-item array keeps later filters from parsing once for every field.
+            .withColumn(_OWN_KEY, F.explode(F.array(verdict)))
+            .where(self._admitted(settings.get("mode", "").upper()))
+        )
+
+    def select(self, *more: Column) -> DataFrame:
+        """The keys, then the lines' other columns, which may stand in for a key, then ``more``."""
+        others = [quoted(name) for name in self._others if name not in self._keys.names]
+        keys = (self._value(field).alias(field.name) for field in self._keys)
+        return self._frame.select(*keys, *others, *more)
+
+    def _admitted(self, mode: str) -> Column:
+        if mode == "FAILFAST":
+            problem = F.concat(F.lit("Malformed JSON line: "), self._line["text"])
+            return F.assert_true(self.state == CLEAN, problem).isNull()
+        return self.state == CLEAN if mode == "DROPMALFORMED" else F.lit(True)
+
+    def _value(self, field: T.StructField) -> Column:
+        if field.name in self._others:
+            return F.col(quoted(field.name)).try_cast(field.dataType)
+        value = self._line["parsed"][field.name]
+        if isinstance(field.dataType, T.StringType):
+            value = as_written(value, self._line["text"], field.name, self._parsing)
+        return F.when(self.state != MALFORMED, value)
+
+
+def _settings(options: Options | None) -> dict[str, str]:
+    """Standard JSON unless the options allow more, with names in lower case as Spark takes them."""
+    given = [*STANDARD_JSON.items(), *(options or {}).items()]
+    return {name.lower(): str(value) for name, value in given if name.lower() not in _CHARSET_KEYS}
+
+
+def _infer(lines: DataFrame, settings: dict[str, str]) -> T.StructType:
+    """The keys and their types, and ``_OWN_KEY`` if any line is malformed."""
     spark, text = lines.sparkSession, F.col("value")
-    folder = scratch_folder(spark, "json-lines")
-
-    def add(name: str, some_lines: DataFrame) -> None:
-        writer = some_lines.write.mode("append").partitionBy(*some_lines.drop("value").columns)
-        writer.text(f"{folder}/{name}")
-
-    is_object = stands_alone(text) & members(text).isNotNull()
-    repeats_key = F.try_parse_json(text).isNull()
-    add("malformed", lines.where(has_text(text) & ~is_object))
-    add("objects", lines.where(is_object & ~repeats_key))
-    add("repeating", lines.where(is_object & repeats_key))
-    lenient = sibling_session(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    rewritten = F.coalesce(F.to_json(F.try_parse_json(text)), text)
-    add("objects", lenient.read.text(f"{folder}/repeating").withColumn("value", rewritten))
-
-    objects = _infer(spark, f"{folder}/objects", {})
-    rest = objects.sparkSession.read.text(f"{folder}/malformed")
-    if rest.isEmpty():
-        return objects
-    return objects.unionByName(rest.withColumnRenamed("value", CORRUPT_RECORD), True)
-
-
-def _infer(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame | None:
-    """The folder as Spark's own reader sees it; None if a line repeats a key."""
-    options = {**options, **STANDARD_JSON, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-
-    def read(session: SparkSession) -> DataFrame | None:
-        try:
-            return session.read.options(**options).json(path)
-        except AnalysisException as error:
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
-            return None
-
-    # Only a case-sensitive session can keep apart keys that differ in nothing else.
-    return read(spark) or read(sibling_session(spark, {"spark.sql.caseSensitive": "true"}))
+    one_value = F.when(stands_alone(text), filled_in(text, _OWN_KEY)).otherwise("{")
+    strings = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
+    dataset = getattr(lines.where(has_text(text)).select(one_value)._jdf, "as")(strings)
+    reader = spark.read.options(**settings)
+    reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_OWN_KEY)
+    found = DataFrame(reader._jreader.json(dataset), spark).schema
+    return _tidy_fields(found, settings.get("prefersdecimal", "").lower() == "true")
+
+
+def _tidy_fields(struct: T.StructType, keep_decimals: bool) -> T.StructType:
+    """One field per key, where Spark infers one for each time that an object repeats it."""
+    fields = []
+    for name, same in groupby(sorted(struct, key=lambda f: f.name), lambda f: f.name):
+        first, *others = {_tidy_type(field.dataType, keep_decimals) for field in same}
+        are_numbers = all(isinstance(kind, T.NumericType) for kind in (first, *others))
+        common = T.DoubleType() if are_numbers else T.StringType()
+        fields.append(T.StructField(name, common if others else first))
+    return T.StructType(fields)
+
+
+def _tidy_type(kind: T.DataType, keep_decimals: bool) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_tidy_type(kind.elementType, keep_decimals))
+    if isinstance(kind, T.StructType):
+        keys = T.StructType([field for field in kind if field.name != _OWN_KEY])
+        # No format can store a struct without fields, but all can store an empty map.
+        empty = T.MapType(T.StringType(), T.StringType())
+        return _tidy_fields(keys, keep_decimals) if keys.names else empty
+    return T.DoubleType() if isinstance(kind, T.DecimalType) and not keep_decimals else kind

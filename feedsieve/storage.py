@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from fnmatch import fnmatchcase
 from typing import Any, NamedTuple
 
@@ -125,15 +125,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+class OwnFolder:
+    """A new :func:`scratch_folder`. Only inside such a folder does the library remove anything."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = scratch_folder(spark, purpose)
+
+    def at(self, inner: str) -> Location:
+        """A path below the folder."""
+        if ".." in inner.split("/"):
+            raise ValueError(f"'{inner}' does not lie inside {self.path}")
+        return Location(self._spark, f"{self.path}/{inner}")
+
+    def remove(self, inner: str = "") -> None:
+        """Delete a path below the folder if it is there, or the whole folder."""
+        own = self.at(inner)
+        own._fs.delete(own._path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new :func:`scratch_folder` that already goes away at the end of a ``with`` block."""
-    path = scratch_folder(spark, purpose)
+    folder = OwnFolder(spark, purpose)
     try:
-        yield path
+        yield folder.path
     finally:
-        own = Location(spark, path)
-        own._fs.delete(own._path, True)
+        folder.remove()
 
 
 def measure_while_writing(
@@ -147,13 +165,24 @@ def measure_while_writing(
     return observation.get
 
 
-def write_parquet(frame: DataFrame, path: str, *partition_by: str, **options: str) -> int:
-    """Replace a whole Parquet folder, and return the number of rows written."""
+def writing_subfolders(spark: SparkSession, columns: Sequence[str]) -> AbstractContextManager:
+    """Surrounds every write that is split by columns.
+
+    Spark reads this setting both to plan a write and to run it, and fails if another thread's write
+    has changed it in between.
+    """
+    return default_settings(spark, _OPEN_WRITERS if columns else {})
+
+
+def write_parquet(
+    frame: DataFrame, path: str, *partition_by: str, mode: str = "overwrite", **options: str
+) -> int:
+    """Replace a whole Parquet folder or append to it, and return the number of rows written."""
 
     def write(rows: DataFrame) -> None:
         writer = rows.write.options(partitionOverwriteMode="static", **options)
-        with default_settings(rows.sparkSession, _OPEN_WRITERS if partition_by else {}):
-            writer.parquet(path, "overwrite", list(partition_by))
+        with writing_subfolders(rows.sparkSession, partition_by):
+            writer.parquet(path, mode, list(partition_by))
 
     return measure_while_writing(frame, write)["rows"]
 

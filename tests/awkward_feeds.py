@@ -149,7 +149,7 @@ def _csv_lines():
         *(line(**{f: cell}) for f in ("policy_number", "vehicle_make") for cell in texts),
         *(line(policy_start_date=text) for text in ("2024-05-01", "", "2026-01-01 00:00:00")),
         *(line(), line(), line() + ";surplus", line() + ";", "7;AB-123", ";" * 10, "", "  "),
-        ";".join(FIELDS),
+        *("\t", " \t\t", ";".join(FIELDS)),
     ]
 
 

@@ -82,6 +82,23 @@ def test_a_retry_does_not_repeat_the_dataflows_that_succeeded(tmp_path, monkeypa
     assert read_json_folder(tmp_path / "out") == [{"id": "early"}, {"id": "late"}]
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("parallel", [False, True])
+def test_a_retry_appends_each_record_once(tmp_path, monkeypatch, parallel):
+    write_lines(tmp_path / "in" / "file.json", [{"id": 1}])
+    # The second sink fails for as long as a file stands where it needs a folder.
+    (tmp_path / "blocked").touch()
+    pauses = iter([lambda: None, (tmp_path / "blocked").unlink])
+    monkeypatch.setattr("feedsieve.plans.retry.sleep", lambda _seconds: next(pauses)())
+    sinks = [compose.sink("feed", to, "JSON", saveMode="append") for to in ("out", "blocked/out")]
+    flow = compose.dataflow("a", [compose.source("feed", "in", "JSON")], [], sinks)
+    spec = tmp_path / "spec.json"
+    spec.write_text(json.dumps(compose.spec(flow | {"parallelSinks": parallel})))
+    assert cli.main(["--config", str(spec), "--root", str(tmp_path), "--retries", "2"]) == 0
+    for folder in ("out", "blocked"):
+        assert read_json_folder(tmp_path / folder) == [{"id": 1}]
+
+
 def test_checking_a_spec_knows_the_rules_of_a_registry(tmp_path):
     step = compose.validate("checked", "feed", validations_for({"number": ["digitsOnly"]}))
     spec = compose.spec(compose.dataflow("own", [compose.source("feed", "in", "JSON")], [step]))

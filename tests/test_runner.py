@@ -12,7 +12,7 @@ from feedsieve.plans import compose
 from feedsieve.plans.retry import StopOnce
 from feedsieve.registry import WITH_VERSIONED_PARQUET
 from feedsieve.sources.formats import Format
-from tests.support import read_json_folder, write_lines
+from tests.support import counting_rows_read, read_json_folder, write_lines
 
 # Made-up people.
 PEOPLE = [{"id": 1, "age": 30}, {"id": 2, "age": 12}, {"id": 3, "age": 130}, {"id": 4}]
@@ -86,11 +86,35 @@ def test_a_text_source_is_read_once_for_all_its_sinks(spark, run, cache, passes)
     noting = F.udf(lambda _: seen.add(1), "string")
     registry = BUILT_IN.with_field_functions(note=lambda _clock: noting("id"))
     steps = [compose.add_fields("feed", "feed", {"noted": "note"})]
-    sinks = [compose.sink("feed", ["one", "two"], "JSON")]
+    sinks = [compose.sink("feed", path, "JSON") for path in ("one", "two")]
     run(flow(steps, sinks, FEED | {"cache": cache}), registry=registry)
     assert seen.value == passes * len(PEOPLE)
 
 
+def test_further_paths_of_a_sink_copy_the_first_instead_of_reading_the_source(spark, run, tmp_path):
+    spark.range(1000).selectExpr("id", "id - 972 AS age").write.parquet(str(tmp_path / "typed"))
+    typed = compose.source("feed", "typed", "PARQUET")
+    with counting_rows_read(spark) as for_one:
+        run(flow(sinks=[compose.sink("adult_ok", "a", "JSON")], source=typed))
+    with counting_rows_read(spark) as for_three:
+        run(flow(sinks=[compose.sink("adult_ok", ["a", "b", "c"], "JSON")], source=typed))
+    assert for_three() == for_one() + 2 * 10
+    assert read_json_folder(tmp_path / "c") == read_json_folder(tmp_path / "a") != []
+
+
+def test_chained_steps_scan_a_cached_source_once_and_keep_their_columns(spark, run, tmp_path):
+    spark.range(1000).selectExpr("id", "id % 200 AS age").write.parquet(str(tmp_path / "typed"))
+    typed = compose.source("feed", "typed", "PARQUET", cache=True)
+    alive = compose.validate("alive", "adult_ok", checks({"age": ["maxAge100"]}))
+    sinks = [compose.sink(name, name, "PARQUET") for name in ("adult_ko", "alive_ko", "alive_ok")]
+    with counting_rows_read(spark) as rows_read:
+        (report,) = run(flow([ADULTS, alive], sinks, typed))
+    assert 1000 <= rows_read() < 1100
+    assert report.steps == [("adult", 910, 90), ("alive", 415, 495)]
+    columns = [spark.read.parquet(str(tmp_path / sink["name"])).columns for sink in sinks]
+    assert columns == [["id", "age", "validation_errors"]] * 2 + [["id", "age"]]
+
+
 def test_a_second_run_sees_new_files_and_replaces_the_output(run, ids, tmp_path):
     run(flow())
     write_lines(tmp_path / "in" / "c.json", [{"id": 5, "age": 50}])

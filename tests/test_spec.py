@@ -27,6 +27,10 @@ def text(*flows):
     return json.dumps({"dataflows": flows})
 
 
+def extended(*flows):
+    return json.dumps({"feedsieveExtensions": True, "dataflows": flows})
+
+
 def checking(*rules):
     return {"validations": [{"field": "age", "validations": [rule]} for rule in rules]}
 
@@ -42,7 +46,11 @@ CASES = [
     (text(flow()), "ok", None),
     (text(flow(name="", owner="anyone", source={"format": None, "options": None})), "ok", None),
     (text(flow(source={"format": "csv"}, sink={"saveMode": "errorIfExists"})), "ok", None),
-    (text(flow(params=defining(max=25) | checking("young"))), "ok", None),
+    (extended(flow(params=defining(max=25) | checking("young"))), "ok", None),
+    (text(flow(params=defining(max=25) | checking("young"))), "unknown_rule", "young"),
+    (text(flow(sink={"partitionBy": "month", "numFiles": 0}, parallelSinks=1)), "ok", None),
+    (text(flow(source={"schema": {"age": "int"}, "cache": "yes"})), "ok", None),
+    (text(flow(source={"format": "CSV", "strict": True}, params=defining())), "ok", None),
     (text({"name": "nothing to do"}), "ok", None),
     ('{"dataflows": [', "bad_json", "JSON"),
     ("[]", "bad_json", "JSON"),
@@ -51,10 +59,10 @@ CASES = [
     (text(), "no_dataflows", "dataflows"),
     ('{"dataflows": {}}', "bad_shape", "dataflows"),
     (text(flow(sink={"paths": "out"})), "bad_shape", "paths"),
-    (text(flow(sink={"numFiles": 0})), "bad_shape", "numFiles"),
+    (extended(flow(sink={"numFiles": 0})), "bad_shape", "numFiles"),
     (text(flow(params={"validations": ["notNull"]})), "bad_shape", "validations"),
     (text(flow(source={"path": None})), "missing_key", "'path'"),
-    (text(flow(source={"format": "CSV", "strict": True})), "missing_key", "'schema'"),
+    (extended(flow(source={"format": "CSV", "strict": True})), "missing_key", "'schema'"),
     (text(flow(source={"format": "JSON "})), "bad_format", "'JSON '"),
     (text(flow(step={"type": "Validate_Fields"})), "bad_type", "Validate_Fields"),
     (text(flow(sink={"format": "XLS"}), flow(name=None)), "bad_format,missing_key", "XLS"),
@@ -71,10 +79,10 @@ CASES = [
         "'now'",
     ),
     (text(flow(sink={"saveMode": "merge"})), "bad_save_mode", "merge"),
-    (text(flow(params=defining())), "bad_rule", "young"),
-    (text(flow(params=defining(min=0, pattern="x"))), "bad_rule", "young"),
-    (text(flow(params=defining(values=[[]]))), "bad_rule", "young"),
-    (text(flow(params=defining(name="notNull", min=0))), "bad_rule", "notNull"),
+    (extended(flow(params=defining())), "bad_rule", "young"),
+    (extended(flow(params=defining(min=0, pattern="x"))), "bad_rule", "young"),
+    (extended(flow(params=defining(values=[[]]))), "bad_rule", "young"),
+    (extended(flow(params=defining(name="notNull", min=0))), "bad_rule", "notNull"),
 ]
 
 
@@ -102,6 +110,13 @@ def test_defaults_are_filled_in(tmp_path):
     assert (sink.format, sink.save_mode, sink.options) == ("JSON", "overwrite", {})
 
 
+def test_extensions_take_effect_only_on_request():
+    spec = flow(source={"cache": True}, params={"strict": True}, sink={"numFiles": 1})
+    (asked,), (unasked,) = parse_spec(extended(spec)), parse_spec(text(spec))
+    assert (asked.sources[0].cache, asked.steps[0].strict, asked.sinks[0].num_files) == (1, 1, 1)
+    assert [unasked] == parse_spec(text(flow()))
+
+
 def test_a_dataflow_is_chosen_by_its_exact_name():
     spec = {"dataflows": [flow(), flow(name="Ages")]}
     assert [chosen.name for chosen in load_spec(spec, "Ages")] == ["Ages"]

@@ -5,13 +5,15 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from feedsieve import open_dataflow
+from feedsieve import Validator, open_dataflow, validations_for
 from feedsieve.functions.json_text import shape_of
 from feedsieve.operators.json_census import count_members
 from feedsieve.operators.summary import small_frame
+from feedsieve.operators.validation import ERRORS
 from feedsieve.plans import compose
-from tests.support import bag, rows_of, write_lines
+from tests.support import bag, counting_rows_read, plan_of, rows_of, write_lines
 
 NOT_ONE_OBJECT = ['{"a": 1', "[]", '[{"a": 1}, {"b": 2}]', '{"a": 1}{"b": 2}', "null", "{'a': 1}"]
 
@@ -32,24 +34,77 @@ def test_inferred_columns_are_sorted_and_mixed_values_become_text(read):
     assert set(bag(frame)) == {(None, "1", 1.5), (None, "one", None), ("busy", None, None)}
 
 
-def test_a_strict_source_has_one_row_per_line_with_text(read):
-    frame = read("JSON", [{"a": 1}, "  ", *NOT_ONE_OBJECT], strict=True)
-    assert sorted(frame.columns) == ["_corrupt_record", "a"]
-    expected = [(1, None), *((None, text) for text in NOT_ONE_OBJECT)]
-    assert bag(frame.select("a", "_corrupt_record")) == Counter(expected)
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"options": {"mode": "PERMISSIVE"}}, {"schema": "_corrupt_record string, a bigint"}],
+)
+def test_there_is_one_row_per_line_with_text(read, settings):
+    frame = read("JSON", [{"a": 1}, "  ", *NOT_ONE_OBJECT], **settings)
+    assert frame.columns == ["_corrupt_record", "a"]
+    assert bag(frame) == Counter([(None, 1), *((text, None) for text in NOT_ONE_OBJECT)])
 
 
-def test_a_strict_source_salvages_no_value_from_a_malformed_line(read):
+def test_no_value_is_salvaged_from_a_malformed_line(read):
     broken = '{"a": 2, "b": "\\q}"}'
-    frame = read("JSON", [{"a": 1, "b": "x"}, broken], strict=True)
+    frame = read("JSON", [{"a": 1, "b": "x"}, broken])
     assert set(bag(frame)) == {(None, 1, "x"), (broken, None, None)}
 
 
-def test_a_repeated_key_does_not_stop_a_strict_source(read):
-    frame = read("JSON", ['{"a": 1, "a": 2, "b": {"c": "x", "c": "y"}}', {"a": 3}], strict=True)
+def test_of_a_repeated_key_the_last_value_counts(read):
+    frame = read("JSON", ['{"a": 1, "a": 2, "b": {"c": "x", "c": "y"}}', {"a": 3}])
     assert rows_of(frame.orderBy("a")) == [{"a": 2, "b": {"c": "y"}}, {"a": 3, "b": None}]
 
 
+def test_empty_strings_and_objects_are_values_too(read):
+    frame = read("JSON", [{"age": "", "meta": {}, "note": '"" {}'}, {"age": 30}, {}])
+    assert set(bag(frame)) == {("", (), '"" {}'), ("30", None, None), (None, None, None)}
+
+
+def test_keys_are_matched_exactly(read):
+    priced = Validator(validations_for({"price": ["notNull"]}))
+    frame = read("JSON", [{"Price": 300}], expectedFields="price double")
+    assert rows_of(priced.rejected(frame).drop(ERRORS)) == [{"Price": 300, "price": None}]
+    with pytest.raises(AnalysisException, match="price"):
+        priced.accepted(read("JSON", [{"Price": 300}]))
+
+
+def test_the_data_may_use_the_name_of_the_column_for_malformed_text(read):
+    frame = read("JSON", [{"_corrupt_record": 1, "value": 2}, "busy"])
+    assert frame.columns == ["_corrupt_record", "_corrupt_record_", "value"]
+    assert set(bag(frame)) == {(1, None, 2), (None, "busy", None)}
+
+
+@pytest.mark.parametrize("settings", [{}, {"schema": "a string, b double", "strict": True}])
+def test_numbers_in_a_text_field_stay_as_written(read, settings):
+    numbers = ["12E3", "1.50", "1000000379.10", "-0", "0.0001", "1e999", "7.5", "[1.0,2.50]"]
+    frame = read("JSON", [{"a": "1.5"}, *(f'{{"b": 1.10, "a": {n}}}' for n in numbers)], **settings)
+    assert bag(frame.select("a", "b")) == Counter([("1.5", None), *((n, 1.1) for n in numbers)])
+
+
+def test_reader_options_hold_whatever_the_lines_are(read):
+    texts = [{"a": 1}, "{'a': 2}", "[]"]
+    options = {"mode": "DROPMALFORMED", "allowSingleQuotes": True, "primitivesAsString": True}
+    assert rows_of(read("JSON", texts, options=options).select("a")) == [{"a": "1"}, {"a": "2"}]
+    with pytest.raises(SparkRuntimeException, match="Malformed JSON line"):
+        read("JSON", texts, options={"mode": "FAILFAST"}).collect()
+
+
+def test_json_may_have_another_encoding_and_columns_in_its_path(spark, tmp_path):
+    (tmp_path / "day=7").mkdir()
+    (tmp_path / "day=7" / "file").write_bytes('{"a": "Žarnik"}\n'.encode("cp1250"))
+    source = compose.source("feed", str(tmp_path), "JSON", options={"encoding": "windows-1250"})
+    frame = open_dataflow(spark, compose.dataflow("reading", [source])).frames["feed"]
+    assert rows_of(frame) == [{"a": "Žarnik", "day": 7}]
+
+
+def test_inferred_json_takes_two_passes_and_parses_once_for_all_checks(spark, read):
+    with counting_rows_read(spark) as rows_read:
+        frame = read("JSON", [{"a": 1, "b": 2}, *NOT_ONE_OBJECT]).where("a > 0 AND b > 0")
+        assert len(frame.collect()) == 1
+    assert rows_read() == 2 * (1 + len(NOT_ONE_OBJECT))
+    assert plan_of(frame, "simple").count("from_json(StructField") == 1
+
+
 def test_a_declared_schema_tells_the_state_of_each_line(read):
     texts = ['{"a": 1, "b": [1], "A": "x"}', '{"a": "1", "b": "kept"}', *NOT_ONE_OBJECT]
     frame = read("JSON", texts, schema="a bigint, b string", strict=True)
@@ -60,7 +115,7 @@ def test_a_declared_schema_tells_the_state_of_each_line(read):
 
 @pytest.mark.parametrize("texts", [[], [{"other": 1}], ["busy"]])
 def test_expected_fields_exist_even_if_no_line_has_them(read, texts):
-    frame = read("JSON", texts, strict=True, expectedFields="age bigint")
+    frame = read("JSON", texts, expectedFields="age bigint")
     assert rows_of(frame.select("age")) == [{"age": None}] * len(texts)
 
 
@@ -69,6 +124,12 @@ def test_a_csv_header_counts_whatever_the_options_say(read):
     assert rows_of(frame) == [{"a": " 1 ", "b": None}]
 
 
+@pytest.mark.parametrize(("separator", "kept"), [(";", ("\t", None)), ("\t", (None, None))])
+def test_a_csv_line_of_tabs_is_a_record(read, separator, kept):
+    texts = [f"a{separator}b", "\t", "  ", "", f"1{separator}2"]
+    assert bag(read("CSV", texts, options={"sep": separator})) == Counter([kept, ("1", "2")])
+
+
 def test_strict_csv_drops_misfits_even_if_their_cells_are_not_selected(read):
     texts = ["a,b", "good,+1", "empty,", "short", "long,1,2", "unit,5d", "padded, 1"]
     frame = read("CSV", texts, schema="a string, b bigint", strict=True)
