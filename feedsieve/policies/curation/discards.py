@@ -16,7 +16,7 @@ from feedsieve.functions.rules import COVERAGE_TYPES, VARIANTS
 from feedsieve.functions.times import seconds_between
 from feedsieve.operators.lookup import lookup
 from feedsieve.operators.routing import write_routes, write_validated
-from feedsieve.operators.timeline import Nearest, Timeline
+from feedsieve.operators.timeline import MIN_SLICE_ROWS, Nearest, Timeline
 from feedsieve.operators.validation import ERRORS
 from feedsieve.policies.standard import FIELD_TYPES, FIELDS, STANDARD
 from feedsieve.policies.tables import policy_records, read_table
@@ -160,10 +160,13 @@ def apply_corrections(
     )
 
 
-def discard_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def discard_resolution(
+    spark: SparkSession, data_dir: str, slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
     """For each discard, the first valid record that came later for its policy, and the wait for it.
 
-    ``status`` is 'resolved', 'open', or 'untraceable' for a discard without a policy number.
+    ``status`` is 'resolved', 'open', or 'untraceable' for a discard without a policy number. A
+    policy above ``slice_rows`` records is scanned in slices.
     """
     records = policy_records(spark, data_dir)
     # Discards without a number share one policy, in which no record is ever accepted.
@@ -176,7 +179,8 @@ def discard_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     events = materialize(events, "outcomes")
     # At equal times accepted records sort first, so only strictly later ones follow a discard.
-    timeline = Timeline(events, "policy", ["received_at", "rejected", "record_id"])
+    order = ["received_at", "rejected", "record_id"]
+    timeline = Timeline(events, "policy", order, min_slice_rows=slice_rows)
     valid = F.when(~F.col("rejected"), F.struct("received_at", "record_id"))
     status = (
         F.when(F.col("policy") == "", "untraceable")

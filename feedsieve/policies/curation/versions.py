@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.functions.times import utc_instant
-from feedsieve.operators.timeline import Nearest, Timeline, Total
+from feedsieve.operators.timeline import MIN_SLICE_ROWS, Nearest, Timeline, Total
 from feedsieve.operators.validation import joined_where
 from feedsieve.policies.standard import FIELDS, RECENCY, STANDARD
 from feedsieve.policies.tables import (
     accepted_records,
+    loads_in_order,
     policy_records,
     read_table,
     table_path,
@@ -70,27 +71,26 @@ def upsert_current_policies(
     folder = output_dir or scratch_folder(spark, "current")
     table = KeyedTable(spark, folder, "policy_number", RECENCY, buckets=buckets)
 
-    id_range = records.agg(F.min("record_id"), F.max("record_id")).first()
-    first, last = (bound or 0 for bound in id_range)
-    starts = [first + (last - first + 1) * number // loads for number in range(loads + 1)]
-    for number in (*range(loads), 0):
-        load = records.where(F.col("record_id").between(starts[number], starts[number + 1] - 1))
+    in_order = loads_in_order(records, loads)
+    for load in (*in_order, in_order[0]):
         table.merge(STANDARD.accepted(load).select(*FIELDS, "record_id", "received_at"))
     return table.read()
 
 
-def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_history(
+    spark: SparkSession, data_dir: str, slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
     """Each policy's versions, with the period in which each was the latest word on its terms.
 
     ``record_id`` opened the version and ``records`` is how many it spans. ``valid_to`` is exclusive
-    and null for the current version.
+    and null for the current version. A policy above ``slice_rows`` records is scanned in slices.
     """
     terms = F.col("terms")
     accepted = accepted_records(spark, data_dir).select(
         "policy_number", *RECENCY, F.struct(*VERSIONED_TERMS).alias("terms")
     )
     accepted = materialize(accepted, "terms")
-    timeline = Timeline(accepted, "policy_number", RECENCY)
+    timeline = Timeline(accepted, "policy_number", RECENCY, min_slice_rows=slice_rows)
     openers = timeline.scan(
         accepted.frame, previous=Nearest(terms), to_come=Total(F.lit(1), later=True)
     ).where(~terms.eqNullSafe(F.col("previous")))

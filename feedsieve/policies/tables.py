@@ -1,6 +1,9 @@
 """The intake's tables, each a Parquet file or folder named ``<table>.parquet`` in one folder."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsieve.operators.lookup import lookup
 from feedsieve.policies.standard import STANDARD, TYPED_SCHEMA
@@ -66,6 +69,14 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return STANDARD.rejected(policy_records(spark, data_dir))
 
 
+def loads_in_order(records: DataFrame, loads: int) -> list[DataFrame]:
+    """The typed feed cut into equal ranges of ``record_id``, which is its order of landing."""
+    id_range = records.agg(F.min("record_id"), F.max("record_id")).first()
+    first, last = (bound or 0 for bound in id_range)
+    starts = [first + (last - first + 1) * number // loads for number in range(loads + 1)]
+    return [records.where(F.col("record_id").between(a, b - 1)) for a, b in pairwise(starts)]
+
+
 def with_delivery(
     feed: DataFrame, deliveries: DataFrame, *columns: str, row_id: str = "record_id"
 ) -> DataFrame:
