@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsieve.storage import Location
+from feedsieve.storage import Location, writing_subfolders
 
 
 class Snapshot(NamedTuple):
@@ -90,7 +90,8 @@ class VersionedTable:
     def _write(self, frame: DataFrame, options: Mapping[str, Any] | None, *split_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         writer = frame.write.options(**(options or {})).partitionBy(*split_by)
-        writer.parquet(f"{self._path}/{folder}")
+        with writing_subfolders(frame.sparkSession, split_by):
+            writer.parquet(f"{self._path}/{folder}")
         return folder
 
     def _listing(self, version: int) -> Location:
