@@ -94,9 +94,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         encoded = self.encoded()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        return hashes_of(encoded.dictionary)[encoded.indices.to_numpy()]
+
+
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each byte string."""
+    strings = values.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
 
 
 def gram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:

@@ -1,39 +1,35 @@
 """Byte-level BPE with Spark's higher-order functions, giving the same ids as tiktoken.
 
-A text is split into words, and a fold merges each word's bytes, lowest rank first, by looking them
-up in a literal rank map. A corpus mostly repeats a modest number of distinct words. Those are
-folded once and sent to every task as a table of bounded size, and the rare rest is folded where it
-occurs, so neither texts nor ids are ever shuffled.
-
-Spark searches a map from its start, so both tables are arrays of tiny maps, indexed by a hash.
+Merging is costly, but a corpus mostly repeats a modest number of distinct words. Those are counted
+and folded once, and their ids are sent to every task as a table of bounded size. A task splits its
+texts and fills in the words that the table has. The rare rest is folded where it occurs, so neither
+texts nor ids are ever shuffled.
 """
 
 import base64
-import heapq
-import json
 import os
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.llm.batches import hashes_of, text_portions
+from feedsieve.llm.bpe_merges import fold_merges, literal_array, merge_by_heap, rank_map
+from feedsieve.llm.bpe_words import WordSplitter
 from feedsieve.llm.rows import packed, unpacked, whole_text
+from feedsieve.storage import temporary_table
 
-#: The usual split pattern of byte-level vocabularies. The flag gives \s its Unicode meaning.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: How many of the most frequent words are folded ahead. It affects only the speed.
-SHARED_WORDS = 1 << 18
+#: At most this many of the most frequent words are folded ahead. It affects only the speed.
+SHARED_WORDS = 1_000_000
 
-_SHARED_WORD_BYTES = 32
-# The fold takes quadratic time, so a word above this size is merged with a heap instead.
-_FOLDED_WORD_BYTES = 256
-_RANK_BUCKETS = 1 << 14
-# A part of a word is one number: the rank of its merge with the next part, then its first byte.
-_OFFSET_BITS = 32
-_NO_MERGE = 2**31 - 1
+_SHARED_WORD_BYTES, _FOLDED_WORD_BYTES = 32, 256
+_PORTION_BYTES = 2 << 20
+_UNMERGED_COUNTS = 500_000
+_IDS = pa.list_(pa.int32())
 
 
 class Vocabulary:
@@ -55,34 +51,28 @@ def load_vocabulary(file_name: str, folder: str | None = None) -> Vocabulary:
     return Vocabulary({base64.b64decode(piece): int(rank) for piece, rank in entries})
 
 
-def encode(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    pattern: str = SPLIT_PATTERN,
-    shared_words: int = SHARED_WORDS,
-) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
     """Add the token ``ids`` of each row's whole ``text``, without special tokens.
 
     Null and empty texts have no ids. Every row is encoded on its own, so other columns may be null
     and rows may repeat. Of equal merges the leftmost goes first.
     """
-    words = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
-    buckets = shared_words // 2 + 1
-    shared = _shared_words(docs.select(F.explode(words).alias("word")), vocabulary, shared_words)
-
-    def ids_of(word: Column) -> Column:
-        long_ids = F.get("long_ids", F.array_position("long_words", word).cast("int") - 1)
-        rare_ids = F.when(_is_long(word), long_ids).otherwise(fold_merges(word, vocabulary))
-        return F.coalesce(F.col("shared")[_word_bucket(word, buckets)][word], rare_ids)
-
-    split = (
-        packed(docs, words=words)
-        .withColumn("long_words", F.array_distinct(F.filter("words", _is_long)))
-        .withColumn("long_ids", _merge_long_words(F.col("long_words"), vocabulary))
-        # A lambda may not hold a subquery, but the optimizer inlines a column that is used once.
-        .withColumn("shared", _as_one_value(shared, buckets))
-    )
-    return unpacked(split, ids=F.flatten(F.transform("words", ids_of)))
+    ranks, splitter = vocabulary.ranks, WordSplitter()
+    merge_ranks = rank_map(docs.sparkSession, ranks)
+    shared = _fold_frequent_words(_word_counts(docs, splitter), shared_words, ranks, merge_ranks)
+    known = _KnownWords(shared, ranks)
+
+    @F.arrow_udf("array<struct<ids array<int>, word binary>>")
+    def stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in text_portions(batch, _PORTION_BYTES):
+                yield known.stretches(*splitter.split(texts))
+
+    def ids_of(stretch: Column) -> Column:
+        return F.coalesce(stretch["ids"], fold_merges(stretch["word"], ranks, F.col("ranks")))
+
+    split = packed(docs, stretches=stretches(whole_text())).withColumn("ranks", merge_ranks)
+    return unpacked(split, ids=F.flatten(F.transform("stretches", ids_of)))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -95,147 +85,92 @@ def pack_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))])
 
 
-def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of one word that is not empty."""
-    return _let(
-        _rank_map(vocabulary), lambda ranks: _let(F.hex(word), lambda data: _fold(data, ranks))
-    )
-
-
-def _fold(data: Column, ranks: Column) -> Column:
-    """Merge the bytes of a word, given in hexadecimal, and return the ids of the parts left."""
-    size = F.shiftright(F.octet_length(data), 1)
-
-    def rank_of(start: Column, end: Column) -> Column:
-        piece = F.substr(data, start * 2 + 1, (end - start) * 2)
-        return _let(piece, lambda key: ranks[(F.crc32(key) % _RANK_BUCKETS).cast("int")][key])
-
-    def part(start: Column, merged_end: Column) -> Column:
-        rank = F.coalesce(rank_of(start, merged_end), F.lit(_NO_MERGE))
-        return F.shiftleft(rank.cast("bigint"), _OFFSET_BITS) + start
-
-    def start_of(any_part: Column) -> Column:
-        return any_part.bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
-
-    def merge_at(parts: Column, index: Column) -> Column:
-        previous, own, after, beyond = (start_of(F.get(parts, index + by)) for by in (-1, 0, 2, 3))
-        return F.concat(
-            F.slice(parts, 1, index - 1),
-            F.array(part(previous, after), part(own, beyond)),
-            F.slice(parts, index + 3, size),
-        )
-
-    def merge_lowest(parts: Column, lowest: Column) -> Column:
-        index = F.size(F.filter(parts, lambda other: start_of(other) <= start_of(lowest)))
-        merged = _let(index, lambda at: merge_at(parts, at))
-        return F.when(lowest < _NO_MERGE << _OFFSET_BITS, merged).otherwise(parts)
-
-    def ids(parts: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(parts) - 2)
-        return F.transform(places, lambda at: rank_of(start_of(parts[at]), start_of(parts[at + 1])))
-
-    # A null in front and an empty part at the end give every real part two neighbours.
-    single_bytes = F.transform(
-        F.sequence(F.lit(-1), size),
-        lambda at: F.when(at >= 0, part(at, F.when(at + 2 <= size, at + 2))),
-    )
-    folded = F.aggregate(
-        F.array_repeat(F.lit(True), size - 1),
-        single_bytes,
-        lambda parts, _: _let(F.array_min(parts), lambda lowest: merge_lowest(parts, lowest)),
-        ids,
-    )
-    whole = rank_of(F.lit(0), size)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for piece, rank in vocabulary.ranks.items():
-        key = piece.hex().upper()
-        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
-    return _literal(buckets, "array<map<string,int>>")
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant, which the optimizer parses once into a single literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
 def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     encoded = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda one: F.get(table, one)), "", "\ufffd").cast("binary")
+    table = literal_array(encoded, "binary").cast("array<string>")
+    chosen = F.transform(ids, lambda one: F.get(table, one))
+    return F.array_join(chosen, "", "�").cast("binary")
 
 
-def _is_long(word: Column) -> Column:
-    return F.octet_length(word) > _FOLDED_WORD_BYTES
+def _word_counts(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
+    """Each short ``word`` that the corpus repeats, with its ``count``."""
 
+    def merged(counts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(counts).group_by("values", False).aggregate([("counts", "sum")])
+        return sums.rename_columns({"counts_sum": "counts"})
 
-def _word_bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: list[pa.Table] = []
+        for texts in (some for one in batches for some in text_portions(one[0], _PORTION_BYTES)):
+            words = splitter.split(texts)[0].cast(pa.binary())
+            counts.append(pa.Table.from_struct_array(words.value_counts()))
+            if sum(map(len, counts)) > _UNMERGED_COUNTS:
+                yield from merged(counts).to_batches()
+                counts.clear()
+        yield from merged(counts).to_batches() if counts else ()
 
-
-def _shared_words(occurrences: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
-    """The ``ids`` of each of the most frequent short words."""
     return (
-        occurrences.where(F.octet_length("word") <= _SHARED_WORD_BYTES)
-        .groupBy("word")
-        .count()
+        docs.select(whole_text().alias("text"))
+        .mapInArrow(count, "values binary, counts bigint")
+        .where(F.octet_length("values") <= _SHARED_WORD_BYTES)
+        .groupBy(F.col("values").alias("word"))
+        .agg(F.sum("counts").alias("count"))
         .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(limit)
-        .repartition(occurrences.sparkSession.sparkContext.defaultParallelism)
-        .select("word", fold_merges(F.col("word"), vocabulary).alias("ids"))
     )
 
 
-def _as_one_value(shared: DataFrame, buckets: int) -> Column:
-    """The bounded table of shared words as an array of maps, which any expression can index."""
-    entries = F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("entries")
-    filled = shared.groupBy(_word_bucket(F.col("word"), buckets).alias("id")).agg(entries)
-    every = shared.sparkSession.range(buckets).join(filled, "id", "left")
-    gathered = F.collect_list(F.struct("id", "entries"))
-    in_order = F.array_sort(gathered, lambda one, other: (one["id"] - other["id"]).cast("int"))
-    return every.agg(in_order["entries"].alias("table")).scalar()
-
-
-def _merge_long_words(words: Column, vocabulary: Vocabulary) -> Column:
-    ranks = vocabulary.ranks
-
-    @F.arrow_udf("array<array<int>>")
-    def merge(batch: pa.Array) -> pa.Array:
-        ids = [[_merge_by_heap(word.encode(), ranks) for word in own] for own in batch.to_pylist()]
-        return pa.array(ids, pa.list_(pa.list_(pa.int32())))
-
-    return merge(words)
-
-
-def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges as the fold's, in n log n steps."""
-    if word in ranks:
-        return [ranks[word]]
-    # For each offset at which a part starts, where the part ends and where the one before starts.
-    end_of, start_before = list(range(1, len(word) + 2)), list(range(-1, len(word)))
-    merges: list[tuple[int, int, int]] = []
-
-    def offer(start: int, end: int) -> None:
-        if start >= 0 and end <= len(word) and word[start:end] in ranks:
-            heapq.heappush(merges, (ranks[word[start:end]], start, end))
-
-    for start in range(len(word)):
-        offer(start, start + 2)
-    while merges:
-        _, start, end = heapq.heappop(merges)
-        middle = end_of[start]
-        if middle and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start_before[start], end)
-            offer(start, end_of[end])
-    return [ranks[word[start:end]] for start, end in enumerate(end_of[:-1]) if end]
+def _fold_frequent_words(
+    counts: DataFrame, limit: int, ranks: dict[bytes, int], merge_ranks: Column
+) -> pa.Table:
+    """At most ``limit`` rows of ``word`` and ``ids``. A histogram of the counts spares a sort."""
+    level = F.floor(8 * F.log2("count")).alias("level")
+    with temporary_table(counts, "word-counts") as (counts, _, _):
+        taken, too_rare = 0, 0
+        for too_rare, words in [*sorted(counts.groupBy(level).count().collect())[::-1], (0, 0)]:
+            if (taken := taken + words) > limit:
+                break
+        return (
+            counts.where(level > too_rare)
+            .repartition(counts.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("ranks", merge_ranks)
+            .select("word", fold_merges(F.col("word"), ranks, F.col("ranks")).alias("ids"))
+            .toArrow()
+        )
+
+
+class _KnownWords:
+    """The ids of the words that were folded ahead, and of those that are a piece as a whole."""
+
+    def __init__(self, shared: pa.Table, ranks: dict[bytes, int]):
+        pieces = pa.table({"word": list(ranks), "ids": pa.array(zip(ranks.values()), _IDS)})
+        table = pa.concat_tables([pieces, shared.cast(pieces.schema)])
+        self._hashes, rows = np.unique(hashes_of(table["word"]), return_index=True)
+        self._words, self._ids = (column.combine_chunks() for column in table.take(rows).columns)
+        self._ranks = ranks
+
+    def stretches(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """Each text as a list of stretches: the ``ids`` of known words, or one ``word`` to fold."""
+        encoded = words.dictionary_encode()
+        ids = self._look_up(encoded.dictionary).take(encoded.indices)
+        is_known = ids.is_valid().to_numpy(zero_copy_only=False)
+        rare = np.flatnonzero(~is_known)
+        cuts = np.unique(np.concatenate([bounds, rare, rare + 1]))
+        firsts = cuts[:-1]
+        runs = pa.ListArray.from_arrays(
+            ids.offsets.take(cuts), ids.values, mask=pa.array(~is_known[firsts])
+        )
+        to_fold = words.take(pa.array(firsts, mask=is_known[firsts])).cast(pa.binary())
+        stretches = pa.StructArray.from_arrays([runs, to_fold], ["ids", "word"])
+        return pa.ListArray.from_arrays(np.int32(np.searchsorted(cuts, bounds)), stretches)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, or null if it is left to the fold."""
+        rows = np.searchsorted(self._hashes[:-1], hashes_of(distinct))
+        differs = pc.not_equal(self._words.take(rows), distinct).to_numpy(zero_copy_only=False)
+        found = self._ids.take(pa.array(rows, mask=differs))
+        long = np.flatnonzero(pc.binary_length(distinct).to_numpy() > _FOLDED_WORD_BYTES)
+        merged = [merge_by_heap(word, self._ranks) for word in distinct.take(long).to_pylist()]
+        sources = np.arange(len(distinct))
+        sources[long] = len(distinct) + np.arange(len(long))
+        return pa.concat_arrays([found, pa.array(merged, _IDS)]).take(sources)
