@@ -29,7 +29,6 @@ WITH RECURSIVE split AS (
 SELECT
     doc_id,
     (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_id) AS n_shingles,
-    min(reached) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links
+    min(reached) AS component_id
 FROM reach
 GROUP BY doc_id
