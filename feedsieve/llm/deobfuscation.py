@@ -123,7 +123,7 @@ class Decoder:
         positions = _lattice(data, in_word)
         starts, ends = _stretches(positions > 0xFF, in_word)
         raw, known = positions.tobytes(), self._decoded.get
-        lattices = (raw[start:end] for start, end in zip((2 * starts).tolist(), (2 * ends).tolist()))
+        lattices = (raw[2 * start : 2 * end] for start, end in zip(starts.tolist(), ends.tolist()))
         readings = b"".join([known(lattice) or self._decode(lattice) for lattice in lattices])
         restored = data.copy()
         restored[ranges(starts, ends - starts)] = np.frombuffer(readings, np.uint8)

@@ -26,7 +26,7 @@ from feedsieve.storage import temporary_table
 # A stem is the start of a word that is followed by a space, so it may also be the whole word.
 _STEM_LENGTHS = range(4, 11)
 _SHORTLIST = 4096
-_MIN_PRECISION = 0.6
+_MIN_PRECISION, _MIN_WITNESSES = 0.8, 3
 # In natural logarithms. Chance alone gives about one stem in 20,000 this much.
 _MIN_EVIDENCE = 10.0
 # A stem's chance starts from these imaginary toxic and harmless words.
@@ -65,12 +65,12 @@ def fit_toxicity(
         toxic_words=F.sum(size * F.col("label")),
     ) as (examples, _, totals):
         shortlist = _shortlist(examples, (totals["toxic_words"] or 0) / (totals["words"] or 1))
-        found = examples.select("lot", "label", _stem_numbers(shortlist).alias("stems"))
-        found = found.toArrow().sort_by("lot")
+        found = examples.withColumns({"size": size, "stems": _stem_numbers(shortlist)})
+        found = found.select("lot", "label", "size", "stems").toArrow().sort_by("lot")
     is_toxic = found["label"].to_numpy() == 1
     example = np.repeat(np.arange(len(found)), pc.list_value_length(found["stems"]).to_numpy())
     stem = pc.list_flatten(found["stems"]).to_numpy().astype(np.intp)
-    chosen = _choose_stems(shortlist, example, stem, is_toxic)
+    chosen = _choose_stems(shortlist, example, stem, is_toxic, found["size"].to_numpy())
     used = np.isin(stem, chosen)
     chances, base = _fit_noisy_or(example[used], stem[used], is_toxic, len(shortlist))
     return ToxicityModel(character_model, [shortlist[own] for own in chosen], chances[chosen], base)
@@ -126,7 +126,8 @@ def _examples(sample: DataFrame, decoder: Decoder) -> DataFrame:
     @F.arrow_udf("struct<words array<string>, least_shingle bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         restored = decoder.restore(texts).to_pylist()
-        words = pa.array([list(set(_letters(text).split())) for text in restored], pa.list_(pa.utf8()))
+        distinct = [list(set(_letters(text).split())) for text in restored]
+        words = pa.array(distinct, pa.list_(pa.string()))
         shingles = shingle_sets(texts, 8)
         least = np.append(shingles.columns.view(np.int64), 0)[shingles.bounds[:-1]]
         return pa.StructArray.from_arrays(
@@ -177,35 +178,44 @@ def _stem_numbers(stems: Sequence[str]) -> Column:
 
 
 def _choose_stems(
-    stems: Sequence[str], example: np.ndarray, stem: np.ndarray, is_toxic: np.ndarray
+    stems: Sequence[str],
+    example: np.ndarray,
+    stem: np.ndarray,
+    is_toxic: np.ndarray,
+    sizes: np.ndarray,
 ) -> list[int]:
-    """Take stems by their evidence, among all examples or among those that none explains yet."""
-    example, stem = np.unique(np.stack([example, stem]), axis=1)
+    """Take stems by their evidence, among all examples or among those that none explains yet.
 
-    def evidence(among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ``example`` and ``stem`` have an entry for each of an example's words that has a stem.
+    """
+    pairs = np.unique(np.stack([example, stem]), axis=1)
+    witnesses = np.bincount(pairs[1], is_toxic[pairs[0]], len(stems))
+
+    def weigh(among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         toxic, harmless = (
             np.bincount(stem, (among & own)[example], len(stems)) for own in (is_toxic, ~is_toxic)
         )
-        share = ((among & is_toxic).sum() + 0.5) / (among.sum() + 1)
+        share = (sizes[among & is_toxic].sum() + 0.5) / (sizes[among].sum() + 1)
         uses = np.maximum(toxic + harmless, 1)
-        gain = sum(
+        evidence = sum(
             count * np.log(np.maximum(count, 1) / uses / expected)
             for count, expected in ((toxic, share), (harmless, 1 - share))
         )
-        telling = (toxic > 2) & (toxic >= uses * max(_MIN_PRECISION, share))
-        return gain * telling, harmless > toxic + 1
+        telling = (witnesses >= _MIN_WITNESSES) & (toxic >= uses * max(_MIN_PRECISION, share))
+        return evidence * telling, toxic, harmless
 
     unexplained, available, chosen = np.ones(len(is_toxic), bool), np.ones(len(stems), bool), []
-    overall, _ = evidence(unexplained)
+    overall, support, _ = weigh(unexplained)
     while available.any():
-        remaining, misleading = evidence(unexplained)
-        merit = np.maximum(overall, remaining) * (available & ~misleading)
-        if merit.max() < _MIN_EVIDENCE:
+        remaining, toxic, harmless = weigh(unexplained)
+        merit = np.maximum(overall, remaining) * (available & (harmless <= toxic + 1))
+        if merit[best := int(merit.argmax())] < _MIN_EVIDENCE:
             break
-        chosen.append(int(merit.argmax()))
-        best = stems[chosen[-1]]
-        available &= [not (other.startswith(best) or best.startswith(other)) for other in stems]
-        unexplained[example[stem == chosen[-1]]] = False
+        chosen.append(best)
+        # A shorter or longer form that stands for mostly the same words would count them twice.
+        nested = [other.startswith(stems[best]) or stems[best].startswith(other) for other in stems]
+        available &= ~(nested & (support < 2 * support[best]) & (2 * support > support[best]))
+        unexplained[example[stem == best]] = False
     return chosen
 
 
@@ -216,8 +226,8 @@ def _fit_noisy_or(
     uses = np.bincount(stem, minlength=stems) + _PRIOR_TOXIC + _PRIOR_HARMLESS
     chances, base = np.full(stems, 0.5), 0.01
     for _ in range(_ROUNDS):
-        harmless = (1 - base) * np.exp(np.bincount(example, np.log1p(-chances[stem]), len(is_toxic)))
-        blame = is_toxic / (1 - harmless)
+        no_word_is = np.exp(np.bincount(example, np.log1p(-chances[stem]), len(is_toxic)))
+        blame = is_toxic / (1 - (1 - base) * no_word_is)
         chances = (chances * np.bincount(stem, blame[example], stems) + _PRIOR_TOXIC) / uses
         base = (base * blame.sum() + 0.01) / (len(is_toxic) + 1)
     return chances, float(base)
