@@ -112,7 +112,7 @@ class _Windows:
         self.starts = ranges(words.bounds[:-1], self.counts)
         grams = gram_hashes(self.word_hashes, anchor_words)
         self.anchors = _slide(np.minimum, grams, choices)[self.starts]
-        # A run of words is some window's anchor if it equals the greatest anchor of those around it.
+        # A run of words is some window's anchor if it equals the greatest of those around it.
         around = np.zeros(len(grams) + choices - 1, np.uint64)
         around[self.starts + choices - 1] = self.anchors
         self.fingerprints = grams[grams == _slide(np.maximum, around, choices)]

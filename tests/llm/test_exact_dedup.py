@@ -28,7 +28,8 @@ def test_the_summary_is_small_and_its_counts_are_close(spark):
 
 @pytest.mark.parametrize("counters", [1, 12, 8192])
 def test_the_split_changes_no_result(spark, counters):
-    texts = [f"{'Tt'[at % 2]}ext {'Éé'[at % 3 > 0]} {n}" for at, n in enumerate(skewed_numbers(900))]
+    spellings = ["Text é", "text é", "TEXT é", "text É"]
+    texts = [f"{spellings[at % 4]} {number}" for at, number in enumerate(skewed_numbers(900))]
     normal = [text.encode().lower() for text in texts]
     last, sizes = {text: at for at, text in enumerate(normal)}, Counter(normal)
     docs = documents(spark, texts)

@@ -60,7 +60,8 @@ def test_chunks_overlap_and_cover_every_byte():
 def test_the_gradient_is_the_slope_of_the_loss():
     chance = np.random.default_rng(0)
     texts, labels = pa.array([prose(random.Random(n), 60)[:250] for n in (1, 2)]), np.array([1, 0])
-    network = ByteNetwork.untrained(0.5, chance)._replace(head=np.float32(chance.normal(0, 0.3, 32)))
+    network = ByteNetwork.untrained(0.5, chance)
+    network = network._replace(head=np.float32(chance.normal(0, 0.3, 32)))
     gradient = network.gradient(Chunks(texts)[:], labels)
 
     def loss(name, step):
