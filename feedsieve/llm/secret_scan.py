@@ -43,7 +43,7 @@ SHAPES = (
         6,
     ),
     Shape("access", r"(AKIA[A-Z0-9]+)", 20),
-    Shape("hex", r"([0-9a-f]+)", 24),
+    Shape("hex", r"([0-9a-f]{24,})", 24),
 )
 #: Narrowest first. About 19 in 20 random windows of an alphabet reach its threshold.
 CHARACTER_CLASSES = (
