@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from feedsieve.operators.validation import ACCEPTED, ERRORS, REJECTED, Validator, with_outcome
-from feedsieve.storage import Location, write_parquet
+from feedsieve.storage import Location, measure_while_writing, write_parquet, writing_subfolders
+
+#: Spark's JSON writer cuts timestamps to milliseconds unless told otherwise.
+JSON_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 def write_routes(frame: DataFrame, column: str, routes: Sequence[str], folder: str) -> DataFrame:
@@ -15,11 +18,28 @@ def write_routes(frame: DataFrame, column: str, routes: Sequence[str], folder: s
     Compared with a sink per route, the input and any joins in it are computed once, and the routes
     are committed together. A route without rows gets an empty folder.
     """
-    spark = frame.sparkSession
     write_parquet(frame, folder, column)
+    return _reader(frame, column, routes, folder).parquet(folder)
+
+
+def write_json_routes(
+    frame: DataFrame, column: str, routes: Sequence[str], folder: str
+) -> DataFrame:
+    """As :func:`write_routes`. JSON leaves out nulls, so no route shows the columns of another."""
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.options(partitionOverwriteMode="static", **JSON_MICROSECONDS)
+        with writing_subfolders(rows.sparkSession, [column]):
+            writer.partitionBy(column).json(folder, "overwrite", ignoreNullFields=True)
+
+    measure_while_writing(frame, write)
+    return _reader(frame, column, routes, folder).json(folder, **JSON_MICROSECONDS)
+
+
+def _reader(frame: DataFrame, column: str, routes: Sequence[str], folder: str) -> DataFrameReader:
     for route in routes:
-        Location(spark, f"{folder}/{column}={route}").make_folder()
-    return spark.read.schema(frame.schema).parquet(folder)
+        Location(frame.sparkSession, f"{folder}/{column}={route}").make_folder()
+    return frame.sparkSession.read.schema(frame.schema)
 
 
 def write_validated(frame: DataFrame, validator: Validator, folder: str) -> DataFrame:

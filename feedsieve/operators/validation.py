@@ -21,8 +21,10 @@ from feedsieve.functions.rules import BUILT_IN_RULES, Field, Rule, Verdict
 ERRORS = "validation_errors"
 ERRORS_DDL = f"{ERRORS} map<string,string>"
 ACCEPTED, REJECTED = "ok", "ko"
+#: In what :func:`split_in_stages` returns: how many stages a record has passed.
+STAGE = "_feedsieve_stage"
 
-_REASONS, _STAGE = "_feedsieve_reasons", "_feedsieve_stage"
+_REASONS = "_feedsieve_reasons"
 # Reasons are gathered as one text, joined by ASCII's separator characters, and then made a map.
 # Unlike filtering a map of all checks, that stays within generated code.
 _BETWEEN_REASONS, _AFTER_KEY = "\x1e", "\x1f"
@@ -243,14 +245,14 @@ def split_in_stages(frame: DataFrame, stages: Sequence[Validator]) -> tuple[Data
     failure = F.col(_REASONS)
     judged = (
         frame.withColumn(_REASONS, F.split(first_failure, " ", 2))
-        .withColumn(_STAGE, F.coalesce(failure[0].cast("int"), F.lit(len(stages))))
+        .withColumn(STAGE, F.coalesce(failure[0].cast("int"), F.lit(len(stages))))
         .withColumn(ERRORS, _error_map(failure[1]))
         .drop(_REASONS)
     )
     return judged, [
         Split(
-            judged.where(F.col(_STAGE) > number).drop(_STAGE, ERRORS),
-            judged.where(F.col(_STAGE) == number).drop(_STAGE),
+            judged.where(F.col(STAGE) > number).drop(STAGE, ERRORS),
+            judged.where(F.col(STAGE) == number).drop(STAGE),
         )
         for number in range(len(stages))
     ]

@@ -14,8 +14,9 @@ from feedsieve.operators.validation import (
     validations_for,
 )
 from feedsieve.plans import compose
+from feedsieve.plans.chains import run_chain
 from feedsieve.plans.runner import open_dataflow, run_spec
-from feedsieve.plans.spec import parse_step
+from feedsieve.plans.spec import load_spec, parse_step
 from feedsieve.policies.flows import INGESTION_STAMP, read_routed, routing_flow, table_source
 from feedsieve.policies.landing import csv_cells
 from feedsieve.policies.standard import (
@@ -136,8 +137,8 @@ def validate_without_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_chain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate in stages, so that each team gets a folder with only its own discards.
 
-    Each stage reads what the one before accepted. Returns the ``route`` on which every record
-    ends, with that stage's failures, or its stamp if it passed them all.
+    Each stage reads what the one before accepted, and one pass writes all four folders. Returns the
+    ``route`` on which every record ends, with that stage's failures, or its stamp if it passed.
     """
     output_dir = output_dir or scratch_folder(spark, "stages")
     steps, passed = [], "feed"
@@ -145,17 +146,9 @@ def validate_chain(spark: SparkSession, data_dir: str, output_dir: str | None =
         steps.append(compose.validate(stage, passed, standard_checks_on(fields)))
         passed = f"{stage}_ok"
     steps.append(compose.add_fields(passed, passed, INGESTION_STAMP))
-    discard_routes = [f"{stage}_ko" for stage in STAGES]
-    routes = (*discard_routes, passed)
-    sinks = [compose.sink(route, f"{output_dir}/{route}", "PARQUET") for route in routes]
-    flow = compose.dataflow("stages", [table_source(data_dir)], steps, sinks, parallel_sinks=True)
-    run_spec(spark, compose.spec(flow))
-
-    def read(route: str) -> DataFrame:
-        return spark.read.parquet(f"{output_dir}/{route}").withColumn("route", F.lit(route))
-
-    routed = rejoin(read(passed), union_all(map(read, discard_routes)))
-    return routed.select("record_id", "route", "error_keys", "ingestion_dt")
+    (flow,) = load_spec(compose.spec(compose.dataflow("stages", [table_source(data_dir)], steps)))
+    routed = run_chain(spark, flow, output_dir)
+    return routed.select("record_id", "route", error_keys().alias("error_keys"), "ingestion_dt")
 
 
 def revalidate_discards(

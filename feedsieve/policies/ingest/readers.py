@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.operators.routing import write_routes
+from feedsieve.operators.routing import JSON_MICROSECONDS, write_routes
 from feedsieve.plans import compose
 from feedsieve.plans.runner import open_dataflow, run_spec
 from feedsieve.policies.flows import table_source, typed_json_source
@@ -13,9 +13,6 @@ from feedsieve.policies.tables import SCHEMAS
 from feedsieve.sources.json_lines import CLEAN
 from feedsieve.storage import scratch_folder
 
-# Spark's JSON writer cuts timestamps to milliseconds unless told otherwise.
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-
 
 def read_json_declared_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -62,7 +59,7 @@ def convert_feed_format(
     output_dir = output_dir or scratch_folder(spark, "convert")
     json_dir, parquet_dir = f"{output_dir}/json", f"{output_dir}/parquet"
     schema = SCHEMAS["policy_events"]
-    gzipped = {**_MICROSECONDS, "compression": "gzip"}
+    gzipped = {**JSON_MICROSECONDS, "compression": "gzip"}
     export = compose.dataflow(
         "to-json",
         [table_source(data_dir, "policy_events")],
@@ -70,7 +67,7 @@ def convert_feed_format(
     )
     restore = compose.dataflow(
         "to-parquet",
-        [compose.source("feed", json_dir, "JSON", options=_MICROSECONDS, schema=schema)],
+        [compose.source("feed", json_dir, "JSON", options=JSON_MICROSECONDS, schema=schema)],
         sinks=[compose.sink("feed", parquet_dir, "PARQUET")],
     )
     run_spec(spark, compose.spec(export, restore))

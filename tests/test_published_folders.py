@@ -4,13 +4,21 @@ import gzip
 import json
 
 from feedsieve.operators.validation import ERRORS
-from feedsieve.policies.checks.validation import revalidate_discards
+from feedsieve.policies.checks.validation import revalidate_discards, validate_chain
 from feedsieve.policies.curation.discards import apply_corrections, delivery_quality_gate, repair
 from feedsieve.policies.ingest.exports import export_discards_csv
 from feedsieve.policies.ingest.json_feed import ingest_policies
 from feedsieve.policies.ingest.readers import convert_feed_format, read_json_declared_schema
 from feedsieve.policies.tables import policy_records, read_table, rejected_records
-from tests.support import assert_same_rows, lines, policy, read_json_folder, record, write_tables
+from tests.support import (
+    assert_same_rows,
+    counting_rows_read,
+    lines,
+    policy,
+    read_json_folder,
+    record,
+    write_tables,
+)
 
 # The last line is cut off on purpose.
 TEXTS = [
@@ -51,6 +59,24 @@ def test_a_file_is_held_only_if_more_than_half_of_it_is_bad(spark, tmp_path):
     assert [ids_in(spark, folder) for folder in folders] == [[1], [2], [3, 4, 5]]
 
 
+def test_one_scan_gives_each_stage_a_folder_with_its_own_columns(spark, tmp_path):
+    records = [record(1), record(2, plate_number="", driver_age=9), record(3, price=0.0)]
+    feeds = write_tables(tmp_path, policy_records=records)
+    with counting_rows_read(spark) as rows_read:
+        validate_chain(spark, feeds, str(tmp_path / "out"))
+    assert rows_read() == len(records)
+    added = {
+        folder.name: [set(row) - set(records[0]) for row in read_json_folder(folder)]
+        for folder in (tmp_path / "out").glob("route=*")
+    }
+    assert added == {
+        "route=identity_ko": [{ERRORS}],
+        "route=risk_ko": [],
+        "route=terms_ko": [{ERRORS}],
+        "route=terms_ok": [{"ingestion_dt"}],
+    }
+
+
 def test_uncorrected_records_are_published_too(spark, awkward_feeds, tmp_path):
     apply_corrections(spark, awkward_feeds, str(tmp_path))
     assert ids_in(spark, tmp_path) == ids_in(spark, f"{awkward_feeds}/policy_records.parquet")
