@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, remove exact and near copies, mix, and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return rows of their input with every column unchanged. Nulls in any column, empty
-texts, repeated rows and further columns are treated as each operator describes, and an empty input
-gives an empty result.
+All but the last return rows of their input with every column unchanged, whatever its name and even
+if it is null. Texts count whole, however long they are, and a null text counts as empty. An empty
+input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +19,44 @@ from feedsieve.storage import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labelled documents."""
+    """Drop what the quality classifier rejects. It learns from the folder's labelled documents.
+
+    Each row is judged by its text alone, empty or not, and a score right at the threshold stays.
+    """
     network = jobs.quality_model(spark, sf_dir)
     return keep_good(spread_if_small(docs, "doc_id"), network, jobs.MIN_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A-Z, keep one row with the largest id."""
+    """Of texts that differ at most in the case of A-Z, keep one row with the largest id.
+
+    Empty texts are copies of each other, as are repeated rows. A null id loses against any other.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 on 5-word shingles, keep one row with the least id."""
+    """Of texts linked by a similarity of 0.8 on 5-word shingles, keep one row with the least id.
+
+    Repeated rows are linked, but texts without a word all stay. A null id loses against any other.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that sources meet their weights."""
+    """Take each document up to three times, or not at all, so that sources meet their weights.
+
+    The null source is a source of its own. Repeated rows are drawn separately, and empty texts at
+    their source's rate, unless it has no word at all.
+    """
     return mix_sources(docs, cycling_weights(docs, jobs.SOURCE_WEIGHTS), share=1.0, max_epochs=3.0)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeated or not: its token ``ids``, and digests that prove the round trip."""
+    """For every row, repeated or not: its token ``ids``, and digests that prove the round trip.
+
+    An empty text has no ids. Of the other columns only ``doc_id`` is returned.
+    """
     vocabulary = bpe.load_vocabulary(jobs.VOCABULARY_FILE)
     encoded = bpe.encode(spread_if_small(docs, "doc_id").select("doc_id", "text"), vocabulary)
     return encoded.select("doc_id", *jobs.token_digests(F.col("ids"), vocabulary), "ids")

@@ -9,6 +9,7 @@ texts nor ids are ever shuffled.
 import base64
 import os
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -90,7 +91,7 @@ def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
     table = literal_array(encoded, "binary").cast("array<string>")
     chosen = F.transform(ids, lambda one: F.get(table, one))
-    return F.array_join(chosen, "", "�").cast("binary")
+    return F.array_join(chosen, "", "\ufffd").cast("binary")
 
 
 def _word_counts(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
@@ -126,12 +127,10 @@ def _fold_frequent_words(
     """At most ``limit`` rows of ``word`` and ``ids``. A histogram of the counts spares a sort."""
     level = F.floor(8 * F.log2("count")).alias("level")
     with temporary_table(counts, "word-counts") as (counts, _, _):
-        taken, too_rare = 0, 0
-        for too_rare, words in [*sorted(counts.groupBy(level).count().collect())[::-1], (0, 0)]:
-            if (taken := taken + words) > limit:
-                break
+        histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+        totals = zip(histogram, accumulate(histogram.values()))
         return (
-            counts.where(level > too_rare)
+            counts.where(level.isin([own for own, words in totals if words <= limit]))
             .repartition(counts.sparkSession.sparkContext.defaultParallelism)
             .withColumn("ranks", merge_ranks)
             .select("word", fold_merges(F.col("word"), ranks, F.col("ranks")).alias("ids"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.llm.batches import joined_bytes, run_starts, split_bytes
-from feedsieve.llm.rows import arrow_schema, document_key, whole_text
+from feedsieve.llm.batches import arrow_schema, joined_bytes, run_starts, split_bytes
+from feedsieve.llm.rows import document_key, whole_text
 
 SHARD_BYTES = 6 << 20
 #: Counts stop here.

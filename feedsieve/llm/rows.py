@@ -1,10 +1,7 @@
 """Column expressions that all operators share, and a way to keep the caller's columns apart."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,10 +47,5 @@ def whole_quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The exact schema that Spark expects of a task that returns these DDL columns."""
-    return to_arrow_schema(T.StructType.fromDDL(columns))
-
-
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.llm.batches import (
     Words,
+    arrow_schema,
     covered,
     gram_hashes,
     ranges,
@@ -35,7 +36,7 @@ from feedsieve.llm.batches import (
 )
 from feedsieve.llm.census import SHARD_BYTES, Tally, with_corpus_counts
 from feedsieve.llm.fm_index import SEPARATOR, FmIndex
-from feedsieve.llm.rows import arrow_schema, document_key, packed, unpacked, whole_text
+from feedsieve.llm.rows import document_key, packed, unpacked, whole_text
 from feedsieve.operators.lookup import lookup
 from feedsieve.storage import materialize, temporary_table
 

@@ -22,7 +22,7 @@ def labelled_sample(
     ``doc_id`` and ``label``. Those that are not 0 or 1 or name no document are ignored, and 1 wins
     if an id has both. Repeated documents count once.
     """
-    label, lot = F.col("label").cast("int"), F.xxhash64(document_key()).alias("lot")
+    label, lot = F.col("label").try_cast("int"), F.xxhash64(document_key()).alias("lot")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     sizes = docs.select("doc_id", lot, F.octet_length(whole_text()).alias("size")).distinct()
     drawn = sizes.join(known, "doc_id").orderBy("lot").limit(max_examples)
