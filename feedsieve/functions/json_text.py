@@ -60,12 +60,12 @@ def shape_of(line: Column) -> Column:
     return F.regexp_replace(line, _NEXT_VALUE, "${kept}${quote}1${point}0${quote}")
 
 
-def filled_in(line: Column, key: str) -> Column:
-    """The line with a letter in each empty string value and the ``key`` in each empty inner object.
+def filled_in(line: Column, text: str, key: str) -> Column:
+    """The line with the ``text`` in each empty string and the ``key`` in each empty inner object.
 
-    Spark infers no type from either, and so would lose them.
+    Spark infers nothing from either, and so would lose them.
     """
-    texts = _replace_outside_strings(line, r'""(?!\s*:)', '"x"')
+    texts = _replace_outside_strings(line, '""', f'"{text}"')
     objects = _replace_outside_strings(texts, r"\{\s*\}(?!\s*\z)", f'{{"{key}":0}}')
     return F.when(line.contains('""') | line.rlike(r"\{\s*\}"), objects).otherwise(line)
 

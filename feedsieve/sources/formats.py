@@ -19,6 +19,9 @@ from feedsieve.sources.json_lines import decoded, exact_session, parse_json_line
 from feedsieve.sources.versioned import VersionedTable
 from feedsieve.storage import Location, measure_while_writing, writing_subfolders
 
+# A writer takes these characters of a path as they are, but a reader does not.
+_WILDCARDS = frozenset("*?[]{}\\")
+
 
 class FormatUnavailableError(RuntimeError):
     """A spec names a format whose Spark package is not installed."""
@@ -129,7 +132,7 @@ class JsonFormat(Format):
     exact_names = True
 
     def write_copy(self, frame: DataFrame, sink: Sink, path: str, original: str) -> int | None:
-        if not _has_plain_lines(sink):
+        if not (_has_plain_lines(sink) and _WILDCARDS.isdisjoint(original)):
             return super().write_copy(frame, sink, path, original)
         lines = frame.sparkSession.read.text(original)
         return self._write_lines(lines, sink, path) if self._may_write(frame, sink, path) else None

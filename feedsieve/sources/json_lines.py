@@ -22,8 +22,8 @@ CORRUPT_RECORD = "_corrupt_record"
 CLEAN, MISTYPED, MALFORMED = "clean", "mistyped", "malformed"
 
 _HOLDS_MALFORMED_TEXT = "feedsieve.malformedText"
-# A key that no data has, for the fields that are added while a line is parsed.
-_OWN_KEY = f"_{uuid.uuid4().hex}"
+# Keys that no data has: for the fields that parsing adds, and to stand in for the empty string.
+_OWN_KEY, _FOR_EMPTY = (f"_{uuid.uuid4().hex}" for _ in range(2))
 _CHARSET_KEYS = ("encoding", "charset")
 _EXACT_READING = {
     "spark.sql.caseSensitive": "true",
@@ -161,7 +161,7 @@ def _settings(options: Options | None) -> dict[str, str]:
 def _infer(lines: DataFrame, settings: dict[str, str]) -> T.StructType:
     """The keys and their types, and ``_OWN_KEY`` if any line is malformed."""
     spark, text = lines.sparkSession, F.col("value")
-    one_value = F.when(stands_alone(text), filled_in(text, _OWN_KEY)).otherwise("{")
+    one_value = F.when(stands_alone(text), filled_in(text, _FOR_EMPTY, _OWN_KEY)).otherwise("{")
     strings = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
     dataset = getattr(lines.where(has_text(text)).select(one_value)._jdf, "as")(strings)
     reader = spark.read.options(**settings)
@@ -177,7 +177,7 @@ def _tidy_fields(struct: T.StructType, keep_decimals: bool) -> T.StructType:
         first, *others = {_tidy_type(field.dataType, keep_decimals) for field in same}
         are_numbers = all(isinstance(kind, T.NumericType) for kind in (first, *others))
         common = T.DoubleType() if are_numbers else T.StringType()
-        fields.append(T.StructField(name, common if others else first))
+        fields.append(T.StructField(name.replace(_FOR_EMPTY, ""), common if others else first))
     return T.StructType(fields)
 
 

@@ -102,6 +102,11 @@ def test_further_paths_of_a_sink_copy_the_first_instead_of_reading_the_source(sp
     assert read_json_folder(tmp_path / "c") == read_json_folder(tmp_path / "a") != []
 
 
+def test_a_first_path_that_looks_like_a_wildcard_is_not_copied_from(run, ids):
+    run(flow(sinks=[compose.sink("adult_ok", ["[i]n-copy", "second"], "JSON")]))
+    assert ids("second") == [1, 3]
+
+
 def test_chained_steps_scan_a_cached_source_once_and_keep_their_columns(spark, run, tmp_path):
     spark.range(1000).selectExpr("id", "id % 200 AS age").write.parquet(str(tmp_path / "typed"))
     typed = compose.source("feed", "typed", "PARQUET", cache=True)

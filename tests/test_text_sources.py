@@ -142,7 +142,7 @@ def test_lines_that_differ_only_in_values_have_one_shape(spark):
     assert frame.select(shape_of(frame.line)).distinct().count() == 1
 
 
-def test_the_census_agrees_with_another_parser_on_damaged_lines(spark):
+def damaged_lines():
     chance = random.Random(3)
     keys = ['"a"', '"A"', '"k1"', '": 12"', '"q\\"7"', '"\\u00e9"', '""']
     values = [*keys, "0", "-7", "007", "1.", "2.50", "1e3", "9" * 18, "9" * 19, "9" * 45, "true"]
@@ -155,7 +155,28 @@ def test_the_census_agrees_with_another_parser_on_damaged_lines(spark):
         cut = chance.randrange(len(text))
         return chance.choice([text, text, text[:cut], text[:cut] + text[cut + 1 :]])
 
-    texts = [line() for _ in range(4000)]
+    return [line() for _ in range(4000)]
+
+
+def test_the_reader_agrees_with_another_parser_on_damaged_lines(read):
+    def flat(record):
+        filled = {k: v for k, v in record.items() if v is not None}
+        texts = ((k, v if isinstance(v, str) else json.dumps(v)) for k, v in filled.items())
+        return frozenset((k, "nested" if v.startswith(("[", "{")) else v) for k, v in texts)
+
+    def parsed(text):
+        try:
+            return flat(json.loads(text, parse_float=str, parse_int=str))
+        except (ValueError, AttributeError):
+            return text
+
+    texts = damaged_lines()
+    found = Counter(row["_corrupt_record"] or flat(row) for row in rows_of(read("JSON", texts)))
+    assert found == Counter(parsed(text) for text in texts if text)
+
+
+def test_the_census_agrees_with_another_parser_on_damaged_lines(spark):
+    texts = damaged_lines()
     counted = count_members(small_frame(spark, [(text,) for text in texts], "line string"), "line")
     expected = Counter(entry for text in texts if text for entry in described(text))
     assert {tuple(row)[:3]: row.lines for row in counted.collect()} == expected
