@@ -9,19 +9,21 @@ texts nor ids are ever shuffled.
 import base64
 import os
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.llm.batches import hashes_of, text_portions
+from feedsieve.llm.batches import text_portions
 from feedsieve.llm.bpe_merges import fold_merges, literal_array, merge_by_heap, rank_map
 from feedsieve.llm.bpe_words import WordSplitter
 from feedsieve.llm.rows import packed, unpacked, whole_text
+from feedsieve.operators.summary import small_frame
 from feedsieve.storage import temporary_table
 
 #: At most this many of the most frequent words are folded ahead. It affects only the speed.
@@ -30,7 +32,7 @@ SHARED_WORDS = 1_000_000
 _SHARED_WORD_BYTES, _FOLDED_WORD_BYTES = 32, 256
 _PORTION_BYTES = 2 << 20
 _UNMERGED_COUNTS = 500_000
-_IDS = pa.list_(pa.int32())
+_SPARK_HASH_SEED = 42
 
 
 class Vocabulary:
@@ -60,11 +62,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     """
     ranks, splitter = vocabulary.ranks, WordSplitter()
     merge_ranks = rank_map(docs.sparkSession, ranks)
-    shared = _fold_frequent_words(_word_counts(docs, splitter), shared_words, ranks, merge_ranks)
-    known = _KnownWords(shared, ranks)
+    with temporary_table(_word_counts(docs, splitter), "word-counts") as (counts, _, _):
+        table = _word_table(_most_frequent(counts, shared_words), ranks, merge_ranks)
+        shared = docs.sparkSession.sparkContext.broadcast(table.toArrow())
 
     @F.arrow_udf("array<struct<ids array<int>, word binary>>")
     def stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _KnownWords(shared.value, ranks)
         for batch in batches:
             for texts in text_portions(batch, _PORTION_BYTES):
                 yield known.stretches(*splitter.split(texts))
@@ -121,31 +125,35 @@ def _word_counts(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
     )
 
 
-def _fold_frequent_words(
-    counts: DataFrame, limit: int, ranks: dict[bytes, int], merge_ranks: Column
-) -> pa.Table:
-    """At most ``limit`` rows of ``word`` and ``ids``. A histogram of the counts spares a sort."""
-    level = F.floor(8 * F.log2("count")).alias("level")
-    with temporary_table(counts, "word-counts") as (counts, _, _):
-        histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
-        totals = zip(histogram, accumulate(histogram.values()))
-        return (
-            counts.where(level.isin([own for own, words in totals if words <= limit]))
-            .repartition(counts.sparkSession.sparkContext.defaultParallelism)
-            .withColumn("ranks", merge_ranks)
-            .select("word", fold_merges(F.col("word"), ranks, F.col("ranks")).alias("ids"))
-            .toArrow()
-        )
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the words. A histogram of their counts spares a sort."""
+    level = F.floor(8 * F.log2("count"))
+    histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    totals = zip(histogram, accumulate(histogram.values()))
+    return counts.where(level.isin([own for own, words in totals if words <= limit])).select("word")
+
+
+def _word_table(words: DataFrame, ranks: dict[bytes, int], merge_ranks: Column) -> DataFrame:
+    """By ``hash``, the ``ids`` of each given ``word`` and of each that is a piece as a whole."""
+    spark = words.sparkSession
+    folded = fold_merges(F.col("word"), ranks, F.col("ranks"))
+    ids = F.when(F.isnull("id"), folded).otherwise(F.array("id"))
+    return (
+        words.join(small_frame(spark, ranks.items(), "word binary, id int"), "word", "full")
+        .withColumn("hash", F.xxhash64("word"))
+        .repartitionByRange(spark.sparkContext.defaultParallelism, "hash")
+        .sortWithinPartitions("hash")
+        .withColumn("ranks", merge_ranks)
+        .select("hash", "word", ids.alias("ids"))
+    )
 
 
 class _KnownWords:
-    """The ids of the words that were folded ahead, and of those that are a piece as a whole."""
+    """A task's copy of the table of words."""
 
-    def __init__(self, shared: pa.Table, ranks: dict[bytes, int]):
-        pieces = pa.table({"word": list(ranks), "ids": pa.array(zip(ranks.values()), _IDS)})
-        table = pa.concat_tables([pieces, shared.cast(pieces.schema)])
-        self._hashes, rows = np.unique(hashes_of(table["word"]), return_index=True)
-        self._words, self._ids = (column.combine_chunks() for column in table.take(rows).columns)
+    def __init__(self, table: pa.Table, ranks: dict[bytes, int]):
+        self._hashes = table["hash"].to_numpy()
+        self._words, self._ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
         self._ranks = ranks
 
     def stretches(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -165,11 +173,13 @@ class _KnownWords:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word, or null if it is left to the fold."""
-        rows = np.searchsorted(self._hashes[:-1], hashes_of(distinct))
+        words = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SPARK_HASH_SEED)), "u8")
+        rows = np.searchsorted(self._hashes[:-1], hashes.view(np.int64))
         differs = pc.not_equal(self._words.take(rows), distinct).to_numpy(zero_copy_only=False)
         found = self._ids.take(pa.array(rows, mask=differs))
         long = np.flatnonzero(pc.binary_length(distinct).to_numpy() > _FOLDED_WORD_BYTES)
-        merged = [merge_by_heap(word, self._ranks) for word in distinct.take(long).to_pylist()]
+        merged = [merge_by_heap(word, self._ranks) for word in words[long]]
         sources = np.arange(len(distinct))
         sources[long] = len(distinct) + np.arange(len(long))
-        return pa.concat_arrays([found, pa.array(merged, _IDS)]).take(sources)
+        return pa.concat_arrays([found, pa.array(merged, found.type)]).take(sources)

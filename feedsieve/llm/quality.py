@@ -33,7 +33,11 @@ def fit_quality(
     If no example is bad, as with an empty table, it scores every text as good.
     """
     sample = labelled_sample(docs, labels, max_examples, max_bytes).toArrow().sort_by("lot")
-    return train_network(sample["text"], sample["label"].to_numpy(), steps, seed)
+    network = train_network(sample["text"], sample["label"].to_numpy(), steps, seed)
+    # Arrow would keep the sample's memory for as long as the application runs.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return network
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
