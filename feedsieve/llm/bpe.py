@@ -16,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.llm.batches import text_portions
 from feedsieve.llm.bpe_merges import fold_merges, literal_array, merge_by_heap, rank_map
 from feedsieve.llm.bpe_words import WordSplitter
+from feedsieve.llm.memory import release_unused_memory
 from feedsieve.llm.rows import packed, unpacked, whole_text
 from feedsieve.operators.summary import small_frame
 from feedsieve.storage import temporary_table
@@ -63,8 +65,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     ranks, splitter = vocabulary.ranks, WordSplitter()
     merge_ranks = rank_map(docs.sparkSession, ranks)
     with temporary_table(_word_counts(docs, splitter), "word-counts") as (counts, _, _):
-        table = _word_table(_most_frequent(counts, shared_words), ranks, merge_ranks)
-        shared = docs.sparkSession.sparkContext.broadcast(table.toArrow())
+        shared = _share(_word_table(_most_frequent(counts, shared_words), ranks, merge_ranks))
 
     @F.arrow_udf("array<struct<ids array<int>, word binary>>")
     def stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -148,6 +149,15 @@ def _word_table(words: DataFrame, ranks: dict[bytes, int], merge_ranks: Column)
     )
 
 
+def _share(table: DataFrame) -> Broadcast:
+    """Send a table of bounded size to every task, and keep no copy of it in Python."""
+    spark = table.sparkSession
+    release_unused_memory(spark)
+    shared = spark.sparkContext.broadcast(table.toArrow())
+    release_unused_memory(spark)
+    return shared
+
+
 class _KnownWords:
     """A task's copy of the table of words."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.llm.batches import text_portions
 from feedsieve.llm.byte_network import ByteNetwork, train_network
+from feedsieve.llm.memory import release_unused_memory
 from feedsieve.llm.rows import whole_text
 from feedsieve.llm.training import labelled_sample
 
@@ -34,9 +35,8 @@ def fit_quality(
     """
     sample = labelled_sample(docs, labels, max_examples, max_bytes).toArrow().sort_by("lot")
     network = train_network(sample["text"], sample["label"].to_numpy(), steps, seed)
-    # Arrow would keep the sample's memory for as long as the application runs.
     del sample
-    pa.default_memory_pool().release_unused()
+    release_unused_memory(docs.sparkSession)
     return network
 
 
