@@ -17,11 +17,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def spread_if_small(frame: DataFrame, row_id: str) -> DataFrame:
+def spread_if_small(frame: DataFrame, *row_id: str) -> DataFrame:
     """Share out a frame that is too small for Spark to split, ahead of costly work on each row.
 
-    A larger frame already has many partitions and is not shuffled.
+    Rows go by the hash of their id, or in turn if none is named. A larger frame already has many
+    partitions and is not shuffled.
     """
     if estimated_bytes(frame) < _SMALL_FRAME_BYTES:
-        return frame.repartition(_SMALL_FRAME_TASKS, row_id)
+        return frame.repartition(_SMALL_FRAME_TASKS, *row_id)
     return frame

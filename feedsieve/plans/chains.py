@@ -7,6 +7,7 @@ from feedsieve.functions.fields import Clock
 from feedsieve.functions.parsing import quoted
 from feedsieve.operators.add_fields import add_fields
 from feedsieve.operators.routing import write_json_routes
+from feedsieve.operators.sizing import spread_if_small
 from feedsieve.operators.validation import STAGE, split_in_stages
 from feedsieve.plans.faults import Fault
 from feedsieve.plans.spec import Dataflow, SpecError, ValidateFields
@@ -35,7 +36,7 @@ def run_chain(
         raise SpecError([Fault("not_a_chain", f"Dataflow '{dataflow.name}' is not one chain")])
 
     (source,) = dataflow.sources
-    records = registry.formats[source.format].read(spark, source)
+    records = spread_if_small(registry.formats[source.format].read(spark, source))
     judged, _ = split_in_stages(records, [step.validator(registry) for step in checks])
     fields, clock = [field for step in additions for field in step.fields], Clock.stopped(time_zone)
     is_accepted = F.col(STAGE) == len(checks)
