@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedsieve.llm.memory import release_freed_buffers
+
 # An odd number whose bits are well mixed: the golden ratio times 2^64.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,7 +29,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_portions(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """A batch of texts in :func:`portions`, to bound the memory of the arrays made from them."""
-    return (texts[part] for part in portions(pc.binary_length(texts).to_numpy() + 1, max_bytes))
+    for part in portions(pc.binary_length(texts).to_numpy() + 1, max_bytes):
+        yield texts[part]
+    release_freed_buffers()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedsieve.llm.batches import text_portions
 from feedsieve.llm.bpe_merges import fold_merges, literal_array, merge_by_heap, rank_map
 from feedsieve.llm.bpe_words import WordSplitter
-from feedsieve.llm.memory import release_unused_memory
+from feedsieve.llm.memory import release_freed_buffers, release_unused_memory
 from feedsieve.llm.rows import packed, unpacked, whole_text
 from feedsieve.operators.summary import small_frame
 from feedsieve.storage import temporary_table
@@ -115,6 +115,8 @@ def _word_counts(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
                 yield from merged(counts).to_batches()
                 counts.clear()
         yield from merged(counts).to_batches() if counts else ()
+        counts.clear()
+        release_freed_buffers()
 
     return (
         docs.select(whole_text().alias("text"))
@@ -150,20 +152,20 @@ def _word_table(words: DataFrame, ranks: dict[bytes, int], merge_ranks: Column)
 
 
 def _share(table: DataFrame) -> Broadcast:
-    """Send a table of bounded size to every task, and keep no copy of it in Python."""
+    """Send a table of bounded size to every task in one piece, and keep no copy in Python."""
     spark = table.sparkSession
     release_unused_memory(spark)
-    shared = spark.sparkContext.broadcast(table.toArrow())
+    shared = spark.sparkContext.broadcast(table.toArrow().combine_chunks())
     release_unused_memory(spark)
     return shared
 
 
 class _KnownWords:
-    """A task's copy of the table of words."""
+    """A task's view of the table of words."""
 
     def __init__(self, table: pa.Table, ranks: dict[bytes, int]):
-        self._hashes = table["hash"].to_numpy()
-        self._words, self._ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
+        (whole,) = table.to_batches()
+        self._hashes, self._words, self._ids = whole["hash"].to_numpy(), whole["word"], whole["ids"]
         self._ranks = ranks
 
     def stretches(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:

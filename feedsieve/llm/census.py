@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.llm.batches import arrow_schema, joined_bytes, run_starts, split_bytes
+from feedsieve.llm.memory import release_freed_buffers
 from feedsieve.llm.rows import document_key, whole_text
 
 SHARD_BYTES = 6 << 20
@@ -70,11 +71,15 @@ def with_corpus_counts(
     declared = arrow_schema(schema)
 
     def send(rows: pa.Table) -> pa.Table:
-        return _send(rows["shard"][0], fingerprints(rows["text"]), hash_ranges)
+        messages = _send(rows["shard"][0], fingerprints(rows["text"]), hash_ranges)
+        release_freed_buffers()
+        return messages
 
     def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
         counts, _ = _unpack(replies.sort_by("hash_range")["counts"], np.uint16)
-        return finish(rows, counts).cast(declared)
+        finished = finish(rows, counts).cast(declared)
+        release_freed_buffers()
+        return finished
 
     replies = (
         sharded.groupBy("shard")

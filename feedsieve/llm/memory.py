@@ -1,7 +1,8 @@
 """Keep the resident memory of a long application close to what it still uses.
 
-The processes that plan the jobs also fit models and pass on bounded tables. Their allocators keep
-what that work and the JVM's compiler have freed, and a container's limit counts it as used.
+The processes that plan the jobs also fit models and pass on bounded tables, and Python workers live
+on from task to task. Their allocators keep what that work and the JVM's compiler have freed, and a
+container's limit counts it as used.
 """
 
 import gc
@@ -13,14 +14,19 @@ from pyspark.sql import SparkSession
 _DIAGNOSTIC_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
 
+def release_freed_buffers() -> None:
+    """Hand back to the system what Arrow and NumPy have freed. This takes a few milliseconds."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def release_unused_memory(spark: SparkSession) -> None:
     """Hand back to the system what this process and its JVM have freed. Executors are untouched.
 
     It collects garbage in both, so it belongs between the large steps of a job and not in a loop.
     """
     gc.collect()
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    release_freed_buffers()
     spark.sparkContext._jvm.java.lang.System.gc()
     run_jvm_command(spark, "systemTrimNativeHeap")
 
