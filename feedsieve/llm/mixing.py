@@ -33,7 +33,7 @@ def mix_sources(
     """The mixed corpus: each row of ``docs``, unchanged, as often as :func:`plan_mix` takes it."""
     sized = packed(docs, source=F.col("source"), id=F.col("doc_id"), size=word_count(whole_text()))
     sizes = materialize(sized.drop("row"), "sizes").frame
-    plan = _draw(sized, _targets(sizes, weights, share, max_epochs), seed, row_hash())
+    plan = _draw(sized, sizes, _targets(sizes, weights, share, max_epochs), seed, row_hash())
     return unpacked(plan.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))))
 
 
@@ -62,7 +62,7 @@ def plan_mix(
     """
     size = word_count(whole_text()).alias("size")
     sizes = materialize(docs.select("source", F.col("doc_id").alias("id"), size), "sizes").frame
-    return _draw(sizes, _targets(sizes, weights, share, max_epochs), seed).select(
+    return _draw(sizes, sizes, _targets(sizes, weights, share, max_epochs), seed).select(
         F.col("id").alias("doc_id"),
         "size",
         "source_size",
@@ -118,17 +118,27 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: flo
     return sources.select("source_key", "source_size", target, "documents")
 
 
-def _draw(sized: DataFrame, targets: DataFrame, seed: int, *tie_breakers: Column) -> DataFrame:
-    """Add each row's ``copies``, and what ``targets`` holds for its source."""
+def _rated(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Add each row's ``expected`` copies, its place, and what ``targets`` holds for its source."""
     keyed = sized.select("*", _source_key(), F.xxhash64(F.lit(seed), "id").alias("lot"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     # With as many lanes as rows in a lane, neither is large even if all sizes are equal.
     lane = F.pmod("lot", F.ceil(F.sqrt("documents")))
-    rated = lookup(keyed, targets, "source_key", spread_by="lot").withColumns(
+    return lookup(keyed, targets, "source_key", spread_by="lot").withColumns(
         {"expected": rate.cast(_COPIES), "lane": lane}
     )
+
+
+def _draw(
+    sized: DataFrame, sizes: DataFrame, targets: DataFrame, seed: int, *tie_breakers: Column
+) -> DataFrame:
+    """Add each row's ``copies``. ``sizes`` has the same rows, stored without their texts."""
     laid_out = with_prefix_sums(
-        rated, ["expected"], ["source_key", "size", "lane"], ["lot", "id", *tie_breakers]
+        _rated(sized, targets, seed),
+        ["expected"],
+        ["source_key", "size", "lane"],
+        ["lot", "id", *tie_breakers],
+        outline=_rated(sizes, targets, seed),
     )
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(_OFFSETS)) / _OFFSETS
     start = F.col("expected_before") + offset.cast(_COPIES)

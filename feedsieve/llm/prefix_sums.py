@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def with_prefix_sums(
-    frame: DataFrame, values: Sequence[str], levels: Sequence[str], order: Sequence[Column | str]
+    frame: DataFrame,
+    values: Sequence[str],
+    levels: Sequence[str],
+    order: Sequence[Column | str],
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<value>_before`` and ``<value>_total``: sums over a group's earlier rows and all rows.
 
@@ -15,6 +19,10 @@ def with_prefix_sums(
     group's rows are ordered by those levels and then by ``order``. Only the rows of one finest
     slice meet in a task; the slices' totals are summed in the same way, one level up. No level may
     be null, and sums keep the type of their value.
+
+    Args:
+        outline: the levels and values of the same rows, if they are cheaper to read there. The
+            slices' totals then come from it, and ``frame`` is computed only once.
     """
     ordered = Window.partitionBy(*levels).orderBy(*order)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -24,7 +32,7 @@ def with_prefix_sums(
         total = {name: F.sum(name).over(whole) for name in values}
     else:
         sums = (F.sum(name).cast(frame.schema[name].dataType).alias(name) for name in values)
-        slices = frame.groupBy(*levels).agg(*sums)
+        slices = (frame if outline is None else outline).groupBy(*levels).agg(*sums)
         slices = with_prefix_sums(slices, values, levels[:-1], levels[-1:]).drop(*values)
         frame = frame.join(slices, list(levels))
         before = {name: F.col(f"{name}_before") + before[name] for name in values}

@@ -12,8 +12,9 @@ def whole_text(column: str = "text") -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of words in a text that is not null."""
-    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+    """The number of words in a text; a null one has none."""
+    # If this could be null, a join on it would count once more just to filter out nulls.
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
 def document_key() -> Column:

@@ -82,3 +82,12 @@ def test_no_documents_or_no_words(spark):
     empty, blank = no_documents(spark), small_frame(spark, [(1, None, "a")], DOCUMENTS)
     assert mix_sources(empty, cycling_weights(empty, [1])).isEmpty()
     assert bag(plan_mix(blank, weights_of(spark, a=1))) == {(1, 0, 0, 0.0, 0, "a", 0): 1}
+
+
+def test_the_mix_reads_and_counts_each_text_once(spark, tmp_path):
+    made_up = spark.range(50).selectExpr("id AS doc_id", "repeat('ka ', id) AS text", "'a' source")
+    made_up.write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    mixed = mix_sources(docs, cycling_weights(docs, [1]))
+    assert mixed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert sorted(mixed.collect()) == sorted(docs.collect())
