@@ -57,8 +57,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are linked by a Jaccard similarity of 0.9 on 3-word shingles."""
-    return jaccard_components(read_table(spark, data_dir, "documents"), 3, 0.9, count_links=False)
+    """Group the documents that are linked by a Jaccard similarity of 0.9 on 3-word shingles.
+
+    ``n_links`` counts all the other documents that one is linked with, its copies included.
+    """
+    return jaccard_components(read_table(spark, data_dir, "documents"), 3, 0.9)
 
 
 def chat_digests(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 
 from feedsieve.crosscheck import crosscheck_sql
 from feedsieve.llm import jobs
-from tests.llm.corpora import run_corpus_sql
-from tests.support import assert_same_rows
+from feedsieve.llm.jaccard import BLOCK_ROWS
+from tests.llm.corpora import documents, run_corpus_sql
+from tests.support import assert_same_rows, bag
 
 STATED = [
     jobs.exact_copies,
@@ -24,6 +25,17 @@ def test_job_equals_its_statement(spark, medium_feeds, job):
     assert_same_rows(result, expected)
 
 
+def test_every_link_in_a_group_of_several_blocks_is_counted(spark, tmp_path):
+    # Made-up texts: one passage with many different endings, a copy, and two that link to nothing.
+    passage, group = " ".join(f"w{number}" for number in range(30)), BLOCK_ROWS + 50
+    texts = [f"{passage} end{number}" for number in range(group)]
+    texts += [texts[0].upper(), "something else", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    linked = [(doc_id, 29, 0, group) for doc_id in range(group + 1)]
+    alone = [(group + 1, 1, group + 1, 0), (group + 2, 0, group + 2, 0)]
+    assert bag(jobs.near_copy_components(spark, str(tmp_path))) == Counter(linked + alone)
+
+
 @pytest.mark.parametrize(
     ("job", "label", "recalls"),
     [(jobs.quality_scores, "quality", (0.9, 0.97)), (jobs.toxicity_scores, "toxic", (0.98, 0.7))],
