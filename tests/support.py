@@ -183,17 +183,24 @@ def plan_of(frame, mode="formatted"):
 @contextmanager
 def counting_rows_read(spark):
     """Yields a function that tells how many rows the block's jobs read from files or caches."""
+    with watching_stages(spark) as stages:
+        yield lambda: sum(stage.inputRecords() for stage in stages())
+
+
+@contextmanager
+def watching_stages(spark):
+    """Yields a function that lists the metrics of the block's stages, oldest first."""
     context, group = spark.sparkContext, uuid.uuid4().hex
 
-    def rows_read():
+    def stages():
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        return sum(store.lastStageAttempt(s).inputRecords() for job in jobs for s in job.stageIds)
+        return list(map(store.lastStageAttempt, sorted(s for job in jobs for s in job.stageIds)))
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield rows_read
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 

@@ -12,7 +12,7 @@ from feedsieve.plans import compose
 from feedsieve.plans.retry import StopOnce
 from feedsieve.registry import WITH_VERSIONED_PARQUET
 from feedsieve.sources.formats import Format
-from tests.support import counting_rows_read, read_json_folder, write_lines
+from tests.support import counting_rows_read, read_json_folder, watching_stages, write_lines
 
 # Made-up people.
 PEOPLE = [{"id": 1, "age": 30}, {"id": 2, "age": 12}, {"id": 3, "age": 130}, {"id": 4}]
@@ -217,6 +217,29 @@ def test_a_single_file_has_the_lines_that_many_files_would_have(run, tmp_path):
     assert sorted(one.splitlines()) == sorted(b"".join(many).splitlines())
 
 
+def test_the_task_that_writes_a_single_file_gets_its_lines_tightly_packed(spark, run, tmp_path):
+    minors = spark.range(50_000, numPartitions=4).selectExpr("id", "pmod(hash(id), 18) AS age")
+    minors.write.parquet(str(tmp_path / "typed"))
+    typed = compose.source("feed", "typed", "PARQUET")
+    sink = compose.sink("adult_ko", "one", "JSON", numFiles=1)
+    with watching_stages(spark) as stages:
+        (report,) = run(flow(sinks=[sink], source=typed))
+    (file,) = (tmp_path / "one").glob("part-*.json")
+    *packing, writing = (stage for stage in stages() if stage.outputRecords())
+    assert writing.outputRecords() == report.writes[0].records == 50_000
+    assert [found["id"] for found in read_json_folder(tmp_path / "one")] == list(range(50_000))
+    assert writing.shuffleReadBytes() == 0
+    assert 0 < sum(stage.outputBytes() for stage in packing) < file.stat().st_size / 20
+
+
+def test_a_single_file_needs_no_shared_scratch_space(run, ids, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedsieve.sources.formats.scratch_root", lambda _spark: None)
+    monkeypatch.setattr("feedsieve.storage.scratch_root", lambda _spark: None)
+    run(flow(sinks=[compose.sink("adult_ko", "one", "JSON", numFiles=1)]))
+    assert len(list((tmp_path / "one").glob("part-*"))) == 1
+    assert ids("one") == [2, 4]
+
+
 @pytest.mark.parametrize("layout", [{}, {"numFiles": 1}, {"partitionBy": ["age"]}])
 def test_an_empty_side_still_replaces_its_old_output(run, ids, layout):
     run(flow())
