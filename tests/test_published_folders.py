@@ -6,7 +6,7 @@ import json
 from feedsieve.operators.validation import ERRORS
 from feedsieve.policies.checks.validation import revalidate_discards, validate_chain
 from feedsieve.policies.curation.discards import apply_corrections, delivery_quality_gate, repair
-from feedsieve.policies.ingest.exports import export_discards_csv
+from feedsieve.policies.ingest.exports import DESTINATIONS, export_discards_csv, sink_fanout
 from feedsieve.policies.ingest.json_feed import ingest_policies
 from feedsieve.policies.ingest.readers import convert_feed_format, read_json_declared_schema
 from feedsieve.policies.tables import policy_records, read_table, rejected_records
@@ -50,6 +50,28 @@ def test_lines_that_do_not_fit_are_quarantined_with_their_text(spark, tmp_path):
     assert states == {"mistyped": TEXTS[1], "malformed": TEXTS[2]}
 
 
+def test_every_destination_gets_whole_records_as_gzipped_json_lines(spark, tmp_path):
+    feeds = write_tables(tmp_path, policy_records=[record(1), record(2, price=0.0), record(3)])
+    sink_fanout(spark, feeds, str(tmp_path / "out"))
+    main, mirror, audit = (
+        sorted(
+            line
+            for file in (tmp_path / "out" / name).glob("part-*")
+            for line in gzip.decompress(file.read_bytes()).splitlines()
+        )
+        for name in DESTINATIONS
+    )
+    assert main == mirror == audit
+    assert [json.loads(line)["record_id"] for line in main] == [1, 3]
+    assert all(list(json.loads(line)) == [*record(1), "ingestion_dt"] for line in main)
+
+
+def test_destinations_can_be_left_uncompressed(spark, tmp_path):
+    feeds = write_tables(tmp_path, policy_records=[record(1)])
+    sink_fanout(spark, feeds, str(tmp_path / "out"), compression="none")
+    assert [found["record_id"] for found in read_json_folder(tmp_path / "out")] == [1, 1, 1]
+
+
 def test_a_file_is_held_only_if_more_than_half_of_it_is_bad(spark, tmp_path):
     half_bad = [record(1), record(2, price=0.0)]
     mostly_bad = [record(3, file_id=2), *(record(n, file_id=2, price=0.0) for n in (4, 5))]
